@@ -1,0 +1,21 @@
+"""Estimating the chance of a yes-or-no outcome with Spark's logistic regression."""
+
+from collections.abc import Callable
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def fit_chance(examples: DataFrame, **settings) -> Callable[[DataFrame], DataFrame]:
+    """Learn from ``features`` and a 0/1 ``label``; returns a function that adds ``chance`` to rows.
+
+    Examples that all have the same outcome teach nothing about features. Every row then gets
+    their smoothed rate, which is one half if there are no examples at all.
+    """
+    total, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if positive in (0, total):
+        return lambda rows: rows.withColumn("chance", F.lit((positive + 1) / (total + 2)))
+    model = LogisticRegression(family="binomial", **settings).fit(examples)
+    return lambda rows: model.transform(rows).withColumn("chance", vector_to_array("probability")[1])
