@@ -29,6 +29,11 @@ def all_quoted(names: Names) -> list[str]:
     return [quoted(name) for name in as_list(names)]
 
 
+def text_literal(text: str) -> str:
+    """``text`` as a string constant in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name."""
     return F.col(quoted(name))

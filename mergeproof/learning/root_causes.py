@@ -1,16 +1,17 @@
 """Where do a column's exceptions gather? Short conditions on source attributes that say so."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mergeproof.functions.names import quoted, text_literal
 from mergeproof.operators.grouping import stack
 from mergeproof.operators.joins import join_lookup
 from mergeproof.operators.mapping import look_up
 from mergeproof.plans.migration import Migration
 from mergeproof.plans.rulebook import ACCOUNT, ACCOUNT_ADDRESS, FORBIDDEN_CHARACTERS
+from mergeproof.session import concurrently
 from mergeproof.sources.scratch import materialize
 
 # The attributes of a source account that may explain a fault, as SQL.
@@ -40,15 +41,20 @@ def _log_likelihood(failing: Column, total: Column) -> Column:
     return parts[0] + parts[1]
 
 
-def _conditions(attributes: Sequence[str]) -> Column:
-    """All conditions on one or two attributes that a row meets, as ``condition`` and ``terms``."""
-    terms = {name: f"coalesce('{name} = ' || quote({name}), '{name} IS NULL')" for name in attributes}
-    choices = [*combinations(terms.values(), 1), *combinations(terms.values(), 2)]
-    structs = [
-        f"struct(concat_ws(' AND ', {', '.join(choice)}) AS condition, {len(choice)} AS terms)"
-        for choice in choices
-    ]
-    return F.expr(f"array({', '.join(structs)})")
+def _term(attribute: str) -> str:
+    """SQL for the text that states a row's value of ``attribute``, such as ``ccy = 'USD'``."""
+    value = f"coalesce(' = ' || quote(CAST({quoted(attribute)} AS STRING)), ' IS NULL')"
+    return f"{text_literal(attribute)} || {value}"
+
+
+def _count_conditions(cells: DataFrame, name: str, *by: str) -> DataFrame:
+    """The records that meet each condition, which is a ``first`` and a ``second`` term.
+
+    A term that is paired with itself is a condition of its own.
+    """
+    firsts = cells.selectExpr("*", "posexplode(terms) AS (position, first)")
+    pairs = firsts.selectExpr("*", "explode(slice(terms, position + 1, size(terms))) AS second")
+    return pairs.groupBy(*by, "first", "second").agg(F.sum("count").alias(name))
 
 
 def explain_failures(
@@ -57,29 +63,36 @@ def explain_failures(
     """Find, per failing column, the conditions under which it fails much more often than elsewhere.
 
     ``records`` has the ``attributes`` and, in ``failed``, the array of columns that are wrong. The
-    condition with the strongest likelihood ratio is taken, its records are set aside, and the search
-    is repeated on the rest, so that each cause explains new failures. All columns are searched at
-    once, on counts per combination of attributes instead of on single records.
+    condition with the strongest likelihood ratio is taken, its failures are set aside, and the
+    search is repeated, so that each cause explains new failures. All columns are searched at once,
+    on counts per combination of attributes instead of on single records.
     """
-    texts = [F.col(name).cast("string").alias(name) for name in attributes]
-    cells = materialize(records.groupBy(*texts, F.col(failed).alias("failed")).count())
-    cells = cells.withColumn("conditions", _conditions(attributes))
-    population = F.lit(cells.agg(F.sum("count")).first()[0] or 0).cast("long")
-    sizes = cells.select("count", F.inline("conditions")).groupBy("condition")
-    sizes = materialize(sizes.agg(F.sum("count").alias("records")))
-    unexplained = cells.select("count", "conditions", F.explode("failed").alias("column_name"))
+    terms = F.expr(f"array({', '.join(map(_term, attributes))}) AS terms")
+    cells = materialize(records.groupBy(terms, F.col(failed).alias("failed")).count())
+    unexplained = cells.select("count", "terms", F.explode("failed").alias("column_name"))
     totals = unexplained.groupBy("column_name").agg(F.sum("count").alias("column_failures"))
+    population, sizes = concurrently(
+        records.sparkSession,
+        lambda: cells.agg(F.sum("count")).first()[0] or 0,
+        lambda: materialize(_count_conditions(cells, "records")),
+    )
 
     causes = []
+    open_columns = totals.withColumn("remaining", F.col("column_failures"))
     for rank in range(1, max_causes + 1):
-        best = materialize(_best_conditions(unexplained, sizes, population))
+        inside = _count_conditions(unexplained, "failures", "column_name")
+        groups = join_lookup(inside, sizes, ["first", "second"])
+        groups = join_lookup(groups, open_columns, "column_name")
+        best = materialize(_best_conditions(groups, F.lit(population)))
         causes.append(best.withColumn("cause_rank", F.lit(rank)))
-        searched = join_lookup(unexplained, best.select("column_name", "condition"), "column_name", "inner")
-        unexplained = searched.where("NOT array_contains(conditions.condition, condition)").drop("condition")
-    return join_lookup(stack(causes), totals, "column_name").selectExpr(
+        open_columns = best.selectExpr(*totals.columns, "remaining - failures AS remaining")
+        taken = best.selectExpr("column_name", "array(first, second) AS cause")
+        searched = join_lookup(unexplained, taken, "column_name", "inner")
+        unexplained = searched.where("size(array_except(cause, terms)) > 0").drop("cause")
+    return stack(causes).selectExpr(
         "column_name",
         "cause_rank",
-        "condition",
+        "concat_ws(' AND ', first, nullif(second, first)) AS condition",
         "records",
         "failures",
         "failure_rate",
@@ -88,19 +101,14 @@ def explain_failures(
     )
 
 
-def _best_conditions(unexplained: DataFrame, sizes: DataFrame, population: Column) -> DataFrame:
+def _best_conditions(groups: DataFrame, population: Column) -> DataFrame:
     """The most telling condition of each column, if any is telling enough."""
-    met = unexplained.select("column_name", "count", F.inline("conditions"))
-    inside = met.groupBy("column_name", "condition", "terms").agg(F.sum("count").alias("failures"))
-    remaining = unexplained.groupBy("column_name").agg(F.sum("count").alias("remaining"))
-    groups = join_lookup(join_lookup(inside, sizes, "condition"), remaining, "column_name")
-
     failures, records, everywhere = F.col("failures"), F.col("records"), F.col("remaining")
     evidence = (
         _log_likelihood(failures, records)
         + _log_likelihood(everywhere - failures, population - records)
         - _log_likelihood(everywhere, population)
-        - _TERM_PENALTY * (F.col("terms") - 1)
+        - F.when(F.col("first") != F.col("second"), _TERM_PENALTY).otherwise(0.0)
     )
     scored = groups.withColumns(
         {
@@ -109,10 +117,11 @@ def _best_conditions(unexplained: DataFrame, sizes: DataFrame, population: Colum
             "rate_elsewhere": F.try_divide(everywhere - failures, population - records),
         }
     )
-    telling = scored.where(f"evidence >= {MIN_EVIDENCE} AND failure_rate >= {MIN_LIFT} * rate_elsewhere")
-    figures = ["condition", "records", "failures", "failure_rate", "rate_elsewhere"]
-    best = F.min(F.struct((-F.col("evidence")).alias("doubt"), *figures)).alias("best")
-    return telling.groupBy("column_name").agg(best).select("column_name", "best.*").drop("doubt")
+    telling = scored.where(
+        f"evidence >= {MIN_EVIDENCE} AND failure_rate >= {MIN_LIFT} * rate_elsewhere"
+    )
+    best = F.min_by(F.struct("*"), F.struct(-F.col("evidence"), "first", "second"))
+    return telling.groupBy("column_name").agg(best.alias("best")).select("best.*")
 
 
 def exception_root_causes(

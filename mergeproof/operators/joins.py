@@ -7,7 +7,7 @@ that: it doesn't split a join whose other side comes straight from an aggregatio
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mergeproof.functions.conditions import all_present
@@ -28,6 +28,9 @@ from mergeproof.sources.scratch import materialize
 _SAMPLE_HITS = 100
 # Only the heaviest keys are spread; any other holds less than a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
+# A key at the hot limit is cut into this many shares, and a heavier one into more in proportion.
+# So the copies of lookup rows that the shares need stay a tiny fraction of the rows joined.
+_SHARES_AT_LIMIT = 16
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -47,21 +50,36 @@ def measured(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else materialize(frame)
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> list[int]:
-    """The hashes of the keys that a sample shows to have too many rows for one task."""
+def _hash(key: list[str]) -> Column:
+    return F.expr(f"xxhash64({', '.join(key)})")
+
+
+def _max_shares(frame: DataFrame) -> int:
+    """Into how many shares a key is cut at most: enough for hashing to deal them out evenly."""
+    return 4 * SHUFFLE_PARTITIONS.of(frame)
+
+
+def _hot_keys(rows: DataFrame, key: list[str]) -> list[Row]:
+    """The hash of each key that has too many rows for one task, and how many shares it needs.
+
+    A sample is enough to tell: a misjudged key makes a task longer but changes no result.
+    """
     if is_small(rows):
         return []
     limit = HOT_KEY_ROWS.of(rows)
-    fraction = min(1.0, _SAMPLE_HITS / limit)
-    sample = rows.select(key_hash.alias("key_hash")).sample(fraction, seed=0)
-    frequent = sample.groupBy("key_hash").count().where(F.col("count") > limit * fraction)
+    hits = min(limit, _SAMPLE_HITS)
+    sample = rows.select(_hash(key).alias("key_hash")).sample(hits / limit, seed=0)
+    frequent = sample.groupBy("key_hash").count().where(F.col("count") > hits)
     heaviest = frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return [row.key_hash for row in heaviest.collect()]
+    shares = F.least(F.ceil(F.col("count") * _SHARES_AT_LIMIT / hits), F.lit(_max_shares(rows)))
+    return heaviest.select("key_hash", shares).collect()
 
 
-def _spread(frame: DataFrame) -> int:
-    """Into how many shares a hot key is cut: enough for hashing to deal them out evenly."""
-    return 4 * SHUFFLE_PARTITIONS.of(frame)
+def _share_out(frame: DataFrame, key: list[str], hot: list[Row], share: str) -> DataFrame:
+    """``frame`` with the SQL ``share`` added, which can use its key's number of ``_shares``."""
+    sizes = F.broadcast(literal_table(frame.sparkSession, hot, "_hot_hash bigint, _shares int"))
+    sized = frame.join(sizes, _hash(key) == F.col("_hot_hash"), "left").fillna(1, "_shares")
+    return sized.selectExpr(*all_quoted(frame.columns), share)
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> DataFrame:
@@ -82,21 +100,13 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left")
     table = table.withColumnsRenamed(aliases)
     if is_small(table):
         table = F.broadcast(table)
-    elif hot := _hot_keys(rows, _hash(row_key)):
+    elif hot := _hot_keys(rows, row_key):
         # The input partition picks the share: it parts identical rows, which no hash of their
         # values could, and unlike a random number it is the same when a lost task is run again.
-        shares = _spread(rows)
-        one_share = F.when(_hash(row_key).isin(hot), F.spark_partition_id() % shares).otherwise(0)
-        last_share = F.when(_hash(table_key).isin(hot), shares - 1).otherwise(0)
-        rows = rows.withColumn("_row_share", one_share)
-        table = table.withColumn("_table_share", F.explode(F.sequence(F.lit(0), last_share)))
-        same_key += " AND _row_share = _table_share"
-    joined = rows.join(table, F.expr(same_key), how)
-    return joined.drop(*aliases.values(), "_row_share", "_table_share")
-
-
-def _hash(key: list[str]) -> Column:
-    return F.expr(f"xxhash64({', '.join(key)})")
+        rows = _share_out(rows, row_key, hot, "spark_partition_id() % _shares AS _row_share")
+        table = _share_out(table, table_key, hot, "explode(sequence(0, _shares - 1)) AS _share")
+        same_key += " AND _row_share = _share"
+    return rows.join(table, F.expr(same_key), how).drop(*aliases.values(), "_row_share", "_share")
 
 
 def _distinct_keys(rows: DataFrame, keys: DataFrame, on: Names) -> DataFrame:
@@ -135,7 +145,7 @@ def join_many(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
         return left.join(right, key)
 
     def strips(rows: str) -> Column:
-        return F.least(F.ceil(F.col(rows) / math.isqrt(limit)), F.lit(_spread(left)))
+        return F.least(F.ceil(F.col(rows) / math.isqrt(limit)), F.lit(_max_shares(left)))
 
     grids = heavy.withColumns({"_across": strips("_left_rows"), "_down": strips("_right_rows")})
     grids = materialize(grids.drop("_left_rows", "_right_rows"))
@@ -153,4 +163,4 @@ def _tiled(rows: DataFrame, grids: DataFrame, key: list[str], own: str, other: s
     placed = sized.withColumn(own, F.pmod("_place", F.col(own))).drop("_place")
     copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
     # A fixed partition count, or Spark would merge the tiles again for being small on input.
-    return copies.repartition(_spread(rows), *all_quoted(key), "_across", "_down")
+    return copies.repartition(_max_shares(rows), *all_quoted(key), "_across", "_down")

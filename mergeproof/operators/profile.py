@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeproof.functions.names import Names, as_list, column_types, quoted
@@ -52,21 +52,30 @@ def profile_columns(frame: DataFrame) -> DataFrame:
     )
 
 
-def count_changes(pairs: DataFrame, columns: Names, before: str) -> DataFrame:
+def snapshot(frame: DataFrame, columns: Names) -> Column:
+    """The values of ``columns`` as one array of text, to be held against later ones."""
+    types = column_types(frame)
+    texts = [text_sql(quoted(name), types[name.lower()]) for name in as_list(columns)]
+    return F.expr(f"CAST(array({', '.join(texts)}) AS ARRAY<STRING>)")
+
+
+def count_changes(rows: DataFrame, columns: Names, before: str) -> DataFrame:
     """Per ``column_name``, the values that were ``kept``, ``filled``, ``blanked`` or ``replaced``.
 
-    Each row of ``pairs`` has the new values in ``columns`` and the old in the struct ``before``.
+    The column ``before`` is an earlier ``snapshot`` of the same ``columns``.
     """
-    names = as_list(columns)
     fates = ["kept", "filled", "blanked", "replaced"]
 
-    def fate(name: str) -> str:
-        old, new = f"{quoted(before)}.{quoted(name)}", quoted(name)
-        return f"CASE WHEN {old} <=> {new} THEN 0Y WHEN {old} IS NULL THEN 1Y WHEN {new} IS NULL THEN 2Y ELSE 3Y END"
+    def fate(old: Column, new: Column) -> Column:
+        position = F.when(old.eqNullSafe(new), 0).when(old.isNull(), 1).when(new.isNull(), 2)
+        return position.otherwise(3).cast("tinyint")
 
     # Rows fare alike, so their patterns are counted first and only those are taken apart.
-    patterns = pairs.groupBy(F.expr(f"array({', '.join(map(fate, names))}) AS pattern")).count()
+    pattern = F.zip_with(before, snapshot(rows, columns), fate).alias("pattern")
+    patterns = rows.select(pattern).groupBy("pattern").count()
     cells = patterns.select("count", F.posexplode("pattern").alias("position", "fate"))
     counts = cells.groupBy("position").pivot("fate", list(range(len(fates)))).sum("count")
-    listed = literal_table(pairs.sparkSession, enumerate(names), "position int, column_name string")
-    return join_lookup(listed, counts.toDF("position", *fates), "position").drop("position").fillna(0)
+    names = enumerate(as_list(columns))
+    listed = literal_table(rows.sparkSession, names, "position int, column_name string")
+    counted = join_lookup(listed, counts.toDF("position", *fates), "position")
+    return counted.drop("position").fillna(0)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mergeproof.plans.rulebook import CURRENT_RUN
 from mergeproof.sources.scratch import scratch_folder
-from mergeproof.sources.sinks import write_folder, write_parts, write_table
+from mergeproof.sources.sinks import ensure_database, write_folder, write_parts, write_table
 
 log = logging.getLogger("mergeproof")
 
@@ -83,7 +83,7 @@ class Run:
 
     def publish(self, output: str, rows: DataFrame) -> DataFrame:
         """Replace an output's folder and the catalog table that shows it."""
-        rows.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        ensure_database(rows.sparkSession, self.database, f"{self.output_dir}/{self.database}.db")
         stored = write_table(rows, self.folder(output), self.table(output))
         self.on_written(output)
         return stored

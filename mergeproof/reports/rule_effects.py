@@ -9,7 +9,7 @@ from mergeproof.functions.text import joined_lines
 from mergeproof.operators.grouping import stack, stack_labelled, tally
 from mergeproof.operators.joins import flag_matching, measured
 from mergeproof.operators.mapping import renumber
-from mergeproof.operators.profile import count_changes
+from mergeproof.operators.profile import count_changes, snapshot
 from mergeproof.plans.migration import Migration
 from mergeproof.plans.rulebook import (
     ACCOUNT,
@@ -30,7 +30,8 @@ def rule_impact(spark: SparkSession, input_dir: str) -> DataFrame:
 
     def changes(entity: Entity) -> DataFrame:
         # The old values travel with their row, as null and repeated keys can't pair rows up later.
-        rows = migration.in_scope(entity).withColumn("before", F.struct("*"))
+        source = migration.in_scope(entity)
+        rows = source.withColumn("before", snapshot(source, entity.columns))
         return count_changes(migration.apply(rows, entity.rules), entity.columns, "before")
 
     return stack_labelled("table_name", {name: changes(ENTITIES[name]) for name in ENTITIES})

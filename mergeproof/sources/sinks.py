@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from mergeproof.functions.names import all_quoted
-from mergeproof.sources.files import exists
+from mergeproof.functions.names import all_quoted, quoted, text_literal
+from mergeproof.sources.files import exists, qualified
 from mergeproof.sources.literals import literal_table
 
 BATCH = "batch_no"
@@ -40,12 +40,19 @@ def write_folder(
     return _stored(frame, folder)
 
 
+def ensure_database(spark: SparkSession, name: str, folder: str) -> None:
+    """Create the catalog database ``name`` in ``folder``, unless it exists already."""
+    if not spark.catalog.databaseExists(name):
+        location = text_literal(qualified(spark, folder))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {location}")
+
+
 def write_table(frame: DataFrame, folder: str, table: str, mode: str = "overwrite") -> DataFrame:
     """Write ``folder`` and register it in the catalog as ``table``.
 
     Folder and table are the same files, written once, so they can't disagree.
     """
-    _writer(frame, mode).option("path", folder).saveAsTable(table)
+    _writer(frame, mode).option("path", qualified(frame.sparkSession, folder)).saveAsTable(table)
     return _stored(frame, folder)
 
 
