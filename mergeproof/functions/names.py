@@ -3,7 +3,7 @@
 As in Spark itself, names match in any case.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def as_list(names: Names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def as_pairs(names: Names) -> dict[str, str]:
+    """Names with their counterparts in another table: as a mapping gives them, else the same."""
+    return dict(names) if isinstance(names, Mapping) else {name: name for name in as_list(names)}
+
+
 def quoted(name: str) -> str:
     """``name`` as an identifier that is safe in SQL, whatever spaces or dots it holds."""
     return "`" + name.replace("`", "``") + "`"
@@ -29,6 +34,13 @@ def all_quoted(names: Names) -> list[str]:
     return [quoted(name) for name in as_list(names)]
 
 
+def select_list(columns: Names, assign: Mapping[str, str]) -> list[str]:
+    """SQL for ``columns`` in their order, with those in ``assign`` overwritten or appended."""
+    items = {name.lower(): quoted(name) for name in as_list(columns)}
+    items.update({name.lower(): f"{sql} AS {quoted(name)}" for name, sql in assign.items()})
+    return list(items.values())
+
+
 def text_literal(text: str) -> str:
     """``text`` as a string constant in SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,5 +1,7 @@
 """Making values of two tables comparable when their columns differ in type."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import types as T
 
 _FLOATING = (T.FloatType, T.DoubleType)
@@ -55,3 +57,13 @@ def text_sql(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.BinaryType):
         return f"hex({value})"
     return cast_sql(value, kind, T.StringType())
+
+
+def checksum_sql(values: Mapping[str, T.DataType]) -> str:
+    """SQL for a 64-bit checksum of ``values``, which are given as SQL with their types."""
+    # Spark's hash skips nulls, inside nested values too, so their places are hashed as well.
+    parts = [
+        f"{text_sql(value, kind) if isinstance(kind, _NESTED) else value}, {value} IS NULL"
+        for value, kind in values.items()
+    ]
+    return f"xxhash64({', '.join(parts) or 0})"

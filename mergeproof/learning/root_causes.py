@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from mergeproof.functions.names import quoted, text_literal
 from mergeproof.operators.grouping import stack
 from mergeproof.operators.joins import join_lookup
-from mergeproof.operators.mapping import look_up
 from mergeproof.plans.migration import Migration
-from mergeproof.plans.rulebook import ACCOUNT, ACCOUNT_ADDRESS, FORBIDDEN_CHARACTERS
+from mergeproof.plans.rulebook import (
+    ACCOUNT,
+    ACCOUNT_ADDRESS,
+    FORBIDDEN_CHARACTERS,
+    OWNER_TYPE_RULE,
+)
 from mergeproof.session import concurrently
 from mergeproof.sources.scratch import materialize
 
@@ -133,8 +137,7 @@ def exception_root_causes(
     that are wrong in the column and that no cause of a higher rank explains.
     """
     migration = Migration(spark, input_dir)
-    owners = migration.lookup_table("owner_types")
-    source = look_up(migration.in_scope(ACCOUNT), "customer_type", owners, "cust_no")
+    source = migration.apply(migration.in_scope(ACCOUNT), [OWNER_TYPE_RULE])
     described = F.struct(*[F.expr(sql).alias(name) for name, sql in attributes.items()])
     latest = F.max(F.struct("modified_at", described.alias("attributes"))).alias("latest")
     accounts = source.groupBy(ACCOUNT.key).agg(latest).select(ACCOUNT.key, "latest.attributes.*")

@@ -22,10 +22,17 @@ from mergeproof.functions.names import (
     quoted,
     require_columns,
 )
-from mergeproof.functions.types import text_sql
+from mergeproof.functions.types import checksum_sql, text_sql
 from mergeproof.operators.completeness import key_census
 from mergeproof.operators.grouping import select_alike, stack
-from mergeproof.operators.joins import drop_matching, join_lookup, join_many, keep_matching
+from mergeproof.operators.joins import (
+    drop_matching,
+    join_lookup,
+    join_many,
+    keep_matching,
+    measured,
+    thin_out,
+)
 from mergeproof.settings import GROUP_ROWS
 from mergeproof.sources.literals import literal_table
 from mergeproof.sources.scratch import materialize
@@ -68,11 +75,18 @@ def column_inventory(expected: DataFrame, actual: DataFrame) -> DataFrame:
     return inventory.withColumn("presence", first_label(presence, otherwise="common"))
 
 
+def crowded_keys(census: DataFrame) -> DataFrame:
+    """The entries of a key census that have too many rows to hold together, computed and stored."""
+    limit = GROUP_ROWS.of(census)
+    crowded = census.where(f"expected_rows + actual_rows > {limit}").dropna()
+    return crowded.limit(0) if crowded.isEmpty() else materialize(crowded)
+
+
 class Comparison:
     """The comparison of ``columns``, by default all shared ones, between two tables.
 
     The key and the columns in ``ignore`` are left out. Column names are reported in lower case
-    and values as text. A ``census`` that is already stored can be passed to save taking it again.
+    and values as text. A caller that knows the ``crowded_keys`` already passes them as ``crowds``.
     """
 
     def __init__(
@@ -82,19 +96,43 @@ class Comparison:
         key: Names,
         columns: Names | None = None,
         ignore: Names = (),
-        census: DataFrame | None = None,
+        crowds: DataFrame | None = None,
     ):
         self.expected = expected
         self.actual = actual
         self.key = as_list(key)
         named = common_columns(expected, actual) if columns is None else as_list(columns)
+        distinct = dict.fromkeys(map(str.lower, named))
         skipped = {name.lower() for name in (*self.key, *as_list(ignore))}
-        self.columns = [name for name in dict.fromkeys(map(str.lower, named)) if name not in skipped]
-        require_columns(expected.columns, self.columns, "the expected table")
-        require_columns(actual.columns, self.columns, "the actual table")
-        self.census = key_census(expected, actual, self.key) if census is None else census
+        self.columns = [name for name in distinct if name not in skipped]
+        require_columns(expected.columns, [*self.key, *self.columns], "the expected table")
+        require_columns(actual.columns, [*self.key, *self.columns], "the actual table")
+        self._crowds = crowds
         self._key = all_quoted(self.key)
 
+    def check_keys(self) -> DataFrame:
+        """The key census, and whether all rows of a key, on both sides, are ``alike``.
+
+        Rows are told apart by a 64-bit checksum here, so only that and the key are shuffled.
+        """
+        types = column_types(self._sides[0])
+        checksum = checksum_sql({quoted(name): types[name] for name in self.columns})
+        keys = self._stacked(f"{checksum} AS _checksum").groupBy(*self._key)
+        return keys.agg(
+            F.expr("count_if(_is_expected) AS expected_rows"),
+            F.expr("count_if(NOT _is_expected) AS actual_rows"),
+            F.expr("min(_checksum) = max(_checksum) AS alike"),
+        )
+
+    def narrowed(self, keys: DataFrame) -> "Comparison":
+        """A comparison with the same exceptions, without rows that the checked ``keys`` clear.
+
+        Where most keys are in order, most rows are then never shuffled.
+        """
+        suspects = measured(keys.where("expected_rows > 0 AND actual_rows > 0 AND NOT alike"))
+        sides = [thin_out(side, suspects, self.key) for side in self._sides]
+        return Comparison(*sides, self.key, self.columns, crowds=crowded_keys(keys.drop("alike")))
+
     def unmatched(self) -> DataFrame:
         """The key, ``column_name``, each unmatched ``expected_value`` and its ``occurrences``."""
         occurrences = "CAST(size(filter(_wanted, v -> v <=> expected_value)) AS BIGINT)"
@@ -157,23 +195,32 @@ class Comparison:
         return stack(part.select(*self._key, name, *values) for part in parts)
 
     @cached_property
-    def _rows(self) -> DataFrame:
-        """Both tables in one: the key, ``_is_expected`` and the compared values as ``_row``."""
-        sides = select_alike([*self.key, *self.columns], self.expected, self.actual)
-        types = column_types(sides[0])
-        texts = ", ".join(text_sql(quoted(name), types[name]) for name in self.columns)
-        row = f"CAST(array({texts}) AS ARRAY<STRING>) AS _row"
+    def _sides(self) -> list[DataFrame]:
+        """The key and the compared columns of both tables, in the same types."""
+        return select_alike([*self.key, *self.columns], self.expected, self.actual)
+
+    def _stacked(self, value: str) -> DataFrame:
+        """Both tables in one: the key, ``_is_expected`` and the SQL ``value``."""
         return stack(
-            side.where(all_present(self.key)).selectExpr(*self._key, f"{flag} AS _is_expected", row)
-            for side, flag in zip(sides, ("TRUE", "FALSE"))
+            side.selectExpr(*self._key, f"{flag} AS _is_expected", value)
+            for side, flag in zip(self._sides, ("TRUE", "FALSE"), strict=True)
         )
 
+    @cached_property
+    def _rows(self) -> DataFrame:
+        """The rows with a null-free key, each with its compared values as the array ``_row``."""
+        types = column_types(self._sides[0])
+        texts = ", ".join(text_sql(quoted(name), types[name]) for name in self.columns)
+        rows = self._stacked(f"CAST(array({texts}) AS ARRAY<STRING>) AS _row")
+        return rows.where(all_present(self.key))
+
     @cached_property
     def _crowded_keys(self) -> DataFrame | None:
-        """The census of the keys with too many rows to hold together; None if there are none."""
-        rows = F.col("expected_rows") + F.col("actual_rows")
-        crowded = self.census.where(all_present(self.key) & (rows > GROUP_ROWS.of(self.census)))
-        return None if crowded.isEmpty() else materialize(crowded)
+        """The census of the crowded keys; None if there are none."""
+        crowds = self._crowds
+        if crowds is None:
+            crowds = crowded_keys(key_census(self.expected, self.actual, self.key))
+        return None if crowds.isEmpty() else crowds
 
     @cached_property
     def _groups(self) -> DataFrame:

@@ -6,6 +6,7 @@ that: it doesn't split a join whose other side comes straight from an aggregatio
 """
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,10 +19,12 @@ from mergeproof.functions.names import (
     column_types,
     quoted,
     require_columns,
+    select_list,
 )
 from mergeproof.functions.types import cast_sql, common_type
 from mergeproof.operators.grouping import tally
 from mergeproof.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from mergeproof.sources.literals import literal_table
 from mergeproof.sources.scratch import materialize
 
 # The sample is sized so that a key at the hot limit shows up this often in it.
@@ -50,10 +53,27 @@ def measured(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else materialize(frame)
 
 
+def _key_sql(frame: DataFrame, other: DataFrame, on: Names, aliases: Names = ()) -> list[str]:
+    """SQL for the key of ``frame``, in types that the key of ``other`` fits as well.
+
+    ``aliases`` are the names that the key columns will have by the time the SQL is used.
+    """
+    own_types, other_types = column_types(frame), column_types(other)
+    parts = []
+    for name, alias in zip(as_list(on), as_list(aliases or on), strict=True):
+        own = own_types[name.lower()]
+        parts.append(cast_sql(quoted(alias), own, common_type(own, other_types[name.lower()])))
+    return parts
+
+
 def _hash(key: list[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(key)})")
 
 
+def _equal(left: list[str], right: list[str]) -> Column:
+    return F.expr(" AND ".join(map("{} = {}".format, left, right)))
+
+
 def _max_shares(frame: DataFrame) -> int:
     """Into how many shares a key is cut at most: enough for hashing to deal them out evenly."""
     return 4 * SHUFFLE_PARTITIONS.of(frame)
@@ -64,8 +84,6 @@ def _hot_keys(rows: DataFrame, key: list[str]) -> list[Row]:
 
     A sample is enough to tell: a misjudged key makes a task longer but changes no result.
     """
-    if is_small(rows):
-        return []
     limit = HOT_KEY_ROWS.of(rows)
     hits = min(limit, _SAMPLE_HITS)
     sample = rows.select(_hash(key).alias("key_hash")).sample(hits / limit, seed=0)
@@ -82,37 +100,51 @@ def _share_out(frame: DataFrame, key: list[str], hot: list[Row], share: str) ->
     return sized.selectExpr(*all_quoted(frame.columns), share)
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Names,
+    how: str = "left",
+    assign: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key. A null key matches nothing.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The columns of ``rows`` keep their order
-    and are followed by the other columns of ``table``.
+    and are followed by the other columns of ``table``. With ``assign`` those are left out, and
+    the columns it names are overwritten or added instead, each from SQL on the joined row.
     """
-    row_types, table_types = column_types(rows), column_types(table)
     aliases = {name: f"_key{position}" for position, name in enumerate(as_list(on))}
-    row_key, table_key = [], []
-    for name, alias in aliases.items():
-        own, other = row_types[name.lower()], table_types[name.lower()]
-        row_key.append(cast_sql(quoted(name), own, common_type(own, other)))
-        table_key.append(cast_sql(alias, other, common_type(own, other)))
-    same_key = " AND ".join(f"{own} = {other}" for own, other in zip(row_key, table_key))
-
-    table = table.withColumnsRenamed(aliases)
+    row_key, table_key = _key_sql(rows, table, on), _key_sql(table, rows, on, aliases.values())
+    joined = _balanced_join(rows, table.withColumnsRenamed(aliases), row_key, table_key, how)
+    if assign is None:
+        return joined.drop(*aliases.values(), "_row_share", "_share")
+    return joined.selectExpr(*select_list(rows.columns, assign))
+
+
+def _balanced_join(
+    rows: DataFrame, table: DataFrame, row_key: list[str], table_key: list[str], how: str
+) -> DataFrame:
+    """The join, done in the cheapest way that the sizes of its two sides allow."""
     if is_small(table):
         table = F.broadcast(table)
+    elif is_small(rows):
+        # A few rows need only a few entries, so the table is filtered instead of shuffled whole.
+        asked = [f"_asked{position}" for position in range(len(row_key))]
+        wanted = F.broadcast(rows.selectExpr(*row_key).toDF(*asked).distinct())
+        table = table.join(wanted, _equal(table_key, asked), "semi")
     elif hot := _hot_keys(rows, row_key):
         # The input partition picks the share: it parts identical rows, which no hash of their
         # values could, and unlike a random number it is the same when a lost task is run again.
         rows = _share_out(rows, row_key, hot, "spark_partition_id() % _shares AS _row_share")
         table = _share_out(table, table_key, hot, "explode(sequence(0, _shares - 1)) AS _share")
-        same_key += " AND _row_share = _share"
-    return rows.join(table, F.expr(same_key), how).drop(*aliases.values(), "_row_share", "_share")
+        row_key, table_key = [*row_key, "_row_share"], [*table_key, "_share"]
+    return rows.join(table, _equal(row_key, table_key), how)
 
 
 def _distinct_keys(rows: DataFrame, keys: DataFrame, on: Names) -> DataFrame:
     require_columns(rows.columns, on)
     require_columns(keys.columns, on, "the key list")
-    return keys.select(*all_quoted(on)).distinct()
+    return keys.selectExpr(*all_quoted(on)).distinct()
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame, on: Names) -> DataFrame:
@@ -127,8 +159,20 @@ def drop_matching(rows: DataFrame, keys: DataFrame, on: Names) -> DataFrame:
 
 def flag_matching(rows: DataFrame, keys: DataFrame, on: Names, flag: str) -> DataFrame:
     """All rows, with a boolean column ``flag`` that says whether their key occurs in ``keys``."""
-    found = _distinct_keys(rows, keys, on).withColumn(flag, F.lit(True))
-    return join_lookup(rows, found, on).withColumn(flag, F.col(flag).isNotNull())
+    found = _distinct_keys(rows, keys, on).selectExpr("*", "TRUE AS _listed")
+    return join_lookup(rows, found, on, assign={flag: "_listed IS NOT NULL"})
+
+
+def thin_out(rows: DataFrame, keys: DataFrame, on: Names) -> DataFrame:
+    """At least the rows whose key occurs in ``keys``, where null counts as a key.
+
+    This spares a later shuffle the other rows. It never shuffles them itself, so all rows are
+    kept if there are too many keys to broadcast.
+    """
+    hashes = keys.select(_hash(_key_sql(keys, rows, on)).alias("_kept")).distinct()
+    if not is_small(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), _hash(_key_sql(rows, keys, on)) == F.col("_kept"), "semi")
 
 
 def join_many(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:

@@ -12,23 +12,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergeproof.functions.conditions import all_present
-from mergeproof.functions.names import Names, all_quoted, as_list, column, quoted, require_columns
+from mergeproof.functions.names import (
+    Names,
+    all_quoted,
+    as_list,
+    as_pairs,
+    column,
+    quoted,
+    require_columns,
+)
 from mergeproof.operators.joins import join_lookup
 
 
-def resolve_entries(table: DataFrame, by: Names, results: Mapping[str, str]) -> DataFrame:
-    """One row per null-free key ``by``; ``results`` names the columns to take the smallest of."""
-    require_columns(table.columns, [*as_list(by), *results.values()], "the mapping table")
-    smallest = [F.min(quoted(source)).alias(name) for name, source in results.items()]
-    return table.where(all_present(by)).groupBy(*all_quoted(by)).agg(*smallest)
+def resolve_entries(table: DataFrame, by: Names, results: Names) -> DataFrame:
+    """One row per null-free key ``by``, with the smallest value of each column in ``results``.
+
+    Either can be a mapping from the name in the output to the column of ``table``.
+    """
+    key, results = as_pairs(by), as_pairs(results)
+    require_columns(table.columns, [*key.values(), *results.values()], "the mapping table")
+    parts = [F.expr(f"{quoted(source)} AS {quoted(name)}") for name, source in key.items()]
+    least = [F.expr(f"min({quoted(source)}) AS {quoted(name)}") for name, source in results.items()]
+    return table.where(all_present(key.values())).groupBy(*parts).agg(*least)
 
 
 def look_up(frame: DataFrame, columns: Names, table: DataFrame, by: Names) -> DataFrame:
-    """Overwrite or add ``columns`` with those of ``table`` for the same key; null without one."""
+    """Overwrite or add ``columns`` with those of ``table`` for the same key; null without one.
+
+    Where the table uses other names, give ``columns`` and ``by`` as mappings to those.
+    """
     require_columns(frame.columns, by)
-    found = {f"_found{position}": name for position, name in enumerate(as_list(columns))}
-    joined = join_lookup(frame, resolve_entries(table, by, found), by)
-    return joined.withColumns({name: F.col(alias) for alias, name in found.items()}).drop(*found)
+    sources = as_pairs(columns)
+    found = {name: f"_found{position}" for position, name in enumerate(sources)}
+    entries = resolve_entries(table, by, {found[name]: sources[name] for name in sources})
+    return join_lookup(frame, entries, by, assign=found)
 
 
 def map_values(
@@ -45,20 +62,16 @@ def map_values(
     """
     require_columns(frame.columns, columns)
     old, new = old or table.columns[0], new or table.columns[1]
-    entries = resolve_entries(table, old, {"_new": new}).withColumn("_listed", F.lit(True))
+    entries = resolve_entries(table, old, {"_new": new}).selectExpr("*", "TRUE AS _listed")
+    # Beside new values that are text, old ones become text too. Spark would parse the new instead.
+    is_text = entries.schema["_new"].dataType.simpleString() == "string"
     for name in as_list(columns):
-        joined = join_lookup(frame, entries.withColumnRenamed(old, name), name)
-        mapped = F.expr(f"IF(_listed, _new, {_like_new(joined, name)})")
-        frame = joined.withColumn(name, mapped).drop("_new", "_listed")
+        kept = f"CAST({quoted(name)} AS STRING)" if is_text else quoted(name)
+        mapped = {name: f"IF(_listed, _new, {kept})"}
+        frame = join_lookup(frame, entries.withColumnRenamed(old, name), name, assign=mapped)
     return frame
 
 
-def _like_new(joined: DataFrame, name: str) -> str:
-    """The old value, as text if the new ones are: Spark would parse those instead, and fail."""
-    is_text = joined.schema["_new"].dataType.simpleString() == "string"
-    return f"CAST({quoted(name)} AS STRING)" if is_text else quoted(name)
-
-
 def renumber(
     frame: DataFrame,
     columns: Names,

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from mergeproof.errors import RuleError
-from mergeproof.functions.names import as_list, require_columns
+from mergeproof.functions.names import Names, as_list, as_pairs, require_columns
 from mergeproof.operators import cleanse, fill, mapping
 
 Rule = Mapping[str, Any]
@@ -50,11 +50,33 @@ def _arguments(rule: Rule) -> dict[str, Any]:
     return {name: value for name, value in rule.items() if name != "rule"}
 
 
+def columns_read(rule: Rule) -> list[str]:
+    """The columns that a rule needs to find."""
+    edited = _named(rule, "columns") if OPERATORS[rule["rule"]] in _EDITING else []
+    return [*_named(rule, "source", "by", "defaults"), *edited]
+
+
+def columns_written(rule: Rule) -> list[str]:
+    """The columns that a rule changes or adds."""
+    return _named(rule, "columns", "defaults")
+
+
 def table_names(rules: Sequence[Rule]) -> list[str]:
     """The lookup tables that ``rules`` use, each once."""
     return list(dict.fromkeys(rule["table"] for rule in rules if "table" in rule))
 
 
+def rules_for(rules: Sequence[Rule], columns: Names) -> list[Rule]:
+    """Those of ``rules`` on which the final values of ``columns`` depend."""
+    wanted = set(map(str.lower, as_list(columns)))
+    needed = []
+    for rule in reversed(rules):
+        if wanted.intersection(map(str.lower, columns_written(rule))):
+            needed.insert(0, rule)
+            wanted.update(map(str.lower, columns_read(rule)))
+    return needed
+
+
 def check_rules(
     columns: Iterable[str], rules: Sequence[Rule], tables: Mapping[str, DataFrame]
 ) -> None:
@@ -73,12 +95,11 @@ def check_rules(
             if rule["table"] not in tables:
                 raise RuleError(f"{label} uses the unknown table {rule['table']}")
             used = ("by", "columns") if operator is mapping.look_up else ("old", "new")
-            require_columns(tables[rule["table"]].columns, _named(rule, *used), rule["table"])
-        read = _named(rule, "source", "by", "defaults")
-        if operator in _EDITING:
-            read += _named(rule, "columns")
-        require_columns(available, read, f"the input of {label}")
-        available += _named(rule, "columns")
+            for argument in used:
+                wanted = as_pairs(rule.get(argument) or ()).values()
+                require_columns(tables[rule["table"]].columns, wanted, rule["table"])
+        require_columns(available, columns_read(rule), f"the input of {label}")
+        available += columns_written(rule)
 
 
 def apply_rules(

@@ -3,23 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mergeproof.errors import SchemaError
 from mergeproof.functions.conditions import first_label
 from mergeproof.functions.names import Names, as_list, require_columns
 from mergeproof.operators.split import ORIGIN, pick_origins, tag_origin
 from mergeproof.plans.migration import Migration
 from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER, DATA1, DATA2, ENTITIES, Entity
 from mergeproof.plans.run import Run
-from mergeproof.sources.sinks import part_folder
+from mergeproof.sources.sinks import part_folder, write_folder
 
 KIND, TESTED = "kind", "tested"
 
 
-def _combined(migration: Migration, table: str, key: Names) -> DataFrame:
-    combined = migration.table(f"combined_{table}")
-    require_columns(combined.columns, key, f"combined_{table}")
-    return combined
-
-
 def extract_table(
     migration: Migration, run: Run, table: str, key: Names, files: int | None = None
 ) -> DataFrame:
@@ -28,20 +23,25 @@ def extract_table(
     A row is data1's if data1 had its key before the move. All others, including those without
     a key, are data2's. Returns the written rows with their ``origin``.
     """
-    known = migration.table(f"{DATA1}_{table}", *as_list(key))
-    tagged = tag_origin(_combined(migration, table, key), known, key, listed=DATA1, unlisted=DATA2)
+    inputs = migration.tables(f"combined_{table}", f"{DATA1}_{table}")
+    for name, rows in inputs.items():
+        require_columns(rows.columns, key, name)
+    tagged = tag_origin(*inputs.values(), key, listed=DATA1, unlisted=DATA2)
     return run.save_parts(f"extract/{table}", tagged, ORIGIN, [DATA1, DATA2], files)
 
 
 def extract_by_upload(
-    migration: Migration, run: Run, table: str, key: str, files: int | None = None
+    migration: Migration, run: Run, table: str, key: Names, files: int | None = None
 ) -> DataFrame:
     """Like ``extract_table``, for when there is no export of data1.
 
     A row is data2's if this run's upload attempted its key, with whatever outcome.
     """
-    sent = migration.uploads(table, run.name).select(F.col("record_key").alias(key))
-    tagged = tag_origin(_combined(migration, table, key), sent, key, listed=DATA2, unlisted=DATA1)
+    if len(as_list(key)) != 1:
+        raise SchemaError("the upload log knows a record by a single key column")
+    sent = migration.uploads(table, run.name).select("record_key").toDF(*as_list(key))
+    combined = migration.table(f"combined_{table}")
+    tagged = tag_origin(combined, sent, key, listed=DATA2, unlisted=DATA1)
     return run.save_parts(f"extract/{table}", tagged, ORIGIN, [DATA1, DATA2], files)
 
 
@@ -86,6 +86,12 @@ def actual_folder(run: Run, table: str) -> str:
     return half_folder(run, table, DATA2)
 
 
+def extract_actual(migration: Migration, run: Run, entity: Entity) -> DataFrame:
+    """Write the actual side of an entity's test alone, without the rows that it doesn't read."""
+    actual = migration.actual(entity).selectExpr(*entity.columns)
+    return write_folder(actual, actual_folder(run, entity.name))
+
+
 def extract_customer(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Split the combined customers into data1's and data2's, and write both halves."""
     migration = Migration(spark, input_dir)
@@ -103,7 +109,7 @@ def extract_account_casa(
 ) -> DataFrame:
     """Write the moved current and savings accounts apart from term deposits and untyped rows."""
     run = run or Run.trial(spark)
-    extract_account(spark, input_dir, run)
+    write_folder(Migration(spark, input_dir).moved(ACCOUNT), half_folder(run, ACCOUNT.name, DATA2))
     return separate_kinds(spark, run, ACCOUNT, files)
 
 

@@ -1,19 +1,23 @@
 """The input tables of a migration, and the two sides that every test compares."""
 
+import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mergeproof.functions.names import require_columns
-from mergeproof.operators.compare import Comparison
+from mergeproof.functions.names import all_quoted, require_columns, text_literal
+from mergeproof.operators.compare import Comparison, crowded_keys
 from mergeproof.operators.completeness import key_census
 from mergeproof.operators.grouping import stack
 from mergeproof.operators.joins import drop_matching
-from mergeproof.operators.rules import Rule, apply_rules, table_names
-from mergeproof.plans.rulebook import DATA1, DATA2, ENTITIES, Entity
+from mergeproof.operators.rules import Rule, apply_rules, rules_for, table_names
+from mergeproof.plans.rulebook import ACCOUNT, DATA1, DATA2, ENTITIES, OWNER_TYPE_RULE, Entity
+from mergeproof.session import concurrently, for_each
+from mergeproof.sources.files import child_names
 from mergeproof.sources.sheets import read_sheet
 
+_SUFFIX = ".parquet"
+
 
 def none_of(conditions: Mapping[str, str]) -> str:
     """SQL that holds for the rows which meet none of the named conditions."""
@@ -33,18 +37,30 @@ class Migration:
         self.input_dir = input_dir
         self.sheets = dict(sheets or {})
         self._opened: dict[str, DataFrame] = {}
+        self._opening: dict[str, threading.Lock] = {}
 
     def path(self, table: str) -> str:
         """Where the named input table lies."""
-        return f"{self.input_dir}/{table}.parquet"
+        return f"{self.input_dir}/{table}{_SUFFIX}"
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """An input table, or the given columns of it, which it is checked to have."""
-        if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(self.path(name))
+        with self._opening.setdefault(name, threading.Lock()):
+            if name not in self._opened:
+                self._opened[name] = self.spark.read.parquet(self.path(name))
         frame = self._opened[name]
         require_columns(frame.columns, columns, name)
-        return frame.select(*columns) if columns else frame
+        return frame.selectExpr(*all_quoted(columns)) if columns else frame
+
+    def tables(self, *names: str) -> dict[str, DataFrame]:
+        """Input tables by name, by default all that the folder holds.
+
+        Opening a table lists its files and reads their schema, so several are opened at once.
+        """
+        if not names:
+            entries = sorted(child_names(self.spark, self.input_dir))
+            names = [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
+        return for_each(self.spark, self.table, names)
 
     def paths_read(self) -> list[str]:
         """The paths of the CSV sheets and of all tables opened so far."""
@@ -53,12 +69,11 @@ class Migration:
     def exports(self) -> dict[str, DataFrame]:
         """The customers and accounts of both old systems and of the combined one, by table name."""
         systems = (DATA1, DATA2, "combined")
-        names = [f"{system}_{entity}" for entity in ENTITIES for system in systems]
-        return {name: self.table(name) for name in names}
+        return self.tables(*[f"{system}_{entity}" for entity in ENTITIES for system in systems])
 
     def uploads(self, entity: str, run_name: str) -> DataFrame:
         """The logged attempts to load one kind of record in one rehearsal."""
-        wanted = (F.col("entity") == entity) & (F.col("run_name") == run_name)
+        wanted = f"entity = {text_literal(entity)} AND run_name = {text_literal(run_name)}"
         return self.table("upload_log").where(wanted)
 
     def sheet(self, name: str) -> DataFrame:
@@ -67,34 +82,48 @@ class Migration:
             entries = read_sheet(self.spark, name, self.sheets[name])
         else:
             entries = self.table("code_mapping", "map_name", "source_code", "dest_code")
-        return entries.where(F.col("map_name") == name).select("source_code", "dest_code")
+        sheet = entries.where(f"map_name = {text_literal(name)}")
+        return sheet.selectExpr("source_code", "dest_code")
 
     def new_numbers(self) -> DataFrame:
         """The old and the new customer numbers, as ``source_customer`` and ``dest_customer``."""
         return self.table("customer_mapping", "source_customer", "dest_customer")
 
+    def owner_types(self) -> DataFrame:
+        """The ``customer_type`` of data2's customers, by the ``cust_no`` that accounts use."""
+        customers = self.table("data2_customer", "customer_no", "customer_type")
+        return customers.withColumnRenamed("customer_no", "cust_no")
+
+    def owners(self) -> DataFrame:
+        """Entries by ``cust_no`` that give either its ``customer_type`` or a ``dest_customer``."""
+        types, numbers = concurrently(self.spark, self.owner_types, self.new_numbers)
+        return stack([types, numbers.withColumnRenamed("source_customer", "cust_no")])
+
     def lookup_table(self, name: str) -> DataFrame:
         """The table that a rule names: a sheet if in capitals, else a derived or an input table."""
-        if name.isupper():
-            return self.sheet(name)
-        if name == "new_numbers":
-            return self.new_numbers()
-        if name == "owner_types":
-            owners = self.table("data2_customer", "customer_no", "customer_type")
-            return owners.withColumnRenamed("customer_no", "cust_no")
-        if name == "owners":
-            numbers = self.new_numbers().withColumnRenamed("source_customer", "cust_no")
-            return stack([self.lookup_table("owner_types"), numbers])
-        return self.table(name)
+        derived = {
+            "new_numbers": self.new_numbers,
+            "owner_types": self.owner_types,
+            "owners": self.owners,
+        }
+        if name in derived:
+            return derived[name]()
+        return self.sheet(name) if name.isupper() else self.table(name)
 
     def lookup_tables(self, rules: Sequence[Rule]) -> dict[str, DataFrame]:
         """All tables that ``rules`` name."""
-        return {name: self.lookup_table(name) for name in table_names(rules)}
+        return for_each(self.spark, self.lookup_table, table_names(rules))
 
     def apply(self, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """``rows`` after ``rules``, which find their lookup tables in this migration."""
         return apply_rules(rows, rules, self.lookup_tables(rules))
 
+    def recode(self, accounts: DataFrame, *columns: str) -> DataFrame:
+        """``accounts`` with their owner's ``customer_type``, and with new codes in ``columns``."""
+        later_steps = [step for step in ACCOUNT.steps if step != "owners"]
+        rules = rules_for(ACCOUNT.rules_of(*later_steps), columns)
+        return self.apply(accounts, [OWNER_TYPE_RULE, *rules])
+
     def source(self, entity: Entity) -> DataFrame:
         """All of data2's rows, as exported before the move."""
         return self.table(f"{DATA2}_{entity.name}")
@@ -103,29 +132,41 @@ class Migration:
         """The source rows that are to be moved, unchanged."""
         return self.source(entity).where(none_of(entity.exclusions))
 
-    def expected(self, entity: Entity) -> DataFrame:
-        """What the moved rows should look like: the rows in scope after all rules."""
-        return self.apply(self.in_scope(entity), entity.rules).selectExpr(*entity.columns)
+    def expected(self, entity: Entity, *columns: str) -> DataFrame:
+        """What the moved rows should look like: the rows in scope after all rules.
 
-    def expected_keys(self, entity: Entity) -> DataFrame:
-        """The key of every expected row, which takes only the rules that renumber it."""
-        renumbering = [rule for rule in entity.rules if rule.get("columns") == entity.key]
-        return self.apply(self.in_scope(entity).select(entity.key), renumbering)
+        Given ``columns``, only these are returned, and only the rules that decide them are run.
+        """
+        columns = columns or entity.columns
+        rules = rules_for(entity.rules, columns)
+        return self.apply(self.in_scope(entity), rules).selectExpr(*columns)
 
     def not_from_data1(self, rows: DataFrame, entity: Entity) -> DataFrame:
         """Those of ``rows`` whose key is null or was not in use in data1."""
         return drop_matching(rows, self.table(f"{DATA1}_{entity.name}"), entity.key)
 
-    def actual(self, entity: Entity) -> DataFrame:
-        """What was moved: the combined rows of the tested kind that data1 didn't have before."""
-        combined = self.table(f"combined_{entity.name}").where(none_of(entity.other_kinds))
+    def moved(self, entity: Entity) -> DataFrame:
+        """What was moved: the combined rows that data1 didn't have before."""
+        combined, _ = self.tables(f"combined_{entity.name}", f"{DATA1}_{entity.name}").values()
         return self.not_from_data1(combined, entity)
 
+    def actual(self, entity: Entity) -> DataFrame:
+        """The moved rows of the kind that is tested."""
+        return self.moved(entity).where(none_of(entity.other_kinds))
+
+    def sides(self, entity: Entity, *columns: str) -> list[DataFrame]:
+        """The expected rows, or the given columns of them, and the actual rows."""
+        return concurrently(
+            self.spark, lambda: self.expected(entity, *columns), lambda: self.actual(entity)
+        )
+
     def census(self, entity: Entity) -> DataFrame:
         """Every expected or actual key, with its number of rows on either side."""
-        return key_census(self.expected_keys(entity), self.actual(entity), entity.key)
+        return key_census(*self.sides(entity, entity.key), entity.key)
 
     def comparison(self, entity: Entity) -> Comparison:
         """Expected against actual rows, straight from the exports."""
-        sides = self.expected(entity), self.actual(entity)
-        return Comparison(*sides, entity.key, entity.compared, census=self.census(entity))
+        sides, crowds = concurrently(
+            self.spark, lambda: self.sides(entity), lambda: crowded_keys(self.census(entity))
+        )
+        return Comparison(*sides, entity.key, entity.compared, crowds=crowds)

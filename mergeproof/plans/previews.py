@@ -1,10 +1,127 @@
-"""One kind of rule at a time on a whole export, to see its effect before it joins a rule list."""
+"""One step or one kind of rule at a time, on a whole export, to see what it does to the data.
+
+A preview of a step has a row for every source row in scope: its ``record_key`` in data2, and each
+column that the step writes as ``old_<column>`` and ``new_<column>``.
+"""
+
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mergeproof.operators import fill
+from mergeproof.operators.cleanse import repeated_values
+from mergeproof.operators.rules import columns_written, rules_for
 from mergeproof.plans.migration import Migration
-from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER
+from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER, Entity
+
+
+def preview_step(migration: Migration, entity: Entity, step: str) -> DataFrame:
+    """The values just before and just after ``step``. Earlier steps run as far as it needs them."""
+    own = entity.rules_of(step)
+    earlier = entity.rules_of(*takewhile(lambda name: name != step, entity.steps))
+    written = {name for rule in own for name in columns_written(rule)}
+    columns = [name for name in entity.columns if name in written]
+    copies = [dict(rule="fill_with_column", columns=f"old_{name}", source=name) for name in columns]
+    shown = [side for name in columns for side in (f"old_{name}", name)]
+    rows = migration.in_scope(entity).selectExpr("*", f"{entity.key} AS record_key")
+    changed = migration.apply(rows, rules_for([*earlier, *copies, *own], shown))
+    renamed = {name: f"new_{name}" for name in columns}
+    return changed.selectExpr("record_key", *shown).withColumnsRenamed(renamed)
+
+
+def customers_in_scope(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The customers that are going to be moved: the open ones outside the excluded branches."""
+    return Migration(spark, input_dir).in_scope(CUSTOMER)
+
+
+def shared_short_names(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The short names that several customers in scope have, with the number of their rows."""
+    return repeated_values(customers_in_scope(spark, input_dir), "short_name")
+
+
+def external_references(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview how each customer's old number is kept, with a suffix, as its external reference."""
+    return preview_step(Migration(spark, input_dir), CUSTOMER, "external_reference")
+
+
+def unique_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview the blanking of identity documents that several customers share."""
+    return preview_step(Migration(spark, input_dir), CUSTOMER, "documents")
+
+
+def customer_numbers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview the new customer numbers. A customer that is given none keeps the old one."""
+    return preview_step(Migration(spark, input_dir), CUSTOMER, "numbers")
+
+
+def unique_short_names(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview how missing and shared short names are made unique with the new customer number."""
+    return preview_step(Migration(spark, input_dir), CUSTOMER, "short_names")
+
+
+def customer_countries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview the customers' country codes after their sheet and the overrides on top of it."""
+    return preview_step(Migration(spark, input_dir), CUSTOMER, "countries")
+
+
+def customer_branches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview the home and liability branches, which go through the same sheet."""
+    return preview_step(Migration(spark, input_dir), CUSTOMER, "branches")
+
+
+def customer_categories(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview the customer categories after their sheet."""
+    return preview_step(Migration(spark, input_dir), CUSTOMER, "categories")
+
+
+def own_numbers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview how the filled links and module numbers become the customer's own new number."""
+    return preview_step(Migration(spark, input_dir), CUSTOMER, "own_numbers")
+
+
+def merged_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview how a customer's third address line is folded into the second."""
+    return preview_step(Migration(spark, input_dir), CUSTOMER, "address")
+
+
+def retired_fields(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview the customer values that are given up because they mean nothing in data1."""
+    return preview_step(Migration(spark, input_dir), CUSTOMER, "retired_fields")
+
+
+def customer_defaults(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview the defaults for the customer codes and flags that are still null in the end."""
+    return preview_step(Migration(spark, input_dir), CUSTOMER, "defaults")
+
+
+def account_products(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview each account's new product, which depends on the old one and on its owner's type."""
+    return preview_step(Migration(spark, input_dir), ACCOUNT, "products")
+
+
+def account_types(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview the account type that comes with the new product."""
+    return preview_step(Migration(spark, input_dir), ACCOUNT, "types")
+
+
+def ledger_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview the debit and credit lines that come with the new product and status."""
+    return preview_step(Migration(spark, input_dir), ACCOUNT, "ledger_lines")
+
+
+def cleaned_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview the account addresses without the characters that data1 forbids."""
+    return preview_step(Migration(spark, input_dir), ACCOUNT, "address")
+
+
+def clearing_numbers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview how accounts without a clearing number are cleared under their own."""
+    return preview_step(Migration(spark, input_dir), ACCOUNT, "clearing_numbers")
+
+
+def reset_sublimits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview the sublimits, which all start from zero in data1."""
+    return preview_step(Migration(spark, input_dir), ACCOUNT, "sublimits")
 
 
 def copy_home_codes(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,5 +1,69 @@
 """What the jobs in ``previews`` must return, in DuckDB's SQL."""
 
+from mergeproof.plans.migration_sql import (
+    CUSTOMERS_IN_SCOPE,
+    EXPECTED_ACCOUNTS,
+    EXPECTED_CUSTOMERS,
+    new_code,
+    new_country,
+)
+from mergeproof.sources.schemas import CUSTOMER_FLAGS
+
+_COUNTRIES = ("country", "nationality", "exposure_country")
+
+
+def _change(name: str, old: str | None = None, new: str | None = None) -> str:
+    """A column before and after a step; by default as in the source and as after all rules."""
+    return f"{old or f'old.{name}'} AS old_{name}, {new or name} AS new_{name}"
+
+
+def _customers(*changes: str) -> str:
+    listed = ", ".join(["old.customer_no AS record_key", *changes])
+    return f"WITH {EXPECTED_CUSTOMERS} SELECT {listed} FROM customer_moves"
+
+
+def _accounts(*changes: str) -> str:
+    listed = ", ".join(["old.cust_ac_no AS record_key", *changes])
+    return f"WITH {EXPECTED_ACCOUNTS} SELECT {listed} FROM account_moves"
+
+
+CUSTOMERS_IN_SCOPE_SQL = f"WITH {CUSTOMERS_IN_SCOPE} FROM scoped_customers"
+
+SHARED_SHORT_NAMES_SQL = f"""
+WITH {CUSTOMERS_IN_SCOPE}
+SELECT short_name, count(*) AS row_count FROM scoped_customers
+GROUP BY ALL HAVING count(short_name) > 1
+"""
+
+EXTERNAL_REFERENCES_SQL = _customers(_change("ext_ref_no"))
+UNIQUE_DOCUMENTS_SQL = _customers(_change("unique_id_name"), _change("unique_id_value"))
+CUSTOMER_NUMBERS_SQL = _customers(_change("customer_no"))
+UNIQUE_SHORT_NAMES_SQL = _customers(_change("short_name"))
+CUSTOMER_COUNTRIES_SQL = _customers(
+    *[_change(name, new=new_country(f"old.{name}")) for name in _COUNTRIES]
+)
+CUSTOMER_BRANCHES_SQL = _customers(_change("local_branch"), _change("liab_br"))
+CUSTOMER_CATEGORIES_SQL = _customers(_change("customer_category"))
+OWN_NUMBERS_SQL = _customers(
+    *map(_change, ["liability_no", "fx_netting_customer", "elcm_customer_no", "introducer"])
+)
+MERGED_ADDRESSES_SQL = _customers(_change("address_line2"), _change("address_line3"))
+RETIRED_FIELDS_SQL = _customers(
+    *map(_change, ["auto_cust_ac_no", "rm_id", "group_code", "charge_group", "tax_group"])
+)
+CUSTOMER_DEFAULTS_SQL = _customers(
+    *[_change(name, old=new_country(f"old.{name}")) for name in _COUNTRIES],
+    _change("limit_ccy", old=new_code("CURRENCY", "old.limit_ccy")),
+    *map(_change, ["language_code", "cls_ccy_allowed", *CUSTOMER_FLAGS]),
+)
+
+ACCOUNT_PRODUCTS_SQL = _accounts(_change("account_class"))
+ACCOUNT_TYPES_SQL = _accounts(_change("account_type"))
+LEDGER_LINES_SQL = _accounts(_change("dr_gl"), _change("cr_gl"))
+CLEANED_ADDRESSES_SQL = _accounts(*map(_change, ["address1", "address2", "address3", "address4"]))
+CLEARING_NUMBERS_SQL = _accounts(_change("clearing_ac_no"))
+RESET_SUBLIMITS_SQL = _accounts(_change("sublimit"))
+
 COPY_HOME_CODES_SQL = """
 SELECT * REPLACE (country AS nationality, country AS exposure_country, local_branch AS liab_br)
 FROM data2_customer

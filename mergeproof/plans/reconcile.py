@@ -16,13 +16,13 @@ from mergeproof.operators.completeness import (
 )
 from mergeproof.operators.exceptions import all_clear, count_per_column, sample_per_column
 from mergeproof.operators.grouping import stack
-from mergeproof.operators.joins import measured
-from mergeproof.plans.extract import actual_folder, extract_entity
+from mergeproof.plans.extract import actual_folder, extract_actual
 from mergeproof.plans.migration import Migration
-from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER, Entity
+from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER, ENTITIES, Entity
 from mergeproof.plans.run import Run
 from mergeproof.plans.transform import transform_entity
-from mergeproof.session import concurrently
+from mergeproof.session import concurrently, for_each
+from mergeproof.sources.scratch import materialize
 
 SAMPLE_SIZE = 100
 
@@ -96,20 +96,18 @@ class Reports:
         """The number of exceptions per column."""
         return self.run.publish(self.output("grouped"), count_per_column(exceptions))
 
-    def with_stored_census(self, comparison: Comparison) -> Comparison:
-        """Store how often each key occurs on either side, so that all reports can share it."""
-        census = self.run.save(self.output("keys"), comparison.census)
-        sides = comparison.expected, comparison.actual
-        return Comparison(*sides, comparison.key, comparison.columns, census=census)
+    def keys(self, comparison: Comparison) -> DataFrame:
+        """Every key with its rows on either side, and whether they are all alike."""
+        return self.run.save(self.output("keys"), comparison.check_keys())
 
     def full_test(self, comparison: Comparison) -> DataFrame:
         """All reports on completeness and on values. Returns the exceptions."""
         spark = comparison.expected.sparkSession
-        comparison = self.with_stored_census(comparison)
-        census = comparison.census
+        keys = self.keys(comparison)
+        census = keys.drop("alike")
 
         def value_reports() -> DataFrame:
-            found = self.exceptions(comparison)
+            found = self.exceptions(comparison.narrowed(keys))
             concurrently(spark, lambda: self.sample(found), lambda: self.grouped(found))
             return found
 
@@ -141,33 +139,34 @@ def reconcile_table(
     return Reports(run, table).full_test(Comparison(expected, actual, key, columns, ignore))
 
 
-def _prepare_and_reconcile(migration: Migration, run: Run, entity: Entity) -> DataFrame:
-    concurrently(
+def reconcile_entity(migration: Migration, run: Run, entity: Entity) -> DataFrame:
+    """Write the two sides of an entity's test to the run's folders, and test what they hold."""
+    sides = concurrently(
         migration.spark,
-        lambda: extract_entity(migration, run, entity),
         lambda: transform_entity(migration, run, entity),
+        lambda: extract_actual(migration, run, entity),
     )
-    return reconcile_table(migration.spark, run, entity.name, entity.key, entity.compared)
+    return Reports(run, entity.name).full_test(Comparison(*sides, entity.key, entity.compared))
 
 
 def reconcile_customer(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Extract, transform and test the customers; write all reports and return the exceptions."""
-    return _prepare_and_reconcile(Migration(spark, input_dir), run or Run.trial(spark), CUSTOMER)
+    return reconcile_entity(Migration(spark, input_dir), run or Run.trial(spark), CUSTOMER)
 
 
 def reconcile_account(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Extract, transform and test the accounts; write all reports and return the exceptions."""
-    return _prepare_and_reconcile(Migration(spark, input_dir), run or Run.trial(spark), ACCOUNT)
+    return reconcile_entity(Migration(spark, input_dir), run or Run.trial(spark), ACCOUNT)
 
 
 def completeness_counts(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
     """Publish how many customers and accounts were expected, arrived, are missing or surplus."""
     migration, run = Migration(spark, input_dir), run or Run.trial(spark)
 
-    def figures(entity: Entity) -> DataFrame:
-        return Reports(run, entity.name).completeness(migration.census(entity))
+    def figures(table: str) -> DataFrame:
+        return Reports(run, table).completeness(migration.census(ENTITIES[table]))
 
-    return stack(concurrently(spark, lambda: figures(CUSTOMER), lambda: figures(ACCOUNT)))
+    return stack(for_each(spark, figures, ENTITIES).values())
 
 
 def keys_not_migrated(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
@@ -187,9 +186,12 @@ def migrated_expected_rows(
 ) -> DataFrame:
     """Write the expected accounts whose number arrived, which are those whose values are tested."""
     migration = Migration(spark, input_dir)
-    missing = measured(missing_keys(migration.census(ACCOUNT)))
-    reports = Reports(run or Run.trial(spark), ACCOUNT.name)
-    return reports.migrated(migration.expected(ACCOUNT), missing)
+    expected, missing = concurrently(
+        spark,
+        lambda: migration.expected(ACCOUNT),
+        lambda: materialize(missing_keys(migration.census(ACCOUNT))),
+    )
+    return Reports(run or Run.trial(spark), ACCOUNT.name).migrated(expected, missing)
 
 
 def exception_sample(
@@ -201,7 +203,7 @@ def exception_sample(
 
 
 def exception_summary(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
-    """Write the customer exceptions and publish their count per column, to show which rules failed."""
+    """Write the customer exceptions and publish their count per column: which rules failed?"""
     reports = Reports(run or Run.trial(spark), CUSTOMER.name)
     return reports.grouped(reports.exceptions(Migration(spark, input_dir).comparison(CUSTOMER)))
 
@@ -212,7 +214,10 @@ def reconcile_mixed_types(spark: SparkSession, input_dir: str, run: Run | None =
     Also writes the list of columns with their types on both sides, which shows all retyped ones.
     """
     migration = Migration(spark, input_dir)
-    source = migration.source(ACCOUNT)
-    moved = migration.not_from_data1(migration.table("combined_account"), ACCOUNT)
-    Reports(run or Run.trial(spark), "data2_account").columns(source, moved)
-    return compare_amount_text(source, moved, ACCOUNT.key, "od_limit")
+    source, moved = migration.source(ACCOUNT), migration.moved(ACCOUNT)
+    problems, _ = concurrently(
+        spark,
+        lambda: compare_amount_text(source, moved, ACCOUNT.key, "od_limit"),
+        lambda: Reports(run or Run.trial(spark), "data2_account").columns(source, moved),
+    )
+    return problems

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mergeproof.functions.conditions import all_present
 from mergeproof.operators.compare import Comparison
-from mergeproof.operators.grouping import tally
-from mergeproof.operators.joins import keep_matching
+from mergeproof.operators.versions import changed_rows
 from mergeproof.plans.migration import Migration
 from mergeproof.plans.reconcile import PLAIN_HEADINGS, Reports
 from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER
@@ -24,11 +22,12 @@ def reconcile_common_columns(
     Writes these exceptions, and a report on the columns that are shared or on one side only.
     """
     migration = Migration(spark, input_dir)
-    before, after = migration.table("data1_customer"), migration.table("combined_customer")
+    before, after = migration.tables("data1_customer", "combined_customer").values()
     reports = Reports(run or Run.trial(spark), "data1_customer", PLAIN_HEADINGS)
+    comparison = Comparison(before, after, CUSTOMER.key, ignore=_IGNORED)
     exceptions, _ = concurrently(
         spark,
-        lambda: reports.exceptions(Comparison(before, after, CUSTOMER.key, ignore=_IGNORED)),
+        lambda: reports.exceptions(comparison.narrowed(reports.keys(comparison))),
         lambda: reports.columns(before, after),
     )
     return exceptions
@@ -42,15 +41,14 @@ def reconcile_composite_key(
     Writes these exceptions, and publishes the key pairs that are no longer there.
     """
     migration = Migration(spark, input_dir)
-    before, after = migration.table("data1_account"), migration.table("combined_account")
+    before, after = migration.tables("data1_account", "combined_account").values()
     reports = Reports(run or Run.trial(spark), "data1_account", PLAIN_HEADINGS)
-    comparison = reports.with_stored_census(
-        Comparison(before, after, ["branch_code", ACCOUNT.key], before.columns, _IGNORED)
-    )
+    comparison = Comparison(before, after, ["branch_code", ACCOUNT.key], before.columns, _IGNORED)
+    keys = reports.keys(comparison)
     exceptions, _ = concurrently(
         spark,
-        lambda: reports.exceptions(comparison),
-        lambda: reports.not_migrated(comparison.census),
+        lambda: reports.exceptions(comparison.narrowed(keys)),
+        lambda: reports.not_migrated(keys.drop("alike")),
     )
     return exceptions
 
@@ -61,7 +59,5 @@ def whole_row_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     Unlike the value test, this also catches doubled rows and the loss of one of two equal rows.
     """
     migration = Migration(spark, input_dir)
-    before = migration.table("data1_account").where(all_present(ACCOUNT.key)).drop(_IGNORED)
-    after = keep_matching(migration.table("combined_account"), before, ACCOUNT.key)
-    counts = tally(before.columns, before_count=before, after_count=after)
-    return counts.where("before_count <> after_count")
+    before, after = migration.tables("data1_account", "combined_account").values()
+    return changed_rows(before.drop(_IGNORED), after, ACCOUNT.key)

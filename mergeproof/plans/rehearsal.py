@@ -58,11 +58,15 @@ class Stage:
 
 def check_inputs(migration: Migration, entity: Entity) -> None:
     """Raise unless every table and column that the rehearsal of ``entity`` reads is there."""
-    needed = {DATA1: [entity.key], DATA2: entity.columns, "combined": entity.columns}
-    for system, columns in needed.items():
-        name = f"{system}_{entity.name}"
-        require_columns(migration.table(name).columns, columns, name)
-    check_rules(migration.source(entity).columns, entity.rules, migration.lookup_tables(entity.rules))
+    needed = {
+        f"{DATA1}_{entity.name}": [entity.key],
+        f"{DATA2}_{entity.name}": entity.columns,
+        f"combined_{entity.name}": entity.columns,
+    }
+    for name, export in migration.tables(*needed).items():
+        require_columns(export.columns, needed[name], name)
+    rules = entity.rules
+    check_rules(migration.source(entity).columns, rules, migration.lookup_tables(rules))
 
 
 def _rehearse_entity(
@@ -120,7 +124,9 @@ def sign_off_sheet(
 ) -> DataFrame:
     """The published figures of a run: completeness, and the exceptions of every tested column."""
     heading = ["table_name", "area", "column_name"]
-    tested = [(entity.name, "EXCEPTIONS", name, 0) for entity in entities for name in entity.compared]
+    tested = [
+        (entity.name, "EXCEPTIONS", name, 0) for entity in entities for name in entity.compared
+    ]
     schema = "table_name string, area string, column_name string, count bigint"
     lines = [literal_table(spark, tested, schema)]
     for entity in entities:
@@ -133,6 +139,12 @@ def sign_off_sheet(
     return stack(lines).groupBy(*heading).agg(F.sum("count").alias("count"))
 
 
+def record_sign_off(run: Run, sheet: DataFrame) -> DataFrame:
+    """Add a sign-off sheet to the run's history, which unlike its reports outlasts a rerun."""
+    entry = sheet.withColumn("recorded_at", F.current_timestamp())
+    return run.publish("history/sign_offs", entry, mode="append")
+
+
 def output_sizes(spark: SparkSession, run: Run, entity: Entity) -> DataFrame:
     """``output_name`` and ``row_count`` of everything that a rehearsal of ``entity`` delivers."""
     reports = Reports(run, entity.name)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from mergeproof.errors import RuleError
 from mergeproof.operators.rules import Rule
 from mergeproof.sources.schemas import ACCOUNT_COLUMNS, CUSTOMER_COLUMNS, CUSTOMER_FLAGS
 
@@ -50,91 +51,116 @@ ACCOUNT_CODES = {
 
 DOCUMENT = ["unique_id_name", "unique_id_value"]
 ACCOUNT_ADDRESS = ["address1", "address2", "address3", "address4"]
-
-
-def code_rules(codes: Mapping[str, list[str]]) -> list[Rule]:
-    """The rules that translate the columns of each sheet. Countries get the overrides on top."""
-    rules = [dict(rule="map_values", columns=names, table=sheet) for sheet, names in codes.items()]
-    if countries := codes.get("COUNTRY"):
-        rules.append(dict(rule="override_values", columns=countries, values=COUNTRY_OVERRIDES))
+# Columns that must hold the customer's own number in data1, if they are filled at all.
+OWN_NUMBER_COLUMNS = ["liability_no", "fx_netting_customer", "elcm_customer_no", "introducer"]
+# Columns whose values mean nothing in data1.
+RETIRED_CUSTOMER_COLUMNS = ["auto_cust_ac_no", "rm_id", "group_code", "charge_group", "tax_group"]
+RETIRED_ACCOUNT_COLUMNS = ["atm", "atm_facility"]
+
+
+def _translate(codes: Mapping[str, list[str]], sheet: str) -> list[Rule]:
+    """The rules that translate the columns of one sheet. Countries get the overrides on top."""
+    rules = [dict(rule="map_values", columns=codes[sheet], table=sheet)]
+    if sheet == "COUNTRY":
+        rules.append(dict(rule="override_values", columns=codes[sheet], values=COUNTRY_OVERRIDES))
     return rules
 
 
-# Short names must be unique in data1, and are made so with the customer's new number.
-CUSTOMER_NAMING_RULES = [
-    dict(rule="renumber", columns="customer_no", table="new_numbers"),
-    dict(rule="fill_nulls_with_column", columns="short_name", source="customer_no"),
-    dict(
-        rule="disambiguate",
-        columns="short_name",
-        source="customer_no",
-        separator="_",
-        width=SHORT_NAME_STEM,
-    ),
-]
-
-CUSTOMER_RULES = [
+# The rules in their order, as named steps that can also be previewed one by one.
+CUSTOMER_STEPS = {
     # The old number is kept here, so this has to come before the renumbering.
-    dict(rule="fill_with_suffixed", columns="ext_ref_no", source="customer_no", suffix=EXT_REF_SUFFIX),
-    dict(rule="blank_repeated", columns=DOCUMENT),
-    *CUSTOMER_NAMING_RULES,
-    *code_rules(CUSTOMER_CODES),
-    dict(
-        rule="fill_not_nulls_with_column",
-        columns=["liability_no", "fx_netting_customer", "elcm_customer_no", "introducer"],
-        source="customer_no",
-    ),
-    dict(
-        rule="merge_lines",
-        columns="address_line2",
-        source="address_line3",
-        separator=ADDRESS_SEPARATOR,
-        width=ADDRESS_WIDTH,
-    ),
-    dict(rule="fill_with_nulls", columns=["address_line3", "auto_cust_ac_no", "rm_id"]),
-    dict(rule="fill_with_nulls", columns=["group_code", "charge_group", "tax_group"]),
-    dict(rule="fill_defaults", defaults=CUSTOMER_DEFAULTS),
-]
-
-# From the owner's customer_type to the new product, and on to its type, codes and ledger lines.
-_ACCOUNT_CODES_FROM_OWNER = [
-    dict(rule="fill_with_column", columns="source_class", source="account_class"),
-    dict(
-        rule="look_up",
-        columns="dest_class",
-        table="class_mapping",
-        by=["source_class", "customer_type"],
-    ),
-    dict(rule="fill_with_column", columns="account_class", source="dest_class"),
-    dict(rule="look_up", columns="ac_class_type", table="class_attributes", by="account_class"),
-    dict(rule="fill_with_column", columns="account_type", source="ac_class_type"),
-    *code_rules(ACCOUNT_CODES),
-    dict(
-        rule="look_up",
-        columns=["dr_gl", "cr_gl"],
-        table="status_gl",
-        by=["account_class", "acc_status"],
-    ),
-    dict(rule="fill_nulls_with_value", columns="frozen", value="N"),
-]
-
-# The part of the account rules that decides codes, for reports that need nothing else.
-ACCOUNT_CODING_RULES = [
-    dict(rule="look_up", columns="customer_type", table="owner_types", by="cust_no"),
-    *_ACCOUNT_CODES_FROM_OWNER,
-]
-
-ACCOUNT_RULES = [
+    "external_reference": [
+        dict(
+            rule="fill_with_suffixed",
+            columns="ext_ref_no",
+            source="customer_no",
+            suffix=EXT_REF_SUFFIX,
+        )
+    ],
+    "documents": [dict(rule="blank_repeated", columns=DOCUMENT)],
+    "numbers": [dict(rule="renumber", columns="customer_no", table="new_numbers")],
+    # Short names must be unique in data1, and are made so with the customer's new number.
+    "short_names": [
+        dict(rule="fill_nulls_with_column", columns="short_name", source="customer_no"),
+        dict(
+            rule="disambiguate",
+            columns="short_name",
+            source="customer_no",
+            separator="_",
+            width=SHORT_NAME_STEM,
+        ),
+    ],
+    "countries": _translate(CUSTOMER_CODES, "COUNTRY"),
+    "branches": _translate(CUSTOMER_CODES, "BRANCH"),
+    "categories": _translate(CUSTOMER_CODES, "CATEGORY"),
+    "currencies": _translate(CUSTOMER_CODES, "CURRENCY"),
+    "own_numbers": [
+        dict(rule="fill_not_nulls_with_column", columns=OWN_NUMBER_COLUMNS, source="customer_no")
+    ],
+    "address": [
+        dict(
+            rule="merge_lines",
+            columns="address_line2",
+            source="address_line3",
+            separator=ADDRESS_SEPARATOR,
+            width=ADDRESS_WIDTH,
+        ),
+        dict(rule="fill_with_nulls", columns="address_line3"),
+    ],
+    "retired_fields": [dict(rule="fill_with_nulls", columns=RETIRED_CUSTOMER_COLUMNS)],
+    "defaults": [dict(rule="fill_defaults", defaults=CUSTOMER_DEFAULTS)],
+}
+
+ACCOUNT_STEPS = {
     # The only lookup that grows with the data fetches both owner facts, in one shuffle at most.
-    dict(rule="look_up", columns=["customer_type", "dest_customer"], table="owners", by="cust_no"),
-    *_ACCOUNT_CODES_FROM_OWNER,
-    dict(rule="fill_nulls_with_column", columns="dest_customer", source="cust_no"),
-    dict(rule="fill_with_column", columns="cust_no", source="dest_customer"),
-    dict(rule="fill_with_nulls", columns=["atm", "atm_facility"]),
-    dict(rule="strip_characters", columns=ACCOUNT_ADDRESS, characters=FORBIDDEN_CHARACTERS),
-    dict(rule="fill_nulls_with_column", columns="clearing_ac_no", source="cust_ac_no"),
-    dict(rule="fill_with_value", columns="sublimit", value="0"),
-]
+    "owners": [
+        dict(
+            rule="look_up", columns=["customer_type", "dest_customer"], table="owners", by="cust_no"
+        ),
+        dict(rule="fill_nulls_with_column", columns="dest_customer", source="cust_no"),
+        dict(rule="fill_with_column", columns="cust_no", source="dest_customer"),
+    ],
+    "products": [
+        dict(
+            rule="look_up",
+            columns={"account_class": "dest_class"},
+            table="class_mapping",
+            by={"account_class": "source_class", "customer_type": "customer_type"},
+        )
+    ],
+    "types": [
+        dict(
+            rule="look_up",
+            columns={"account_type": "ac_class_type"},
+            table="class_attributes",
+            by="account_class",
+        )
+    ],
+    "branches": _translate(ACCOUNT_CODES, "BRANCH"),
+    "countries": _translate(ACCOUNT_CODES, "COUNTRY"),
+    "currencies": _translate(ACCOUNT_CODES, "CURRENCY"),
+    "statuses": _translate(ACCOUNT_CODES, "STATUS"),
+    "ledger_lines": [
+        dict(
+            rule="look_up",
+            columns=["dr_gl", "cr_gl"],
+            table="status_gl",
+            by=["account_class", "acc_status"],
+        )
+    ],
+    "defaults": [dict(rule="fill_nulls_with_value", columns="frozen", value="N")],
+    "retired_fields": [dict(rule="fill_with_nulls", columns=RETIRED_ACCOUNT_COLUMNS)],
+    "address": [
+        dict(rule="strip_characters", columns=ACCOUNT_ADDRESS, characters=FORBIDDEN_CHARACTERS)
+    ],
+    "clearing_numbers": [
+        dict(rule="fill_nulls_with_column", columns="clearing_ac_no", source="cust_ac_no")
+    ],
+    "sublimits": [dict(rule="fill_with_value", columns="sublimit", value="0")],
+}
+
+# Stands in for the step "owners" where the owner's new number is of no interest.
+OWNER_TYPE_RULE = dict(rule="look_up", columns="customer_type", table="owner_types", by="cust_no")
 
 
 def _not_active(branch: str) -> dict[str, str]:
@@ -157,11 +183,22 @@ class Entity:
     name: str
     key: str
     columns: Sequence[str]
-    rules: Sequence[Rule]
+    steps: Mapping[str, Sequence[Rule]]
     codes: Mapping[str, list[str]]
     inactive: Mapping[str, str]
     other_kinds: Mapping[str, str]
 
+    @property
+    def rules(self) -> list[Rule]:
+        """All rules, in the order in which they are applied."""
+        return self.rules_of(*self.steps)
+
+    def rules_of(self, *steps: str) -> list[Rule]:
+        """The rules of the named steps alone, in the agreed order."""
+        if unknown := [step for step in steps if step not in self.steps]:
+            raise RuleError(f"{', '.join(unknown)} is not one of the steps {', '.join(self.steps)}")
+        return [rule for step, rules in self.steps.items() if step in steps for rule in rules]
+
     @property
     def exclusions(self) -> dict[str, str]:
         """All reasons to leave a source row out, in the order in which they are checked."""
@@ -169,7 +206,7 @@ class Entity:
 
     @property
     def compared(self) -> list[str]:
-        """The tested columns: all but the key and the time of the last change, which a move sets."""
+        """The tested columns: all but the key and the time of change, which a move sets anew."""
         return [name for name in self.columns if name not in (self.key, "modified_at")]
 
 
@@ -177,7 +214,7 @@ CUSTOMER = Entity(
     name="customer",
     key="customer_no",
     columns=CUSTOMER_COLUMNS,
-    rules=CUSTOMER_RULES,
+    steps=CUSTOMER_STEPS,
     codes=CUSTOMER_CODES,
     inactive=_not_active("local_branch"),
     other_kinds={},
@@ -186,7 +223,7 @@ ACCOUNT = Entity(
     name="account",
     key="cust_ac_no",
     columns=ACCOUNT_COLUMNS,
-    rules=ACCOUNT_RULES,
+    steps=ACCOUNT_STEPS,
     codes=ACCOUNT_CODES,
     inactive=_not_active("branch_code"),
     other_kinds={

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mergeproof.errors import MigrationError
 from mergeproof.plans.rulebook import CURRENT_RUN
 from mergeproof.sources.scratch import scratch_folder
 from mergeproof.sources.sinks import ensure_database, write_folder, write_parts, write_table
@@ -25,7 +26,7 @@ def _require_plain(*names: str) -> None:
     """Names become paths that are overwritten, so none may be empty or lead elsewhere."""
     for name in names:
         if not _PLAIN_NAME.fullmatch(name):
-            raise ValueError(f"{name!r} must consist of letters, digits and underscores")
+            raise MigrationError(f"{name!r} must consist of letters, digits and underscores")
 
 
 @dataclass(frozen=True)
@@ -81,9 +82,9 @@ class Run:
         self.on_written(output)
         return stored
 
-    def publish(self, output: str, rows: DataFrame) -> DataFrame:
-        """Replace an output's folder and the catalog table that shows it."""
+    def publish(self, output: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
+        """Replace an output's folder and the catalog table that shows it, or ``append`` to them."""
         ensure_database(rows.sparkSession, self.database, f"{self.output_dir}/{self.database}.db")
-        stored = write_table(rows, self.folder(output), self.table(output))
+        stored = write_table(rows, self.folder(output), self.table(output), mode)
         self.on_written(output)
         return stored

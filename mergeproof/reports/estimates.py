@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeproof.operators.compare import Comparison
+from mergeproof.operators.compare import Comparison, crowded_keys
 from mergeproof.operators.completeness import key_census
 from mergeproof.operators.grouping import stack, stack_labelled
 from mergeproof.operators.joins import drop_matching, measured
@@ -14,7 +14,8 @@ from mergeproof.operators.sketches import (
     estimate_unions,
 )
 from mergeproof.plans.migration import Migration, none_of
-from mergeproof.plans.rulebook import ACCOUNT, code_rules
+from mergeproof.plans.rulebook import ACCOUNT
+from mergeproof.session import concurrently
 from mergeproof.sources.literals import literal_table
 
 PERCENT_POINTS = (1, 25, 50, 75, 99)
@@ -55,7 +56,8 @@ def approx_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
         unions = {"actual": ["actual"], "either": list(frames)}
         actual, either = estimate_unions(frames, ACCOUNT.key, unions).first()
     either = min(max(either, expected, actual), expected + actual)
-    estimates = dict(expected=expected, actual=actual, either=either, both=expected + actual - either)
+    both = expected + actual - either
+    estimates = {"expected": expected, "actual": actual, "either": either, "both": both}
     return literal_table(spark, estimates.items(), "measure string, estimate bigint")
 
 
@@ -68,12 +70,8 @@ def approx_column_cardinality(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_balance_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the spread of balances per currency, to catch faults of sign and scale."""
-    migration = Migration(spark, input_dir)
-    sides = {
-        "expected": migration.apply(migration.in_scope(ACCOUNT), code_rules({"CURRENCY": ["ccy"]})),
-        "actual": migration.actual(ACCOUNT),
-    }
-    balances = {name: accounts.select("ccy", "balance") for name, accounts in sides.items()}
+    expected, actual = Migration(spark, input_dir).sides(ACCOUNT, "ccy", "balance")
+    balances = {"expected": expected, "actual": actual.select("ccy", "balance")}
     by = ["side", "ccy"]
     return estimate_quantiles(stack_labelled("side", balances), by, "balance", PERCENT_POINTS)
 
@@ -113,11 +111,13 @@ def approx_mismatch_rates(
             break
         share *= 1.25 * sample_keys / max(shared, 1)
 
-    expected = migration.apply(source, ACCOUNT.rules)
-    verdicts = Comparison(expected, actual, ACCOUNT.key, ACCOUNT.compared, census=census).verdicts()
-    rates = verdicts.where("verdict IN ('match', 'mismatch')").agg(
-        F.count("*").alias("sampled_keys"),
-        *[F.avg(F.array_contains("bad_columns", name).cast("int")).alias(name) for name in ACCOUNT.compared],
+    expected, crowds = concurrently(
+        spark, lambda: migration.apply(source, ACCOUNT.rules), lambda: crowded_keys(census)
+    )
+    verdicts = Comparison(expected, actual, ACCOUNT.key, ACCOUNT.compared, crowds=crowds).verdicts()
+    rate = "avg(int(array_contains(bad_columns, '{0}'))) AS {0}"
+    rates = verdicts.where("verdict IN ('match', 'mismatch')").selectExpr(
+        "count(*) AS sampled_keys", *map(rate.format, ACCOUNT.compared)
     )
     by_column = rates.unpivot("sampled_keys", None, "column_name", "mismatch_rate")
     return by_column.select("column_name", "mismatch_rate", "sampled_keys")

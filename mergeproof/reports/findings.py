@@ -17,7 +17,7 @@ INFERRED_SHEETS = {"branch_code": "BRANCH", "ccy": "CURRENCY", "acc_status": "ST
 
 def _home_branches(accounts: DataFrame) -> DataFrame:
     """One branch per account number: the smallest, where its rows disagree."""
-    return resolve_entries(accounts, ACCOUNT.key, {"branch_code": "branch_code"})
+    return resolve_entries(accounts, ACCOUNT.key, "branch_code")
 
 
 def account_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def infer_code_mapping(spark: SparkSession, input_dir: str) -> DataFrame:
     Every account votes, once, for each pairing of an old and a new code that its rows show.
     """
     migration = Migration(spark, input_dir)
-    moved = migration.not_from_data1(migration.table("combined_account"), ACCOUNT)
+    moved = migration.moved(ACCOUNT)
 
     def codes(accounts: DataFrame, name: str) -> DataFrame:
         keyed = accounts.where("cust_ac_no IS NOT NULL")

@@ -5,20 +5,21 @@ from pyspark.sql import functions as F
 
 from mergeproof.errors import MappingConflictError
 from mergeproof.functions.conditions import first_label
-from mergeproof.functions.names import all_quoted
 from mergeproof.operators.grouping import stack, stack_labelled
 from mergeproof.operators.joins import join_lookup
 from mergeproof.operators.mapping import conflicting_entries, renumber, resolve_entries
 from mergeproof.operators.profile import melt_text
+from mergeproof.operators.versions import irregular_keys
 from mergeproof.plans.migration import Migration
-from mergeproof.plans.rulebook import (
-    ACCOUNT,
-    ACCOUNT_CODING_RULES,
-    COUNTRY_OVERRIDES,
-    CUSTOMER,
-    ENTITIES,
-    Entity,
-)
+from mergeproof.plans.rulebook import ACCOUNT, COUNTRY_OVERRIDES, CUSTOMER, ENTITIES
+from mergeproof.session import for_each
+
+# How the rows of each mapping table read as a qualifier, an old value and a new one, in SQL.
+_MAPPING_ENTRIES = {
+    "code_mapping": ("map_name", "source_code", "dest_code"),
+    "class_mapping": ("customer_type", "source_class", "dest_class"),
+    "customer_mapping": ("''", "source_customer", "dest_customer"),
+}
 
 
 def scope_waterfall(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -42,17 +43,13 @@ def duplicate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 
     ``version_count`` tells plain repeats, where it is 1, from conflicting versions of a record.
     """
+    exports = Migration(spark, input_dir).exports()
 
-    def versions(export: DataFrame) -> DataFrame:
-        distinct_rows = export.groupBy(*all_quoted(export.columns)).agg(F.count("*").alias("_rows"))
-        return distinct_rows.select(F.col(export.columns[0]).alias("record_key"), "_rows")
+    def duplicates(table: str) -> DataFrame:
+        key = exports[table].columns[0]
+        return irregular_keys(exports[table], key).withColumnRenamed(key, "record_key")
 
-    exports = Migration(spark, input_dir).exports()
-    rows = stack_labelled("table_name", {name: versions(export) for name, export in exports.items()})
-    keys = rows.groupBy("table_name", "record_key").agg(
-        F.sum("_rows").alias("row_count"), F.count("*").alias("version_count")
-    )
-    return keys.where("row_count > 1 OR record_key IS NULL")
+    return stack_labelled("table_name", for_each(spark, duplicates, exports))
 
 
 def mapping_conflicts(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
@@ -60,16 +57,12 @@ def mapping_conflicts(spark: SparkSession, input_dir: str, strict: bool = False)
 
     With ``strict``, any such conflict raises a ``MappingConflictError`` instead.
     """
-    migration = Migration(spark, input_dir)
+    names = ("qualifier", "source_value", "destination")
     tables = {
-        "code_mapping": migration.table("code_mapping", "map_name", "source_code", "dest_code"),
-        "class_mapping": migration.table("class_mapping", "customer_type", "source_class", "dest_class"),
-        "customer_mapping": migration.new_numbers().select(F.lit(""), "*"),
+        table: rows.selectExpr(*_MAPPING_ENTRIES[table]).toDF(*names)
+        for table, rows in Migration(spark, input_dir).tables(*_MAPPING_ENTRIES).items()
     }
-    entries = stack_labelled(
-        "mapping_table",
-        {name: rows.toDF("qualifier", "source_value", "destination") for name, rows in tables.items()},
-    )
+    entries = stack_labelled("mapping_table", tables)
     by = ["mapping_table", "qualifier", "source_value"]
     conflicts = conflicting_entries(entries, by, "destination")
     if strict and (examples := conflicts.select(*by).take(5)):
@@ -82,14 +75,15 @@ def unmapped_codes(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the codes in scope that their sheet lacks (``unlisted``) or blanks (``dropped``)."""
     migration = Migration(spark, input_dir)
 
-    def codes_in_use(entity: Entity) -> DataFrame:
+    def codes_in_use(table: str) -> DataFrame:
+        entity = ENTITIES[table]
         columns = [name for names in entity.codes.values() for name in names]
         codes = melt_text(migration.in_scope(entity), columns, "code").where("code IS NOT NULL")
         counts = codes.groupBy("column_name", "code").agg(F.count("*").alias("row_count"))
         served = {sheet: F.col("column_name").isin(names) for sheet, names in entity.codes.items()}
         return counts.withColumn("map_name", first_label(served))
 
-    used = stack_labelled("table_name", {name: codes_in_use(ENTITIES[name]) for name in ENTITIES})
+    used = stack_labelled("table_name", for_each(spark, codes_in_use, ENTITIES))
     sheets = migration.table("code_mapping").withColumnRenamed("source_code", "code")
     entries = resolve_entries(sheets, ["map_name", "code"], {"new_code": "dest_code"})
     looked_up = join_lookup(used, entries.withColumn("listed", F.lit(True)), ["map_name", "code"])
@@ -106,14 +100,16 @@ def unmapped_codes(spark: SparkSession, input_dir: str) -> DataFrame:
 def account_lookup_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the accounts by the first lookup that fails them: owner, product, type or ledger."""
     migration = Migration(spark, input_dir)
-    accounts = migration.in_scope(ACCOUNT).withColumn("source_status", F.col("acc_status"))
+    old_codes = "account_class AS source_class", "acc_status AS source_status"
+    accounts = migration.in_scope(ACCOUNT).selectExpr("*", *old_codes)
+    accounts = migration.recode(accounts, "account_class", "account_type", "dr_gl", "cr_gl")
     gaps = {
         "no_customer_type": "customer_type IS NULL",
         "no_class": "account_class IS NULL",
         "no_account_type": "account_type IS NULL",
         "no_ledger": "dr_gl IS NULL OR cr_gl IS NULL",
     }
-    coded = migration.apply(accounts, ACCOUNT_CODING_RULES).withColumn("gap", first_label(gaps))
+    coded = accounts.withColumn("gap", first_label(gaps))
     causes = ["gap", "source_class", "customer_type", "source_status"]
     return coded.where("gap IS NOT NULL").groupBy(*causes).agg(F.count("*").alias("row_count"))
 

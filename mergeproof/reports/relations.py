@@ -26,7 +26,7 @@ def _path_ends(successors: DataFrame) -> DataFrame:
 def resolve_mapping_chains(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow customer numbers that were changed several times to the last, and expose circles."""
     mapping = Migration(spark, input_dir).new_numbers().toDF("node", "successor")
-    ends = _path_ends(resolve_entries(mapping, "node", {"successor": "successor"}))
+    ends = _path_ends(resolve_entries(mapping, "node", "successor"))
     return ends.selectExpr(
         "node AS source_customer", "end AS final_customer", "hops", "end IS NULL AS circular"
     )

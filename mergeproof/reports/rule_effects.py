@@ -13,28 +13,29 @@ from mergeproof.operators.profile import count_changes, snapshot
 from mergeproof.plans.migration import Migration
 from mergeproof.plans.rulebook import (
     ACCOUNT,
-    ACCOUNT_CODING_RULES,
     ADDRESS_SEPARATOR,
     ADDRESS_WIDTH,
     CUSTOMER,
-    CUSTOMER_NAMING_RULES,
     DOCUMENT,
     ENTITIES,
-    Entity,
 )
+from mergeproof.session import for_each
+
+LINK_COLUMNS = ["liability_no", "introducer"]
 
 
 def rule_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count for every column how many values the rules keep, fill, blank or replace."""
     migration = Migration(spark, input_dir)
 
-    def changes(entity: Entity) -> DataFrame:
+    def changes(table: str) -> DataFrame:
+        entity = ENTITIES[table]
         # The old values travel with their row, as null and repeated keys can't pair rows up later.
         source = migration.in_scope(entity)
         rows = source.withColumn("before", snapshot(source, entity.columns))
         return count_changes(migration.apply(rows, entity.rules), entity.columns, "before")
 
-    return stack_labelled("table_name", {name: changes(ENTITIES[name]) for name in ENTITIES})
+    return stack_labelled("table_name", for_each(spark, changes, ENTITIES))
 
 
 def gl_movements(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def gl_movements(spark: SparkSession, input_dir: str) -> DataFrame:
     migration = Migration(spark, input_dir)
     ledger_line = F.expr("IF(balance < 0, dr_gl, cr_gl)")
     accounts = migration.in_scope(ACCOUNT).withColumn("old_gl", ledger_line)
-    moved = migration.apply(accounts, ACCOUNT_CODING_RULES).withColumn("new_gl", ledger_line)
+    moved = migration.recode(accounts, "ccy", "dr_gl", "cr_gl").withColumn("new_gl", ledger_line)
     return moved.groupBy("ccy", "old_gl", "new_gl").agg(
         F.count("*").alias("row_count"), exact_total(F.col("balance")).alias("balance_total")
     )
@@ -54,7 +55,7 @@ def short_name_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     customers = migration.in_scope(CUSTOMER).selectExpr(
         "customer_no", "short_name", "customer_no AS old_no", "short_name AS old_short_name"
     )
-    named = measured(migration.apply(customers, CUSTOMER_NAMING_RULES))
+    named = measured(migration.apply(customers, CUSTOMER.rules_of("numbers", "short_names")))
     uses = tally("short_name", moved=named, resident=migration.table("data1_customer"))
     clashing = uses.where("moved > 1 OR (moved = 1 AND resident > 0)")
     changed = named.where("short_name IS DISTINCT FROM old_short_name")
@@ -83,7 +84,7 @@ def duplicate_identifiers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def address_losses(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the customers whose merged address line is too long for data1, with the text at stake."""
+    """List the customers whose merged address line is too long, with the text at stake."""
     customers = Migration(spark, input_dir).in_scope(CUSTOMER)
     line = joined_lines(F.col("address_line2"), F.col("address_line3"), ADDRESS_SEPARATOR)
     too_long = customers.withColumn("line", line).where(F.length("line") > ADDRESS_WIDTH)
@@ -103,7 +104,7 @@ def remap_customer_links(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     migration = Migration(spark, input_dir)
     customers = migration.in_scope(CUSTOMER).withColumnRenamed("customer_no", "old_customer_no")
-    links = customers.unpivot("old_customer_no", ["liability_no", "introducer"], "link_name", "old_target")
+    links = customers.unpivot("old_customer_no", LINK_COLUMNS, "link_name", "old_target")
     links = measured(links.where("old_target <> old_customer_no").distinct())
     copies = {"new_customer_no": F.col("old_customer_no"), "new_target": F.col("old_target")}
     renumbered = renumber(links.withColumns(copies), copies, migration.new_numbers())

@@ -11,7 +11,7 @@ from mergeproof.operators.joins import join_lookup
 from mergeproof.operators.mapping import renumber
 from mergeproof.operators.profile import melt_text, profile_columns
 from mergeproof.plans.migration import Migration
-from mergeproof.plans.rulebook import ACCOUNT, ACCOUNT_CODING_RULES, code_rules
+from mergeproof.plans.rulebook import ACCOUNT
 
 CODE_COLUMNS = [
     "account_type",
@@ -27,11 +27,9 @@ CODE_COLUMNS = [
 
 def balance_control_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Prove that the money arrived: expected and actual balances per branch and per currency."""
-    migration = Migration(spark, input_dir)
-    rules = code_rules({"CURRENCY": ["ccy"], "BRANCH": ["branch_code"]})
-    expected = migration.apply(migration.in_scope(ACCOUNT), rules)
     by = ["ccy", "branch_code"]
-    branches = control_totals(expected, migration.actual(ACCOUNT), by, "balance")
+    sides = Migration(spark, input_dir).sides(ACCOUNT, *by, "balance")
+    branches = control_totals(*sides, by, "balance")
     figures = [name for name in branches.columns if name not in by]
     levels = branches.groupingSets([by, ["ccy"]], *by).agg(
         F.when(F.grouping("branch_code") == 1, "currency").otherwise("branch").alias("total_level"),
@@ -52,7 +50,7 @@ def customer_holdings_diff(spark: SparkSession, input_dir: str) -> DataFrame:
 def code_distribution_shift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare how many expected and how many actual accounts carry each code."""
     migration = Migration(spark, input_dir)
-    expected = migration.apply(migration.in_scope(ACCOUNT), ACCOUNT_CODING_RULES)
+    expected = migration.recode(migration.in_scope(ACCOUNT), *CODE_COLUMNS)
     counts = tally(
         ["column_name", "code"],
         expected_rows=melt_text(expected, CODE_COLUMNS, "code"),
@@ -72,5 +70,6 @@ def column_profile_compare(spark: SparkSession, input_dir: str) -> DataFrame:
     presence = column_inventory(*sides.values()).selectExpr(
         "column_name", "IF(presence IN ('common', 'retyped'), presence, 'only_here') AS presence"
     )
-    compared = join_lookup(profiles.withColumn("column_name", F.lower("column_name")), presence, "column_name")
+    profiles = profiles.withColumn("column_name", F.lower("column_name"))
+    compared = join_lookup(profiles, presence, "column_name")
     return compared.select("side", "column_name", "presence", *profiles.columns[2:])

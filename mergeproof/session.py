@@ -1,19 +1,29 @@
 """Starting a Spark session, and running independent actions on it side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+# Settings that Spark reads only when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression dominates planning of wide tables.
+    # Recording the Python call site of every column expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that give way to those of the cluster or of spark-submit.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a longer method, and rules on a wide table can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A split has few parts, so a task can keep a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Lookups are hashed, which spares the wide side a sort, once all partitions prove this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The upload streams remember every attempt, which is more than the heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,9 +33,14 @@ SESSION_DEFAULTS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the package's defaults, overridden by ``settings``."""
-    merged = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    """A session with ``settings``, and with the package's defaults for what is left unset."""
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for setting, value in SESSION_DEFAULTS.items():
+        if not given.contains(setting):
+            spark.conf.set(setting, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -33,6 +48,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them have ended when this returns or raises, and a failure of any one is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, action: Callable[[str], Any], names: Iterable[str]) -> dict:
+    """``action(name)`` by name, for all ``names`` concurrently."""
+    actions = {name: partial(action, name) for name in names}
+    return dict(zip(actions, concurrently(spark, *actions.values()), strict=True))

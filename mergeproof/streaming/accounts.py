@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from mergeproof.operators.compare import Comparison
+from mergeproof.operators.compare import Comparison, crowded_keys
+from mergeproof.operators.completeness import key_census
 from mergeproof.operators.grouping import stack
 from mergeproof.operators.joins import keep_matching
 from mergeproof.operators.rules import apply_rules
@@ -16,7 +17,7 @@ from mergeproof.plans.migration import Migration, none_of
 from mergeproof.plans.rulebook import ACCOUNT, DATA1, DATA2
 from mergeproof.plans.run import Run
 from mergeproof.sources.literals import literal_table
-from mergeproof.sources.schemas import SCHEMAS
+from mergeproof.sources.scratch import materialize
 from mergeproof.sources.sinks import append_batch, read_batches
 from mergeproof.sources.versioned import VersionedTable
 from mergeproof.streaming.arrivals import UNTIL_CAUGHT_UP, Pace, process_batches, read_inbox
@@ -36,7 +37,8 @@ def extract_arriving_accounts(
 
     stream = read_inbox(spark, inbox, "combined_account", pace)
     process_batches(stream, split, run, "extract_account", pace)
-    return read_batches(spark, folder, StructType([*stream.schema, StructField(ORIGIN, StringType())]))
+    schema = StructType([*stream.schema, StructField(ORIGIN, StringType())])
+    return read_batches(spark, folder, schema)
 
 
 def transform_arriving_accounts(
@@ -56,6 +58,35 @@ def transform_arriving_accounts(
     return read_batches(spark, folder, in_scope.schema)
 
 
+def _stored_expectation(migration: Migration, run: Run) -> DataFrame:
+    """The expected accounts, which are worked out when the check first starts and then kept."""
+    stored = VersionedTable(migration.spark, run.folder("stream/test/account/expected"))
+    if not stored.has(0):
+        # Without data1's numbers here, no batch has to be held against data1 again.
+        stored.replace(migration.not_from_data1(migration.expected(ACCOUNT), ACCOUNT), 0)
+    return stored.read()
+
+
+def _check_batch(landed: DataFrame, expected: DataFrame, folder: str, batch_no: int) -> DataFrame:
+    """Append the failed values of one batch to ``folder``; return what it adds to the counts."""
+    wanted = keep_matching(expected, landed, ACCOUNT.key)
+    # The landed rows take the expected side's place: theirs are the values to be found.
+    census = materialize(key_census(landed, wanted, ACCOUNT.key).where("actual_rows > 0"))
+    checked = keep_matching(landed, census, ACCOUNT.key)
+    comparison = Comparison(
+        checked, wanted, ACCOUNT.key, ACCOUNT.compared, crowds=crowded_keys(census)
+    )
+    failures = comparison.unmatched().withColumnRenamed("expected_value", "actual_value")
+    failures = append_batch(failures, folder, batch_no)
+    rows_checked = census.selectExpr("sum(expected_rows) AS rows_checked")
+    return stack(
+        [
+            rows_checked.withColumn("column_name", F.explode(F.lit(ACCOUNT.compared))),
+            failures.selectExpr("column_name", "occurrences AS rows_failed"),
+        ]
+    )
+
+
 def check_arriving_accounts(
     spark: SparkSession, input_dir: str, inbox: str, run: Run, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
@@ -64,37 +95,21 @@ def check_arriving_accounts(
     A row fails a column if no expected row of its key has its value there. Failed values are
     appended to ``stream/test/account/exceptions`` with their key, column and number of rows.
     """
-    expected = VersionedTable(spark, run.folder("stream/test/account/expected"))
-    if not expected.has(0):
-        migration = Migration(spark, input_dir)
-        # Without data1's numbers here, no batch has to be held against data1 again.
-        source = migration.not_from_data1(migration.in_scope(ACCOUNT), ACCOUNT)
-        expected.replace(migration.apply(source, ACCOUNT.rules).selectExpr(*ACCOUNT.columns), 0)
-    expected_rows = expected.read()
-    counts = VersionedTable(spark, run.folder("stream/test/account/counts"))
+    expected = _stored_expectation(Migration(spark, input_dir), run)
+    exceptions = run.folder("stream/test/account/exceptions")
+    counts = VersionedTable(spark, run.folder("stream/test/account/counts"), schema=_COUNTS_SCHEMA)
     zeros = literal_table(spark, [(name, 0, 0) for name in ACCOUNT.compared], _COUNTS_SCHEMA)
 
     def totals() -> DataFrame:
         return counts.read() if counts.has(0) else zeros
 
     def check(batch: DataFrame, batch_no: int) -> None:
-        if counts.has(batch_no):
-            return
-        # The landed rows take the expected side's place: theirs are the values to be found.
-        wanted = keep_matching(expected_rows, batch, ACCOUNT.key)
-        comparison = Comparison(batch, wanted, ACCOUNT.key, ACCOUNT.compared)
-        failures = comparison.unmatched().withColumnRenamed("expected_value", "actual_value")
-        failures = append_batch(failures, run.folder("stream/test/account/exceptions"), batch_no)
-        checked = comparison.census.where("actual_rows > 0").agg(F.sum("expected_rows").alias("rows"))
-        parts = [
-            totals(),
-            checked.select(F.explode(F.lit(ACCOUNT.compared)), "rows").toDF("column_name", "rows_checked"),
-            failures.selectExpr("column_name", "occurrences AS rows_failed"),
-        ]
-        sums = [F.sum(name).alias(name) for name in ("rows_checked", "rows_failed")]
-        counts.replace(stack(parts).groupBy("column_name").agg(*sums), batch_no)
+        if not counts.has(batch_no):
+            parts = stack([totals(), _check_batch(batch, expected, exceptions, batch_no)])
+            sums = [F.sum(name).alias(name) for name in ("rows_checked", "rows_failed")]
+            counts.replace(parts.groupBy("column_name").agg(*sums), batch_no)
 
     stream = read_inbox(spark, inbox, "combined_account", pace)
-    landed = stream.where(none_of(ACCOUNT.other_kinds)).select(ACCOUNT.key, *ACCOUNT.compared)
+    landed = stream.where(none_of(ACCOUNT.other_kinds)).selectExpr(ACCOUNT.key, *ACCOUNT.compared)
     process_batches(landed, check, run, "check_account", pace)
     return totals()
