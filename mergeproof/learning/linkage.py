@@ -4,8 +4,7 @@ Only names, birth dates, phones and addresses are evidence. Candidates come from
 reduced to a pattern of agreements, and a logistic regression turns the pattern into a confidence.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,83 +15,94 @@ from mergeproof.plans.rulebook import CUSTOMER, UNKNOWN_DATE, UNKNOWN_NUMBER
 from mergeproof.session import concurrently
 from mergeproof.sources.scratch import materialize
 
-_NAME_EDITS = "least(levenshtein(left.name, right.name), levenshtein(left.sorted, right.sorted))"
+MIN_SCORE = 0.5
 
-# What two profiles can agree or disagree on, with the weight it gets if none can be learnt.
+# What two profiles can agree or disagree on, with the log-odds it is given before any is learnt.
 EVIDENCE = {
+    "candidate": ("TRUE", -8.5),
     "name_equal": ("name_edits = 0", 1.0),
     "name_mistyped": ("name_edits <= 2", 5.0),
     "name_different": ("name_edits > 2", -2.0),
-    "born_equal": ("left.born = right.born", 5.0),
-    "born_different": ("left.born <> right.born", -1.0),
-    "phone_equal": ("left.phone = right.phone", 5.0),
-    "street_equal": ("left.street = right.street", 4.0),
-    "town_equal": ("left.town = right.town", 0.5),
+    "born_equal": ("ours.born = theirs.born", 5.0),
+    "born_different": ("ours.born <> theirs.born", -1.0),
+    "phone_equal": ("ours.phone = theirs.phone", 5.0),
+    "street_equal": ("ours.street = theirs.street", 4.0),
+    "town_equal": ("ours.town = theirs.town", 0.5),
 }
-_DEFAULT_INTERCEPT = -8.5
-_MIN_EXAMPLES = 20
-MIN_SCORE = 0.5
+# How firmly those first weights hold. A few dozen known matches outweigh them.
+_PRIOR_STRENGTH = 0.1
+_NEWTON_STEPS = 100
+
+_NAME_EDITS = "least(levenshtein(ours.name, theirs.name), levenshtein(ours.sorted, theirs.sorted))"
 
 
 def _letters(text: str) -> str:
-    return f"nullif(regexp_replace(upper({text}), r'[^\\p{{L}}\\p{{N}}]', ''), '')"
+    return rf"nullif(regexp_replace(upper({text}), r'[^\p{{L}}\p{{N}}]', ''), '')"
 
 
 def describe_customers(customers: DataFrame) -> DataFrame:
-    """``customer_no`` and a ``profile`` of cleaned evidence, in which placeholders are null."""
-    words = r"array_remove(split(upper(full_name), r'[^\p{L}\p{M}\p{N}]+'), '')"
-    rows = customers.where("customer_no IS NOT NULL").withColumn("words", F.expr(words))
+    """``customer_no``, a ``profile`` of cleaned evidence, its ``profile_id`` and its ``clues``.
+
+    Placeholders count as unknown. The clues are hashes of what two profiles could share exactly.
+    Each word of the name is one, because a typing error leaves the other words intact.
+    """
     fields = {
         "name": "nullif(array_join(words, ''), '')",
         "sorted": "nullif(array_join(sort_array(words), ' '), '')",
         "born": f"nullif(birth_date, DATE '{UNKNOWN_DATE}')",
-        "phone": f"nullif({_letters('phone')}, '{UNKNOWN_NUMBER}')",
+        "phone": _letters(f"nullif(phone, '{UNKNOWN_NUMBER}')"),
         "street": _letters("address_line1"),
         "town": _letters("address_line3"),
     }
-    profile = F.struct(*[F.expr(sql).alias(name) for name, sql in fields.items()])
-    return rows.select("customer_no", profile.alias("profile"))
-
-
-def _with_clues(described: DataFrame) -> DataFrame:
-    """The distinct profiles, with hashes of all that two of them could share exactly.
-
-    A typing error spoils one word of a name at most, and the other words still count.
-    """
-    words = "transform(split(profile.sorted, ' '), word -> xxhash64('word', word))"
-    others = ", ".join(
+    words = r"array_remove(split(upper(full_name), r'[^\p{L}\p{M}\p{N}]+'), '')"
+    profile = ", ".join(f"{sql} AS {name}" for name, sql in fields.items())
+    word_clues = "transform(coalesce(words, array()), word -> xxhash64('word', word))"
+    other_clues = ", ".join(
         f"IF(profile.{name} IS NULL, NULL, xxhash64('{name}', profile.{name}))"
-        for name in ("name", "born", "phone", "street")
+        for name in ("born", "phone", "street")
+    )
+    rows = customers.where("customer_no IS NOT NULL").selectExpr("*", f"{words} AS words")
+    return rows.selectExpr(
+        "customer_no",
+        f"struct({profile}) AS profile",
+        "xxhash64(CAST(profile AS STRING)) AS profile_id",
+        f"concat({word_clues}, array({other_clues})) AS clues",
     )
-    clues = F.expr(f"concat(coalesce({words}, array()), array({others}))")
-    return described.select("profile").distinct().withColumn("clues", clues)
 
 
 def candidate_evidence(moving: DataFrame, resident: DataFrame) -> DataFrame:
-    """``profile`` of a moving customer, a ``data1_customer_no`` it might be, and the evidence."""
-    pairs = pairs_sharing_clues(_with_clues(moving), _with_clues(resident), "profile", "clues")
-    agreements = [f"double(coalesce({test}, FALSE)) AS {name}" for name, (test, _) in EVIDENCE.items()]
-    compared = pairs.withColumn("name_edits", F.expr(_NAME_EDITS))
+    """A moving ``profile_id``, a ``data1_customer_no`` it might belong to, and the evidence."""
+    sides = [side.select("profile_id", "clues").distinct() for side in (moving, resident)]
+    pairs = materialize(pairs_sharing_clues(*sides, "profile_id", "clues"))
+    ours = moving.selectExpr("profile_id AS left", "profile AS ours").distinct()
     # Residents with equal profiles can't be told apart, so the first of them stands for all.
-    bearers = resident.groupBy(F.col("profile").alias("right"))
-    bearers = bearers.agg(F.min("customer_no").alias("data1_customer_no"))
-    named = join_lookup(compared, bearers, "right", "inner")
-    return named.selectExpr("left AS profile", "data1_customer_no", *agreements)
+    bearers = resident.groupBy(F.expr("profile_id AS right"), F.expr("profile AS theirs"))
+    theirs = bearers.agg(F.min("customer_no").alias("data1_customer_no"))
+    compared = join_lookup(join_lookup(pairs, ours, "left", "inner"), theirs, "right", "inner")
+    agreements = [f"int(({test}) IS TRUE) AS {name}" for name, (test, _) in EVIDENCE.items()]
+    return compared.withColumn("name_edits", F.expr(_NAME_EDITS)).selectExpr(
+        "left AS profile_id", "data1_customer_no", *agreements
+    )
 
 
 def fit_score(examples: DataFrame) -> Column:
-    """The confidence in a candidate, learnt from evidence with a boolean ``is_match``."""
-    patterns = examples.groupBy(*EVIDENCE, F.col("is_match").cast("double").alias("label")).count()
-    patterns = materialize(patterns)
-    outcomes = dict(patterns.groupBy("label").sum("count").collect())
-    weights, intercept = [weight for _, weight in EVIDENCE.values()], _DEFAULT_INTERCEPT
-    if min(outcomes.get(0.0, 0), outcomes.get(1.0, 0)) >= _MIN_EXAMPLES:
-        features = VectorAssembler(inputCols=list(EVIDENCE), outputCol="features").transform(patterns)
-        penalty = 0.1 / sum(outcomes.values())
-        model = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=30).fit(features)
-        weights, intercept = model.coefficients.toArray().tolist(), model.intercept
-    log_odds = sum((F.col(name) * weight for name, weight in zip(EVIDENCE, weights)), F.lit(intercept))
-    return 1 / (1 + F.exp(-log_odds))
+    """The confidence in a candidate, learnt from evidence with a boolean ``is_match``.
+
+    Spark counts the examples per pattern of agreements. The regression needs nothing else, and
+    there are at most ``2 ** len(EVIDENCE)`` patterns however many examples there are.
+    """
+    patterns = examples.groupBy(*EVIDENCE).agg(F.count("*"), F.count_if("is_match")).collect()
+    counts = np.array(sorted(patterns), dtype=float).reshape(-1, len(EVIDENCE) + 2)
+    agreements, pairs, matches = counts[:, :-2], counts[:, -2], counts[:, -1]
+    weights = prior = np.array([weight for _, weight in EVIDENCE.values()])
+    for _ in range(_NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(-agreements @ weights))
+        slope = agreements.T @ (matches - pairs * chance) + _PRIOR_STRENGTH * (prior - weights)
+        curvature = (agreements.T * pairs * chance * (1 - chance)) @ agreements
+        step = np.linalg.solve(curvature + _PRIOR_STRENGTH * np.eye(len(prior)), slope)
+        weights = weights + step / max(1.0, np.abs(step).max())
+    log_odds = " + ".join(map("{} * {:e}".format, EVIDENCE, weights))
+    return F.expr(f"1 / (1 + exp(-({log_odds})))")
 
 
 def link_customers(spark: SparkSession, input_dir: str, min_score: float = MIN_SCORE) -> DataFrame:
@@ -102,21 +112,25 @@ def link_customers(spark: SparkSession, input_dir: str, min_score: float = MIN_S
     the ``score`` is learnt from.
     """
     migration = Migration(spark, input_dir)
-    moving, resident = concurrently(
+    moving, resident, numbers = concurrently(
         spark,
         lambda: materialize(describe_customers(migration.source(CUSTOMER))),
         lambda: materialize(describe_customers(migration.table("data1_customer"))),
+        migration.new_numbers,
     )
     pair = ["customer_no", "data1_customer_no"]
-    known = keep_matching(
-        migration.new_numbers().toDF(*pair), resident.toDF("data1_customer_no", "profile"), pair[1]
+    residents = resident.selectExpr("customer_no AS data1_customer_no")
+    known, evidence = concurrently(
+        spark,
+        lambda: materialize(keep_matching(numbers.toDF(*pair), residents, "data1_customer_no")),
+        lambda: materialize(candidate_evidence(moving, resident)),
     )
-    evidence = materialize(candidate_evidence(moving, resident))
+    moving = moving.select("customer_no", "profile_id")
     teachers = keep_matching(moving, known, "customer_no").distinct()
-    examples = flag_matching(join_many(teachers, evidence, "profile"), known, pair, "is_match")
+    examples = flag_matching(join_many(teachers, evidence, "profile_id"), known, pair, "is_match")
     scored = evidence.withColumn("score", fit_score(examples)).where(F.col("score") >= min_score)
-    best = F.min(F.struct((-F.col("score")).alias("doubt"), "data1_customer_no")).alias("best")
-    proposals = join_lookup(moving, scored.groupBy("profile").agg(best), "profile")
+    best = F.expr("min(struct(-score AS doubt, data1_customer_no)) AS best")
+    proposals = join_lookup(moving, scored.groupBy("profile_id").agg(best), "profile_id")
     customers = proposals.groupBy("customer_no").agg(F.min("best").alias("best"))
     return flag_matching(customers, known, "customer_no", "known").selectExpr(
         "customer_no", "known", "best.data1_customer_no", "-best.doubt AS score"

@@ -1,59 +1,84 @@
 """Which accounts will the upload reject? Learnt from the pilot, so they can be cleaned first."""
 
-from itertools import combinations
-
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeproof.learning.classifier import fit_chance
+from mergeproof.functions.conditions import all_present
+from mergeproof.operators.grouping import tally
+from mergeproof.operators.joins import join_lookup
 from mergeproof.plans.migration import Migration
-from mergeproof.plans.rulebook import ACCOUNT, ACCOUNT_ADDRESS, PILOT_RUN
+from mergeproof.plans.rulebook import ACCOUNT, ACCOUNT_ADDRESS, FORBIDDEN_CHARACTERS, PILOT_RUN
 from mergeproof.sources.scratch import materialize
 
-_MAIN_CODES = ["branch_code", "account_type", "ccy", "acc_status"]
-_OTHER_CODES = ["account_class", "record_stat", "limit_ccy", "location_code", "country_code", "frozen"]
+_CODES = """
+    branch_code account_type account_class acc_status record_stat ccy limit_ccy
+    location_code country_code frozen
+""".split()
+_OPTIONAL = ["cust_no", "clearing_ac_no", "passbook_no", "ac_open_date", "od_limit"]
 _TEXTS = ["ac_desc", *ACCOUNT_ADDRESS]
-_NUMBERS = ["cust_no", "clearing_ac_no", "passbook_no", "sublimit", "od_limit"]
 
 # What the model sees of an account, as SQL: codes as they are, and only the form of other values.
 TRAITS = {
-    **{name: name for name in _MAIN_CODES + _OTHER_CODES},
-    **{f"{a}+{b}": f"concat({a}, '+', {b})" for a, b in combinations(_MAIN_CODES, 2)},
-    **{f"{name} length": f"floor(log2(length({name}) + 1))" for name in _TEXTS},
-    **{f"{name} form": f"regexp_replace({name}, '[0-9]+', '9')" for name in _NUMBERS},
-    "odd characters": f"concat_ws('', {', '.join(_TEXTS)}) RLIKE '[^A-Za-z0-9 ,.-]'",
+    **{name: name for name in _CODES},
+    **{f"no {name}": f"{name} IS NULL" for name in _OPTIONAL},
+    "longest text": f"floor(log2(greatest({', '.join(f'length({name})' for name in _TEXTS)})))",
+    "forbidden characters": f"concat_ws('', {', '.join(_TEXTS)}) RLIKE '[{FORBIDDEN_CHARACTERS}]'",
+    "unreadable limit": "od_limit RLIKE '[^0-9., -]'",
     "balance sign": "sign(balance)",
     "balance digits": "floor(log10(abs(balance) + 1))",
-    "opening year": "year(ac_open_date)",
 }
-_FEATURE_SLOTS = 2**16
+_FEATURE_SLOTS = 2**14
+_ITERATIONS = 25
+# An even penalty on unscaled weights lets a rare code count only as far as it has evidence.
+_PENALTY = 3.0
 
 
-def describe_accounts(accounts: DataFrame) -> DataFrame:
-    """One row per account number, with the hashed ``traits`` of its latest version."""
+def _with_features(accounts: DataFrame) -> DataFrame:
     hashed = ", ".join(f"hash('{name}', {value})" for name, value in TRAITS.items())
-    latest = F.expr(f"max(struct(modified_at, array({hashed}) AS traits)).traits AS traits")
-    return accounts.where(F.col(ACCOUNT.key).isNotNull()).groupBy(ACCOUNT.key).agg(latest)
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURE_SLOTS)
+    return encoder.transform(accounts.selectExpr("*", f"array({hashed}) AS traits"))
+
+
+def _with_risk(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every row with its ``risk``. If all outcomes are alike, that is just their smoothed rate."""
+    tried, failed = outcomes.selectExpr("count(*)", "count_if(label = 1)").first()
+    if failed in (0, tried):
+        return accounts.withColumn("risk", F.lit((failed + 1) / (tried + 2)))
+    learner = LogisticRegression(
+        weightCol="weight", regParam=_PENALTY / tried, standardization=False, maxIter=_ITERATIONS
+    )
+    model = learner.fit(_with_features(join_lookup(accounts, outcomes, ACCOUNT.key, "inner")))
+    scored = model.transform(_with_features(accounts))
+    return scored.withColumn("risk", vector_to_array("probability")[1])
 
 
-def predict_upload_rejects(spark: SparkSession, input_dir: str, pilot: str = PILOT_RUN) -> DataFrame:
-    """Give every data2 account its ``risk`` of being rejected, learnt from the ``pilot`` run alone.
+def score_accounts(accounts: DataFrame, attempts: DataFrame) -> DataFrame:
+    """One row per account number, with its ``risk`` and whether it was ``in_training``.
 
-    ``in_training`` marks the accounts that the pilot attempted.
+    The model learns from the accounts in ``attempts``, a part of the upload log. The rows of an
+    account share one account's weight, and its risk is their mean.
     """
-    migration = Migration(spark, input_dir)
-    attempts = migration.uploads(ACCOUNT.name, pilot).withColumnRenamed("record_key", ACCOUNT.key)
-    outcomes = attempts.groupBy(ACCOUNT.key).agg(F.expr("double(any(upload_status = 'E')) AS label"))
+    accounts = accounts.where(all_present(ACCOUNT.key))
+    attempts = attempts.withColumnRenamed("record_key", ACCOUNT.key)
+    errors = attempts.where("upload_status = 'E'")
+    history = tally(ACCOUNT.key, copies=accounts, attempts=attempts, errors=errors)
+    outcomes = materialize(
+        history.where("copies > 0 AND attempts > 0").selectExpr(
+            ACCOUNT.key, "double(errors > 0) AS label", "1 / copies AS weight"
+        )
+    )
+    risks = _with_risk(accounts, outcomes).groupBy(ACCOUNT.key).agg(F.avg("risk").alias("risk"))
     # Both sides have one row per account, so no key can be hot.
-    accounts = describe_accounts(migration.source(ACCOUNT)).join(outcomes, ACCOUNT.key, "left")
-    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True)
-    accounts = encoder.transform(materialize(accounts))
-    examples = accounts.where("label IS NOT NULL")
-    # An even penalty on unscaled weights lets rare codes count only as far as they have evidence.
-    penalty = _PENALTY / max(examples.count(), 1)
-    score = fit_chance(examples, regParam=penalty, standardization=False, maxIter=40)
-    return score(accounts).selectExpr(ACCOUNT.key, "label IS NOT NULL AS in_training", "chance AS risk")
+    labelled = risks.join(outcomes, ACCOUNT.key, "left")
+    return labelled.selectExpr(ACCOUNT.key, "label IS NOT NULL AS in_training", "risk")
 
 
-_PENALTY = 5.0
+def predict_upload_rejects(
+    spark: SparkSession, input_dir: str, pilot: str = PILOT_RUN
+) -> DataFrame:
+    """Give every data2 account its risk of being rejected, learnt from the pilot run alone."""
+    migration = Migration(spark, input_dir)
+    return score_accounts(migration.source(ACCOUNT), migration.uploads(ACCOUNT.name, pilot))

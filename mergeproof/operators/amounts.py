@@ -49,7 +49,8 @@ def control_totals(expected: DataFrame, actual: DataFrame, by: Names, amount: st
     columns = all_quoted([*as_list(by), amount])
     rows = stack_labelled("_side", {name: side.select(*columns) for name, side in sides.items()})
     on_side = {name: F.col("_side") == name for name in sides}
+    amounts = {name: F.when(on_side[name], column(amount)) for name in sides}
     return rows.groupBy(*all_quoted(by)).agg(
         *[F.count_if(on_side[name]).alias(f"{name}_rows") for name in sides],
-        *[exact_total(F.when(on_side[name], column(amount))).alias(f"{name}_total") for name in sides],
+        *[exact_total(amounts[name]).alias(f"{name}_total") for name in sides],
     )

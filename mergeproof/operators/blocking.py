@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mergeproof.functions.names import Names, all_quoted, as_list, column
 from mergeproof.operators.grouping import stack, tally
-from mergeproof.operators.joins import drop_matching, join_many, keep_matching
+from mergeproof.operators.joins import join_many, keep_matching, measured
 from mergeproof.settings import BLOCK_PAIRS
 from mergeproof.sources.scratch import materialize
 
@@ -31,17 +31,19 @@ def _pair_in_blocks(
     limit = BLOCK_PAIRS.of(left)
     pairs = []
     while True:
-        sizes = tally("block", lefts=left, rights=right)
-        crowded = materialize(sizes.where(f"greatest(lefts, 1.0D) * greatest(rights, 1) > {limit}"))
+        sizes = tally("block", lefts=left, rights=right).where("lefts > 0 AND rights > 0")
+        shared = materialize(sizes.selectExpr("block", f"double(lefts) * rights > {limit} crowded"))
+        sparse, crowded = shared.where("NOT crowded"), shared.where("crowded")
+        pairs.append(_meet(*[keep_matching(side, sparse, "block") for side in (left, right)]))
         if crowded.isEmpty():
-            return stack([*pairs, _meet(left, right)])
-        pairs.append(_meet(*[drop_matching(side, crowded, "block") for side in (left, right)]))
-        shared = crowded.where("lefts > 0 AND rights > 0")
-        left = materialize(keep_matching(left, shared, "block").distinct())
-        right = materialize(keep_matching(right, shared, "block").distinct())
+            return stack(pairs)
+        crowded = measured(crowded)
+        left = materialize(keep_matching(left, crowded, "block").distinct())
+        right = materialize(keep_matching(right, crowded, "block").distinct())
         if not left.where("settled").isEmpty():
             pairs.append(_meet(left.where("settled"), right.where("settled"), join_many))
-        left, right = divide_left(left.where("NOT settled")), divide_right(right.where("NOT settled"))
+        left = divide_left(left.where("NOT settled"))
+        right = divide_right(right.where("NOT settled"))
 
 
 def _meet(left: DataFrame, right: DataFrame, join: Callable | None = None) -> DataFrame:
@@ -55,17 +57,17 @@ def similar_texts(
 ) -> DataFrame:
     """All pairs of texts with equal, null-free ``on`` that are at most ``max_edits`` edits apart.
 
-    Returns ``on``, ``left_text``, ``right_text`` and ``distance``, each pair once. Cut a text into
-    one piece more than there may be edits, and some piece must reappear unedited, at nearly the
-    same place, in the other text (Li et al., "Pass-Join", 2011). The pieces are the blocks. With
-    the shared piece taken out the two remainders are as close as the texts were, so a crowded
-    block is divided by doing the same to them.
+    Returns ``on``, ``left_text``, ``right_text`` and ``distance``, each pair once. The first blocks
+    are the values of ``on``. Cut a text into one piece more than there may be edits, and some piece
+    must reappear unedited, at nearly the same place, in the other text (Li et al., "Pass-Join",
+    2011). So the pieces divide a crowded block. With the shared piece taken out, the two remainders
+    are as close as the texts were, and can be cut in their turn.
     """
 
     def items(frame: DataFrame) -> DataFrame:
-        texts = frame.select(*all_quoted(on), column(text).alias("_text")).dropna().distinct()
-        block = F.xxhash64(*all_quoted(on)).alias("block")
-        return texts.select(F.struct("*").alias("item"), block, F.col("_text").alias("rest"))
+        texts = frame.select(*all_quoted(on), column(text).alias("_text")).dropna()
+        block = f"xxhash64({', '.join(all_quoted(on))}) AS block"
+        return texts.selectExpr("struct(*) AS item", block, "_text AS rest", "FALSE AS settled")
 
     def own_pieces(rows: DataFrame) -> DataFrame:
         return _cut(rows, [(0, piece, 0) for piece in range(max_edits + 1)], max_edits)
@@ -73,8 +75,7 @@ def similar_texts(
     def possible_pieces(rows: DataFrame) -> DataFrame:
         return _cut(rows, _placements(max_edits), max_edits)
 
-    sides = own_pieces(items(left)), possible_pieces(items(right))
-    pairs = _pair_in_blocks(*sides, own_pieces, possible_pieces)
+    pairs = _pair_in_blocks(items(left), items(right), own_pieces, possible_pieces)
     for name in as_list(on):
         pairs = pairs.where(F.col("left")[name] == F.col("right")[name])
     compared = pairs.select(

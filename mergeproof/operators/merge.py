@@ -4,43 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergeproof.functions.conditions import all_present, first_label
-from mergeproof.functions.names import Names, all_quoted
-from mergeproof.operators.grouping import tally
-from mergeproof.operators.joins import join_lookup
+from mergeproof.functions.names import Names, all_quoted, quoted
+from mergeproof.functions.types import checksum_sql
+from mergeproof.operators.grouping import select_alike, stack
+from mergeproof.operators.joins import join_lookup, measured
 from mergeproof.sources.scratch import materialize
 
 ACTION = "merge_action"
 
+_ACTIONS = {
+    "surplus": "_wanted_rows = 0",
+    "held": "_conflicting",
+    "inserted": "_target_rows = 0",
+    "updated": "_target_rows > 1 OR _differing",
+}
+
 
 class Merge:
     """Bring ``target`` in line with ``wanted`` wherever ``wanted`` is unambiguous.
 
     A key whose wanted rows are all equal ends up with exactly that one row. The target rows of all
     other keys stay as they are. Merging the result once more changes no value.
+
+    What happens to a key is decided from 64-bit checksums of its rows, so the rows themselves are
+    shuffled only if too many keys need work to broadcast their list.
     """
 
     def __init__(self, target: DataFrame, wanted: DataFrame, key: Names):
         self.key = key
-        self.wanted = wanted
-        self._columns = all_quoted(wanted.columns)
-        self.target = target.selectExpr(*self._columns)
-        # Equal rows are counted first, so that no later step meets all copies of a row.
-        versions = tally(wanted.columns, _wanted_rows=wanted, _target_rows=self.target)
-        self._versions = materialize(versions.where(all_present(key)))
-        per_key = self._versions.groupBy(*all_quoted(key)).agg(
-            F.expr("count_if(_wanted_rows > 0) AS wanted_versions"),
-            F.expr("sum(_target_rows) AS target_rows"),
-            F.expr("count(*) AS versions"),
+        self.wanted, self.target = select_alike(wanted.columns, wanted, target)
+        checksum = checksum_sql({quoted(part.name): part.dataType for part in self.wanted.schema})
+        sides = {"_wanted": self.wanted, "_target": self.target}
+        checksums = stack(
+            rows.selectExpr(*all_quoted(key), f"{checksum} AS {side}")
+            for side, rows in sides.items()
+        )
+        keys = checksums.where(all_present(key)).groupBy(*all_quoted(key))
+        facts = keys.agg(
+            F.expr("count(_wanted) AS _wanted_rows"),
+            F.expr("count(_target) AS _target_rows"),
+            F.expr("min(_wanted) <> max(_wanted) AS _conflicting"),
+            F.expr("min(_wanted) <> min(_target) AS _differing"),
         )
-        actions = {
-            "surplus": "wanted_versions = 0",
-            "held": "wanted_versions > 1",
-            "inserted": "target_rows = 0",
-            "updated": "target_rows > 1 OR versions > 1",
-        }
-        # Unchanged keys are left out, which keeps the list short after a good migration.
-        listed = per_key.select(*all_quoted(key), first_label(actions).alias(ACTION))
-        self._actions = materialize(listed.where(all_present(ACTION)))
+        action = first_label(_ACTIONS).alias(ACTION)
+        work = facts.select(*all_quoted(key), action, F.expr("_wanted_rows > 1 AS _repeated"))
+        self._work = materialize(work.where(f"{ACTION} IS NOT NULL OR _repeated"))
 
     def merged(self) -> DataFrame:
         """The new target, with a ``merge_action`` on every row.
@@ -48,19 +56,19 @@ class Merge:
         Wanted rows were ``inserted``, ``updated`` or ``unchanged``. Old rows are ``held`` because
         their wanted rows conflict, or are ``surplus``.
         """
-        stays = F.col(ACTION).isin("held", "surplus")
-        wanted = self._versions.where("_wanted_rows > 0").selectExpr(*self._columns)
-        corrected = self._with_action(wanted, otherwise="unchanged").where(~stays)
-        kept = join_lookup(self.target, self._actions.where(stays), self.key, "inner")
+        keyed = join_lookup(self.wanted.where(all_present(self.key)), self._work, self.key)
+        single = keyed.where("_repeated IS NOT TRUE")
+        copies = self._rows_of(self.wanted, f"_repeated AND {ACTION} IS DISTINCT FROM 'held'")
+        corrected = stack([single, copies.distinct()]).fillna("unchanged", ACTION)
+        kept = self._rows_of(self.target, f"{ACTION} IN ('held', 'surplus')")
         keyless = self.target.where(~all_present(self.key)).withColumn(ACTION, F.lit("surplus"))
-        return corrected.unionByName(kept).unionByName(keyless)
+        return stack([corrected, kept, keyless]).drop("_repeated")
 
     def rejected(self) -> DataFrame:
         """The wanted rows that can't be merged, with the ``reason``: ``no_key`` or ``conflict``."""
-        held = self._actions.where(F.col(ACTION) == "held")
-        reasons = {"no_key": ~all_present(self.key), "conflict": all_present(ACTION)}
-        rows = join_lookup(self.wanted, held, self.key).withColumn("reason", first_label(reasons))
-        return rows.where(all_present("reason")).drop(ACTION)
+        keyless = self.wanted.where(~all_present(self.key)).withColumn("reason", F.lit("no_key"))
+        held = self._rows_of(self.wanted, f"{ACTION} = 'held'").drop(ACTION, "_repeated")
+        return stack([keyless, held.withColumn("reason", F.lit("conflict"))])
 
-    def _with_action(self, rows: DataFrame, otherwise: str) -> DataFrame:
-        return join_lookup(rows, self._actions, self.key).fillna(otherwise, ACTION)
+    def _rows_of(self, side: DataFrame, kind_of_work: str) -> DataFrame:
+        return join_lookup(side, measured(self._work.where(kind_of_work)), self.key, "inner")

@@ -14,7 +14,11 @@ from mergeproof.sources.literals import literal_table
 def melt_text(frame: DataFrame, columns: Names, value: str, keep: Names = ()) -> DataFrame:
     """A row per row and column: the columns in ``keep``, ``column_name``, and ``value`` as text."""
     types = column_types(frame)
-    return melt(frame, columns, value, lambda name: text_sql(quoted(name), types[name.lower()]), keep)
+
+    def as_text(name: str) -> str:
+        return text_sql(quoted(name), types[name.lower()])
+
+    return melt(frame, columns, value, as_text, keep)
 
 
 def melt(
@@ -27,11 +31,12 @@ def melt(
 
 
 def profile_columns(frame: DataFrame) -> DataFrame:
-    """Per ``column_name``: ``row_count``, ``null_count`` and ``distinct_count``.
+    """Per ``column_name``, in lower case: ``row_count``, ``null_count`` and ``distinct_count``.
 
     Text columns also get ``blank_count``, for values without anything but spaces, and
     ``max_length``. A table without rows still has all its columns listed.
     """
+    frame = frame.toDF(*map(str.lower, frame.columns))
     values = melt_text(frame, frame.columns, "value").groupBy("column_name", "value").count()
     figures = values.groupBy("column_name").agg(
         F.expr("sum(count) AS row_count"),

@@ -21,9 +21,9 @@ _KEY_SHARDS = 64
 def estimate_unions(
     frames: Mapping[str, DataFrame], key: Names, unions: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """One row with a column per entry of ``unions``: the distinct null-free keys of those frames."""
+    """One row with a column per entry of ``unions``: its frames' distinct null-free keys."""
     key_hash = F.xxhash64(*all_quoted(key)).alias("key_hash")
-    hashed = {name: frame.where(all_present(key)).select(key_hash) for name, frame in frames.items()}
+    hashed = {name: rows.where(all_present(key)).select(key_hash) for name, rows in frames.items()}
     shard = F.pmod("key_hash", F.lit(_KEY_SHARDS)).alias("shard")
     sketch = F.hll_sketch_agg("key_hash", _REGISTER_BITS).alias("sketch")
     sketches = stack_labelled("frame", hashed).groupBy("frame", shard).agg(sketch)
@@ -44,9 +44,9 @@ def estimate_cardinalities(frame: DataFrame) -> DataFrame:
         return f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
 
     values = melt(frame, frame.columns, "value_hash", hashed).where("value_hash IS NOT NULL")
+    sketch = F.hll_sketch_agg("value_hash", _REGISTER_BITS)
     figures = values.groupBy("column_name").agg(
-        F.count("*").alias("filled_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("value_hash", _REGISTER_BITS)).alias("distinct_estimate"),
+        F.count("*").alias("filled_count"), F.hll_sketch_estimate(sketch).alias("distinct_estimate")
     )
     listed = literal_table(frame.sparkSession, zip(frame.columns), "column_name string")
     return join_lookup(listed, figures, "column_name").fillna(0)
@@ -92,7 +92,8 @@ def estimate_quantiles(
     marked = marked.select("*", F.posexplode("_marks").alias("_point", "_mark"))
     # All rows below a mark count as one step, and each value that is rounded to it as another.
     at_mark = F.expr("IF(_rough = _mark, _value, NULL) AS _value")
-    steps = marked.where("_rough <= _mark").groupBy("_group", "_point", "row_count", at_mark).count()
+    up_to_mark = marked.where("_rough <= _mark")
+    steps = up_to_mark.groupBy("_group", "_point", "row_count", at_mark).count()
     reached = F.sum("count").over(Window.partitionBy("_group", "_point").orderBy("_value"))
     percent = F.lit(list(percents))[F.col("_point")]
     ranked = steps.withColumns({"_reached": reached, "percent_point": percent})

@@ -90,7 +90,8 @@ numbered_customers AS (
     SELECT *, s AS old, {new_number("s.customer_no")} AS new_no FROM scoped_customers s),
 counted_customers AS (
     SELECT *, coalesce(short_name, new_no) AS name,
-        count(coalesce(short_name, new_no)) OVER (PARTITION BY coalesce(short_name, new_no)) AS namesakes,
+        count(coalesce(short_name, new_no))
+            OVER (PARTITION BY coalesce(short_name, new_no)) AS namesakes,
         count(unique_id_name || unique_id_value)
             OVER (PARTITION BY unique_id_name, unique_id_value) AS holders
     FROM numbered_customers),

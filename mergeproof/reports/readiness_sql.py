@@ -62,7 +62,8 @@ UNMAPPED_CODES_SQL = f"""
 WITH {CUSTOMERS_IN_SCOPE}, {ACCOUNTS_IN_SCOPE},
 used(table_name, column_name, map_name, code) AS ({_CODES_IN_USE}),
 entries AS (
-    SELECT map_name, source_code AS code, count(dest_code) AS targets FROM code_mapping GROUP BY ALL)
+    SELECT map_name, source_code AS code, count(dest_code) AS targets
+    FROM code_mapping GROUP BY ALL)
 SELECT table_name, column_name, code, IF(targets = 0, 'dropped', 'unlisted') AS problem,
     count(*) AS row_count
 FROM used LEFT JOIN entries USING (map_name, code)

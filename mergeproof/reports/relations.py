@@ -16,7 +16,7 @@ from mergeproof.sources.scratch import materialize
 
 
 def _path_ends(successors: DataFrame) -> DataFrame:
-    """``node``, ``end`` and ``hops`` for all nodes; one without another successor is its own end."""
+    """``node``, ``end`` and ``hops`` for all nodes; one that leads nowhere else is its own end."""
     successors = measured(successors)
     leads_on = F.expr("coalesce(successor <> node, FALSE)")
     at_rest = successors.where(~leads_on).selectExpr("node", "node AS end", "0 AS hops")
@@ -41,7 +41,7 @@ def liability_load_order(spark: SparkSession, input_dir: str) -> DataFrame:
     links = customers.selectExpr("customer_no AS node", "nullif(liability_no, customer_no) carrier")
     ends = _path_ends(resolve_entries(links, "node", {"successor": "carrier"}))
     # Only an end that is a customer has a row of its own, the one without hops.
-    groups = ends.groupBy("end").agg(F.count("*").alias("group_size"), F.min("hops").alias("nearest"))
+    groups = ends.groupBy("end").agg(F.expr("count(*) group_size"), F.expr("min(hops) nearest"))
     placed = join_lookup(ends, groups.where("nearest = 0"), "end")
     outcomes = {"circular": "end IS NULL", "dangling": "group_size IS NULL"}
     return placed.withColumn("outcome", first_label(outcomes, otherwise="ok")).selectExpr(
@@ -64,11 +64,12 @@ def identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
         is_real = " AND ".join(f"{part} NOT IN ('', '{UNKNOWN_NUMBER}')" for part in parts)
         return customers.where(is_real).select("node", F.to_json(F.array(*parts)).alias("token"))
 
-    # All holders of a token are tied to one of them, which takes an edge each instead of all pairs.
+    # All holders of a token are tied to one of them: an edge each, instead of all pairs.
     holdings = stack([held(["phone"]), held(DOCUMENT)])
     tokens = holdings.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
     hubs = measured(tokens.where("hub <> last").drop("last"))
-    roots = connected_components(join_lookup(holdings, hubs, "token", "inner").select("node", "hub"))
+    ties = join_lookup(holdings, hubs, "token", "inner")
+    roots = connected_components(ties.select("node", "hub"))
     members = roots.unionByName(roots.selectExpr("root AS node", "root").distinct())
     clusters = with_group_size(members, "root", "members")
     nodes = customers.select("origin", "customer_no", "node").distinct()

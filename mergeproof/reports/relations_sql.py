@@ -9,7 +9,8 @@ walk(start, node, visited) AS (
     FROM walk JOIN links USING (node) WHERE NOT list_contains(visited, successor)),
 ends AS (
     SELECT start AS node, walk.node AS last_node, (len(visited) - 1)::INT AS hops
-    FROM walk WHERE NOT EXISTS (FROM links WHERE links.node = walk.node AND successor <> links.node))
+    FROM walk
+    WHERE NOT EXISTS (FROM links WHERE links.node = walk.node AND successor <> links.node))
 """
 
 RESOLVE_MAPPING_CHAINS_SQL = f"""

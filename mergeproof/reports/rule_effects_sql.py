@@ -23,7 +23,8 @@ RULE_IMPACT_SQL = f"WITH {EXPECTED_CUSTOMERS}, {EXPECTED_ACCOUNTS}\n" + union_al
 
 GL_MOVEMENTS_SQL = f"""
 WITH {EXPECTED_ACCOUNTS}
-SELECT ccy, IF(balance < 0, old.dr_gl, old.cr_gl) AS old_gl, IF(balance < 0, dr_gl, cr_gl) AS new_gl,
+SELECT ccy, IF(balance < 0, old.dr_gl, old.cr_gl) AS old_gl,
+    IF(balance < 0, dr_gl, cr_gl) AS new_gl,
     count(*) AS row_count, sum(coalesce(balance, 0)) AS balance_total
 FROM account_moves GROUP BY ALL
 """

@@ -70,6 +70,5 @@ def column_profile_compare(spark: SparkSession, input_dir: str) -> DataFrame:
     presence = column_inventory(*sides.values()).selectExpr(
         "column_name", "IF(presence IN ('common', 'retyped'), presence, 'only_here') AS presence"
     )
-    profiles = profiles.withColumn("column_name", F.lower("column_name"))
     compared = join_lookup(profiles, presence, "column_name")
     return compared.select("side", "column_name", "presence", *profiles.columns[2:])

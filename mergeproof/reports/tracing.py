@@ -64,10 +64,8 @@ def rehearsal_comparison(
     log = Migration(spark, input_dir).table("upload_log")
     attempts = log.where(F.col("run_name").isin(earlier, later) & F.col("record_key").isNotNull())
     runs = {"earlier_status": earlier, "later_status": later}
-    statuses = [
-        F.coalesce(last_attempt(F.col("run_name") == run)["upload_status"], F.lit("none")).alias(name)
-        for name, run in runs.items()
-    ]
+    lasts = {name: last_attempt(F.col("run_name") == run) for name, run in runs.items()}
+    statuses = [F.coalesce(lasts[name].upload_status, F.lit("none")).alias(name) for name in runs]
     records = attempts.groupBy("entity", "record_key").agg(*statuses)
     return records.groupBy("entity", *runs).agg(F.count("*").alias("record_count"))
 
@@ -116,13 +114,16 @@ def split_method_agreement(
 ) -> DataFrame:
     """Cross-check the three ways to tell a customer's origin: data1's keys, upload and mapping."""
     migration = Migration(spark, input_dir)
+    uploads = migration.uploads(CUSTOMER.name, run_name)
     witnesses = {
         "in_data1": migration.table("data1_customer"),
-        "in_upload": migration.uploads(CUSTOMER.name, run_name).selectExpr("record_key customer_no"),
+        "in_upload": uploads.selectExpr("record_key AS customer_no"),
         "in_mapping": migration.new_numbers().selectExpr("dest_customer AS customer_no"),
     }
     keys = tally("customer_no", combined=migration.table("combined_customer"), **witnesses)
     flags = [F.expr(f"customer_no IS NOT NULL AND {name} > 0").alias(name) for name in witnesses]
     groups = keys.where("combined > 0").groupBy(*flags)
-    counts = groups.agg(F.sum("combined").alias("row_count"), F.count("customer_no").alias("key_count"))
+    counts = groups.agg(
+        F.sum("combined").alias("row_count"), F.count("customer_no").alias("key_count")
+    )
     return counts.withColumn("splits_agree", F.col("in_data1") != F.col("in_upload"))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mergeproof.plans.run import Run
 from mergeproof.sources.schemas import SCHEMAS
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -35,7 +37,7 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, pace: Pace) -> DataF
 
 def process_batches(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: BatchHandler,
     run: Run,
     job: str,
     pace: Pace,

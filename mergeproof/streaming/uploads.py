@@ -4,20 +4,29 @@ Log rows come twice, late and out of order, and every one of them has to count e
 these jobs set no watermark; what they remember ends with the cut-over.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergeproof.functions.uploads import last_attempt
 from mergeproof.operators.asof import first_within
 from mergeproof.operators.grouping import stack
-from mergeproof.operators.joins import keep_matching
+from mergeproof.operators.joins import keep_matching, measured
 from mergeproof.plans.rulebook import ACCOUNT
 from mergeproof.plans.run import Run
 from mergeproof.sources.sinks import append_batch, read_batches
 from mergeproof.sources.versioned import VersionedTable
-from mergeproof.streaming.arrivals import UNTIL_CAUGHT_UP, Pace, process_batches, read_inbox
+from mergeproof.streaming.arrivals import (
+    UNTIL_CAUGHT_UP,
+    BatchHandler,
+    Pace,
+    process_batches,
+    read_inbox,
+)
 
 LANDING_DEADLINE = timedelta(hours=1)
 _LANDINGS_SCHEMA = (
@@ -25,24 +34,49 @@ _LANDINGS_SCHEMA = (
 )
 
 
+def _attempts(spark: SparkSession, inbox: str, pace: Pace) -> DataFrame:
+    """The upload log as a stream in which every attempt comes once."""
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["upload_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    # On a stream, dropDuplicates sends all copies of a row to one task, so most are dropped before.
+    log = read_inbox(spark, inbox, "upload_log", pace)
+    return log.mapInArrow(without_copies, log.schema).dropDuplicates(["upload_id"])
+
+
+def _consuming(table: VersionedTable, store: BatchHandler) -> BatchHandler:
+    """``store`` for batches of a stateful stream, which Spark needs computed even if stored."""
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        if table.has(batch_no):
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            store(batch, batch_no)
+
+    return handle
+
+
 def follow_upload_progress(
     spark: SparkSession, inbox: str, run: Run, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep the attempts, successes and errors per run, entity and hour, and return them."""
-    attempts = read_inbox(spark, inbox, "upload_log", pace)
     # Built from the clock's own fields: date_trunc would pass through the session's time zone.
     hour_start = F.expr(
         "make_timestamp_ntz(year(uploaded_at), month(uploaded_at), day(uploaded_at),"
         " hour(uploaded_at), 0, 0) AS hour_start"
     )
-    hours = attempts.dropDuplicates(["upload_id"]).groupBy("run_name", "entity", hour_start)
+    hours = _attempts(spark, inbox, pace).groupBy("run_name", "entity", hour_start)
     figures = hours.agg(
         F.expr("count(*) AS attempts"),
         F.expr("count_if(upload_status = 'P') AS processed"),
         F.expr("count_if(upload_status = 'E') AS failed"),
     )
     table = VersionedTable(spark, run.folder("stream/upload_progress"), schema=figures.schema)
-    process_batches(figures, _consuming(table, table.replace), run, "upload_progress", pace, "complete")
+    store = _consuming(table, table.replace)
+    process_batches(figures, store, run, "upload_progress", pace, "complete")
     return table.read()
 
 
@@ -51,8 +85,7 @@ def follow_upload_state(
 ) -> DataFrame:
     """Keep the latest attempt and the number of attempts of every record, and return them."""
     record = ["run_name", "entity", "record_key"]
-    attempts = read_inbox(spark, inbox, "upload_log", pace).where("record_key IS NOT NULL")
-    records = attempts.dropDuplicates(["upload_id"]).groupBy(*record)
+    records = _attempts(spark, inbox, pace).where("record_key IS NOT NULL").groupBy(*record)
     states = records.agg(last_attempt().alias("last"), F.count("*").alias("attempts"))
     states = states.select(
         *record,
@@ -64,18 +97,6 @@ def follow_upload_state(
     return table.read()
 
 
-def _consuming(table: VersionedTable, store):
-    """``store`` for batches of a stateful stream, which Spark needs computed even if stored."""
-
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        if table.has(batch_no):
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            store(batch, batch_no)
-
-    return handle
-
-
 def follow_upload_landings(
     spark: SparkSession,
     log_inbox: str,
@@ -108,10 +129,13 @@ def follow_upload_landings(
 
     def match(batch: DataFrame, batch_no: int) -> None:
         news = append_batch(batch, history, batch_no)
-        touched = keep_matching(read_batches(spark, history, events.schema), news, "record_key")
+        so_far = read_batches(spark, history, events.schema)
+        touched = measured(keep_matching(so_far, news, "record_key")) if batch_no else news
         sent = touched.where("upload_id IS NOT NULL").withColumnRenamed("seen_at", "uploaded_at")
         landed = touched.where("upload_id IS NULL").withColumnRenamed("seen_at", "landed_at")
-        matched = first_within(sent.distinct(), landed, "record_key", "uploaded_at", "landed_at", deadline)
+        matched = first_within(
+            sent.distinct(), landed, "record_key", "uploaded_at", "landed_at", deadline
+        )
         table.upsert(matched, batch_no)
 
     process_batches(events, match, run, "upload_landings", pace)

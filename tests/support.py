@@ -2,12 +2,16 @@
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from mergeproof.settings import BROADCAST_BYTES, GROUP_ROWS, HOT_KEY_ROWS, Setting
 from mergeproof.sources.literals import literal_table
@@ -26,6 +30,30 @@ def table(schema: str, *rows: tuple) -> DataFrame:
     return literal_table(SparkSession.active(), rows, schema)
 
 
+def account(number: str | None, **values) -> dict:
+    """An account row that is in scope, unless ``values`` say otherwise."""
+    usual = {"record_stat": "O", "account_type": "S", "branch_code": "001"}
+    return {"cust_ac_no": number, **usual, **values}
+
+
+def customer(number: str | None, **values) -> dict:
+    """A customer row that is in scope, unless ``values`` say otherwise."""
+    return {"customer_no": number, "record_stat": "O", "local_branch": "001", **values}
+
+
+def write_rows(path: Path, name: str, rows: list[dict]) -> None:
+    """Write a Parquet file in the layout of an input table. Values that a row lacks are null."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), path)
+
+
+def write_exports(folder: Path, **tables: list[dict]) -> str:
+    """An input folder with the given rows, in which all other tables are empty."""
+    for name in SCHEMAS:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
 def _comparable(value):
     if isinstance(value, float):
         return round(value, 9)
@@ -57,6 +85,20 @@ def assert_matches_sql(result: DataFrame, input_dir: str | Path, sql: str) -> No
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(frame: DataFrame) -> float:
+    """The share of all rows that the busiest task produces."""
+    with configured(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @contextmanager
 def configured(spark: SparkSession, values: dict[Setting | str, object]) -> Iterator[None]:
     """Change Spark settings for the length of a block."""
