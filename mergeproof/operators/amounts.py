@@ -8,6 +8,7 @@ from mergeproof.functions.conditions import all_present
 from mergeproof.functions.names import Names, all_quoted, as_list, column
 from mergeproof.operators.grouping import stack_labelled
 from mergeproof.operators.joins import drop_matching, join_many
+from mergeproof.sources.scratch import materialize
 
 
 def _reading(amount: Column) -> Column:
@@ -30,12 +31,13 @@ def compare_amount_text(
     stated = expected.where(all_present(key)).select(*keys, column(amount).alias("expected_text"))
     stated = stated.withColumn("expected_amount", parse_amount(text))
     found = actual.where(all_present(key)).select(*keys, column(amount).alias("actual_amount"))
+    found = materialize(found)
     unmatched = drop_matching(
         stated.withColumn("_reading", F.when(readable, _reading(parsed))),
         found.withColumn("_reading", _reading(F.col("actual_amount"))),
         [*as_list(key), "_reading"],
     )
-    problems = join_many(unmatched.drop("_reading").distinct(), found, key)
+    problems = join_many(materialize(unmatched.drop("_reading").distinct()), found, key)
     return problems.withColumn("problem", F.when(readable, "differs").otherwise("unreadable"))
 
 

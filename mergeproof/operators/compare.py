@@ -78,7 +78,7 @@ def column_inventory(expected: DataFrame, actual: DataFrame) -> DataFrame:
 def crowded_keys(census: DataFrame) -> DataFrame:
     """The entries of a key census that have too many rows to hold together, computed and stored."""
     limit = GROUP_ROWS.of(census)
-    crowded = census.where(f"expected_rows + actual_rows > {limit}").dropna()
+    crowded = measured(census.where(f"expected_rows + actual_rows > {limit}").dropna())
     return crowded.limit(0) if crowded.isEmpty() else materialize(crowded)
 
 
@@ -175,7 +175,7 @@ class Comparison:
             *self._key,
             "CAST(size(_expected) AS BIGINT) AS expected_rows",
             "CAST(size(_actual) AS BIGINT) AS actual_rows",
-            "_failed",
+            f"{self._failed_sql} AS _failed",
         )
         if self._crowded_keys is not None:
             # A set of column positions: no larger than the table is wide.
@@ -224,21 +224,26 @@ class Comparison:
 
     @cached_property
     def _groups(self) -> DataFrame:
-        """One row per key that isn't crowded: its rows, and the positions that have ``_failed``."""
+        """One row per key that isn't crowded, with its ``_expected`` and its ``_actual`` rows."""
         rows = self._rows
         if self._crowded_keys is not None:
             rows = drop_matching(rows, self._crowded_keys, self.key)
         # Spark sorts these groups, and sorts faster on a hash than on keys with a common prefix.
-        groups = rows.groupBy(F.xxhash64(*self._key), *self._key).agg(
+        return rows.groupBy(F.xxhash64(*self._key), *self._key).agg(
             F.expr("collect_list(_row) FILTER (WHERE _is_expected) AS _expected"),
             F.expr("collect_list(_row) FILTER (WHERE NOT _is_expected) AS _actual"),
         )
-        positions = f"CAST(array({', '.join(map(str, range(len(self.columns))))}) AS ARRAY<INT>)"
-        return groups.withColumn("_failed", F.expr(_FAILED_POSITIONS.format(positions=positions)))
+
+    @property
+    def _failed_sql(self) -> str:
+        """SQL for the positions at which a key's group has an unmatched value."""
+        positions = ", ".join(map(str, range(len(self.columns))))
+        return _FAILED_POSITIONS.format(positions=f"CAST(array({positions}) AS ARRAY<INT>)")
 
     @cached_property
     def _unmatched_in_groups(self) -> DataFrame:
-        failures = self._groups.withColumn("_position", F.explode("_failed")).selectExpr(
+        failed = self._groups.selectExpr("*", f"explode({self._failed_sql}) AS _position")
+        failures = failed.selectExpr(
             *self._key,
             "_position",
             "transform(_expected, e -> e[_position]) AS _wanted",

@@ -1,33 +1,18 @@
 """Exact figures on every column of a table, in one pass however many columns there are."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergeproof.functions.names import Names, as_list, column_types, quoted
+from mergeproof.functions.names import Names, all_quoted, as_list, column_types, quoted, select_list
 from mergeproof.functions.types import text_sql
-from mergeproof.operators.joins import join_lookup
 from mergeproof.sources.literals import literal_table
 
 
 def melt_text(frame: DataFrame, columns: Names, value: str, keep: Names = ()) -> DataFrame:
     """A row per row and column: the columns in ``keep``, ``column_name``, and ``value`` as text."""
-    types = column_types(frame)
-
-    def as_text(name: str) -> str:
-        return text_sql(quoted(name), types[name.lower()])
-
-    return melt(frame, columns, value, as_text, keep)
-
-
-def melt(
-    frame: DataFrame, columns: Names, value: str, as_sql: Callable[[str], str], keep: Names = ()
-) -> DataFrame:
-    """Like ``melt_text``, where ``as_sql`` gives the expression for a column's value."""
-    kept = [quoted(name) for name in as_list(keep)]
-    values = [f"{as_sql(name)} AS {quoted(name)}" for name in as_list(columns)]
-    return frame.selectExpr(*kept, *values).unpivot(kept, None, "column_name", value)
+    types, kept = column_types(frame), all_quoted(keep)
+    texts = {name: text_sql(quoted(name), types[name.lower()]) for name in as_list(columns)}
+    return frame.selectExpr(*select_list(keep, texts)).unpivot(kept, None, "column_name", value)
 
 
 def profile_columns(frame: DataFrame) -> DataFrame:
@@ -47,7 +32,7 @@ def profile_columns(frame: DataFrame) -> DataFrame:
     )
     kinds = [(field.name, field.dataType.simpleString() == "string") for field in frame.schema]
     listed = literal_table(frame.sparkSession, kinds, "column_name string, is_text boolean")
-    return join_lookup(listed, figures, "column_name").selectExpr(
+    return listed.join(figures, "column_name", "left").selectExpr(
         "column_name",
         "coalesce(row_count, 0) AS row_count",
         "coalesce(null_count, 0) AS null_count",
@@ -78,9 +63,10 @@ def count_changes(rows: DataFrame, columns: Names, before: str) -> DataFrame:
     # Rows fare alike, so their patterns are counted first and only those are taken apart.
     pattern = F.zip_with(before, snapshot(rows, columns), fate).alias("pattern")
     patterns = rows.select(pattern).groupBy("pattern").count()
-    cells = patterns.select("count", F.posexplode("pattern").alias("position", "fate"))
+    # From a plain posexplode Spark would infer a filter that works out every pattern twice.
+    cells = patterns.select("count", F.posexplode_outer("pattern").alias("position", "fate"))
     counts = cells.groupBy("position").pivot("fate", list(range(len(fates)))).sum("count")
     names = enumerate(as_list(columns))
     listed = literal_table(rows.sparkSession, names, "position int, column_name string")
-    counted = join_lookup(listed, counts.toDF("position", *fates), "position")
+    counted = listed.join(counts.toDF("position", *fates), "position", "left")
     return counted.drop("position").fillna(0)

@@ -9,7 +9,8 @@ from mergeproof.functions.conditions import all_present
 from mergeproof.functions.names import Names, all_quoted, column, quoted
 from mergeproof.operators.grouping import stack_labelled
 from mergeproof.operators.joins import join_lookup, measured
-from mergeproof.operators.profile import melt, melt_text
+from mergeproof.operators.profile import melt_text
+from mergeproof.settings import SHUFFLE_PARTITIONS
 from mergeproof.sources.literals import literal_table
 
 # A HyperLogLog sketch with 2**14 registers has a standard error of 0.8%.
@@ -39,17 +40,22 @@ def estimate_unions(
 
 def estimate_cardinalities(frame: DataFrame) -> DataFrame:
     """Per ``column_name``, the exact ``filled_count`` and a ``distinct_estimate`` of its values."""
-
-    def hashed(name: str) -> str:
-        return f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
-
-    values = melt(frame, frame.columns, "value_hash", hashed).where("value_hash IS NOT NULL")
-    sketch = F.hll_sketch_agg("value_hash", _REGISTER_BITS)
-    figures = values.groupBy("column_name").agg(
-        F.count("*").alias("filled_count"), F.hll_sketch_estimate(sketch).alias("distinct_estimate")
+    names = all_quoted(frame.columns)
+    # The tasks' sketches are merged in two steps, so that no single task receives them all.
+    hashes = frame.selectExpr(
+        f"spark_partition_id() % {SHUFFLE_PARTITIONS.of(frame)} AS _relay",
+        *[f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names],
+    )
+    summary = "struct(count({0}) AS filled, hll_sketch_agg({0}, {1}) AS sketch) AS {0}"
+    summaries = [F.expr(summary.format(name, _REGISTER_BITS)) for name in names]
+    relays = hashes.groupBy("_relay").agg(*summaries)
+    partial = relays.unpivot("_relay", None, "column_name", "summary")
+    figures = partial.groupBy("column_name").agg(
+        F.expr("sum(summary.filled) AS filled_count"),
+        F.expr("hll_sketch_estimate(hll_union_agg(summary.sketch)) AS distinct_estimate"),
     )
     listed = literal_table(frame.sparkSession, zip(frame.columns), "column_name string")
-    return join_lookup(listed, figures, "column_name").fillna(0)
+    return listed.join(figures, "column_name", "left").fillna(0)
 
 
 def estimate_frequent_values(frame: DataFrame, columns: Names, one_in: int) -> DataFrame:

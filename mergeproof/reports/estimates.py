@@ -15,7 +15,7 @@ from mergeproof.operators.sketches import (
 )
 from mergeproof.plans.migration import Migration, none_of
 from mergeproof.plans.rulebook import ACCOUNT
-from mergeproof.session import concurrently
+from mergeproof.session import concurrently, for_each
 from mergeproof.sources.literals import literal_table
 
 PERCENT_POINTS = (1, 25, 50, 75, 99)
@@ -64,7 +64,7 @@ def approx_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the distinct values in every column of all exports: keys, constants and codes."""
     exports = Migration(spark, input_dir).exports()
-    estimates = {name: estimate_cardinalities(export) for name, export in exports.items()}
+    estimates = for_each(spark, lambda name: estimate_cardinalities(exports[name]), exports)
     return stack_labelled("table_name", estimates)
 
 

@@ -78,8 +78,9 @@ def unmapped_codes(spark: SparkSession, input_dir: str) -> DataFrame:
     def codes_in_use(table: str) -> DataFrame:
         entity = ENTITIES[table]
         columns = [name for names in entity.codes.values() for name in names]
-        codes = melt_text(migration.in_scope(entity), columns, "code").where("code IS NOT NULL")
-        counts = codes.groupBy("column_name", "code").agg(F.count("*").alias("row_count"))
+        combinations = migration.in_scope(entity).groupBy(*columns).count()
+        codes = melt_text(combinations, columns, "code", keep="count").where("code IS NOT NULL")
+        counts = codes.groupBy("column_name", "code").agg(F.sum("count").alias("row_count"))
         served = {sheet: F.col("column_name").isin(names) for sheet, names in entity.codes.items()}
         return counts.withColumn("map_name", first_label(served))
 

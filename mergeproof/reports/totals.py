@@ -51,11 +51,10 @@ def code_distribution_shift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare how many expected and how many actual accounts carry each code."""
     migration = Migration(spark, input_dir)
     expected = migration.recode(migration.in_scope(ACCOUNT), *CODE_COLUMNS)
-    counts = tally(
-        ["column_name", "code"],
-        expected_rows=melt_text(expected, CODE_COLUMNS, "code"),
-        actual_rows=melt_text(migration.actual(ACCOUNT), CODE_COLUMNS, "code"),
-    )
+    # Accounts share a few combinations of codes, so those are counted first and then taken apart.
+    sides = {"expected_rows": expected, "actual_rows": migration.actual(ACCOUNT)}
+    codes = melt_text(tally(CODE_COLUMNS, **sides), CODE_COLUMNS, "code", keep=sides)
+    counts = codes.groupBy("column_name", "code").agg(*[F.sum(name).alias(name) for name in sides])
     return counts.withColumn("difference", F.col("actual_rows") - F.col("expected_rows"))
 
 

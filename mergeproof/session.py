@@ -13,6 +13,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The stages of a run generate much of the same code, and can then share the compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Settings that give way to those of the cluster or of spark-submit.
