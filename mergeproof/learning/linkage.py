@@ -13,6 +13,7 @@ from mergeproof.operators.joins import flag_matching, join_lookup, join_many, ke
 from mergeproof.plans.migration import Migration
 from mergeproof.plans.rulebook import CUSTOMER, UNKNOWN_DATE, UNKNOWN_NUMBER
 from mergeproof.session import concurrently
+from mergeproof.sources.layout import spread
 from mergeproof.sources.scratch import materialize
 
 MIN_SCORE = 0.5
@@ -114,8 +115,8 @@ def link_customers(spark: SparkSession, input_dir: str, min_score: float = MIN_S
     migration = Migration(spark, input_dir)
     moving, resident, numbers = concurrently(
         spark,
-        lambda: materialize(describe_customers(migration.source(CUSTOMER))),
-        lambda: materialize(describe_customers(migration.table("data1_customer"))),
+        lambda: materialize(describe_customers(spread(migration.source(CUSTOMER)))),
+        lambda: materialize(describe_customers(spread(migration.table("data1_customer")))),
         migration.new_numbers,
     )
     pair = ["customer_no", "data1_customer_no"]

@@ -11,6 +11,7 @@ from mergeproof.operators.grouping import tally
 from mergeproof.operators.joins import join_lookup
 from mergeproof.plans.migration import Migration
 from mergeproof.plans.rulebook import ACCOUNT, ACCOUNT_ADDRESS, FORBIDDEN_CHARACTERS, PILOT_RUN
+from mergeproof.sources.layout import spread
 from mergeproof.sources.scratch import materialize
 
 _CODES = """
@@ -81,4 +82,4 @@ def predict_upload_rejects(
 ) -> DataFrame:
     """Give every data2 account its risk of being rejected, learnt from the pilot run alone."""
     migration = Migration(spark, input_dir)
-    return score_accounts(migration.source(ACCOUNT), migration.uploads(ACCOUNT.name, pilot))
+    return score_accounts(spread(migration.source(ACCOUNT)), migration.uploads(ACCOUNT.name, pilot))

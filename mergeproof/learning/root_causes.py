@@ -89,6 +89,8 @@ def explain_failures(
         groups = join_lookup(groups, open_columns, "column_name")
         best = materialize(_best_conditions(groups, F.lit(population)))
         causes.append(best.withColumn("cause_rank", F.lit(rank)))
+        if rank == max_causes or best.isEmpty():
+            break
         open_columns = best.selectExpr(*totals.columns, "remaining - failures AS remaining")
         taken = best.selectExpr("column_name", "array(first, second) AS cause")
         searched = join_lookup(unexplained, taken, "column_name", "inner")

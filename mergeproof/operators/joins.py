@@ -24,6 +24,7 @@ from mergeproof.functions.names import (
 from mergeproof.functions.types import cast_sql, common_type
 from mergeproof.operators.grouping import tally
 from mergeproof.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from mergeproof.sources.layout import row_place, stored_bytes
 from mergeproof.sources.literals import literal_table
 from mergeproof.sources.scratch import materialize
 
@@ -37,12 +38,8 @@ _SHARES_AT_LIMIT = 16
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the broadcast limit, judged by the size of the files behind it.
-
-    Spark credits no filter or aggregation with dropping rows here, and runs no job.
-    """
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= BROADCAST_BYTES.of(frame)
+    """Whether ``frame`` is within the broadcast limit, judged by the files behind it."""
+    return stored_bytes(frame) <= BROADCAST_BYTES.of(frame)
 
 
 def measured(frame: DataFrame) -> DataFrame:
@@ -200,9 +197,7 @@ def join_many(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
 
 def _tiled(rows: DataFrame, grids: DataFrame, key: list[str], own: str, other: str) -> DataFrame:
     """Each row in one strip of its ``own`` direction, copied to all strips of the ``other``."""
-    # A row's place in a stored file parts identical rows, and is the same on every attempt.
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    sized = join_lookup(materialize(rows).withColumn("_place", place), grids, key)
+    sized = join_lookup(materialize(rows).withColumn("_place", row_place()), grids, key)
     sized = sized.fillna(1, [own, other])
     placed = sized.withColumn(own, F.pmod("_place", F.col(own))).drop("_place")
     copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))

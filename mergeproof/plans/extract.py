@@ -10,6 +10,7 @@ from mergeproof.operators.split import ORIGIN, pick_origins, tag_origin
 from mergeproof.plans.migration import Migration
 from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER, DATA1, DATA2, ENTITIES, Entity
 from mergeproof.plans.run import Run
+from mergeproof.sources.layout import spread
 from mergeproof.sources.sinks import part_folder, write_folder
 
 KIND, TESTED = "kind", "tested"
@@ -26,7 +27,8 @@ def extract_table(
     inputs = migration.tables(f"combined_{table}", f"{DATA1}_{table}")
     for name, rows in inputs.items():
         require_columns(rows.columns, key, name)
-    tagged = tag_origin(*inputs.values(), key, listed=DATA1, unlisted=DATA2)
+    combined, known = inputs.values()
+    tagged = tag_origin(spread(combined), known, key, listed=DATA1, unlisted=DATA2)
     return run.save_parts(f"extract/{table}", tagged, ORIGIN, [DATA1, DATA2], files)
 
 
@@ -40,7 +42,7 @@ def extract_by_upload(
     if len(as_list(key)) != 1:
         raise SchemaError("the upload log knows a record by a single key column")
     sent = migration.uploads(table, run.name).select("record_key").toDF(*as_list(key))
-    combined = migration.table(f"combined_{table}")
+    combined = spread(migration.table(f"combined_{table}"))
     tagged = tag_origin(combined, sent, key, listed=DATA2, unlisted=DATA1)
     return run.save_parts(f"extract/{table}", tagged, ORIGIN, [DATA1, DATA2], files)
 

@@ -2,6 +2,7 @@
 
 import threading
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from mergeproof.operators.rules import Rule, apply_rules, rules_for, table_names
 from mergeproof.plans.rulebook import ACCOUNT, DATA1, DATA2, ENTITIES, OWNER_TYPE_RULE, Entity
 from mergeproof.session import concurrently, for_each
 from mergeproof.sources.files import child_names
+from mergeproof.sources.layout import spread
 from mergeproof.sources.sheets import read_sheet
 
 _SUFFIX = ".parquet"
@@ -137,28 +139,30 @@ class Migration:
 
         Given ``columns``, only these are returned, and only the rules that decide them are run.
         """
-        columns = columns or entity.columns
-        rules = rules_for(entity.rules, columns)
-        return self.apply(self.in_scope(entity), rules).selectExpr(*columns)
+        source = self.in_scope(entity)
+        if not columns:
+            source, columns = spread(source), entity.columns
+        return self.apply(source, rules_for(entity.rules, columns)).selectExpr(*columns)
 
     def not_from_data1(self, rows: DataFrame, entity: Entity) -> DataFrame:
         """Those of ``rows`` whose key is null or was not in use in data1."""
         return drop_matching(rows, self.table(f"{DATA1}_{entity.name}"), entity.key)
 
-    def moved(self, entity: Entity) -> DataFrame:
-        """What was moved: the combined rows that data1 didn't have before."""
+    def moved(self, entity: Entity, *columns: str, where: str = "TRUE") -> DataFrame:
+        """The combined rows that data1 didn't have before, or the given columns of them."""
         combined, _ = self.tables(f"combined_{entity.name}", f"{DATA1}_{entity.name}").values()
-        return self.not_from_data1(combined, entity)
+        if columns:
+            return self.not_from_data1(combined.where(where), entity).selectExpr(*columns)
+        return self.not_from_data1(spread(combined.where(where)), entity)
 
-    def actual(self, entity: Entity) -> DataFrame:
-        """The moved rows of the kind that is tested."""
-        return self.moved(entity).where(none_of(entity.other_kinds))
+    def actual(self, entity: Entity, *columns: str) -> DataFrame:
+        """The moved rows of the kind that is tested, or the given columns of them."""
+        return self.moved(entity, *columns, where=none_of(entity.other_kinds))
 
     def sides(self, entity: Entity, *columns: str) -> list[DataFrame]:
-        """The expected rows, or the given columns of them, and the actual rows."""
-        return concurrently(
-            self.spark, lambda: self.expected(entity, *columns), lambda: self.actual(entity)
-        )
+        """The expected and the actual rows, or the given columns of them."""
+        sides = [partial(side, entity, *columns) for side in (self.expected, self.actual)]
+        return concurrently(self.spark, *sides)
 
     def census(self, entity: Entity) -> DataFrame:
         """Every expected or actual key, with its number of rows on either side."""

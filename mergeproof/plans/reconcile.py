@@ -214,10 +214,11 @@ def reconcile_mixed_types(spark: SparkSession, input_dir: str, run: Run | None =
     Also writes the list of columns with their types on both sides, which shows all retyped ones.
     """
     migration = Migration(spark, input_dir)
-    source, moved = migration.source(ACCOUNT), migration.moved(ACCOUNT)
+    source, combined = migration.tables("data2_account", "combined_account").values()
+    moved = migration.moved(ACCOUNT, ACCOUNT.key, "od_limit")
     problems, _ = concurrently(
         spark,
         lambda: compare_amount_text(source, moved, ACCOUNT.key, "od_limit"),
-        lambda: Reports(run or Run.trial(spark), "data2_account").columns(source, moved),
+        lambda: Reports(run or Run.trial(spark), "data2_account").columns(source, combined),
     )
     return problems

@@ -9,6 +9,7 @@ from mergeproof.operators.rules import Rule
 from mergeproof.plans.migration import Migration
 from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER, DATA2, Entity
 from mergeproof.plans.run import Run
+from mergeproof.sources.layout import spread
 
 # The limits and passbooks of all accounts: a side table that is described by rules alone.
 FACILITY_RULES = (
@@ -53,7 +54,7 @@ def transform_table(
 
     ``rules`` are applied to the rows of ``data2_<table>`` that meet the SQL condition ``scope``.
     """
-    rows = migration.apply(migration.table(f"{DATA2}_{table}").where(scope), rules)
+    rows = migration.apply(spread(migration.table(f"{DATA2}_{table}").where(scope)), rules)
     if columns is not None:
         rows = rows.selectExpr(*all_quoted(columns))
     return run.save(f"transform/{table}", rows, files)

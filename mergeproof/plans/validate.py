@@ -10,6 +10,7 @@ from mergeproof.operators.joins import flag_matching, measured
 from mergeproof.plans.migration import Migration
 from mergeproof.plans.rulebook import ACCOUNT, CLOSED, OPEN
 from mergeproof.plans.run import Run
+from mergeproof.sources.layout import spread
 from mergeproof.sources.schemas import check_schema
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -40,7 +41,7 @@ def validate_account_load(spark: SparkSession, input_dir: str, run: Run | None =
     migration, run = Migration(spark, input_dir), run or Run.trial(spark)
     accounts = migration.source(ACCOUNT)
     check_schema(accounts, "data2_account")
-    checked = check_accounts(accounts, migration.table("data2_customer", "customer_no"))
+    checked = check_accounts(spread(accounts), migration.table("data2_customer", "customer_no"))
     status = F.when(F.col("reasons") == "", ACCEPTED).otherwise(QUARANTINED)
     stored = run.save_parts(
         "validate/account", checked.withColumn("status", status), "status", [ACCEPTED, QUARANTINED]

@@ -16,6 +16,7 @@ from mergeproof.operators.sketches import (
 from mergeproof.plans.migration import Migration, none_of
 from mergeproof.plans.rulebook import ACCOUNT
 from mergeproof.session import concurrently, for_each
+from mergeproof.sources.layout import spread
 from mergeproof.sources.literals import literal_table
 
 PERCENT_POINTS = (1, 25, 50, 75, 99)
@@ -52,7 +53,7 @@ def approx_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
     expected, actual = sizes.expected, sizes.with_combined - sizes.data1
     either = expected + sizes.everything - sizes.with_expected
     if actual < _MIN_SHARE * sizes.with_combined:
-        frames = {"expected": frames["expected"], "actual": migration.actual(ACCOUNT)}
+        frames = dict(zip(("expected", "actual"), migration.sides(ACCOUNT, ACCOUNT.key)))
         unions = {"actual": ["actual"], "either": list(frames)}
         actual, either = estimate_unions(frames, ACCOUNT.key, unions).first()
     either = min(max(either, expected, actual), expected + actual)
@@ -64,14 +65,14 @@ def approx_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the distinct values in every column of all exports: keys, constants and codes."""
     exports = Migration(spark, input_dir).exports()
-    estimates = for_each(spark, lambda name: estimate_cardinalities(exports[name]), exports)
+    estimates = for_each(spark, lambda name: estimate_cardinalities(spread(exports[name])), exports)
     return stack_labelled("table_name", estimates)
 
 
 def approx_balance_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the spread of balances per currency, to catch faults of sign and scale."""
     expected, actual = Migration(spark, input_dir).sides(ACCOUNT, "ccy", "balance")
-    balances = {"expected": expected, "actual": actual.select("ccy", "balance")}
+    balances = {"expected": expected, "actual": actual}
     by = ["side", "ccy"]
     return estimate_quantiles(stack_labelled("side", balances), by, "balance", PERCENT_POINTS)
 

@@ -60,7 +60,8 @@ def exception_patterns(spark: SparkSession, input_dir: str, size: int = 10) -> D
 
 def audit_sample(spark: SparkSession, input_dir: str, seed: int = 0, size: int = 25) -> DataFrame:
     """Draw moved accounts from every branch for checking by hand; a seed always draws the same."""
-    accounts = _home_branches(Migration(spark, input_dir).actual(ACCOUNT))
+    actual = Migration(spark, input_dir).actual(ACCOUNT, ACCOUNT.key, "branch_code")
+    accounts = _home_branches(actual)
     lots = accounts.withColumn("lot", F.xxhash64(F.lit(seed), ACCOUNT.key))
     drawn = first_per_group(lots, "branch_code", ["lot", ACCOUNT.key], size, "draw_no")
     branches = accounts.groupBy(F.col("branch_code").alias("branch"))
@@ -75,7 +76,7 @@ def infer_code_mapping(spark: SparkSession, input_dir: str) -> DataFrame:
     Every account votes, once, for each pairing of an old and a new code that its rows show.
     """
     migration = Migration(spark, input_dir)
-    moved = migration.moved(ACCOUNT)
+    moved = migration.moved(ACCOUNT, ACCOUNT.key, *INFERRED_SHEETS)
 
     def codes(accounts: DataFrame, name: str) -> DataFrame:
         keyed = accounts.where("cust_ac_no IS NOT NULL")

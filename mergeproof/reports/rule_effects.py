@@ -20,6 +20,7 @@ from mergeproof.plans.rulebook import (
     ENTITIES,
 )
 from mergeproof.session import for_each
+from mergeproof.sources.layout import spread
 
 LINK_COLUMNS = ["liability_no", "introducer"]
 
@@ -31,7 +32,7 @@ def rule_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     def changes(table: str) -> DataFrame:
         entity = ENTITIES[table]
         # The old values travel with their row, as null and repeated keys can't pair rows up later.
-        source = migration.in_scope(entity)
+        source = spread(migration.in_scope(entity))
         rows = source.withColumn("before", snapshot(source, entity.columns))
         return count_changes(migration.apply(rows, entity.rules), entity.columns, "before")
 

@@ -12,6 +12,7 @@ from mergeproof.operators.mapping import renumber
 from mergeproof.operators.profile import melt_text, profile_columns
 from mergeproof.plans.migration import Migration
 from mergeproof.plans.rulebook import ACCOUNT
+from mergeproof.sources.layout import spread
 
 CODE_COLUMNS = [
     "account_type",
@@ -43,7 +44,8 @@ def customer_holdings_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the customers whose number of moved accounts, or their total balance, is off."""
     migration = Migration(spark, input_dir)
     expected = renumber(migration.in_scope(ACCOUNT), "cust_no", migration.new_numbers())
-    holdings = control_totals(expected, migration.actual(ACCOUNT), "cust_no", "balance")
+    actual = migration.actual(ACCOUNT, "cust_no", "balance")
+    holdings = control_totals(expected, actual, "cust_no", "balance")
     return holdings.where("expected_rows <> actual_rows OR expected_total <> actual_total")
 
 
@@ -52,7 +54,7 @@ def code_distribution_shift(spark: SparkSession, input_dir: str) -> DataFrame:
     migration = Migration(spark, input_dir)
     expected = migration.recode(migration.in_scope(ACCOUNT), *CODE_COLUMNS)
     # Accounts share a few combinations of codes, so those are counted first and then taken apart.
-    sides = {"expected_rows": expected, "actual_rows": migration.actual(ACCOUNT)}
+    sides = {"expected_rows": expected, "actual_rows": migration.actual(ACCOUNT, *CODE_COLUMNS)}
     codes = melt_text(tally(CODE_COLUMNS, **sides), CODE_COLUMNS, "code", keep=sides)
     counts = codes.groupBy("column_name", "code").agg(*[F.sum(name).alias(name) for name in sides])
     return counts.withColumn("difference", F.col("actual_rows") - F.col("expected_rows"))
@@ -64,7 +66,7 @@ def column_profile_compare(spark: SparkSession, input_dir: str) -> DataFrame:
     Shows columns that were dropped or retyped, values that were lost and text that was cut.
     """
     migration = Migration(spark, input_dir)
-    sides = {"source": migration.in_scope(ACCOUNT), "migrated": migration.actual(ACCOUNT)}
+    sides = {"source": spread(migration.in_scope(ACCOUNT)), "migrated": migration.actual(ACCOUNT)}
     profiles = stack_labelled("side", {name: profile_columns(rows) for name, rows in sides.items()})
     presence = column_inventory(*sides.values()).selectExpr(
         "column_name", "IF(presence IN ('common', 'retyped'), presence, 'only_here') AS presence"

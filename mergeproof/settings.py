@@ -1,4 +1,4 @@
-"""Limits that choose between physical strategies. None of them changes a result.
+"""Limits that choose between physical strategies.
 
 Each is an ordinary Spark setting, so it can be given to ``spark-submit`` or set on a session.
 """
@@ -23,6 +23,9 @@ class Setting:
 # A lookup table is broadcast up to this stored size. Unpacked, it is some 30 times larger.
 BROADCAST_BYTES = Setting("spark.mergeproof.broadcastBytes", 4 * 1024 * 1024)
 
+# From this stored size on, an export with too few row groups is dealt out to all cores.
+SPREAD_BYTES = Setting("spark.mergeproof.spreadBytes", 4 * 1024 * 1024)
+
 # A join key that brings more rows, or pairs of rows, than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.mergeproof.hotKeyRows", 100_000)
 

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from mergeproof.settings import BROADCAST_BYTES, GROUP_ROWS, HOT_KEY_ROWS, Setting
+from mergeproof.settings import BROADCAST_BYTES, GROUP_ROWS, HOT_KEY_ROWS, SPREAD_BYTES, Setting
 from mergeproof.sources.literals import literal_table
 from mergeproof.sources.schemas import SCHEMAS
 
 AS_IF_LARGE = {
     BROADCAST_BYTES: 0,
+    SPREAD_BYTES: 0,
     HOT_KEY_ROWS: 2,
     GROUP_ROWS: 2,
     "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from mergeproof.errors import MigrationError, SchemaError
 from mergeproof.session import concurrently
+from mergeproof.settings import SPREAD_BYTES
 from mergeproof.sources import sinks
+from mergeproof.sources.layout import spread
 from mergeproof.sources.schemas import check_schema
 from mergeproof.sources.scratch import materialize, scratch_folder
 from mergeproof.sources.sheets import read_sheet, write_sheet
 from mergeproof.sources.versioned import MAX_CHANGE_SETS, VersionedTable
 from mergeproof.sources.views import register_views
-from tests.support import bag, configured, table
+from tests.support import bag, configured, largest_share, table
 
 PAIRS = "key int, value string"
 
@@ -43,6 +45,17 @@ def test_a_retyped_column_is_rejected():
         check_schema(table("source_customer string, dest_customer int"), "customer_mapping")
 
 
+def test_only_a_table_with_too_few_row_groups_is_spread(spark, tmp_path):
+    copies = spark.range(8_000).select(F.lit("same"))
+    lumped = sinks.write_folder(copies, str(tmp_path / "lumped"), files=1)
+    divided = sinks.write_folder(copies, str(tmp_path / "divided"), files=8)
+    assert spread(lumped) is lumped
+    with configured(spark, {SPREAD_BYTES: 0}):
+        assert spread(divided) is divided
+        assert largest_share(spread(lumped)) < 0.2
+        assert bag(spread(lumped)) == {("same",): 8_000}
+
+
 def test_the_number_of_files_can_be_fixed(spark, tmp_path):
     assert sinks.write_folder(spark.range(1_000), str(tmp_path), files=5).count() == 1_000
     assert len(list(tmp_path.glob("*.parquet"))) == 5
