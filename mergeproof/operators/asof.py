@@ -27,8 +27,9 @@ def first_within(
     points = tally(
         [*as_list(key), "_at"], _asks=instants(events, asked), _answers=instants(answers, answered)
     )
-    since_epoch = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', _at)"
-    period = F.expr(f"{since_epoch} DIV {wait // timedelta(microseconds=1)}")
+    # A plain subtraction, since timestampdiff would pass through the session's time zone.
+    since_epoch = F.expr("_at - TIMESTAMP_NTZ '1970-01-01'")
+    period = F.call_function("div", since_epoch, F.lit(wait))
     # An answer may be meant for an event of the period before its own.
     periods_back = F.explode(F.expr("IF(_answers > 0, array(0, 1), array(0))"))
     placed = points.withColumn("_back", periods_back).withColumn("_period", period - F.col("_back"))

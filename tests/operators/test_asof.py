@@ -6,11 +6,25 @@ from datetime import datetime, timedelta
 import pytest
 
 from mergeproof.operators.asof import first_within
-from tests.support import bag
+from tests.support import bag, configured, table
 
 HOUR = timedelta(hours=1)
 
 
+@pytest.fixture(autouse=True)
+def new_york(spark):
+    """A session whose clocks skip the hour from 2:00 on 10 March 2024."""
+    with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        yield
+
+
+def test_the_sessions_time_zone_plays_no_part():
+    events = table("key int, asked timestamp_ntz", (1, "2024-03-10T01:50:00"))
+    answers = table("key int, answered timestamp_ntz", (1, "2024-03-10T02:10:00"))
+    matched = first_within(events, answers, "key", "asked", "answered", HOUR)
+    assert matched.first().answered == datetime(2024, 3, 10, 2, 10)
+
+
 @pytest.mark.parametrize("start", [datetime(2024, 3, 9, 20), datetime(1969, 12, 31, 20)])
 def test_the_earliest_answer_within_the_wait_is_found(spark, start):
     draw = random.Random(5)
