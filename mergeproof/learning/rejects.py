@@ -52,7 +52,7 @@ def _with_risk(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:
         weightCol="weight", regParam=_PENALTY / tried, standardization=False, maxIter=_ITERATIONS
     )
     model = learner.fit(_with_features(join_lookup(accounts, outcomes, ACCOUNT.key, "inner")))
-    scored = model.transform(_with_features(accounts))
+    scored = model.setRawPredictionCol("").transform(_with_features(accounts))
     return scored.withColumn("risk", vector_to_array("probability")[1])
 
 

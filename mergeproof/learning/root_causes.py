@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergeproof.functions.names import quoted, text_literal
+from mergeproof.operators.completeness import ON_BOTH_SIDES
 from mergeproof.operators.grouping import stack
 from mergeproof.operators.joins import join_lookup
 from mergeproof.plans.migration import Migration
@@ -143,6 +144,6 @@ def exception_root_causes(
     described = F.struct(*[F.expr(sql).alias(name) for name, sql in attributes.items()])
     latest = F.max(F.struct("modified_at", described.alias("attributes"))).alias("latest")
     accounts = source.groupBy(ACCOUNT.key).agg(latest).select(ACCOUNT.key, "latest.attributes.*")
-    arrived = migration.comparison(ACCOUNT).verdicts().where("verdict IN ('match', 'mismatch')")
+    arrived = migration.comparison(ACCOUNT).verdicts().where(ON_BOTH_SIDES)
     # Both sides have one row per account, so no key can be hot.
     return explain_failures(accounts.join(arrived, ACCOUNT.key), list(attributes), "bad_columns")

@@ -23,7 +23,7 @@ from mergeproof.functions.names import (
     require_columns,
 )
 from mergeproof.functions.types import checksum_sql, text_sql
-from mergeproof.operators.completeness import key_census
+from mergeproof.operators.completeness import ON_BOTH_SIDES, key_census
 from mergeproof.operators.grouping import select_alike, stack
 from mergeproof.operators.joins import (
     drop_matching,
@@ -129,7 +129,7 @@ class Comparison:
 
         Where most keys are in order, most rows are then never shuffled.
         """
-        suspects = measured(keys.where("expected_rows > 0 AND actual_rows > 0 AND NOT alike"))
+        suspects = measured(keys.where(f"{ON_BOTH_SIDES} AND NOT alike"))
         sides = [thin_out(side, suspects, self.key) for side in self._sides]
         return Comparison(*sides, self.key, self.columns, crowds=crowded_keys(keys.drop("alike")))
 
@@ -258,7 +258,7 @@ class Comparison:
     @cached_property
     def _crowded_values(self) -> DataFrame:
         """One row per value of the crowded keys that both tables have."""
-        shared = self._crowded_keys.where("expected_rows > 0 AND actual_rows > 0")
+        shared = self._crowded_keys.where(ON_BOTH_SIDES)
         return keep_matching(self._rows, shared, self.key).selectExpr(
             *self._key, "_is_expected", "posexplode(_row) AS (_position, _value)"
         )

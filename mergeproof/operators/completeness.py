@@ -13,6 +13,9 @@ from mergeproof.operators.joins import drop_matching
 
 _COUNTS = ("expected_rows", "actual_rows")
 
+# The condition, on a census or on verdicts, for the keys that both sides have.
+ON_BOTH_SIDES = "expected_rows > 0 AND actual_rows > 0"
+
 
 def key_census(expected: DataFrame, actual: DataFrame, key: Names) -> DataFrame:
     """One row per key of either side, null included, with ``expected_rows`` and ``actual_rows``."""

@@ -1,10 +1,12 @@
 """Quick gauges for the first minutes after a load, before the full test has run."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergeproof.operators.compare import Comparison, crowded_keys
-from mergeproof.operators.completeness import key_census
+from mergeproof.operators.completeness import ON_BOTH_SIDES, key_census
 from mergeproof.operators.grouping import stack, stack_labelled
 from mergeproof.operators.joins import drop_matching, measured
 from mergeproof.operators.sketches import (
@@ -102,12 +104,13 @@ def approx_mismatch_rates(
     ]
     share = 1.25 * sample_keys / max(tables[0].count(), 1)
     while True:
-        source, combined, data1 = [measured(rows.where(_drawn(share, seed))) for rows in tables]
+        draws = [partial(measured, rows.where(_drawn(share, seed))) for rows in tables]
+        source, combined, data1 = concurrently(spark, *draws)
         actual = drop_matching(combined, data1, ACCOUNT.key)
         census = key_census(source, actual, ACCOUNT.key)
         if share >= 1:
             break
-        shared = census.where("expected_rows > 0 AND actual_rows > 0").count()
+        shared = census.where(ON_BOTH_SIDES).count()
         if shared >= sample_keys:
             break
         share *= 1.25 * sample_keys / max(shared, 1)
@@ -117,7 +120,7 @@ def approx_mismatch_rates(
     )
     verdicts = Comparison(expected, actual, ACCOUNT.key, ACCOUNT.compared, crowds=crowds).verdicts()
     rate = "avg(int(array_contains(bad_columns, '{0}'))) AS {0}"
-    rates = verdicts.where("verdict IN ('match', 'mismatch')").selectExpr(
+    rates = verdicts.where(ON_BOTH_SIDES).selectExpr(
         "count(*) AS sampled_keys", *map(rate.format, ACCOUNT.compared)
     )
     by_column = rates.unpivot("sampled_keys", None, "column_name", "mismatch_rate")

@@ -30,9 +30,8 @@ def account_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 def branch_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each branch the share of its expected accounts that arrived without a fault."""
     comparison = Migration(spark, input_dir).comparison(ACCOUNT)
-    faults = comparison.verdicts().where("verdict IN ('missing', 'mismatch')")
     # Both sides have one row per account, so no key can be hot.
-    accounts = _home_branches(comparison.expected).join(faults, ACCOUNT.key, "left")
+    accounts = _home_branches(comparison.expected).join(comparison.verdicts(), ACCOUNT.key)
     counts = accounts.groupBy("branch_code").agg(
         F.expr("count(*) AS accounts"),
         F.expr("count_if(verdict = 'missing') AS missing"),

@@ -1,5 +1,7 @@
 """Every job and report returns what the SQL beside it states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from mergeproof.plans import (
@@ -70,9 +72,22 @@ def test_every_statement_belongs_to_a_query():
     assert stated == {f"{query.__name__.upper()}_SQL" for query in CASES}
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, exports, request):
+    """The checks of all selected queries. One alone leaves most cores idle, so several overlap."""
+
+    def check(query):
+        assert_matches_sql(query(spark, exports), exports, CASES[query])
+
+    tests = [test for test in request.session.items if test.function is test_result_is_as_stated]
+    queries = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(check, query) for query in queries}
+
+
 @pytest.mark.parametrize("query", CASES)
-def test_result_is_as_stated(spark, exports, query):
-    assert_matches_sql(query(spark, exports), exports, CASES[query])
+def test_result_is_as_stated(outcomes, query):
+    outcomes[query].result()
 
 
 @pytest.mark.parametrize(
