@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 import mergeproof
@@ -223,7 +224,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"mergeproof {args.command.__name__}")
     try:
         args.command(spark, args)
-    except MigrationError as error:
+    except (MigrationError, AnalysisException) as error:
         print(f"mergeproof: {error}", file=sys.stderr)
         return 1
     return 0

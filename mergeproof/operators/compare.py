@@ -75,10 +75,13 @@ def column_inventory(expected: DataFrame, actual: DataFrame) -> DataFrame:
     return inventory.withColumn("presence", first_label(presence, otherwise="common"))
 
 
+def _is_crowded(census: DataFrame) -> str:
+    return f"expected_rows + actual_rows > {GROUP_ROWS.of(census)}"
+
+
 def crowded_keys(census: DataFrame) -> DataFrame:
     """The entries of a key census that have too many rows to hold together, computed and stored."""
-    limit = GROUP_ROWS.of(census)
-    crowded = measured(census.where(f"expected_rows + actual_rows > {limit}").dropna())
+    crowded = measured(census.where(_is_crowded(census)).dropna())
     return crowded.limit(0) if crowded.isEmpty() else materialize(crowded)
 
 
@@ -124,12 +127,17 @@ class Comparison:
             F.expr("min(_checksum) = max(_checksum) AS alike"),
         )
 
-    def narrowed(self, keys: DataFrame) -> "Comparison":
-        """A comparison with the same exceptions, without rows that the checked ``keys`` clear.
+    def narrowed(self, keys: DataFrame | None = None) -> "Comparison":
+        """A comparison with the same exceptions, without the rows that their checksums clear.
 
-        Where most keys are in order, most rows are then never shuffled.
+        Where most keys are in order, most rows are then never shuffled. The tables are read twice,
+        so this suits stored ones. ``keys`` is the result of ``check_keys``, if that is stored too.
         """
-        suspects = measured(keys.where(f"{ON_BOTH_SIDES} AND NOT alike"))
+        suspect = f"{ON_BOTH_SIDES} AND NOT alike"
+        if keys is None:
+            keys = self.check_keys()
+            keys = materialize(keys.where(f"({suspect}) OR {_is_crowded(keys)}"))
+        suspects = measured(keys.where(suspect))
         sides = [thin_out(side, suspects, self.key) for side in self._sides]
         return Comparison(*sides, self.key, self.columns, crowds=crowded_keys(keys.drop("alike")))
 

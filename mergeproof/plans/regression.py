@@ -27,7 +27,7 @@ def reconcile_common_columns(
     comparison = Comparison(before, after, CUSTOMER.key, ignore=_IGNORED)
     exceptions, _ = concurrently(
         spark,
-        lambda: reports.exceptions(comparison.narrowed(reports.keys(comparison))),
+        lambda: reports.exceptions(comparison.narrowed()),
         lambda: reports.columns(before, after),
     )
     return exceptions

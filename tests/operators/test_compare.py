@@ -69,7 +69,7 @@ def test_unmatched_values_are_counted(comparison):
 
 
 def test_narrowing_loses_no_exception(comparison):
-    narrowed = comparison.narrowed(comparison.check_keys())
+    narrowed = comparison.narrowed()
     assert narrowed.expected.count() < len(EXPECTED)
     assert bag(narrowed.exceptions()) == bag(EXCEPTIONS)
 
@@ -96,7 +96,7 @@ def test_values_of_different_types_are_compared_by_value(spark):
         " array(NULL, 1) AS list, map('k', 1) AS pairs, X'FE' AS raw"
     )
     comparison = Comparison(expected, actual, "key")
-    assert bag(comparison.narrowed(comparison.check_keys()).exceptions().drop("key")) == bag(
+    assert bag(comparison.narrowed().exceptions().drop("key")) == bag(
         [("code", "007", "7"), ("list", "[1,null]", "[null,1]"), ("raw", "FF", "FE")]
     )
 
@@ -113,7 +113,7 @@ def test_keys_alone_can_be_compared():
     comparison = Comparison(table("key int", (1,), (2,)), table("key int", (2,)), "key")
     verdicts = comparison.verdicts().select("key", "verdict")
     assert dict(verdicts.collect()) == {1: "missing", 2: "match"}
-    assert comparison.narrowed(comparison.check_keys()).exceptions().isEmpty()
+    assert comparison.narrowed().exceptions().isEmpty()
 
 
 def test_the_column_list_is_checked_and_left_alone():

@@ -56,6 +56,11 @@ def test_a_strict_rehearsal_stops_at_mapping_conflicts(command, small_exports, c
     assert "several new ones" in capsys.readouterr().err
 
 
+def test_a_missing_export_is_named(command, tmp_path, capsys):
+    assert command("transform", "--table", "account", "--input", tmp_path) == 1
+    assert "data2_account.parquet" in capsys.readouterr().err
+
+
 def test_jobs_reports_previews_and_questions(spark, run, command, tmp_path, capsys):
     source = ["--input", write_exports(tmp_path, data2_account=[account("4711")])]
     assert command("job", "keys_not_migrated", *source) == 0
