@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 import mergeproof
 from mergeproof.errors import MigrationError, RuleError
 from mergeproof.jobs import JOBS, REPORTS
+from mergeproof.operators.compare import Comparison
 from mergeproof.plans.extract import extract_by_upload, extract_table, separate_kinds
 from mergeproof.plans.migration import Migration
 from mergeproof.plans.previews import preview_step
@@ -32,13 +33,14 @@ from mergeproof.streaming.arrivals import Pace
 _SHOWN_ROWS = 100
 
 
-def _sheet(text: str) -> tuple[str, str]:
+def _named_path(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if not path:
         raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=PATH")
     return name, path
 
 
+_NAMED_PATHS = dict(type=_named_path, action="append", default=[])
 _OPTIONS = {
     "input": dict(required=True, help="folder with one <table>.parquet per input table"),
     "output": dict(required=True, help="folder below which each run keeps its outputs"),
@@ -48,7 +50,10 @@ _OPTIONS = {
     "key": dict(nargs="+", help="key columns; known already for customer and account"),
     "by": dict(choices=["data1", "upload"], default="data1", help="whose keys tell the origin"),
     "files": dict(type=int, help="number of files to write; by default Spark chooses"),
-    "sheet": dict(type=_sheet, action="append", default=[], help="NAME=PATH of a CSV sheet"),
+    "sheet": dict(**_NAMED_PATHS, help="NAME=PATH of a mapping sheet that is a CSV file"),
+    "path": dict(**_NAMED_PATHS, help="NAME=PATH of an input table that lies elsewhere"),
+    "expected": dict(required=True, help="Parquet file or folder with the expected rows"),
+    "actual": dict(required=True, help="Parquet file or folder with the actual rows"),
     "rules": dict(type=Path, help="JSON file with a rule list, for a further table"),
     "scope": dict(default="TRUE", help="SQL condition on the rows that --rules applies to"),
     "columns": dict(nargs="+", help="columns to keep or to compare; by default all"),
@@ -62,10 +67,15 @@ _OPTIONS = {
     "every": dict(help="keep watching at this interval, such as '1 minute'"),
     "max-files": dict(type=int, help="the most files to take in one batch"),
 }
+_SOURCES = ("input", "path", "sheet")
 _RUN = ("output", "run", "database")
 _STREAM = ("inbox", *_RUN, "every", "max-files")
 
 
+def _migration(spark: SparkSession, args: Namespace) -> Migration:
+    return Migration(spark, args.input, dict(args.sheet), dict(args.path))
+
+
 def _run(args: Namespace) -> Run:
     return Run(args.output, args.run, args.database)
 
@@ -80,9 +90,14 @@ def _key(args: Namespace) -> list[str]:
     return args.key or [ENTITIES[args.table].key]
 
 
+def _show_findings(spark: SparkSession, run: Run, table: str) -> None:
+    for name in ("completeness_counts", "grouped"):
+        run.read(spark, Reports(run, table).output(name)).show(_SHOWN_ROWS, truncate=False)
+
+
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Split a combined table into the rows of either origin."""
-    migration, run, key = Migration(spark, args.input), _run(args), _key(args)
+    migration, run, key = _migration(spark, args), _run(args), _key(args)
     split = extract_by_upload if args.by == "upload" else extract_table
     split(migration, run, args.table, key, args.files)
     if args.table in ENTITIES and ENTITIES[args.table].other_kinds:
@@ -91,7 +106,7 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 def transform(spark: SparkSession, args: Namespace) -> None:
     """Write what a table should hold after the move."""
-    migration, run = Migration(spark, args.input, dict(args.sheet)), _run(args)
+    migration, run = _migration(spark, args), _run(args)
     if args.rules:
         rules = json.loads(args.rules.read_text(encoding="utf-8"))
         transform_table(migration, run, args.table, rules, args.scope, args.columns, args.files)
@@ -105,8 +120,14 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Test a run's extract of a table against its transform, and write all reports."""
     run = _run(args)
     reconcile_table(spark, run, args.table, _key(args), args.columns, args.ignore)
-    for name in ("completeness_counts", "grouped"):
-        run.read(spark, Reports(run, args.table).output(name)).show(_SHOWN_ROWS, truncate=False)
+    _show_findings(spark, run, args.table)
+
+
+def compare(spark: SparkSession, args: Namespace) -> None:
+    """Test any two Parquet tables against each other, and write all reports."""
+    run, sides = _run(args), map(spark.read.parquet, (args.expected, args.actual))
+    Reports(run, args.table).full_test(Comparison(*sides, _key(args), args.columns, args.ignore))
+    _show_findings(spark, run, args.table)
 
 
 def rehearse(spark: SparkSession, args: Namespace) -> None:
@@ -123,7 +144,7 @@ def preview(spark: SparkSession, args: Namespace) -> None:
     """Write the values before and after one step of the rulebook."""
     if args.table not in ENTITIES:
         raise RuleError(f"the rulebook has steps for {' and '.join(ENTITIES)} only")
-    migration = Migration(spark, args.input, dict(args.sheet))
+    migration = _migration(spark, args)
     changes = preview_step(migration, ENTITIES[args.table], args.step)
     _run(args).save(f"preview/{args.table}/{args.step}", changes).show(_SHOWN_ROWS)
 
@@ -141,7 +162,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Ask the input tables a question in SQL."""
-    register_views(Migration(spark, args.input).tables())
+    register_views(_migration(spark, args).tables())
     spark.sql(args.query).show(_SHOWN_ROWS, truncate=False)
 
 
@@ -176,14 +197,15 @@ def stream_landings(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS = {
-    extract: ("input", *_RUN, "table", "key", "by", "files"),
-    transform: ("input", *_RUN, "table", "sheet", "rules", "scope", "columns", "files"),
+    extract: (*_SOURCES, *_RUN, "table", "key", "by", "files"),
+    transform: (*_SOURCES, *_RUN, "table", "rules", "scope", "columns", "files"),
     reconcile: (*_RUN, "table", "key", "columns", "ignore"),
-    rehearse: ("input", *_RUN, "sheet", "files", "resume", "strict"),
-    preview: ("input", *_RUN, "table", "step", "sheet"),
+    compare: ("expected", "actual", *_RUN, "table", "key", "columns", "ignore"),
+    rehearse: ("input", "sheet", *_RUN, "files", "resume", "strict"),
+    preview: (*_SOURCES, *_RUN, "table", "step"),
     job: ("input", *_RUN),
     report: ("input", *_RUN),
-    sql: ("input", "query"),
+    sql: (*_SOURCES, "query"),
     stream_extract: ("input", *_STREAM),
     stream_transform: ("input", *_STREAM),
     stream_check: ("input", *_STREAM),

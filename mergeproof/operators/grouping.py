@@ -6,7 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mergeproof.functions.names import Names, all_quoted, as_list, column_types, quoted
+from mergeproof.functions.names import (
+    Names,
+    all_quoted,
+    as_list,
+    column_types,
+    quoted,
+    require_columns,
+)
 from mergeproof.functions.types import cast_sql, common_type
 from mergeproof.settings import SHUFFLE_PARTITIONS
 
@@ -24,6 +31,8 @@ def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 def select_alike(columns: Names, *frames: DataFrame) -> list[DataFrame]:
     """``columns`` of each frame, under the same names and in types that all of them fit."""
     types = [column_types(frame) for frame in frames]
+    for own in types:
+        require_columns(own, columns)
     shared = {
         name: reduce(common_type, [own[name.lower()] for own in types]) for name in as_list(columns)
     }

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mergeproof.functions.names import all_quoted, require_columns, text_literal
 from mergeproof.operators.compare import Comparison, crowded_keys
-from mergeproof.operators.completeness import key_census
-from mergeproof.operators.grouping import stack
+from mergeproof.operators.grouping import stack, tally
 from mergeproof.operators.joins import drop_matching
 from mergeproof.operators.rules import Rule, apply_rules, rules_for, table_names
 from mergeproof.plans.rulebook import ACCOUNT, DATA1, DATA2, ENTITIES, OWNER_TYPE_RULE, Entity
@@ -30,20 +29,26 @@ class Migration:
     """A folder with one ``<table>.parquet`` per export and per mapping table.
 
     ``sheets`` gives CSV files by sheet name; each takes the place of that sheet in code_mapping.
+    ``paths`` gives the places of tables that lie elsewhere, by table name.
     """
 
     def __init__(
-        self, spark: SparkSession, input_dir: str, sheets: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        sheets: Mapping[str, str] | None = None,
+        paths: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.input_dir = input_dir
         self.sheets = dict(sheets or {})
+        self.paths = dict(paths or {})
         self._opened: dict[str, DataFrame] = {}
         self._opening: dict[str, threading.Lock] = {}
 
     def path(self, table: str) -> str:
         """Where the named input table lies."""
-        return f"{self.input_dir}/{table}{_SUFFIX}"
+        return self.paths.get(table, f"{self.input_dir}/{table}{_SUFFIX}")
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """An input table, or the given columns of it, which it is checked to have."""
@@ -55,13 +60,14 @@ class Migration:
         return frame.selectExpr(*all_quoted(columns)) if columns else frame
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
-        """Input tables by name, by default all that the folder holds.
+        """Input tables by name, by default all that there are.
 
         Opening a table lists its files and reads their schema, so several are opened at once.
         """
         if not names:
             entries = sorted(child_names(self.spark, self.input_dir))
             names = [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
+            names += self.paths
         return for_each(self.spark, self.table, names)
 
     def paths_read(self) -> list[str]:
@@ -165,8 +171,21 @@ class Migration:
         return concurrently(self.spark, *sides)
 
     def census(self, entity: Entity) -> DataFrame:
-        """Every expected or actual key, with its number of rows on either side."""
-        return key_census(*self.sides(entity, entity.key), entity.key)
+        """Every expected or actual key, with its number of rows on either side.
+
+        data1's keys are counted along instead of being joined, so that this is a single shuffle.
+        """
+        key = entity.key
+        expected, combined, resident = concurrently(
+            self.spark,
+            lambda: self.expected(entity, key),
+            lambda: self.table(f"combined_{entity.name}").where(none_of(entity.other_kinds)),
+            lambda: self.table(f"{DATA1}_{entity.name}", key),
+        )
+        counts = tally(key, expected_rows=expected, combined=combined, resident=resident)
+        actual_rows = f"IF(resident > 0 AND {key} IS NOT NULL, 0, combined) AS actual_rows"
+        census = counts.selectExpr(key, "expected_rows", actual_rows)
+        return census.where("expected_rows > 0 OR actual_rows > 0")
 
     def comparison(self, entity: Entity) -> Comparison:
         """Expected against actual rows, straight from the exports."""

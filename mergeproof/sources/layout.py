@@ -7,6 +7,10 @@ from mergeproof.settings import SPREAD_BYTES
 
 # Writers end a row group at about this size, so a larger table divides well by itself.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+# A table at the limit is dealt out to this many tasks, and a larger one to more in proportion.
+_TASKS_AT_LIMIT = 8
+# The shuffle is worth its cost if it gives work to over this many times as many tasks.
+_MIN_GAIN = 3
 
 
 def stored_bytes(frame: DataFrame) -> int:
@@ -29,7 +33,9 @@ def spread(rows: DataFrame) -> DataFrame:
     work on whole rows, but not before work on a few columns.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not SPREAD_BYTES.of(rows) <= stored_bytes(rows) < cores * _ROW_GROUP_BYTES:
+    size, limit = stored_bytes(rows), SPREAD_BYTES.of(rows)
+    if not limit <= size < cores * _ROW_GROUP_BYTES:
         return rows
+    tasks = min(cores, _TASKS_AT_LIMIT * size // max(limit, 1))
     busy = rows.select(F.spark_partition_id()).distinct().count()
-    return rows if 3 * busy > cores else rows.repartition(cores, row_place())
+    return rows.repartition(tasks, row_place()) if tasks > _MIN_GAIN * busy else rows

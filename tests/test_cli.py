@@ -38,6 +38,18 @@ def test_a_further_table_needs_only_a_key_and_a_rule_list(spark, run, command, t
     assert bag(run.read(spark, "test/card/exceptions")) == bag([("3", "state", "OFF", "ON")])
 
 
+def test_tables_can_lie_anywhere_and_have_names_in_capitals(spark, run, command, tmp_path):
+    old, merged = tmp_path / "OLD", tmp_path / "MERGED"
+    pq.write_table(pa.table({"CUSTOMER_NO": ["1"], "NAME": ["a"]}), old)
+    pq.write_table(pa.table({"CUSTOMER_NO": ["1", "2"], "NAME": ["b", "c"]}), merged)
+    places = ["--path", f"data1_customer={old}", "--path", f"combined_customer={merged}"]
+    assert command("extract", "--table", "customer", "--input", tmp_path, *places) == 0
+    halves = run.read(spark, "extract/customer")
+    assert bag(halves) == bag([("1", "b", "data1"), ("2", "c", "data2")])
+    assert command("compare", "--table", "customer", "--expected", old, "--actual", merged) == 0
+    assert bag(run.read(spark, "test/customer/exceptions")) == bag([("1", "name", "a", "b")])
+
+
 def test_stages_one_by_one_equal_a_rehearsal(spark, run, command, small_exports):
     for stage in ("extract", "transform"):
         assert command(stage, "--table", "account", "--input", small_exports) == 0

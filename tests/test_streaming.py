@@ -1,5 +1,7 @@
 """The streaming jobs, with late and repeated rows and a crash at the worst moment."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -63,6 +65,28 @@ def test_stream_equals_batch(spark, exports, run, tmp_path, crash_and_restart, s
     assert_matches_sql(crash_and_restart(job), exports, sql)
 
 
+def test_a_watching_job_takes_files_until_it_is_stopped(spark, run, tmp_path):
+    exports, inbox = write_exports(tmp_path, data1_account=[account("1")]), tmp_path / "inbox"
+    write_rows(inbox / "0.parquet", "combined_account", [account("1")])
+    write_rows(tmp_path / "later", "combined_account", [account("2")])
+    pace = arrivals.Pace(every="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(accounts.extract_arriving_accounts, spark, exports, str(inbox), run, pace)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "later").rename(inbox / "1.parquet")
+            # The first wait may end on a look at the inbox that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    origins = job.result().select("cust_ac_no", "origin")
+    assert bag(origins) == bag([("1", "data1"), ("2", "data2")])
+
+
 def test_landed_rows_are_counted_once(spark, run, tmp_path, crash_and_restart):
     versions = [account("1", ac_desc="a"), account("1", ac_desc="b"), account("2"), account("3")]
     exports = write_exports(tmp_path, data2_account=versions, data1_account=[account("3")])
