@@ -23,11 +23,13 @@ from mergeproof.functions.names import (
 )
 from mergeproof.functions.types import cast_sql, common_type
 from mergeproof.operators.grouping import tally
-from mergeproof.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
-from mergeproof.sources.layout import row_place, stored_bytes
+from mergeproof.settings import BROADCAST_BYTES, BROADCAST_ROWS, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from mergeproof.sources.layout import row_place, stored_bytes, stored_rows
 from mergeproof.sources.literals import literal_table
 from mergeproof.sources.scratch import materialize
 
+# Below this share of the broadcast limit, a table's rows aren't worth a job to count them.
+_TINY_SHARE = 1 / 16
 # The sample is sized so that a key at the hot limit shows up this often in it.
 _SAMPLE_HITS = 100
 # Only the heaviest keys are spread; any other holds less than a ten-thousandth of the rows.
@@ -38,10 +40,18 @@ _SHARES_AT_LIMIT = 16
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the broadcast limit, judged by the files behind it."""
+    """Whether the files behind ``frame`` are within the broadcast limit on bytes."""
     return stored_bytes(frame) <= BROADCAST_BYTES.of(frame)
 
 
+def can_broadcast(frame: DataFrame) -> bool:
+    """Whether ``frame`` is small and has few rows: a stored key can take under a byte."""
+    size, limit = stored_bytes(frame), BROADCAST_BYTES.of(frame)
+    if size > limit:
+        return False
+    return size <= limit * _TINY_SHARE or stored_rows(frame) <= BROADCAST_ROWS.of(frame)
+
+
 def measured(frame: DataFrame) -> DataFrame:
     """``frame`` with a size that can be trusted: as it is if small, else computed and stored.
 
@@ -122,9 +132,10 @@ def _balanced_join(
     rows: DataFrame, table: DataFrame, row_key: list[str], table_key: list[str], how: str
 ) -> DataFrame:
     """The join, done in the cheapest way that the sizes of its two sides allow."""
-    if is_small(table):
-        table = F.broadcast(table)
-    elif is_small(rows):
+    if can_broadcast(table):
+        return rows.join(F.broadcast(table), _equal(row_key, table_key), how)
+    looks_small = is_small(table)
+    if can_broadcast(rows):
         # A few rows need only a few entries, so the table is filtered instead of shuffled whole.
         asked = [f"_asked{position}" for position in range(len(row_key))]
         wanted = F.broadcast(rows.selectExpr(*row_key).toDF(*asked).distinct())
@@ -135,6 +146,9 @@ def _balanced_join(
         rows = _share_out(rows, row_key, hot, "spark_partition_id() % _shares AS _row_share")
         table = _share_out(table, table_key, hot, "explode(sequence(0, _shares - 1)) AS _share")
         row_key, table_key = [*row_key, "_row_share"], [*table_key, "_share"]
+    if looks_small:
+        # Spark goes by bytes alone, and would broadcast all those rows after all.
+        table = table.hint("merge")
     return rows.join(table, _equal(row_key, table_key), how)
 
 
@@ -167,7 +181,7 @@ def thin_out(rows: DataFrame, keys: DataFrame, on: Names) -> DataFrame:
     kept if there are too many keys to broadcast.
     """
     hashes = keys.select(_hash(_key_sql(keys, rows, on)).alias("_kept")).distinct()
-    if not is_small(hashes):
+    if not can_broadcast(hashes):
         return rows
     return rows.join(F.broadcast(hashes), _hash(_key_sql(rows, keys, on)) == F.col("_kept"), "semi")
 

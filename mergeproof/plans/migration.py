@@ -146,9 +146,9 @@ class Migration:
         Given ``columns``, only these are returned, and only the rules that decide them are run.
         """
         source = self.in_scope(entity)
-        if not columns:
-            source, columns = spread(source), entity.columns
-        return self.apply(source, rules_for(entity.rules, columns)).selectExpr(*columns)
+        if columns:
+            return self.apply(source, rules_for(entity.rules, columns)).selectExpr(*columns)
+        return self.apply(spread(source), entity.rules).selectExpr(*entity.columns)
 
     def not_from_data1(self, rows: DataFrame, entity: Entity) -> DataFrame:
         """Those of ``rows`` whose key is null or was not in use in data1."""

@@ -20,8 +20,9 @@ class Setting:
         return int(frame.sparkSession.conf.get(self.name, str(self.default)))
 
 
-# A lookup table is broadcast up to this stored size. Unpacked, it is some 30 times larger.
+# A lookup table is broadcast only up to this stored size and this number of rows.
 BROADCAST_BYTES = Setting("spark.mergeproof.broadcastBytes", 4 * 1024 * 1024)
+BROADCAST_ROWS = Setting("spark.mergeproof.broadcastRows", 5_000_000)
 
 # From this stored size on, an export with too few row groups is dealt out to all cores.
 SPREAD_BYTES = Setting("spark.mergeproof.spreadBytes", 4 * 1024 * 1024)

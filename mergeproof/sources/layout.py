@@ -1,5 +1,7 @@
 """How large the files behind a table are, and whether they can keep all cores busy."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,14 @@ def stored_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def stored_rows(frame: DataFrame) -> int:
+    """The rows in the Parquet files behind ``frame``, by their footers; else its own rows."""
+    files = frame.inputFiles()
+    if files and all(name.endswith(".parquet") for name in files):
+        frame = frame.sparkSession.read.schema("_unread int").parquet(*map(unquote, files))
+    return frame.count()
+
+
 def row_place() -> Column:
     """A hash of where a row is stored. It parts identical rows and is the same on every attempt."""
     return F.xxhash64("_metadata.file_name", "_metadata.row_index")

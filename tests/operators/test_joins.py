@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mergeproof.operators.joins import is_small, join_lookup, join_many, measured, thin_out
-from mergeproof.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from mergeproof.settings import BROADCAST_BYTES, BROADCAST_ROWS, HOT_KEY_ROWS
+from mergeproof.sources.sinks import write_folder
 from tests.support import bag, configured, largest_share, plan_of, table
 
 ROWS = [(random.Random(n).choice([1, 1, 1, 2, 3, 4, None]), n) for n in range(60)]
@@ -45,6 +46,13 @@ def test_only_a_table_within_the_limit_is_broadcast(spark):
         assert "Broadcast" not in plan_of(join_lookup(rows, spark.range(5_000), "id"))
 
 
+def test_a_small_file_with_too_many_rows_is_not_broadcast(spark, tmp_path):
+    rows, keys = spark.range(1_000_000), write_folder(spark.range(5_000), f"{tmp_path}/a key list")
+    for limit, joined_by in [(5_000, "BroadcastHashJoin"), (4_999, "SortMergeJoin")]:
+        with configured(spark, {BROADCAST_BYTES: 100_000, BROADCAST_ROWS: limit}):
+            assert joined_by in plan_of(join_lookup(rows, keys, "id", "anti"))
+
+
 def test_a_short_list_from_a_large_table_counts_as_small_once_measured(spark):
     few = spark.range(1_000_000).where("id < 5")
     assert not is_small(few)

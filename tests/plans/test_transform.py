@@ -1,5 +1,7 @@
 """The rulebook on records that were worked through by hand, and the shape of its plans."""
 
+from dataclasses import replace
+
 import pytest
 
 from mergeproof.errors import SchemaError
@@ -85,6 +87,12 @@ def test_a_rule_on_a_missing_column_fails(spark, bank):
         transform.apply_rule_list(spark, bank, rules)
 
 
+def test_a_mistyped_column_in_the_rulebook_fails(spark, bank, run):
+    steps = {"defaults": [dict(rule="fill_defaults", defaults={"frozzen": "N"})]}
+    with pytest.raises(SchemaError, match="no column frozzen"):
+        transform.transform_entity(Migration(spark, bank), run, replace(CUSTOMER, steps=steps))
+
+
 def test_accepted_and_quarantined_rows_make_up_the_export(spark, bank, run):
     failed = validate_account_load(spark, bank, run)
     assert dict(failed.select("cust_ac_no", "reasons").collect()) == {
