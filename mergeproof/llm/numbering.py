@@ -61,12 +61,11 @@ def deal(rows: DataFrame, group: str, draw: str, lots: Iterable[tuple], details:
 
 
 def _slice(rows: DataFrame, group: str, draw: str, sizes: Counter) -> Column:
-    """A row's slice and its share of it. A group gets slices in proportion to its size."""
+    """A row's slice. A group gets slices in proportion to its size."""
     even = sizes.total() // (_SLICES_PER_TASK * SHUFFLE_PARTITIONS.of(rows))
     step = max(1, min(even, HOT_KEY_ROWS.of(rows) // 2))
     counts = [math.ceil(sizes[member] / step) or 1 for member in range(max(sizes, default=0) + 1)]
-    number = F.pmod(draw, F.get(long_array(counts), F.col(group)))
-    return F.struct(number.alias("number"), F.lit(0).cast("long").alias("share"))
+    return F.pmod(draw, F.get(long_array(counts), F.col(group)))
 
 
 def _slice_sizes(sliced: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def _without_crowds(sliced: DataFrame) -> tuple[DataFrame, DataFrame]:
     stored = materialize(sliced).withColumn("_place", row_place())
     marked = join_lookup(stored, materialize(crowded), ["_group", "_slice"])
     share = F.coalesce(F.pmod("_place", F.ceil(F.col("_size") / limit)), F.lit(0))
-    shared = marked.withColumn("_slice", F.col("_slice").withField("share", share))
+    shared = marked.withColumn("_slice", F.col("_slice") + F.shiftleft(share, 32))
     return shared, _slice_sizes(shared)
 
 
