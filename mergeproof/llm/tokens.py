@@ -21,7 +21,8 @@ from mergeproof.llm.text import or_empty
 TOKEN = np.dtype("<u4")
 _PIECE = "start long, length long, ids binary, doc_tokens long"
 _TEXTS_AT_ONCE = 256
-_WORDS_AT_ONCE = 512
+_WORDS_AT_ONCE = 128
+_MARK = "~"
 _PROBE = "It's 12\tWords,  Straße\r\n\n(élan) don't.\v"
 
 
@@ -95,25 +96,40 @@ def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
 def _by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     bounds, words = _distinct_words(texts)
     vocabulary = _encode_words(tokenizer, words.dictionary)
-    for first, end in zip(bounds, bounds[1:]):
-        yield vocabulary.take(words.indices[first:end]).flatten().to_numpy()
+    for first in range(0, len(texts), _TEXTS_AT_ONCE):
+        own = bounds[first : first + _TEXTS_AT_ONCE + 1]
+        encoded = vocabulary.take(words.indices[own[0] : own[-1]])
+        starts = encoded.offsets.to_numpy()[own[1:-1] - own[0]]
+        yield from np.split(encoded.values.to_numpy(), starts)
 
 
-def _distinct_words(texts: pa.Array) -> tuple[list[int], pa.DictionaryArray]:
+def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     """Where each text starts among all words, and the words with each spelling stored once."""
     words = pc.ascii_split_whitespace(texts)
-    return words.offsets.to_pylist(), pc.dictionary_encode(words.values)
+    return words.offsets.to_numpy(), pc.dictionary_encode(words.values)
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """The ids of each word. Many go into one call, with a token of its own after each."""
-    tokenizer.add_special_tokens(["\n"])
+    """The ids of each word."""
+    mark = _encode(tokenizer, _MARK)
     groups = (words[at : at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE))
-    lines = ("\n".join(group.to_numpy(zero_copy_only=False)) + "\n" for group in groups)
-    ids = np.concatenate([_encode(tokenizer, text) for text in lines])
-    is_break = ids == tokenizer.token_to_id("\n")
-    ends = np.flatnonzero(is_break) - np.arange(len(words))
-    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids[~is_break])
+    ids, lengths = zip(*[_encode_group(tokenizer, group, mark) for group in groups])
+    offsets = np.cumsum(np.concatenate([[0], *lengths]), dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+
+
+def _encode_group(tokenizer: Tokenizer, group: pa.Array, mark: np.ndarray) -> tuple:
+    """The ids of some words in a row, and how many each has.
+
+    The words go into one call with a mark after each, unless one of them holds the mark's id.
+    """
+    words = group.to_numpy(zero_copy_only=False)
+    ids = _encode(tokenizer, f" {_MARK} ".join([*words, ""]))
+    ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else ()
+    if len(ends) == len(words):
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+    apart = [_encode(tokenizer, word) for word in words]
+    return np.concatenate(apart), [len(own) for own in apart]
 
 
 def _cut(doc_ids: pa.Array, encoded: list[np.ndarray], max_tokens: int) -> pa.RecordBatch:

@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "Two WORDS",
     "\n\nends with a line break, and is long enough\n",
     "no\u00a0break\u2003spaces\x1c\x85 stay inside their words",
-    "ÀÉÎ İstanbul ΟΔΟΣ Kelvin\u212a e\u0301 \u0301x 😀😀 漢字 \x00 don't <|endoftext|> 12.5%",
+    "ÀÉÎ İstanbul ΟΔΟΣ Kelvin\u212a e\u0301 \u0301x 😀😀 漢字 \x00 don't <|endoftext|> 12.5% ~ a~",
     "a b c a b c a b c\r\na b c a b c a b c\r\n#*$%&|<>",
 ]
 
