@@ -6,14 +6,17 @@ Codes are text: leading zeros, outer spaces, quotes, backslashes, line breaks an
 
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergeproof.errors import SchemaError
 from mergeproof.functions.names import column, require_columns
+from mergeproof.session import for_each
 
-# The headings of the old and the new code, as each sheet spells them.
+# The headings of the old and the new code, as the usual sheets spell them.
 SHEET_HEADINGS = {
     "CURRENCY": ("data2_CODE", "data1_CODE"),
     "CATEGORY": ("data2_CATEGORY", "data1_CATEGORY"),
@@ -30,39 +33,78 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_QUOTED_CELL = r'(?<![^,\r\n])"(?:[^"]++|"")*+"(?![^,\r\n])'
+_OPENING_QUOTE = r'(?<![^,\r\n])"'
 
-def _headings(name: str) -> tuple[str, str]:
+
+class Sheet(NamedTuple):
+    """A CSV file or a folder of them, with the headings of its old and its new codes."""
+
+    path: str
+    old: str
+    new: str
+
+
+def describe_sheet(name: str, sheet: str | Sheet) -> Sheet:
+    """``sheet`` with its headings. Only a usual sheet can be given by its path alone."""
+    if isinstance(sheet, Sheet):
+        return sheet
     if name not in SHEET_HEADINGS:
-        raise SchemaError(f"{name} is not one of the CSV sheets {', '.join(SHEET_HEADINGS)}")
-    return SHEET_HEADINGS[name]
+        raise SchemaError(f"the {name} sheet needs the headings of its old and its new code")
+    return Sheet(sheet, *SHEET_HEADINGS[name])
 
 
-def read_sheet(spark: SparkSession, name: str, path: str) -> DataFrame:
+def read_sheet(spark: SparkSession, name: str, sheet: str | Sheet) -> DataFrame:
     """One sheet as ``map_name, source_code, dest_code, remark``.
 
-    Columns are found by heading, in any order, and the remarks may be absent. Empty cells become
-    null, and lines without either code are dropped.
+    Each file's columns are found by its own headings, in any order, and the remarks may be
+    absent. Empty cells become null, and lines without either code are dropped. A quote that isn't
+    closed, or a line with more or fewer cells than there are headings, is an error.
     """
-    old, new = _headings(name)
-    sheet = spark.read.options(**_DIALECT, multiLine=True).csv(path)
-    require_columns(sheet.columns, [old, new], f"the {name} sheet")
-    if REMARK_HEADING not in map(str.upper, sheet.columns):
-        sheet = sheet.withColumn(REMARK_HEADING, F.lit(""))
-    headings = {"source_code": old, "dest_code": new, "remark": REMARK_HEADING}
+    sheet = describe_sheet(name, sheet)
+    files = [_read_file(spark, name, sheet._replace(path=path)) for path in _files(spark, sheet)]
+    return reduce(DataFrame.union, files).dropna(how="all", subset=["source_code", "dest_code"])
+
+
+def _files(spark: SparkSession, sheet: Sheet) -> list[str]:
+    """The sheet's files, once all prove well formed. Spark's reader would pass over faults."""
+    content = F.regexp_replace("value", "^\ufeff", "")
+    bare = F.regexp_replace(content, _QUOTED_CELL, "cell")
+    lines = F.array_remove(F.split(bare, r"[\r\n]"), "")
+    widths = F.array_distinct(F.transform(lines, lambda line: F.size(F.split(line, ","))))
+    texts = spark.read.text(sheet.path, wholetext=True)
+    files = texts.select("_metadata.file_path", bare.rlike(_OPENING_QUOTE), F.size(widths))
+    sound = []
+    for path, has_open_quote, different_widths in sorted(files.collect()):
+        if has_open_quote:
+            raise SchemaError(f"{path} has a quote that isn't closed at the end of its cell")
+        if different_widths > 1:
+            raise SchemaError(f"{path} has lines with more or fewer cells than headings")
+        sound.append(unquote(path))
+    if not sound:
+        raise SchemaError(f"{sheet.path} holds no CSV file with headings")
+    return sound
+
+
+def _read_file(spark: SparkSession, name: str, sheet: Sheet) -> DataFrame:
+    rows = spark.read.options(**_DIALECT, multiLine=True).csv(sheet.path)
+    require_columns(rows.columns, [sheet.old, sheet.new], f"the {name} sheet")
+    if REMARK_HEADING not in map(str.upper, rows.columns):
+        rows = rows.withColumn(REMARK_HEADING, F.lit(""))
+    headings = {"source_code": sheet.old, "dest_code": sheet.new, "remark": REMARK_HEADING}
     cells = [F.nullif(column(text), F.lit("")).alias(field) for field, text in headings.items()]
-    entries = sheet.select(F.lit(name).alias("map_name"), *cells)
-    return entries.dropna(how="all", subset=["source_code", "dest_code"])
+    return rows.select(F.lit(name).alias("map_name"), *cells)
 
 
-def read_sheets(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Several sheets, given as name and path, as one mapping table."""
-    sheets = [read_sheet(spark, name, path) for name, path in paths.items()]
-    return reduce(DataFrame.unionByName, sheets)
+def read_sheets(spark: SparkSession, sheets: Mapping[str, str | Sheet]) -> DataFrame:
+    """Several sheets, given by name, as one mapping table."""
+    entries = for_each(spark, lambda name: read_sheet(spark, name, sheets[name]), sheets)
+    return reduce(DataFrame.union, entries.values())
 
 
-def write_sheet(code_mapping: DataFrame, name: str, folder: str) -> None:
-    """Hand out one sheet of the mapping table as CSV, under that sheet's own headings."""
+def write_sheet(code_mapping: DataFrame, name: str, sheet: str | Sheet) -> None:
+    """Hand out one sheet of the mapping table as a folder of CSV, under its own headings."""
+    folder, old, new = describe_sheet(name, sheet)
     entries = code_mapping.where(F.col("map_name") == name)
-    cells = entries.select("source_code", "dest_code", "remark")
-    sheet = cells.toDF(*_headings(name), REMARK_HEADING)
-    sheet.write.options(**_DIALECT, quoteAll=True).csv(folder, mode="overwrite")
+    cells = entries.select("source_code", "dest_code", "remark").toDF(old, new, REMARK_HEADING)
+    cells.write.options(**_DIALECT, quoteAll=True).csv(folder, mode="overwrite")

@@ -40,6 +40,30 @@ def test_a_spreadsheet_export_is_read_by_its_headings(spark, tmp_path):
         read_sheet(spark, "CATEGORY", str(path))
 
 
+def test_each_file_of_a_sheet_is_read_by_its_own_headings(spark, tmp_path):
+    (tmp_path / "first part.csv").write_text('data2_CODE,data1_CODE,REMARK\n001,NGN,a 5" disk\n')
+    (tmp_path / "second.csv").write_text("data1_CODE,data2_CODE\nUSD,002\n\n")
+    assert bag(read_sheet(spark, "CURRENCY", str(tmp_path)).drop("map_name")) == bag(
+        [("001", "NGN", 'a 5" disk'), ("002", "USD", None)]
+    )
+
+
+# These sheets are broken on purpose.
+@pytest.mark.parametrize(
+    ("lines", "fault"),
+    [
+        ('001,NGN,"open\n002,USD,\n003,EUR,', "quote"),
+        ('001,NGN,"open\n002,USD,"again\n', "quote"),
+        ("001,NGN,a comma, unquoted\n", "cells"),
+        ("001\n", "cells"),
+    ],
+)
+def test_a_malformed_sheet_is_refused(spark, tmp_path, lines, fault):
+    (tmp_path / "sheet.csv").write_text(f"data2_CODE,data1_CODE,REMARK\n{lines}")
+    with pytest.raises(SchemaError, match=fault):
+        read_sheet(spark, "CURRENCY", str(tmp_path))
+
+
 def test_a_retyped_column_is_rejected():
     with pytest.raises(SchemaError, match="dest_customer is int, not string"):
         check_schema(table("source_customer string, dest_customer int"), "customer_mapping")
