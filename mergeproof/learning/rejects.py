@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mergeproof.functions.conditions import all_present
 from mergeproof.operators.grouping import tally
 from mergeproof.operators.joins import join_lookup
-from mergeproof.plans.migration import Migration
+from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.rulebook import ACCOUNT, ACCOUNT_ADDRESS, FORBIDDEN_CHARACTERS, PILOT_RUN
 from mergeproof.sources.layout import spread
 from mergeproof.sources.scratch import materialize
@@ -78,8 +78,8 @@ def score_accounts(accounts: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def predict_upload_rejects(
-    spark: SparkSession, input_dir: str, pilot: str = PILOT_RUN
+    spark: SparkSession, inputs: Inputs, pilot: str = PILOT_RUN
 ) -> DataFrame:
     """Give every data2 account its risk of being rejected, learnt from the pilot run alone."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     return score_accounts(spread(migration.source(ACCOUNT)), migration.uploads(ACCOUNT.name, pilot))

@@ -1,11 +1,14 @@
 """The input tables of a migration, and the two sides that every test compares."""
 
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mergeproof.errors import MigrationError
 from mergeproof.functions.names import all_quoted, require_columns, text_literal
 from mergeproof.operators.compare import Comparison, crowded_keys
 from mergeproof.operators.grouping import stack, tally
@@ -15,7 +18,7 @@ from mergeproof.plans.rulebook import ACCOUNT, DATA1, DATA2, ENTITIES, OWNER_TYP
 from mergeproof.session import concurrently, for_each
 from mergeproof.sources.files import child_names
 from mergeproof.sources.layout import spread
-from mergeproof.sources.sheets import read_sheet
+from mergeproof.sources.sheets import Sheet, describe_sheet, read_sheet
 
 _SUFFIX = ".parquet"
 
@@ -25,54 +28,81 @@ def none_of(conditions: Mapping[str, str]) -> str:
     return " AND ".join(f"NOT ({condition})" for condition in conditions.values()) or "TRUE"
 
 
-class Migration:
-    """A folder with one ``<table>.parquet`` per export and per mapping table.
+@dataclass(frozen=True)
+class InputLayout:
+    """Where the inputs lie, if they aren't simply one ``<table>.parquet`` each in ``folder``.
 
     ``sheets`` gives CSV files by sheet name; each takes the place of that sheet in code_mapping.
     ``paths`` gives the places of tables that lie elsewhere, by table name.
     """
 
+    folder: str | None = None
+    sheets: Mapping[str, str | Sheet] = field(default_factory=dict)
+    paths: Mapping[str, str] = field(default_factory=dict)
+
+
+# What every job and report reads from: the input folder, or a layout.
+Inputs = str | InputLayout
+
+
+class Migration:
+    """The exports and mapping tables in ``inputs``, to which ``sheets`` and ``paths`` add."""
+
     def __init__(
         self,
         spark: SparkSession,
-        input_dir: str,
-        sheets: Mapping[str, str] | None = None,
+        inputs: Inputs,
+        sheets: Mapping[str, str | Sheet] | None = None,
         paths: Mapping[str, str] | None = None,
     ):
+        layout = inputs if isinstance(inputs, InputLayout) else InputLayout(inputs)
+        sheets = {**layout.sheets, **(sheets or {})}
         self.spark = spark
-        self.input_dir = input_dir
-        self.sheets = dict(sheets or {})
-        self.paths = dict(paths or {})
-        self._opened: dict[str, DataFrame] = {}
-        self._opening: dict[str, threading.Lock] = {}
+        self.folder = layout.folder
+        self.sheets = {name: describe_sheet(name, sheet) for name, sheet in sheets.items()}
+        self.paths = {**layout.paths, **(paths or {})}
+        self._opened: dict[tuple[str, str], DataFrame] = {}
+        self._opening: dict[tuple[str, str], threading.Lock] = {}
 
     def path(self, table: str) -> str:
         """Where the named input table lies."""
-        return self.paths.get(table, f"{self.input_dir}/{table}{_SUFFIX}")
+        if table not in self.paths and self.folder is None:
+            raise MigrationError(f"no path is given for the table {table}")
+        return self.paths.get(table, f"{self.folder}/{table}{_SUFFIX}")
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """An input table, or the given columns of it, which it is checked to have."""
-        with self._opening.setdefault(name, threading.Lock()):
-            if name not in self._opened:
-                self._opened[name] = self.spark.read.parquet(self.path(name))
-        frame = self._opened[name]
+        frame = self._once(name, self.path(name), lambda: self.spark.read.parquet(self.path(name)))
         require_columns(frame.columns, columns, name)
+        if name == "code_mapping" and self.sheets:
+            others = frame.where(~F.col("map_name").isin(*self.sheets))
+            frame = stack([others, *map(self._csv_sheet, self.sheets)])
         return frame.selectExpr(*all_quoted(columns)) if columns else frame
 
+    def _csv_sheet(self, name: str) -> DataFrame:
+        sheet = self.sheets[name]
+        return self._once(name, sheet.path, lambda: read_sheet(self.spark, name, sheet))
+
+    def _once(self, name: str, path: str, read: Callable[[], DataFrame]) -> DataFrame:
+        with self._opening.setdefault((name, path), threading.Lock()):
+            if (name, path) not in self._opened:
+                self._opened[name, path] = read()
+        return self._opened[name, path]
+
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Input tables by name, by default all that there are.
 
         Opening a table lists its files and reads their schema, so several are opened at once.
         """
         if not names:
-            entries = sorted(child_names(self.spark, self.input_dir))
+            entries = sorted(child_names(self.spark, self.folder)) if self.folder else []
             names = [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
             names += self.paths
         return for_each(self.spark, self.table, names)
 
     def paths_read(self) -> list[str]:
-        """The paths of the CSV sheets and of all tables opened so far."""
-        return sorted([*map(self.path, self._opened), *self.sheets.values()])
+        """The paths of all tables and CSV sheets opened so far."""
+        return sorted(path for _, path in self._opened)
 
     def exports(self) -> dict[str, DataFrame]:
         """The customers and accounts of both old systems and of the combined one, by table name."""
@@ -87,7 +117,7 @@ class Migration:
     def sheet(self, name: str) -> DataFrame:
         """``source_code`` and ``dest_code`` of one sheet of the code mapping."""
         if name in self.sheets:
-            entries = read_sheet(self.spark, name, self.sheets[name])
+            entries = self._csv_sheet(name)
         else:
             entries = self.table("code_mapping", "map_name", "source_code", "dest_code")
         sheet = entries.where(f"map_name = {text_literal(name)}")
@@ -116,7 +146,7 @@ class Migration:
         }
         if name in derived:
             return derived[name]()
-        return self.sheet(name) if name.isupper() else self.table(name)
+        return self.sheet(name) if name.isupper() or name in self.sheets else self.table(name)
 
     def lookup_tables(self, rules: Sequence[Rule]) -> dict[str, DataFrame]:
         """All tables that ``rules`` name."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mergeproof.operators import fill
 from mergeproof.operators.cleanse import repeated_values
 from mergeproof.operators.rules import columns_written, rules_for
-from mergeproof.plans.migration import Migration
+from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER, Entity
 
 
@@ -29,110 +29,110 @@ def preview_step(migration: Migration, entity: Entity, step: str) -> DataFrame:
     return changed.selectExpr("record_key", *shown).withColumnsRenamed(renamed)
 
 
-def customers_in_scope(spark: SparkSession, input_dir: str) -> DataFrame:
+def customers_in_scope(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The customers that are going to be moved: the open ones outside the excluded branches."""
-    return Migration(spark, input_dir).in_scope(CUSTOMER)
+    return Migration(spark, inputs).in_scope(CUSTOMER)
 
 
-def shared_short_names(spark: SparkSession, input_dir: str) -> DataFrame:
+def shared_short_names(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The short names that several customers in scope have, with the number of their rows."""
-    return repeated_values(customers_in_scope(spark, input_dir), "short_name")
+    return repeated_values(customers_in_scope(spark, inputs), "short_name")
 
 
-def external_references(spark: SparkSession, input_dir: str) -> DataFrame:
+def external_references(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview how each customer's old number is kept, with a suffix, as its external reference."""
-    return preview_step(Migration(spark, input_dir), CUSTOMER, "external_reference")
+    return preview_step(Migration(spark, inputs), CUSTOMER, "external_reference")
 
 
-def unique_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+def unique_documents(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview the blanking of identity documents that several customers share."""
-    return preview_step(Migration(spark, input_dir), CUSTOMER, "documents")
+    return preview_step(Migration(spark, inputs), CUSTOMER, "documents")
 
 
-def customer_numbers(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_numbers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview the new customer numbers. A customer that is given none keeps the old one."""
-    return preview_step(Migration(spark, input_dir), CUSTOMER, "numbers")
+    return preview_step(Migration(spark, inputs), CUSTOMER, "numbers")
 
 
-def unique_short_names(spark: SparkSession, input_dir: str) -> DataFrame:
+def unique_short_names(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview how missing and shared short names are made unique with the new customer number."""
-    return preview_step(Migration(spark, input_dir), CUSTOMER, "short_names")
+    return preview_step(Migration(spark, inputs), CUSTOMER, "short_names")
 
 
-def customer_countries(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_countries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview the customers' country codes after their sheet and the overrides on top of it."""
-    return preview_step(Migration(spark, input_dir), CUSTOMER, "countries")
+    return preview_step(Migration(spark, inputs), CUSTOMER, "countries")
 
 
-def customer_branches(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_branches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview the home and liability branches, which go through the same sheet."""
-    return preview_step(Migration(spark, input_dir), CUSTOMER, "branches")
+    return preview_step(Migration(spark, inputs), CUSTOMER, "branches")
 
 
-def customer_categories(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_categories(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview the customer categories after their sheet."""
-    return preview_step(Migration(spark, input_dir), CUSTOMER, "categories")
+    return preview_step(Migration(spark, inputs), CUSTOMER, "categories")
 
 
-def own_numbers(spark: SparkSession, input_dir: str) -> DataFrame:
+def own_numbers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview how the filled links and module numbers become the customer's own new number."""
-    return preview_step(Migration(spark, input_dir), CUSTOMER, "own_numbers")
+    return preview_step(Migration(spark, inputs), CUSTOMER, "own_numbers")
 
 
-def merged_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
+def merged_addresses(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview how a customer's third address line is folded into the second."""
-    return preview_step(Migration(spark, input_dir), CUSTOMER, "address")
+    return preview_step(Migration(spark, inputs), CUSTOMER, "address")
 
 
-def retired_fields(spark: SparkSession, input_dir: str) -> DataFrame:
+def retired_fields(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview the customer values that are given up because they mean nothing in data1."""
-    return preview_step(Migration(spark, input_dir), CUSTOMER, "retired_fields")
+    return preview_step(Migration(spark, inputs), CUSTOMER, "retired_fields")
 
 
-def customer_defaults(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_defaults(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview the defaults for the customer codes and flags that are still null in the end."""
-    return preview_step(Migration(spark, input_dir), CUSTOMER, "defaults")
+    return preview_step(Migration(spark, inputs), CUSTOMER, "defaults")
 
 
-def account_products(spark: SparkSession, input_dir: str) -> DataFrame:
+def account_products(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview each account's new product, which depends on the old one and on its owner's type."""
-    return preview_step(Migration(spark, input_dir), ACCOUNT, "products")
+    return preview_step(Migration(spark, inputs), ACCOUNT, "products")
 
 
-def account_types(spark: SparkSession, input_dir: str) -> DataFrame:
+def account_types(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview the account type that comes with the new product."""
-    return preview_step(Migration(spark, input_dir), ACCOUNT, "types")
+    return preview_step(Migration(spark, inputs), ACCOUNT, "types")
 
 
-def ledger_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+def ledger_lines(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview the debit and credit lines that come with the new product and status."""
-    return preview_step(Migration(spark, input_dir), ACCOUNT, "ledger_lines")
+    return preview_step(Migration(spark, inputs), ACCOUNT, "ledger_lines")
 
 
-def cleaned_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
+def cleaned_addresses(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview the account addresses without the characters that data1 forbids."""
-    return preview_step(Migration(spark, input_dir), ACCOUNT, "address")
+    return preview_step(Migration(spark, inputs), ACCOUNT, "address")
 
 
-def clearing_numbers(spark: SparkSession, input_dir: str) -> DataFrame:
+def clearing_numbers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview how accounts without a clearing number are cleared under their own."""
-    return preview_step(Migration(spark, input_dir), ACCOUNT, "clearing_numbers")
+    return preview_step(Migration(spark, inputs), ACCOUNT, "clearing_numbers")
 
 
-def reset_sublimits(spark: SparkSession, input_dir: str) -> DataFrame:
+def reset_sublimits(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview the sublimits, which all start from zero in data1."""
-    return preview_step(Migration(spark, input_dir), ACCOUNT, "sublimits")
+    return preview_step(Migration(spark, inputs), ACCOUNT, "sublimits")
 
 
-def copy_home_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+def copy_home_codes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give every customer its home country and branch in the other country and branch columns."""
-    customers = Migration(spark, input_dir).source(CUSTOMER)
+    customers = Migration(spark, inputs).source(CUSTOMER)
     customers = fill.fill_with_column(customers, ["nationality", "exposure_country"], "country")
     return fill.fill_with_column(customers, "liab_br", "local_branch")
 
 
-def default_account_fields(spark: SparkSession, input_dir: str) -> DataFrame:
+def default_account_fields(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Take unknown account flags for ``N`` and unknown balances for zero."""
-    accounts = Migration(spark, input_dir).source(ACCOUNT)
+    accounts = Migration(spark, inputs).source(ACCOUNT)
     accounts = fill.fill_nulls_with_value(accounts, ["atm", "atm_facility", "frozen"], "N")
     return fill.fill_nulls_with_value(accounts, "balance", 0)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mergeproof.operators.compare import Comparison
 from mergeproof.operators.versions import changed_rows
-from mergeproof.plans.migration import Migration
+from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.reconcile import PLAIN_HEADINGS, Reports
 from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER
 from mergeproof.plans.run import Run
@@ -15,13 +15,13 @@ _IGNORED = "modified_at"
 
 
 def reconcile_common_columns(
-    spark: SparkSession, input_dir: str, run: Run | None = None
+    spark: SparkSession, inputs: Inputs, run: Run | None = None
 ) -> DataFrame:
     """List the values of data1's own customers that changed, in whatever columns both tables have.
 
     Writes these exceptions, and a report on the columns that are shared or on one side only.
     """
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     before, after = migration.tables("data1_customer", "combined_customer").values()
     reports = Reports(run or Run.trial(spark), "data1_customer", PLAIN_HEADINGS)
     comparison = Comparison(before, after, CUSTOMER.key, ignore=_IGNORED)
@@ -34,13 +34,13 @@ def reconcile_common_columns(
 
 
 def reconcile_composite_key(
-    spark: SparkSession, input_dir: str, run: Run | None = None
+    spark: SparkSession, inputs: Inputs, run: Run | None = None
 ) -> DataFrame:
     """List the values of data1's own accounts that changed, keyed by branch and account number.
 
     Writes these exceptions, and publishes the key pairs that are no longer there.
     """
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     before, after = migration.tables("data1_account", "combined_account").values()
     reports = Reports(run or Run.trial(spark), "data1_account", PLAIN_HEADINGS)
     comparison = Comparison(before, after, ["branch_code", ACCOUNT.key], before.columns, _IGNORED)
@@ -53,11 +53,11 @@ def reconcile_composite_key(
     return exceptions
 
 
-def whole_row_diff(spark: SparkSession, input_dir: str) -> DataFrame:
+def whole_row_diff(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the rows of data1's own accounts that occur more or less often than before the merger.
 
     Unlike the value test, this also catches doubled rows and the loss of one of two equal rows.
     """
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     before, after = migration.tables("data1_account", "combined_account").values()
     return changed_rows(before.drop(_IGNORED), after, ACCOUNT.key)

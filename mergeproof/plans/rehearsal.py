@@ -14,7 +14,7 @@ from mergeproof.operators.exceptions import NO_EXCEPTIONS
 from mergeproof.operators.grouping import stack, stack_labelled
 from mergeproof.operators.rules import check_rules
 from mergeproof.plans.extract import extract_entity, extract_outputs, half_folder
-from mergeproof.plans.migration import Migration
+from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.reconcile import FOLDER_REPORTS, PUBLISHED_REPORTS, Reports, reconcile_table
 from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER, DATA1, DATA2, Entity
 from mergeproof.plans.run import Run, log
@@ -103,7 +103,7 @@ def _rehearse_entity(
 
 def rehearse(
     spark: SparkSession,
-    input_dir: str,
+    inputs: Inputs,
     run: Run,
     entities: Sequence[Entity] = (CUSTOMER, ACCOUNT),
     resume: bool = False,
@@ -114,7 +114,7 @@ def rehearse(
 
     With ``resume``, stages that an earlier attempt finished on the same inputs are kept.
     """
-    work = [(Migration(spark, input_dir, sheets), entity) for entity in entities]
+    work = [(Migration(spark, inputs, sheets), entity) for entity in entities]
     concurrently(spark, *[partial(check_inputs, *job) for job in work])
     concurrently(spark, *[partial(_rehearse_entity, *job, run, resume, files) for job in work])
 
@@ -163,7 +163,7 @@ def output_sizes(spark: SparkSession, run: Run, entity: Entity) -> DataFrame:
 
 def migration_run(
     spark: SparkSession,
-    input_dir: str,
+    inputs: Inputs,
     run: Run | None = None,
     resume: bool = False,
     sheets: Mapping[str, str] | None = None,
@@ -171,12 +171,12 @@ def migration_run(
 ) -> DataFrame:
     """Rehearse the move of customers and accounts, and return the sign-off sheet."""
     run = run or Run.trial(spark)
-    rehearse(spark, input_dir, run, resume=resume, sheets=sheets, files=files)
+    rehearse(spark, inputs, run, resume=resume, sheets=sheets, files=files)
     return sign_off_sheet(spark, run)
 
 
 def restart_drill(
-    spark: SparkSession, input_dir: str, run: Run | None = None, stop_after: str = "exceptions"
+    spark: SparkSession, inputs: Inputs, run: Run | None = None, stop_after: str = "exceptions"
 ) -> DataFrame:
     """Practise recovery: stop a customer rehearsal midway, resume it and size its outputs.
 
@@ -190,8 +190,8 @@ def restart_drill(
             raise RunStopped(f"stopped after {output}")
 
     try:
-        rehearse(spark, input_dir, replace(run, on_written=stop), [CUSTOMER])
+        rehearse(spark, inputs, replace(run, on_written=stop), [CUSTOMER])
     except RunStopped as stopped:
         log.info("%s; resuming", stopped)
-    rehearse(spark, input_dir, run, [CUSTOMER], resume=True)
+    rehearse(spark, inputs, run, [CUSTOMER], resume=True)
     return output_sizes(spark, run, CUSTOMER)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mergeproof.operators.merge import Merge
-from mergeproof.plans.migration import Migration
+from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.rulebook import ACCOUNT, Entity
 from mergeproof.plans.run import Run
 from mergeproof.plans.transform import transform_entity
@@ -39,6 +39,6 @@ def repair_entity(migration: Migration, run: Run, entity: Entity) -> DataFrame:
     return target.read()
 
 
-def repair_accounts(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+def repair_accounts(spark: SparkSession, inputs: Inputs, run: Run | None = None) -> DataFrame:
     """Insert the missing accounts, correct the wrong ones and hold those that are ambiguous."""
-    return repair_entity(Migration(spark, input_dir), run or Run.trial(spark), ACCOUNT)
+    return repair_entity(Migration(spark, inputs), run or Run.trial(spark), ACCOUNT)

@@ -7,7 +7,7 @@ from mergeproof.functions.conditions import all_labels, all_present
 from mergeproof.operators.cleanse import flag_repeated
 from mergeproof.operators.completeness import key_census, missing_keys
 from mergeproof.operators.joins import flag_matching, measured
-from mergeproof.plans.migration import Migration
+from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.rulebook import ACCOUNT, CLOSED, OPEN
 from mergeproof.plans.run import Run
 from mergeproof.sources.layout import spread
@@ -36,9 +36,9 @@ def check_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     return flagged.withColumn("reasons", all_labels(checks)).drop("_repeated", "_stranger")
 
 
-def validate_account_load(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+def validate_account_load(spark: SparkSession, inputs: Inputs, run: Run | None = None) -> DataFrame:
     """Check data2's accounts, write them as accepted or quarantined, and list the latter."""
-    migration, run = Migration(spark, input_dir), run or Run.trial(spark)
+    migration, run = Migration(spark, inputs), run or Run.trial(spark)
     accounts = migration.source(ACCOUNT)
     check_schema(accounts, "data2_account")
     checked = check_accounts(spread(accounts), migration.table("data2_customer", "customer_no"))

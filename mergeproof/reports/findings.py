@@ -8,7 +8,7 @@ from mergeproof.operators.grouping import first_per_group, stack
 from mergeproof.operators.joins import join_lookup, join_many
 from mergeproof.operators.mapping import resolve_entries
 from mergeproof.operators.profile import melt_text
-from mergeproof.plans.migration import Migration
+from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER
 
 # The account columns whose mapping is recovered from the data, with the sheet for each.
@@ -20,16 +20,16 @@ def _home_branches(accounts: DataFrame) -> DataFrame:
     return resolve_entries(accounts, ACCOUNT.key, "branch_code")
 
 
-def account_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+def account_verdicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give every account one verdict, with the columns that are wrong: the list to work from."""
-    verdicts = Migration(spark, input_dir).comparison(ACCOUNT).verdicts()
+    verdicts = Migration(spark, inputs).comparison(ACCOUNT).verdicts()
     listed = F.when(F.col("verdict") == "mismatch", F.array_join("bad_columns", ","))
     return verdicts.withColumn("bad_columns", listed)
 
 
-def branch_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
+def branch_scorecard(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give each branch the share of its expected accounts that arrived without a fault."""
-    comparison = Migration(spark, input_dir).comparison(ACCOUNT)
+    comparison = Migration(spark, inputs).comparison(ACCOUNT)
     # Both sides have one row per account, so no key can be hot.
     accounts = _home_branches(comparison.expected).join(comparison.verdicts(), ACCOUNT.key)
     counts = accounts.groupBy("branch_code").agg(
@@ -40,14 +40,14 @@ def branch_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     return counts.withColumn("pass_rate", F.expr("(accounts - missing - mismatched) / accounts"))
 
 
-def exception_kinds(spark: SparkSession, input_dir: str) -> DataFrame:
+def exception_kinds(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Sort the customer exceptions into kinds, to tell cosmetic differences from lost data."""
-    return count_per_kind(Migration(spark, input_dir).comparison(CUSTOMER).weighted_exceptions())
+    return count_per_kind(Migration(spark, inputs).comparison(CUSTOMER).weighted_exceptions())
 
 
-def exception_patterns(spark: SparkSession, input_dir: str, size: int = 10) -> DataFrame:
+def exception_patterns(spark: SparkSession, inputs: Inputs, size: int = 10) -> DataFrame:
     """Show each account column's commonest wrong translations, which point to systematic faults."""
-    exceptions = Migration(spark, input_dir).comparison(ACCOUNT).weighted_exceptions()
+    exceptions = Migration(spark, inputs).comparison(ACCOUNT).weighted_exceptions()
     return commonest_patterns(exceptions, ACCOUNT.key, size).selectExpr(
         "column_name",
         "pattern_rank",
@@ -57,9 +57,9 @@ def exception_patterns(spark: SparkSession, input_dir: str, size: int = 10) -> D
     )
 
 
-def audit_sample(spark: SparkSession, input_dir: str, seed: int = 0, size: int = 25) -> DataFrame:
+def audit_sample(spark: SparkSession, inputs: Inputs, seed: int = 0, size: int = 25) -> DataFrame:
     """Draw moved accounts from every branch for checking by hand; a seed always draws the same."""
-    actual = Migration(spark, input_dir).actual(ACCOUNT, ACCOUNT.key, "branch_code")
+    actual = Migration(spark, inputs).actual(ACCOUNT, ACCOUNT.key, "branch_code")
     accounts = _home_branches(actual)
     lots = accounts.withColumn("lot", F.xxhash64(F.lit(seed), ACCOUNT.key))
     drawn = first_per_group(lots, "branch_code", ["lot", ACCOUNT.key], size, "draw_no")
@@ -69,12 +69,12 @@ def audit_sample(spark: SparkSession, input_dir: str, seed: int = 0, size: int =
     return sample.select("branch_code", "draw_no", ACCOUNT.key, "population")
 
 
-def infer_code_mapping(spark: SparkSession, input_dir: str) -> DataFrame:
+def infer_code_mapping(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Recover which new code each old code really got, and compare that with the agreed sheet.
 
     Every account votes, once, for each pairing of an old and a new code that its rows show.
     """
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     moved = migration.moved(ACCOUNT, ACCOUNT.key, *INFERRED_SHEETS)
 
     def codes(accounts: DataFrame, name: str) -> DataFrame:

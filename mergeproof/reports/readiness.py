@@ -10,7 +10,7 @@ from mergeproof.operators.joins import join_lookup
 from mergeproof.operators.mapping import conflicting_entries, renumber, resolve_entries
 from mergeproof.operators.profile import melt_text
 from mergeproof.operators.versions import irregular_keys
-from mergeproof.plans.migration import Migration
+from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.rulebook import ACCOUNT, COUNTRY_OVERRIDES, CUSTOMER, ENTITIES
 from mergeproof.session import for_each
 
@@ -22,9 +22,9 @@ _MAPPING_ENTRIES = {
 }
 
 
-def scope_waterfall(spark: SparkSession, input_dir: str) -> DataFrame:
+def scope_waterfall(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Account for every source row: the first scope rule that leaves it out, or ``in_scope``."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     outcomes = {
         name: migration.source(entity).select(
             first_label(entity.exclusions, otherwise="in_scope").alias("outcome"),
@@ -38,12 +38,12 @@ def scope_waterfall(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def duplicate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the keys that any export repeats, and its keyless rows.
 
     ``version_count`` tells plain repeats, where it is 1, from conflicting versions of a record.
     """
-    exports = Migration(spark, input_dir).exports()
+    exports = Migration(spark, inputs).exports()
 
     def duplicates(table: str) -> DataFrame:
         key = exports[table].columns[0]
@@ -52,7 +52,7 @@ def duplicate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     return stack_labelled("table_name", for_each(spark, duplicates, exports))
 
 
-def mapping_conflicts(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
+def mapping_conflicts(spark: SparkSession, inputs: Inputs, strict: bool = False) -> DataFrame:
     """List the old values that a mapping gives several new ones, and the one that the rules take.
 
     With ``strict``, any such conflict raises a ``MappingConflictError`` instead.
@@ -60,7 +60,7 @@ def mapping_conflicts(spark: SparkSession, input_dir: str, strict: bool = False)
     names = ("qualifier", "source_value", "destination")
     tables = {
         table: rows.selectExpr(*_MAPPING_ENTRIES[table]).toDF(*names)
-        for table, rows in Migration(spark, input_dir).tables(*_MAPPING_ENTRIES).items()
+        for table, rows in Migration(spark, inputs).tables(*_MAPPING_ENTRIES).items()
     }
     entries = stack_labelled("mapping_table", tables)
     by = ["mapping_table", "qualifier", "source_value"]
@@ -71,9 +71,9 @@ def mapping_conflicts(spark: SparkSession, input_dir: str, strict: bool = False)
     return conflicts
 
 
-def unmapped_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+def unmapped_codes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the codes in scope that their sheet lacks (``unlisted``) or blanks (``dropped``)."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
 
     def codes_in_use(table: str) -> DataFrame:
         entity = ENTITIES[table]
@@ -98,9 +98,9 @@ def unmapped_codes(spark: SparkSession, input_dir: str) -> DataFrame:
     return judged.where("problem IS NOT NULL")
 
 
-def account_lookup_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+def account_lookup_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the accounts by the first lookup that fails them: owner, product, type or ledger."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     old_codes = "account_class AS source_class", "acc_status AS source_status"
     accounts = migration.in_scope(ACCOUNT).selectExpr("*", *old_codes)
     accounts = migration.recode(accounts, "account_class", "account_type", "dr_gl", "cr_gl")
@@ -115,9 +115,9 @@ def account_lookup_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     return coded.where("gap IS NOT NULL").groupBy(*causes).agg(F.count("*").alias("row_count"))
 
 
-def customer_number_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_number_collisions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the new customer numbers that several old ones would share, or that data1 uses."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     numbers = migration.in_scope(CUSTOMER).where("customer_no IS NOT NULL")
     numbers = numbers.selectExpr("customer_no AS old_no", "customer_no AS new_customer_no")
     moves = renumber(numbers, "new_customer_no", migration.new_numbers())

@@ -10,7 +10,7 @@ from mergeproof.operators.graph import connected_components, follow_links, with_
 from mergeproof.operators.grouping import stack, stack_labelled
 from mergeproof.operators.joins import join_lookup, join_many, keep_matching, measured
 from mergeproof.operators.mapping import resolve_entries
-from mergeproof.plans.migration import Migration
+from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.rulebook import CUSTOMER, DATA1, DATA2, DOCUMENT, UNKNOWN_DATE, UNKNOWN_NUMBER
 from mergeproof.sources.scratch import materialize
 
@@ -23,21 +23,21 @@ def _path_ends(successors: DataFrame) -> DataFrame:
     return follow_links(successors.where(leads_on)).unionByName(at_rest)
 
 
-def resolve_mapping_chains(spark: SparkSession, input_dir: str) -> DataFrame:
+def resolve_mapping_chains(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Follow customer numbers that were changed several times to the last, and expose circles."""
-    mapping = Migration(spark, input_dir).new_numbers().toDF("node", "successor")
+    mapping = Migration(spark, inputs).new_numbers().toDF("node", "successor")
     ends = _path_ends(resolve_entries(mapping, "node", "successor"))
     return ends.selectExpr(
         "node AS source_customer", "end AS final_customer", "hops", "end IS NULL AS circular"
     )
 
 
-def liability_load_order(spark: SparkSession, input_dir: str) -> DataFrame:
+def liability_load_order(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Put customers in waves so that each is loaded after the one who carries its liability.
 
     Customers whose chain of carriers is ``dangling`` or ``circular`` can't be given a wave.
     """
-    customers = Migration(spark, input_dir).source(CUSTOMER)
+    customers = Migration(spark, inputs).source(CUSTOMER)
     links = customers.selectExpr("customer_no AS node", "nullif(liability_no, customer_no) carrier")
     ends = _path_ends(resolve_entries(links, "node", {"successor": "carrier"}))
     # Only an end that is a customer has a row of its own, the one without hops.
@@ -53,9 +53,9 @@ def liability_load_order(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Group the customers of both banks that share a document or a phone, also through others."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     exports = {origin: migration.table(f"{origin}_customer") for origin in (DATA1, DATA2)}
     customers = stack_labelled("origin", exports).where("customer_no IS NOT NULL")
     customers = customers.withColumn("node", F.concat_ws(":", "origin", "customer_no"))
@@ -81,9 +81,9 @@ def identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def similar_customers(spark: SparkSession, input_dir: str, max_edits: int = 2) -> DataFrame:
+def similar_customers(spark: SparkSession, inputs: Inputs, max_edits: int = 2) -> DataFrame:
     """Pair the customers of the two banks that have one birth date and nearly the same name."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
 
     def people(origin: str) -> DataFrame:
         rows = migration.table(f"{origin}_customer").select(

@@ -10,7 +10,7 @@ from mergeproof.operators.grouping import stack, stack_labelled, tally
 from mergeproof.operators.joins import flag_matching, measured
 from mergeproof.operators.mapping import renumber
 from mergeproof.operators.profile import count_changes, snapshot
-from mergeproof.plans.migration import Migration
+from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.rulebook import (
     ACCOUNT,
     ADDRESS_SEPARATOR,
@@ -25,9 +25,9 @@ from mergeproof.sources.layout import spread
 LINK_COLUMNS = ["liability_no", "introducer"]
 
 
-def rule_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+def rule_impact(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count for every column how many values the rules keep, fill, blank or replace."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
 
     def changes(table: str) -> DataFrame:
         entity = ENTITIES[table]
@@ -39,9 +39,9 @@ def rule_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     return stack_labelled("table_name", for_each(spark, changes, ENTITIES))
 
 
-def gl_movements(spark: SparkSession, input_dir: str) -> DataFrame:
+def gl_movements(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show how much money the new products move from each old ledger line to each new one."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     ledger_line = F.expr("IF(balance < 0, dr_gl, cr_gl)")
     accounts = migration.in_scope(ACCOUNT).withColumn("old_gl", ledger_line)
     moved = migration.recode(accounts, "ccy", "dr_gl", "cr_gl").withColumn("new_gl", ledger_line)
@@ -50,9 +50,9 @@ def gl_movements(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def short_name_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+def short_name_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the short names that the rules change, and whether the new one is still not unique."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     customers = migration.in_scope(CUSTOMER).selectExpr(
         "customer_no", "short_name", "customer_no AS old_no", "short_name AS old_short_name"
     )
@@ -65,9 +65,9 @@ def short_name_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def duplicate_identifiers(spark: SparkSession, input_dir: str) -> DataFrame:
+def duplicate_identifiers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the identity documents that will be blanked as duplicates, or that data1 has too."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     holders = stack(
         [
             migration.in_scope(CUSTOMER).selectExpr(*DOCUMENT, "customer_no", "TRUE AS moves"),
@@ -84,9 +84,9 @@ def duplicate_identifiers(spark: SparkSession, input_dir: str) -> DataFrame:
     return duplicates.withColumn("blanked", F.col("row_count") > 1)
 
 
-def address_losses(spark: SparkSession, input_dir: str) -> DataFrame:
+def address_losses(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the customers whose merged address line is too long, with the text at stake."""
-    customers = Migration(spark, input_dir).in_scope(CUSTOMER)
+    customers = Migration(spark, inputs).in_scope(CUSTOMER)
     line = joined_lines(F.col("address_line2"), F.col("address_line3"), ADDRESS_SEPARATOR)
     too_long = customers.withColumn("line", line).where(F.length("line") > ADDRESS_WIDTH)
     return too_long.selectExpr(
@@ -98,12 +98,12 @@ def address_losses(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def remap_customer_links(spark: SparkSession, input_dir: str) -> DataFrame:
+def remap_customer_links(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the liability and introduction links between customers, in old and in new numbers.
 
     The rules overwrite both links, so this is the list to restore them from after the move.
     """
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     customers = migration.in_scope(CUSTOMER).withColumnRenamed("customer_no", "old_customer_no")
     links = customers.unpivot("old_customer_no", LINK_COLUMNS, "link_name", "old_target")
     links = measured(links.where("old_target <> old_customer_no").distinct())

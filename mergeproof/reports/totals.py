@@ -10,7 +10,7 @@ from mergeproof.operators.grouping import stack_labelled, tally
 from mergeproof.operators.joins import join_lookup
 from mergeproof.operators.mapping import renumber
 from mergeproof.operators.profile import melt_text, profile_columns
-from mergeproof.plans.migration import Migration
+from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.rulebook import ACCOUNT
 from mergeproof.sources.layout import spread
 
@@ -26,10 +26,10 @@ CODE_COLUMNS = [
 ]
 
 
-def balance_control_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+def balance_control_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Prove that the money arrived: expected and actual balances per branch and per currency."""
     by = ["ccy", "branch_code"]
-    sides = Migration(spark, input_dir).sides(ACCOUNT, *by, "balance")
+    sides = Migration(spark, inputs).sides(ACCOUNT, *by, "balance")
     branches = control_totals(*sides, by, "balance")
     figures = [name for name in branches.columns if name not in by]
     levels = branches.groupingSets([by, ["ccy"]], *by).agg(
@@ -40,18 +40,18 @@ def balance_control_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     return levels.select("total_level", *by, *figures, difference.alias("difference"))
 
 
-def customer_holdings_diff(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_holdings_diff(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the customers whose number of moved accounts, or their total balance, is off."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     expected = renumber(migration.in_scope(ACCOUNT), "cust_no", migration.new_numbers())
     actual = migration.actual(ACCOUNT, "cust_no", "balance")
     holdings = control_totals(expected, actual, "cust_no", "balance")
     return holdings.where("expected_rows <> actual_rows OR expected_total <> actual_total")
 
 
-def code_distribution_shift(spark: SparkSession, input_dir: str) -> DataFrame:
+def code_distribution_shift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare how many expected and how many actual accounts carry each code."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     expected = migration.recode(migration.in_scope(ACCOUNT), *CODE_COLUMNS)
     # Accounts share a few combinations of codes, so those are counted first and then taken apart.
     sides = {"expected_rows": expected, "actual_rows": migration.actual(ACCOUNT, *CODE_COLUMNS)}
@@ -60,12 +60,12 @@ def code_distribution_shift(spark: SparkSession, input_dir: str) -> DataFrame:
     return counts.withColumn("difference", F.col("actual_rows") - F.col("expected_rows"))
 
 
-def column_profile_compare(spark: SparkSession, input_dir: str) -> DataFrame:
+def column_profile_compare(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Profile every account column before and after the move.
 
     Shows columns that were dropped or retyped, values that were lost and text that was cut.
     """
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     sides = {"source": spread(migration.in_scope(ACCOUNT)), "migrated": migration.actual(ACCOUNT)}
     profiles = stack_labelled("side", {name: profile_columns(rows) for name, rows in sides.items()})
     presence = column_inventory(*sides.values()).selectExpr(

@@ -9,7 +9,7 @@ from mergeproof.operators.grouping import tally
 from mergeproof.operators.joins import flag_matching, join_lookup, keep_matching, measured
 from mergeproof.operators.mapping import renumber
 from mergeproof.operators.split import tag_origin
-from mergeproof.plans.migration import Migration, none_of
+from mergeproof.plans.migration import Inputs, Migration, none_of
 from mergeproof.plans.rulebook import (
     ACCOUNT,
     CURRENT_RUN,
@@ -23,10 +23,10 @@ from mergeproof.plans.rulebook import (
 
 
 def missing_key_causes(
-    spark: SparkSession, input_dir: str, run_name: str = CURRENT_RUN
+    spark: SparkSession, inputs: Inputs, run_name: str = CURRENT_RUN
 ) -> DataFrame:
     """Explain each account that didn't arrive, from the target tables and the upload log."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     combined = migration.table("combined_account")
     sightings = tally(
         ACCOUNT.key,
@@ -58,10 +58,10 @@ def missing_key_causes(
 
 
 def rehearsal_comparison(
-    spark: SparkSession, input_dir: str, earlier: str = PILOT_RUN, later: str = CURRENT_RUN
+    spark: SparkSession, inputs: Inputs, earlier: str = PILOT_RUN, later: str = CURRENT_RUN
 ) -> DataFrame:
     """Count the records by their final upload status in two rehearsals: fixed, broken or new."""
-    log = Migration(spark, input_dir).table("upload_log")
+    log = Migration(spark, inputs).table("upload_log")
     attempts = log.where(F.col("run_name").isin(earlier, later) & F.col("record_key").isNotNull())
     runs = {"earlier_status": earlier, "later_status": later}
     lasts = {name: last_attempt(F.col("run_name") == run) for name, run in runs.items()}
@@ -70,12 +70,12 @@ def rehearsal_comparison(
     return records.groupBy("entity", *runs).agg(F.count("*").alias("record_count"))
 
 
-def rekeyed_customers(spark: SparkSession, input_dir: str) -> DataFrame:
+def rekeyed_customers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the customers that landed under another number than the mapping gives them.
 
     A moved row is recognised by ext_ref_no, in which the rules keep the old number.
     """
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     combined = migration.table("combined_customer")
     moved = combined.where(F.col("ext_ref_no").endswith(EXT_REF_SUFFIX)).selectExpr(
         f"left(ext_ref_no, length(ext_ref_no) - {len(EXT_REF_SUFFIX)}) AS old_customer_no",
@@ -90,9 +90,9 @@ def rekeyed_customers(spark: SparkSession, input_dir: str) -> DataFrame:
     return flag_matching(strays, present, "expected_customer_no", "expected_present")
 
 
-def orphan_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
+def orphan_accounts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the combined accounts whose owner is missing or no longer open, with their origin."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     is_open = F.col("record_stat").eqNullSafe(OPEN)
     customers = migration.table("combined_customer").withColumnRenamed("customer_no", "cust_no")
     owners = customers.groupBy("cust_no").agg(F.bool_or(is_open).alias("owner_open"))
@@ -110,10 +110,10 @@ def orphan_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def split_method_agreement(
-    spark: SparkSession, input_dir: str, run_name: str = CURRENT_RUN
+    spark: SparkSession, inputs: Inputs, run_name: str = CURRENT_RUN
 ) -> DataFrame:
     """Cross-check the three ways to tell a customer's origin: data1's keys, upload and mapping."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     uploads = migration.uploads(CUSTOMER.name, run_name)
     witnesses = {
         "in_data1": migration.table("data1_customer"),
