@@ -1,5 +1,8 @@
 """Extract: recover from the combined system which rows came from where."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +10,12 @@ from mergeproof.errors import SchemaError
 from mergeproof.functions.conditions import first_label
 from mergeproof.functions.names import Names, as_list, require_columns
 from mergeproof.operators.split import ORIGIN, pick_origins, tag_origin
-from mergeproof.plans.migration import Migration
+from mergeproof.plans.migration import Inputs, Migration, none_of
 from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER, DATA1, DATA2, ENTITIES, Entity
 from mergeproof.plans.run import Run
+from mergeproof.sources.files import read_note, stamp, write_note
 from mergeproof.sources.layout import spread
-from mergeproof.sources.sinks import part_folder, write_folder
+from mergeproof.sources.sinks import part_folder
 
 KIND, TESTED = "kind", "tested"
 
@@ -24,12 +28,14 @@ def extract_table(
     A row is data1's if data1 had its key before the move. All others, including those without
     a key, are data2's. Returns the written rows with their ``origin``.
     """
-    inputs = migration.tables(f"combined_{table}", f"{DATA1}_{table}")
-    for name, rows in inputs.items():
-        require_columns(rows.columns, key, name)
-    combined, known = inputs.values()
-    tagged = tag_origin(spread(combined), known, key, listed=DATA1, unlisted=DATA2)
-    return run.save_parts(f"extract/{table}", tagged, ORIGIN, [DATA1, DATA2], files)
+    return _extract_by_table(migration, run, table, key, f"{DATA1}_{table}", (DATA1, DATA2), files)
+
+
+def extract_by_keys(
+    migration: Migration, run: Run, table: str, key: Names, files: int | None = None
+) -> DataFrame:
+    """Like ``extract_table``, but a row is data2's if the table ``upload_<table>`` has its key."""
+    return _extract_by_table(migration, run, table, key, f"upload_{table}", (DATA2, DATA1), files)
 
 
 def extract_by_upload(
@@ -44,7 +50,53 @@ def extract_by_upload(
     sent = migration.uploads(table, run.name).select("record_key").toDF(*as_list(key))
     combined = spread(migration.table(f"combined_{table}"))
     tagged = tag_origin(combined, sent, key, listed=DATA2, unlisted=DATA1)
-    return run.save_parts(f"extract/{table}", tagged, ORIGIN, [DATA1, DATA2], files)
+    return _save_halves(migration, run, table, tagged, "upload_log", files)
+
+
+def _extract_by_table(
+    migration: Migration,
+    run: Run,
+    table: str,
+    key: Names,
+    key_table: str,
+    origins: tuple[str, str],
+    files: int | None,
+) -> DataFrame:
+    inputs = migration.tables(f"combined_{table}", key_table)
+    for name, rows in inputs.items():
+        require_columns(rows.columns, key, name)
+    combined, keys = inputs.values()
+    tagged = tag_origin(spread(combined), keys, key, *origins)
+    return _save_halves(migration, run, table, tagged, key_table, files)
+
+
+def _save_halves(
+    migration: Migration, run: Run, table: str, tagged: DataFrame, key_table: str, files: int | None
+) -> DataFrame:
+    """Write both halves, and then a note on the inputs that they were made from."""
+    sources = _stamps(migration, [f"combined_{table}", key_table])
+    stored = run.save_parts(f"extract/{table}", tagged, ORIGIN, [DATA1, DATA2], files)
+    write_note(migration.spark, _sources_note(run, table), json.dumps(sources, indent=1))
+    return stored
+
+
+def _sources_note(run: Run, table: str) -> str:
+    # It lies among the halves, so it is gone as soon as they are written anew.
+    return f"{run.folder(f'extract/{table}')}/_sources.json"
+
+
+def _stamps(migration: Migration, tables: Iterable[str]) -> dict[str, list[str]]:
+    paths = {name: migration.path(name) for name in tables}
+    return {name: [path, stamp(migration.spark, path)] for name, path in paths.items()}
+
+
+def is_extracted(migration: Migration, run: Run, table: str) -> bool:
+    """Whether the run holds finished halves of ``table``, made from the inputs as they are now."""
+    try:
+        sources = json.loads(read_note(migration.spark, _sources_note(run, table)) or "")
+    except json.JSONDecodeError:
+        return False
+    return sources == _stamps(migration, sources)
 
 
 def half_folder(run: Run, table: str, origin: str) -> str:
@@ -89,44 +141,54 @@ def actual_folder(run: Run, table: str) -> str:
 
 
 def extract_actual(migration: Migration, run: Run, entity: Entity) -> DataFrame:
-    """Write the actual side of an entity's test alone, without the rows that it doesn't read."""
+    """The actual side of an entity's test, from the run's halves if these are current.
+
+    Otherwise only the tested rows are written, to a folder of their own.
+    """
+    if is_extracted(migration, run, entity.name):
+        moved = migration.spark.read.parquet(half_folder(run, entity.name, DATA2))
+        return moved.where(none_of(entity.other_kinds)).selectExpr(*entity.columns)
     actual = migration.actual(entity).selectExpr(*entity.columns)
-    return write_folder(actual, actual_folder(run, entity.name))
+    return run.save(f"extract/{entity.name}_{TESTED}", actual)
 
 
-def extract_customer(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+def extract_customer(spark: SparkSession, inputs: Inputs, run: Run | None = None) -> DataFrame:
     """Split the combined customers into data1's and data2's, and write both halves."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     return extract_table(migration, run or Run.trial(spark), CUSTOMER.name, CUSTOMER.key)
 
 
-def extract_account(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+def extract_account(spark: SparkSession, inputs: Inputs, run: Run | None = None) -> DataFrame:
     """Split the combined accounts into data1's and data2's, and write both halves."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     return extract_table(migration, run or Run.trial(spark), ACCOUNT.name, ACCOUNT.key)
 
 
 def extract_account_casa(
-    spark: SparkSession, input_dir: str, run: Run | None = None, files: int | None = None
+    spark: SparkSession, inputs: Inputs, run: Run | None = None, files: int | None = None
 ) -> DataFrame:
-    """Write the moved current and savings accounts apart from term deposits and untyped rows."""
-    run = run or Run.trial(spark)
-    write_folder(Migration(spark, input_dir).moved(ACCOUNT), half_folder(run, ACCOUNT.name, DATA2))
+    """Write the moved current and savings accounts apart from term deposits and untyped rows.
+
+    They are read from the run's data2 half. Both halves are written first unless they are current.
+    """
+    migration, run = Migration(spark, inputs), run or Run.trial(spark)
+    if not is_extracted(migration, run, ACCOUNT.name):
+        extract_table(migration, run, ACCOUNT.name, ACCOUNT.key)
     return separate_kinds(spark, run, ACCOUNT, files)
 
 
-def split_by_upload(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+def split_by_upload(spark: SparkSession, inputs: Inputs, run: Run | None = None) -> DataFrame:
     """Split the combined accounts by the upload's key list, and write both halves."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     return extract_by_upload(migration, run or Run.trial(spark), ACCOUNT.name, ACCOUNT.key)
 
 
-def split_by_mapping(spark: SparkSession, input_dir: str) -> DataFrame:
+def split_by_mapping(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Pick data1's customers by its own numbers and data2's by the mapping's new numbers.
 
     A customer of both banks appears under both origins, and one that neither list has under none.
     """
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     key_lists = {
         DATA1: migration.table("data1_customer"),
         DATA2: migration.new_numbers().select(F.col("dest_customer").alias(CUSTOMER.key)),

@@ -7,6 +7,7 @@ import pytest
 from mergeproof.errors import MigrationError, SchemaError
 from mergeproof.plans import extract
 from mergeproof.plans.migration import Migration
+from mergeproof.plans.reconcile import reconcile_account
 from mergeproof.plans.run import Run
 from tests.support import account, bag, write_exports
 
@@ -63,3 +64,26 @@ def test_names_cannot_lead_out_of_the_runs_folder(name):
         Run("outputs", name)
     with pytest.raises(MigrationError):
         Run("outputs").folder(f"extract/{name}")
+
+
+def test_later_jobs_read_the_runs_halves_and_leave_them_alone(spark, run, tmp_path):
+    exports = write_exports(
+        tmp_path,
+        combined_account=[account("1"), account("2")],
+        upload_log=[dict(run_name="mock_3", entity="account", record_key="1")],
+    )
+    extract.split_by_upload(spark, exports, run)
+    files = sorted(Path(run.folder("extract/account")).rglob("*"))
+    assert bag(extract.extract_account_casa(spark, exports, run).select("cust_ac_no")) == bag("1")
+    reconcile_account(spark, exports, run)
+    assert numbers_in(spark, run.folder("test/account/migrated_not_in_scope")) == ["1"]
+    assert sorted(Path(run.folder("extract/account")).rglob("*")) == files
+    assert halves(spark, run) == [["2"], ["1"]]
+
+
+def test_halves_of_an_older_export_are_both_written_anew(spark, run, tmp_path):
+    extract.extract_account(spark, write_exports(tmp_path, combined_account=[account("1")]), run)
+    combined = [account("2"), account("3")]
+    exports = write_exports(tmp_path, combined_account=combined, data1_account=combined[:1])
+    extract.extract_account_casa(spark, exports, run)
+    assert halves(spark, run) == [["2"], ["3"]]
