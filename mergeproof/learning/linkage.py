@@ -1,34 +1,47 @@
 """Which of data2's customers already bank with data1? Learnt from those that are known to.
 
-Only names, birth dates, phones and addresses are evidence. Candidates come from blocking, each is
-reduced to a pattern of agreements, and a logistic regression turns the pattern into a confidence.
+Only names, birth dates, phones and addresses are evidence. A candidate is reduced to a pattern of
+agreements, and a logistic regression turns the pattern into a confidence.
+
+A candidate agrees in at least two of name, birth date, phone and street. Only the best is wanted,
+so no block of residents is ever paired out. Residents are grouped by each combination of the
+evidence, and one member stands for a group: it agrees with whoever asks in all of that combination.
 """
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeproof.operators.blocking import pairs_sharing_clues
+from mergeproof.operators.blocking import similar_texts
+from mergeproof.operators.grouping import stack
 from mergeproof.operators.joins import flag_matching, join_lookup, join_many, keep_matching
-from mergeproof.plans.migration import Migration
+from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.rulebook import CUSTOMER, UNKNOWN_DATE, UNKNOWN_NUMBER
 from mergeproof.session import concurrently
 from mergeproof.sources.layout import spread
 from mergeproof.sources.scratch import materialize
 
 MIN_SCORE = 0.5
+MAX_NAME_EDITS = 2
+
+# The fields that can single a party out, and the ever smaller places that can add to them.
+_TELLING = ("born", "phone", "street")
+_PLACES = ((), ("town",), ("town", "district"))
 
 # What two profiles can agree or disagree on, with the log-odds it is given before any is learnt.
 EVIDENCE = {
     "candidate": ("TRUE", -8.5),
     "name_equal": ("name_edits = 0", 1.0),
-    "name_mistyped": ("name_edits <= 2", 5.0),
-    "name_different": ("name_edits > 2", -2.0),
+    "name_mistyped": (f"name_edits <= {MAX_NAME_EDITS}", 5.0),
+    "name_different": (f"name_edits > {MAX_NAME_EDITS}", -2.0),
     "born_equal": ("ours.born = theirs.born", 5.0),
     "born_different": ("ours.born <> theirs.born", -1.0),
     "phone_equal": ("ours.phone = theirs.phone", 5.0),
     "street_equal": ("ours.street = theirs.street", 4.0),
     "town_equal": ("ours.town = theirs.town", 0.5),
+    "district_equal": ("ours.town = theirs.town AND ours.district = theirs.district", 0.5),
 }
 # How firmly those first weights hold. A few dozen known matches outweigh them.
 _PRIOR_STRENGTH = 0.1
@@ -42,10 +55,9 @@ def _letters(text: str) -> str:
 
 
 def describe_customers(customers: DataFrame) -> DataFrame:
-    """``customer_no``, a ``profile`` of cleaned evidence, its ``profile_id`` and its ``clues``.
+    """``customer_no``, a ``profile`` of cleaned evidence, and hashes of it and of its name.
 
-    Placeholders count as unknown. The clues are hashes of what two profiles could share exactly.
-    Each word of the name is one, because a typing error leaves the other words intact.
+    Placeholders count as unknown.
     """
     fields = {
         "name": "nullif(array_join(words, ''), '')",
@@ -53,32 +65,80 @@ def describe_customers(customers: DataFrame) -> DataFrame:
         "born": f"nullif(birth_date, DATE '{UNKNOWN_DATE}')",
         "phone": _letters(f"nullif(phone, '{UNKNOWN_NUMBER}')"),
         "street": _letters("address_line1"),
+        "district": _letters("address_line2"),
         "town": _letters("address_line3"),
     }
     words = r"array_remove(split(upper(full_name), r'[^\p{L}\p{M}\p{N}]+'), '')"
     profile = ", ".join(f"{sql} AS {name}" for name, sql in fields.items())
-    word_clues = "transform(coalesce(words, array()), word -> xxhash64('word', word))"
-    other_clues = ", ".join(
-        f"IF(profile.{name} IS NULL, NULL, xxhash64('{name}', profile.{name}))"
-        for name in ("born", "phone", "street")
-    )
     rows = customers.where("customer_no IS NOT NULL").selectExpr("*", f"{words} AS words")
     return rows.selectExpr(
         "customer_no",
         f"struct({profile}) AS profile",
         "xxhash64(CAST(profile AS STRING)) AS profile_id",
-        f"concat({word_clues}, array({other_clues})) AS clues",
+        "xxhash64(profile.name, profile.sorted) AS name_id",
+    )
+
+
+def _key_sql(fields: tuple[str, ...], *more: str) -> str:
+    """SQL for a hash of some fields of the profile; null if one of them is unknown."""
+    values = [f"profile.{name}" for name in fields]
+    known = " AND ".join(f"{value} IS NOT NULL" for value in values)
+    return f"IF({known}, xxhash64('{' '.join(fields)}', {', '.join([*values, *more])}), NULL)"
+
+
+def _in_blocks(profiles: DataFrame, *name: str) -> DataFrame:
+    """Each profile once per ``block``: 21 at most that include the ``name``, or 12 that don't."""
+    keys = [
+        _key_sql((*telling, *place), *name)
+        for count in range(2 - len(name), len(_TELLING) + 1)
+        for telling in combinations(_TELLING, count)
+        for place in _PLACES
+    ]
+    blocks = profiles.withColumn("block", F.expr(f"explode(array({', '.join(keys)}))"))
+    return blocks.where("block IS NOT NULL")
+
+
+def _near_names(moving: DataFrame, resident: DataFrame) -> DataFrame:
+    """A moving ``profile_id``, and each near ``name_id`` among residents with a field in common."""
+    spellings = ", ".join(
+        f"struct({_key_sql((field,), repr(spelling))} AS circle, profile.{spelling} AS text)"
+        for field in _TELLING
+        for spelling in ("name", "sorted")
     )
+    spelled, on = F.expr(f"inline(array({spellings}))"), ["circle", "text"]
+    ours = materialize(moving.select("profile_id", spelled).dropna())
+    theirs = materialize(resident.select("name_id", spelled).dropna().distinct())
+    texts = [side.select(on).distinct() for side in (ours, theirs)]
+    pairs = materialize(similar_texts(*texts, *on, MAX_NAME_EDITS))
+    named = join_many(pairs.withColumnRenamed("right_text", "text"), theirs, on)
+    near = join_many(ours, named.selectExpr("circle", "left_text AS text", "name_id"), on)
+    return near.select("profile_id", "name_id").distinct()
+
+
+def _candidates(moving: DataFrame, resident: DataFrame) -> DataFrame:
+    """The ids of a moving profile, ``left``, and of those that stand for its blocks, ``right``."""
+    near = materialize(_near_names(moving, resident))
+    renamed = join_lookup(near, moving.drop("name_id"), "profile_id")
+    asking = stack([_in_blocks(moving), _in_blocks(renamed, "name_id")])
+    asked_for = keep_matching(resident, near, "name_id")
+    members = stack([_in_blocks(resident), _in_blocks(asked_for, "name_id")])
+    # An unknown name or birth date is no disagreement, so such residents stand for themselves.
+    kinds = members.groupBy("block", F.isnull("profile.name"), F.isnull("profile.born"))
+    firsts = kinds.agg(F.expr("min_by(profile_id, (data1_customer_no, profile_id)) AS first"))
+    leaders = firsts.groupBy("block").agg(F.collect_list("first").alias("leaders"))
+    found = join_lookup(asking.select("profile_id", "block"), materialize(leaders), "block", "inner")
+    return found.selectExpr("profile_id AS left", "explode(leaders) AS right").distinct()
 
 
 def candidate_evidence(moving: DataFrame, resident: DataFrame) -> DataFrame:
     """A moving ``profile_id``, a ``data1_customer_no`` it might belong to, and the evidence."""
-    sides = [side.select("profile_id", "clues").distinct() for side in (moving, resident)]
-    pairs = materialize(pairs_sharing_clues(*sides, "profile_id", "clues"))
-    ours = moving.selectExpr("profile_id AS left", "profile AS ours").distinct()
     # Residents with equal profiles can't be told apart, so the first of them stands for all.
-    bearers = resident.groupBy(F.expr("profile_id AS right"), F.expr("profile AS theirs"))
-    theirs = bearers.agg(F.min("customer_no").alias("data1_customer_no"))
+    bearers = resident.groupBy("profile_id", "name_id", "profile")
+    resident = materialize(bearers.agg(F.min("customer_no").alias("data1_customer_no")))
+    moving = materialize(moving.drop("customer_no").distinct())
+    pairs = materialize(_candidates(moving, resident))
+    ours = moving.selectExpr("profile_id AS left", "profile AS ours")
+    theirs = resident.selectExpr("profile_id AS right", "profile AS theirs", "data1_customer_no")
     compared = join_lookup(join_lookup(pairs, ours, "left", "inner"), theirs, "right", "inner")
     agreements = [f"int(({test}) IS TRUE) AS {name}" for name, (test, _) in EVIDENCE.items()]
     return compared.withColumn("name_edits", F.expr(_NAME_EDITS)).selectExpr(
@@ -106,13 +166,13 @@ def fit_score(examples: DataFrame) -> Column:
     return F.expr(f"1 / (1 + exp(-({log_odds})))")
 
 
-def link_customers(spark: SparkSession, input_dir: str, min_score: float = MIN_SCORE) -> DataFrame:
+def link_customers(spark: SparkSession, inputs: Inputs, min_score: float = MIN_SCORE) -> DataFrame:
     """Propose for every data2 customer the data1 customer that is the same party, if any is.
 
     ``known`` marks the customers whom the mapping already gives a number of data1's; they are what
     the ``score`` is learnt from.
     """
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     moving, resident, numbers = concurrently(
         spark,
         lambda: materialize(describe_customers(spread(migration.source(CUSTOMER)))),

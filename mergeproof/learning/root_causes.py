@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mergeproof.functions.names import quoted, text_literal
 from mergeproof.operators.completeness import ON_BOTH_SIDES
 from mergeproof.operators.grouping import stack
-from mergeproof.operators.joins import join_lookup
-from mergeproof.plans.migration import Migration
+from mergeproof.operators.joins import join_lookup, join_many, keep_matching
+from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.rulebook import (
     ACCOUNT,
     ACCOUNT_ADDRESS,
@@ -38,6 +38,8 @@ MIN_EVIDENCE = 15.0
 MIN_LIFT = 2.0
 # What a second attribute must add to the evidence to be worth reading.
 _TERM_PENALTY = 5.0
+# Other values of a winning attribute are taken with it if they fail nearly as often as it does.
+_SIBLING_RATE = 0.8
 
 
 def _log_likelihood(failing: Column, total: Column) -> Column:
@@ -52,51 +54,50 @@ def _term(attribute: str) -> str:
     return f"{text_literal(attribute)} || {value}"
 
 
-def _count_conditions(cells: DataFrame, name: str, *by: str) -> DataFrame:
-    """The records that meet each condition, which is a ``first`` and a ``second`` term.
+def _sum_per_condition(cells: DataFrame, amounts: Sequence[str], *by: str) -> DataFrame:
+    """The ``amounts`` of the cells that meet each condition: a ``first`` and a ``second`` term.
 
     A term that is paired with itself is a condition of its own.
     """
-    firsts = cells.selectExpr("*", "posexplode(terms) AS (position, first)")
-    pairs = firsts.selectExpr("*", "explode(slice(terms, position + 1, size(terms))) AS second")
-    return pairs.groupBy(*by, "first", "second").agg(F.sum("count").alias(name))
+    firsts = cells.selectExpr("*", "posexplode(terms) AS (attribute, first)")
+    pairs = firsts.selectExpr("*", "explode(slice(terms, attribute + 1, size(terms))) AS second")
+    sums = [F.sum(name).alias(name) for name in amounts]
+    return pairs.groupBy(*by, "attribute", "first", "second").agg(*sums)
 
 
-def explain_failures(
-    records: DataFrame, attributes: Sequence[str], failed: str, max_causes: int = 3
-) -> DataFrame:
+def explain_failures(records: DataFrame, attributes: Sequence[str], failed: str) -> DataFrame:
     """Find, per failing column, the conditions under which it fails much more often than elsewhere.
 
     ``records`` has the ``attributes`` and, in ``failed``, the array of columns that are wrong. The
-    condition with the strongest likelihood ratio is taken, its failures are set aside, and the
-    search is repeated, so that each cause explains new failures. All columns are searched at once,
-    on counts per combination of attributes instead of on single records.
+    condition with the strongest likelihood ratio is taken, along with the like values of its
+    attribute. Their records are set aside, and the search goes on until no condition stands out.
+    All columns are searched at once, on counts per combination of attributes.
     """
     terms = F.expr(f"array({', '.join(map(_term, attributes))}) AS terms")
-    cells = materialize(records.groupBy(terms, F.col(failed).alias("failed")).count())
-    unexplained = cells.select("count", "terms", F.explode("failed").alias("column_name"))
-    totals = unexplained.groupBy("column_name").agg(F.sum("count").alias("column_failures"))
+    cells = records.groupBy(terms, F.col(failed).alias("failed")).agg(F.count("*").alias("records"))
+    cells = materialize(cells)
+    failing = cells.selectExpr(
+        "explode(failed) AS column_name", "terms", "records AS failures", "0L AS set_aside"
+    )
     population, sizes = concurrently(
         records.sparkSession,
-        lambda: cells.agg(F.sum("count")).first()[0] or 0,
-        lambda: materialize(_count_conditions(cells, "records")),
+        lambda: cells.agg(F.sum("records")).first()[0] or 0,
+        lambda: materialize(_sum_per_condition(cells, ["records"])),
     )
 
-    causes = []
-    open_columns = totals.withColumn("remaining", F.col("column_failures"))
-    for rank in range(1, max_causes + 1):
-        inside = _count_conditions(unexplained, "failures", "column_name")
-        groups = join_lookup(inside, sizes, ["first", "second"])
-        groups = join_lookup(groups, open_columns, "column_name")
-        best = materialize(_best_conditions(groups, F.lit(population)))
-        causes.append(best.withColumn("cause_rank", F.lit(rank)))
-        if rank == max_causes or best.isEmpty():
+    causes, unexplained = [], failing
+    while True:
+        best = materialize(_best_conditions(unexplained, sizes, population))
+        causes.append(best.withColumn("search", F.lit(len(causes))))
+        if best.isEmpty():
             break
-        open_columns = best.selectExpr(*totals.columns, "remaining - failures AS remaining")
-        taken = best.selectExpr("column_name", "array(first, second) AS cause")
-        searched = join_lookup(unexplained, taken, "column_name", "inner")
-        unexplained = searched.where("size(array_except(cause, terms)) > 0").drop("cause")
-    return stack(causes).selectExpr(
+        corrected = stack([failing, _corrections(cells, stack(causes))])
+        unexplained = materialize(keep_matching(corrected, best, "column_name"))
+
+    totals = failing.groupBy("column_name").agg(F.sum("failures").alias("column_failures"))
+    in_order = Window.partitionBy("column_name").orderBy("search", F.desc("evidence"), "first")
+    ranked = stack(causes).withColumn("cause_rank", F.row_number().over(in_order))
+    return join_lookup(ranked, totals, "column_name").selectExpr(
         "column_name",
         "cause_rank",
         "concat_ws(' AND ', first, nullif(second, first)) AS condition",
@@ -108,9 +109,31 @@ def explain_failures(
     )
 
 
-def _best_conditions(groups: DataFrame, population: Column) -> DataFrame:
-    """The most telling condition of each column, if any is telling enough."""
-    failures, records, everywhere = F.col("failures"), F.col("records"), F.col("remaining")
+def _corrections(cells: DataFrame, causes: DataFrame) -> DataFrame:
+    """Entries that take the records which meet a column's causes out of that column's counts."""
+    by_term = cells.withColumn("first", F.explode("terms"))
+    met = join_many(by_term, causes.select("column_name", "first", "second"), "first")
+    covered = met.where("array_contains(terms, second)").drop("first", "second").distinct()
+    return covered.selectExpr(
+        "column_name",
+        "terms",
+        "IF(array_contains(failed, column_name), -records, 0) AS failures",
+        "records AS set_aside",
+    )
+
+
+def _best_conditions(unexplained: DataFrame, sizes: DataFrame, all_records: int) -> DataFrame:
+    """The most telling condition of each column, if any is telling enough, and its siblings."""
+    inside = _sum_per_condition(unexplained, ["failures", "set_aside"], "column_name")
+    overall = unexplained.groupBy("column_name").agg(
+        F.sum("failures").alias("remaining"), (all_records - F.sum("set_aside")).alias("population")
+    )
+    groups = join_lookup(inside.where("failures > 0"), sizes.drop("attribute"), ["first", "second"])
+    groups = join_lookup(groups, overall, "column_name")
+    groups = groups.withColumn("records", F.col("records") - F.col("set_aside"))
+    failures, records, everywhere, population = map(
+        F.col, ("failures", "records", "remaining", "population")
+    )
     evidence = (
         _log_likelihood(failures, records)
         + _log_likelihood(everywhere - failures, population - records)
@@ -124,26 +147,44 @@ def _best_conditions(groups: DataFrame, population: Column) -> DataFrame:
             "rate_elsewhere": F.try_divide(everywhere - failures, population - records),
         }
     )
-    telling = scored.where(
-        f"evidence >= {MIN_EVIDENCE} AND failure_rate >= {MIN_LIFT} * rate_elsewhere"
-    )
-    best = F.min_by(F.struct("*"), F.struct(-F.col("evidence"), "first", "second"))
-    return telling.groupBy("column_name").agg(best.alias("best")).select("best.*")
+    return _leading(materialize(scored.where(f"evidence >= {MIN_EVIDENCE}")))
+
+
+def _leading(conditions: DataFrame) -> DataFrame:
+    """Per column, the strongest of the families of conditions that fail often enough together.
+
+    A pair of terms is a family by itself. The values of an attribute that fail about as often as
+    its strongest one are a family too, since each alone is measured against the others' failures.
+    """
+    above = conditions.where("failure_rate > rate_elsewhere")
+    kin = F.expr("IF(first = second, array(string(attribute)), array(first, second))")
+    family = Window.partitionBy("column_name", "family")
+    leading_rate = F.max_by("failure_rate", F.struct("evidence", "first")).over(family)
+    members = above.withColumn("family", kin).withColumn("leading_rate", leading_rate)
+    members = members.where(f"failure_rate >= {_SIBLING_RATE} * leading_rate")
+    failures, records = F.sum("failures").over(family), F.sum("records").over(family)
+    elsewhere = F.try_divide(F.col("remaining") - failures, F.col("population") - records)
+    telling = members.withColumn("rate_elsewhere", elsewhere)
+    telling = telling.where(f"failure_rate >= {MIN_LIFT} * rate_elsewhere")
+    strongest = F.min_by("family", F.struct(-F.col("evidence"), "first", "second")).alias("family")
+    winners = telling.groupBy("column_name").agg(strongest)
+    return keep_matching(telling, winners, ["column_name", "family"])
 
 
 def exception_root_causes(
-    spark: SparkSession, input_dir: str, attributes: Mapping[str, str] = ACCOUNT_ATTRIBUTES
+    spark: SparkSession, inputs: Inputs, attributes: Mapping[str, str] = ACCOUNT_ATTRIBUTES
 ) -> DataFrame:
-    """Explain each account column's exceptions by up to three conditions on the source accounts.
+    """Explain each account column's exceptions by conditions on the source accounts.
 
-    ``records`` are the arrived accounts that meet the ``condition``, and ``failures`` those of them
-    that are wrong in the column and that no cause of a higher rank explains.
+    ``records`` are the arrived accounts that meet the ``condition`` and no cause of a higher rank,
+    and ``failures`` those of them that are wrong in the column. An account whose rows differ in
+    the attributes counts once for each version.
     """
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     source = migration.apply(migration.in_scope(ACCOUNT), [OWNER_TYPE_RULE])
-    described = F.struct(*[F.expr(sql).alias(name) for name, sql in attributes.items()])
-    latest = F.max(F.struct("modified_at", described.alias("attributes"))).alias("latest")
-    accounts = source.groupBy(ACCOUNT.key).agg(latest).select(ACCOUNT.key, "latest.attributes.*")
+    described = [F.expr(sql).alias(name) for name, sql in attributes.items()]
+    versions = source.select(ACCOUNT.key, *described).distinct()
     arrived = migration.comparison(ACCOUNT).verdicts().where(ON_BOTH_SIDES)
-    # Both sides have one row per account, so no key can be hot.
-    return explain_failures(accounts.join(arrived, ACCOUNT.key), list(attributes), "bad_columns")
+    judged = materialize(arrived.select(ACCOUNT.key, "bad_columns"))
+    accounts = join_lookup(versions, judged, ACCOUNT.key, "inner")
+    return explain_failures(accounts, list(attributes), "bad_columns")

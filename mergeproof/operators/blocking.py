@@ -119,28 +119,3 @@ def _cut(rows: DataFrame, placements: list[tuple[int, int, int]], max_edits: int
         "concat(left(rest, start), substring(rest, stop + 1)) AS rest",
         f"span <= {max_edits} AS settled",
     )
-
-
-def pairs_sharing_clues(left: DataFrame, right: DataFrame, item: str, clues: str) -> DataFrame:
-    """The ``left`` and ``right`` items that have enough in common to single each other out.
-
-    ``clues`` is an array of whole numbers, such as hashes of an item's attributes. A pair is
-    returned if it shares at least two clues, and if the block of items with *all* its shared clues
-    is sparse. So a phone number that thousands use pairs nobody, while with a name it does.
-    """
-
-    def items(frame: DataFrame) -> DataFrame:
-        unused = F.sort_array(F.array_distinct(F.array_compact(column(clues)))).alias("unused")
-        return frame.select(column(item).alias("item"), F.lit(0).alias("block"), unused)
-
-    def add_clue(rows: DataFrame) -> DataFrame:
-        # Clues are added in ascending order, so each set of them is reached in one way only.
-        return rows.selectExpr("*", "posexplode(unused) AS (position, clue)").selectExpr(
-            "item",
-            "xxhash64(block, clue) AS block",
-            "slice(unused, position + 2, size(unused)) AS unused",
-            "FALSE AS settled",
-        )
-
-    sides = [add_clue(add_clue(items(frame))) for frame in (left, right)]
-    return _pair_in_blocks(*sides, add_clue, add_clue).distinct()

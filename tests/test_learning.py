@@ -6,11 +6,12 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from mergeproof.learning.linkage import link_customers
+from mergeproof.learning.linkage import candidate_evidence, describe_customers, link_customers
 from mergeproof.learning.rejects import predict_upload_rejects
 from mergeproof.learning.root_causes import exception_root_causes, explain_failures
 from mergeproof.plans.migration import Migration
-from tests.support import account, bag, customer, run_sql, write_exports
+from mergeproof.settings import BLOCK_PAIRS
+from tests.support import account, bag, configured, customer, run_sql, write_exports
 
 # Customers of the two banks who alone hold one document, and whom the mapping doesn't link.
 HELD_OUT_PAIRS = """
@@ -92,6 +93,62 @@ def test_placeholders_and_documents_link_nobody(spark, tmp_path):
     assert bag(links) == bag([("1", False, "a"), ("2", False, None), ("3", True, None)])
 
 
+def namesakes(prefix: str, name: str) -> list[dict]:
+    """Made-up people with one name and birth date, whom only their towns tell apart."""
+    shared = dict(full_name=name, birth_date=date(1980, 5, 17))
+    return [customer(f"{prefix}{n}", address_line3=f"Town {n}", **shared) for n in range(51)]
+
+
+@pytest.mark.parametrize("block_pairs", [1, 10**9])
+def test_namesakes_are_told_apart_whatever_the_block_size(spark, tmp_path, block_pairs):
+    exports = write_exports(
+        tmp_path,
+        data2_customer=namesakes("old", "Marla Quist"),
+        data1_customer=namesakes("new", "Marla Qiust"),
+    )
+    with configured(spark, {BLOCK_PAIRS: block_pairs}):
+        links = link_customers(spark, exports).select("customer_no", "data1_customer_no")
+        assert bag(links) == bag((f"old{n}", f"new{n}") for n in range(51))
+
+
+def test_a_crowded_block_of_long_names_is_not_paired_out(spark, tmp_path):
+    name = " ".join(f"word{n}" for n in range(15))
+    exports = write_exports(tmp_path, data1_customer=namesakes("", name))
+    profiles = describe_customers(Migration(spark, exports).table("data1_customer"))
+    assert candidate_evidence(profiles, profiles).count() == 2 * 51 - 1
+
+
+def test_known_matches_overrule_the_first_weights(spark, tmp_path):
+    # Made-up firms that the two banks know by different names and founding dates.
+    def firms(name: str, year: int) -> list[dict]:
+        own = dict(full_name=name, birth_date=date(year, 1, 1))
+        return [customer(f"{name}{n}", phone=f"7{n}", address_line1=f"{n} Quay", **own) for n in range(40)]
+
+    exports = write_exports(
+        tmp_path,
+        data2_customer=firms("Trading", 1990),
+        data1_customer=firms("Holdings", 2000),
+        customer_mapping=[
+            dict(source_customer=f"Trading{n}", dest_customer=f"Holdings{n}") for n in range(30)
+        ],
+    )
+    links = link_customers(spark, exports).where("NOT known").drop("known", "score")
+    assert bag(links) == bag((f"Trading{n}", f"Holdings{n}") for n in range(30, 40))
+
+
+def test_every_one_of_many_causes_is_reported(spark):
+    records = spark.range(20_000).selectExpr(
+        "id % 10 AS branch",
+        "id % 7 AS ccy",
+        """IF(branch < 6 OR (branch, ccy) IN ((7L, 1L), (8L, 2L)) OR pmod(hash(id), 100) = 0,
+            array('planted'), array()) AS failed""",
+    )
+    causes = explain_failures(records, ["branch", "ccy"], "failed").orderBy("cause_rank").collect()
+    assert [row.cause_rank for row in causes] == list(range(1, 9))
+    pairs = {"branch = '7' AND ccy = '1'", "branch = '8' AND ccy = '2'"}
+    assert {row.condition for row in causes} == {f"branch = '{n}'" for n in range(6)} | pairs
+
+
 def test_planted_causes_are_found_and_noise_is_not(spark):
     records = spark.range(20_000).selectExpr(
         "id",
