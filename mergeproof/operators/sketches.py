@@ -66,9 +66,16 @@ def estimate_frequent_values(frame: DataFrame, columns: Names, one_in: int) -> D
     """
     values = melt_text(frame, columns, "value").where("value IS NOT NULL")
     # A count is off by at most 3.5 / counters of the rows: here, under a tenth of the share.
-    sketches = values.groupBy("column_name").agg(
-        F.expr(f"approx_top_k(value, {2 * one_in}, {40 * one_in}) AS top"),
-        F.count("*").alias("filled_count"),
+    counters = 40 * one_in
+    # The tasks' sketches are merged in two steps, so that no single task receives them all.
+    relayed = values.withColumn("_relay", F.spark_partition_id() % SHUFFLE_PARTITIONS.of(frame))
+    relays = relayed.groupBy("column_name", "_relay").agg(
+        F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.expr("count(*) AS filled")
+    )
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    sketches = relays.groupBy("column_name").agg(
+        F.expr(f"approx_top_k_estimate({merged}, {2 * one_in}) AS top"),
+        F.sum("filled").alias("filled_count"),
     )
     found = sketches.selectExpr(
         "column_name", "inline(top) AS (frequent_value, count_estimate)", "filled_count"

@@ -15,7 +15,7 @@ from mergeproof.operators.sketches import (
     estimate_quantiles,
     estimate_unions,
 )
-from mergeproof.plans.migration import Migration, none_of
+from mergeproof.plans.migration import Inputs, Migration, none_of
 from mergeproof.plans.rulebook import ACCOUNT
 from mergeproof.session import concurrently, for_each
 from mergeproof.sources.layout import spread
@@ -28,60 +28,40 @@ NEARLY_UNIQUE = {
 }
 # With this many keys, the standard error of a rate is at most 0.0036.
 SAMPLE_KEYS = 20_000
-# Below this share of the whole, a difference of two estimates is too rough to report.
-_MIN_SHARE = 0.25
 
 
-def approx_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_completeness(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate the distinct accounts that are expected, actual, on either side and on both.
 
-    No key is shuffled: data1's accounts are taken out by subtracting sketched counts. Only if
-    they outnumber the moved ones so far that little would be left are they taken out by a join.
+    Only the keys are read. data1's are taken out by a join, and the rest are sketched.
     """
-    migration = Migration(spark, input_dir)
-    frames = {
-        "expected": migration.in_scope(ACCOUNT),
-        "combined": migration.table("combined_account").where(none_of(ACCOUNT.other_kinds)),
-        "data1": migration.table("data1_account"),
-    }
-    unions = {
-        "expected": ["expected"],
-        "data1": ["data1"],
-        "with_combined": ["data1", "combined"],
-        "with_expected": ["data1", "expected"],
-        "everything": list(frames),
-    }
-    sizes = estimate_unions(frames, ACCOUNT.key, unions).first()
-    expected, actual = sizes.expected, sizes.with_combined - sizes.data1
-    either = expected + sizes.everything - sizes.with_expected
-    if actual < _MIN_SHARE * sizes.with_combined:
-        frames = dict(zip(("expected", "actual"), migration.sides(ACCOUNT, ACCOUNT.key)))
-        unions = {"actual": ["actual"], "either": list(frames)}
-        actual, either = estimate_unions(frames, ACCOUNT.key, unions).first()
+    frames = dict(zip(("expected", "actual"), Migration(spark, inputs).sides(ACCOUNT, ACCOUNT.key)))
+    unions = {"expected": ["expected"], "actual": ["actual"], "either": list(frames)}
+    expected, actual, either = estimate_unions(frames, ACCOUNT.key, unions).first()
     either = min(max(either, expected, actual), expected + actual)
     both = expected + actual - either
     estimates = {"expected": expected, "actual": actual, "either": either, "both": both}
     return literal_table(spark, estimates.items(), "measure string, estimate bigint")
 
 
-def approx_column_cardinality(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_column_cardinality(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate the distinct values in every column of all exports: keys, constants and codes."""
-    exports = Migration(spark, input_dir).exports()
+    exports = Migration(spark, inputs).exports()
     estimates = for_each(spark, lambda name: estimate_cardinalities(spread(exports[name])), exports)
     return stack_labelled("table_name", estimates)
 
 
-def approx_balance_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_balance_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare the spread of balances per currency, to catch faults of sign and scale."""
-    expected, actual = Migration(spark, input_dir).sides(ACCOUNT, "ccy", "balance")
+    expected, actual = Migration(spark, inputs).sides(ACCOUNT, "ccy", "balance")
     balances = {"expected": expected, "actual": actual}
     by = ["side", "ccy"]
     return estimate_quantiles(stack_labelled("side", balances), by, "balance", PERCENT_POINTS)
 
 
-def approx_frequent_values(spark: SparkSession, input_dir: str, one_in: int = 100) -> DataFrame:
+def approx_frequent_values(spark: SparkSession, inputs: Inputs, one_in: int = 100) -> DataFrame:
     """Find placeholders and dominant owners: values on 1% or more of a nearly unique column."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     return stack(
         estimate_frequent_values(migration.table(table), columns, one_in)
         for table, columns in NEARLY_UNIQUE.items()
@@ -89,14 +69,14 @@ def approx_frequent_values(spark: SparkSession, input_dir: str, one_in: int = 10
 
 
 def approx_mismatch_rates(
-    spark: SparkSession, input_dir: str, sample_keys: int = SAMPLE_KEYS, seed: int = 0
+    spark: SparkSession, inputs: Inputs, sample_keys: int = SAMPLE_KEYS, seed: int = 0
 ) -> DataFrame:
     """Estimate the share of accounts that is wrong in each column, from a sample of the keys.
 
     A hash of the key decides whether it is drawn. So all tables draw the same keys while they are
     read, each key is judged on all its rows, and only the sample is transformed and compared.
     """
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     tables = [
         migration.in_scope(ACCOUNT),
         migration.table("combined_account").where(none_of(ACCOUNT.other_kinds)),
