@@ -24,14 +24,13 @@ from mergeproof.functions.names import (
 )
 from mergeproof.functions.types import checksum_sql, text_sql
 from mergeproof.operators.completeness import ON_BOTH_SIDES, key_census
-from mergeproof.operators.grouping import select_alike, stack
+from mergeproof.operators.grouping import first_per_group, select_alike, stack
 from mergeproof.operators.joins import (
     drop_matching,
     join_lookup,
     join_many,
     keep_matching,
     measured,
-    thin_out,
 )
 from mergeproof.settings import GROUP_ROWS
 from mergeproof.sources.literals import literal_table
@@ -130,15 +129,16 @@ class Comparison:
     def narrowed(self, keys: DataFrame | None = None) -> "Comparison":
         """A comparison with the same exceptions, without the rows that their checksums clear.
 
-        Where most keys are in order, most rows are then never shuffled. The tables are read twice,
-        so this suits stored ones. ``keys`` is the result of ``check_keys``, if that is stored too.
+        Cleared rows are never turned into text or gathered, and while the other keys are few enough
+        to broadcast they aren't shuffled either. The tables are read twice, so this suits stored
+        ones. ``keys`` is the result of ``check_keys``, if that is stored too.
         """
         suspect = f"{ON_BOTH_SIDES} AND NOT alike"
         if keys is None:
             keys = self.check_keys()
             keys = materialize(keys.where(f"({suspect}) OR {_is_crowded(keys)}"))
         suspects = measured(keys.where(suspect))
-        sides = [thin_out(side, suspects, self.key) for side in self._sides]
+        sides = [keep_matching(side, suspects, self.key) for side in self._sides]
         return Comparison(*sides, self.key, self.columns, crowds=crowded_keys(keys.drop("alike")))
 
     def unmatched(self) -> DataFrame:
@@ -160,6 +160,22 @@ class Comparison:
             parts.append(self._beside_unmatched(values))
         return self._report(parts, "expected_value", "actual_value")
 
+    def enough_exceptions(self, size: int) -> DataFrame:
+        """Some of the exceptions: of each column at least ``size``, or all that it has.
+
+        Of crowded keys, only ``size`` unmatched values per column meet ``size`` actual rows each.
+        """
+        parts = [self._exceptions_in_groups]
+        if self._crowded_keys is not None:
+            place, identity = [*self.key, "_position"], [*self._key, "expected_value"]
+            by_lot = [F.xxhash64(*identity), *identity]
+            unmatched = first_per_group(self._unmatched_cells, "_position", by_lot, size, "_turn")
+            unmatched = materialize(unmatched.drop("_turn"))
+            values = keep_matching(self._crowded_values.where("NOT _is_expected"), unmatched, place)
+            shown = first_per_group(values, place, ["_value"], size, "_turn")
+            parts.append(unmatched.join(shown.withColumnRenamed("_value", "actual_value"), place))
+        return self._report(parts, "expected_value", "actual_value")
+
     def weighted_exceptions(self) -> DataFrame:
         """The exceptions, where a row may stand for several equal ones: ``occurrences`` many.
 

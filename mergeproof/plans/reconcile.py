@@ -17,7 +17,7 @@ from mergeproof.operators.completeness import (
 from mergeproof.operators.exceptions import all_clear, count_per_column, sample_per_column
 from mergeproof.operators.grouping import stack
 from mergeproof.plans.extract import actual_folder, extract_actual
-from mergeproof.plans.migration import Migration
+from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER, ENTITIES, Entity
 from mergeproof.plans.run import Run
 from mergeproof.plans.transform import transform_entity
@@ -128,14 +128,15 @@ def reconcile_table(
     key: Names,
     columns: Names | None = None,
     ignore: Names = (),
+    tested: str = "TRUE",
 ) -> DataFrame:
     """Test the run's written extract of ``table`` against its written transform.
 
-    Compares ``columns``, by default all shared ones, except those in ``ignore``. Writes all
-    reports and returns the exceptions.
+    Compares ``columns``, by default all shared ones, except those in ``ignore``, on the extracted
+    rows that meet the SQL condition ``tested``. Writes all reports and returns the exceptions.
     """
     expected = run.read(spark, f"transform/{table}")
-    actual = spark.read.parquet(actual_folder(run, table))
+    actual = spark.read.parquet(actual_folder(run, table)).where(tested)
     return Reports(run, table).full_test(Comparison(expected, actual, key, columns, ignore))
 
 
@@ -149,19 +150,19 @@ def reconcile_entity(migration: Migration, run: Run, entity: Entity) -> DataFram
     return Reports(run, entity.name).full_test(Comparison(*sides, entity.key, entity.compared))
 
 
-def reconcile_customer(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+def reconcile_customer(spark: SparkSession, inputs: Inputs, run: Run | None = None) -> DataFrame:
     """Extract, transform and test the customers; write all reports and return the exceptions."""
-    return reconcile_entity(Migration(spark, input_dir), run or Run.trial(spark), CUSTOMER)
+    return reconcile_entity(Migration(spark, inputs), run or Run.trial(spark), CUSTOMER)
 
 
-def reconcile_account(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+def reconcile_account(spark: SparkSession, inputs: Inputs, run: Run | None = None) -> DataFrame:
     """Extract, transform and test the accounts; write all reports and return the exceptions."""
-    return reconcile_entity(Migration(spark, input_dir), run or Run.trial(spark), ACCOUNT)
+    return reconcile_entity(Migration(spark, inputs), run or Run.trial(spark), ACCOUNT)
 
 
-def completeness_counts(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+def completeness_counts(spark: SparkSession, inputs: Inputs, run: Run | None = None) -> DataFrame:
     """Publish how many customers and accounts were expected, arrived, are missing or surplus."""
-    migration, run = Migration(spark, input_dir), run or Run.trial(spark)
+    migration, run = Migration(spark, inputs), run or Run.trial(spark)
 
     def figures(table: str) -> DataFrame:
         return Reports(run, table).completeness(migration.census(ENTITIES[table]))
@@ -169,23 +170,23 @@ def completeness_counts(spark: SparkSession, input_dir: str, run: Run | None = N
     return stack(for_each(spark, figures, ENTITIES).values())
 
 
-def keys_not_migrated(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+def keys_not_migrated(spark: SparkSession, inputs: Inputs, run: Run | None = None) -> DataFrame:
     """Publish the numbers of the accounts that were in scope but didn't arrive."""
-    census = Migration(spark, input_dir).census(ACCOUNT)
+    census = Migration(spark, inputs).census(ACCOUNT)
     return Reports(run or Run.trial(spark), ACCOUNT.name).not_migrated(census)
 
 
-def keys_not_in_scope(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+def keys_not_in_scope(spark: SparkSession, inputs: Inputs, run: Run | None = None) -> DataFrame:
     """Publish the numbers of the customers that arrived although they were not in scope."""
-    census = Migration(spark, input_dir).census(CUSTOMER)
+    census = Migration(spark, inputs).census(CUSTOMER)
     return Reports(run or Run.trial(spark), CUSTOMER.name).not_in_scope(census)
 
 
 def migrated_expected_rows(
-    spark: SparkSession, input_dir: str, run: Run | None = None
+    spark: SparkSession, inputs: Inputs, run: Run | None = None
 ) -> DataFrame:
     """Write the expected accounts whose number arrived, which are those whose values are tested."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     expected, missing = concurrently(
         spark,
         lambda: migration.expected(ACCOUNT),
@@ -195,25 +196,25 @@ def migrated_expected_rows(
 
 
 def exception_sample(
-    spark: SparkSession, input_dir: str, run: Run | None = None, size: int = SAMPLE_SIZE
+    spark: SparkSession, inputs: Inputs, run: Run | None = None, size: int = SAMPLE_SIZE
 ) -> DataFrame:
     """Publish up to 100 example exceptions for every account column that has any."""
-    exceptions = Migration(spark, input_dir).comparison(ACCOUNT).exceptions()
+    exceptions = Migration(spark, inputs).comparison(ACCOUNT).enough_exceptions(size)
     return Reports(run or Run.trial(spark), ACCOUNT.name).sample(exceptions, size)
 
 
-def exception_summary(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+def exception_summary(spark: SparkSession, inputs: Inputs, run: Run | None = None) -> DataFrame:
     """Write the customer exceptions and publish their count per column: which rules failed?"""
     reports = Reports(run or Run.trial(spark), CUSTOMER.name)
-    return reports.grouped(reports.exceptions(Migration(spark, input_dir).comparison(CUSTOMER)))
+    return reports.grouped(reports.exceptions(Migration(spark, inputs).comparison(CUSTOMER)))
 
 
-def reconcile_mixed_types(spark: SparkSession, input_dir: str, run: Run | None = None) -> DataFrame:
+def reconcile_mixed_types(spark: SparkSession, inputs: Inputs, run: Run | None = None) -> DataFrame:
     """Compare overdraft limits by value: free text in data2, numbers after the move.
 
     Also writes the list of columns with their types on both sides, which shows all retyped ones.
     """
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     source, combined = migration.tables("data2_account", "combined_account").values()
     moved = migration.moved(ACCOUNT, ACCOUNT.key, "od_limit")
     problems, _ = concurrently(
