@@ -11,10 +11,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mergeproof.errors import RuleError
-from mergeproof.functions.names import Names, as_list, as_pairs, require_columns
+from mergeproof.functions.names import Names, all_quoted, as_list, as_pairs, require_columns
 from mergeproof.operators import cleanse, fill, mapping
+from mergeproof.operators.joins import is_small, join_lookup
+from mergeproof.sources.scratch import materialize
 
 Rule = Mapping[str, Any]
 
@@ -40,6 +43,8 @@ _EDITING = (
     cleanse.blank_repeated,
 )
 OPERATORS = {operator.__name__: operator for operator in (*_WRITING, *_EDITING)}
+# These look values up in a table that grows with the data, which shuffles the rows of a large one.
+_SHUFFLING = (mapping.renumber, cleanse.disambiguate, cleanse.blank_repeated)
 
 
 def _named(rule: Rule, *arguments: str) -> list[str]:
@@ -105,12 +110,47 @@ def check_rules(
 def apply_rules(
     frame: DataFrame, rules: Sequence[Rule], tables: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
-    """Apply ``rules`` in order, each to the result of those before, after checking them all."""
+    """Apply ``rules`` in order, each to the result of those before, after checking them all.
+
+    Where several rules would each shuffle a large table, they work on their own columns alone,
+    and the whole rows are shuffled once to pick up the results.
+    """
     tables = tables or {}
     check_rules(frame.columns, rules, tables)
+    shuffling = [turn for turn, rule in enumerate(rules) if OPERATORS[rule["rule"]] in _SHUFFLING]
+    if len(shuffling) < 2 or is_small(frame):
+        return _apply_each(frame, rules, tables)
+    first, end = shuffling[0], shuffling[-1] + 1
+    frame = _apply_apart(_apply_each(frame, rules[:first], tables), rules[first:end], tables)
+    return _apply_each(frame, rules[end:], tables)
+
+
+def _apply_each(
+    frame: DataFrame, rules: Sequence[Rule], tables: Mapping[str, DataFrame]
+) -> DataFrame:
     for rule in rules:
         arguments = _arguments(rule)
         if "table" in arguments:
             arguments["table"] = tables[arguments["table"]]
         frame = OPERATORS[rule["rule"]](frame, **arguments)
     return frame
+
+
+def _apply_apart(
+    frame: DataFrame, rules: Sequence[Rule], tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Rows that agree in all that the rules read get the same results, so that is the join key."""
+    read = {name.lower() for rule in rules for name in columns_read(rule)}
+    written = {name.lower(): name for rule in rules for name in columns_written(rule)}.values()
+    given = all_quoted(name for name in frame.columns if name.lower() in read)
+    keyed = frame.withColumn("_given", F.struct(*given))
+    narrow = keyed.select("_given", *given)
+    for rule in rules:
+        if OPERATORS[rule["rule"]] in _SHUFFLING:
+            # Such a rule reads its input more than once.
+            narrow = materialize(narrow)
+        narrow = _apply_each(narrow, [rule], tables)
+    aliases = {name: f"_result{position}" for position, name in enumerate(written)}
+    results = narrow.select("_given", *all_quoted(aliases)).toDF("_given", *aliases.values())
+    joined = join_lookup(keyed, materialize(results.distinct()), "_given", assign=aliases)
+    return joined.drop("_given")
