@@ -7,7 +7,7 @@ from mergeproof.errors import MigrationError
 from mergeproof.functions.names import Names, all_quoted
 from mergeproof.operators.compare import Comparison
 from mergeproof.operators.joins import join_lookup, keep_matching
-from mergeproof.plans.migration import Migration
+from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.rulebook import ACCOUNT
 from mergeproof.plans.run import Run
 from mergeproof.plans.transform import transform_entity
@@ -52,21 +52,21 @@ class VerdictLedger:
     def changes(self, load_no: int) -> DataFrame:
         """The keys whose verdict a later load changed: ``verdict_before`` and ``verdict_after``."""
 
-        def verdicts(before: int, name: str) -> DataFrame:
-            stored = self.verdicts.read(before)
+        def verdicts(stored: DataFrame, name: str) -> DataFrame:
             return stored.select(*all_quoted(self.key), F.col("verdict").alias(name))
 
-        before, after = verdicts(load_no, "verdict_before"), verdicts(load_no + 1, "verdict_after")
+        before = verdicts(self.verdicts.read(before=load_no), "verdict_before")
+        after = verdicts(self.verdicts.written_by(load_no), "verdict_after")
         both = join_lookup(after, before, self.key)
         changed = both.where("verdict_before IS DISTINCT FROM verdict_after")
         return changed.select(*all_quoted(self.key), "verdict_before", "verdict_after")
 
 
 def reconcile_incremental(
-    spark: SparkSession, input_dir: str, run: Run | None = None, cutoff: str = FIRST_LOAD_END
+    spark: SparkSession, inputs: Inputs, run: Run | None = None, cutoff: str = FIRST_LOAD_END
 ) -> DataFrame:
     """Judge the accounts that landed before ``cutoff``, add the rest, and list changed verdicts."""
-    migration, run = Migration(spark, input_dir), run or Run.trial(spark)
+    migration, run = Migration(spark, inputs), run or Run.trial(spark)
     expected = transform_entity(migration, run, ACCOUNT)
     ledger = VerdictLedger(run.folder("ledger/account"), expected, ACCOUNT.key, ACCOUNT.compared)
     landed = migration.actual(ACCOUNT)

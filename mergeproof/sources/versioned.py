@@ -60,6 +60,13 @@ class VersionedTable:
         rows = self.spark.read.load(paths, "parquet", self.schema, basePath=self.folder)
         return rows.drop("version") if len(versions) == 1 else self._newest_rows(rows)
 
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that ``version`` stored, which include all that it changed."""
+        versions = self._versions(before=version + 1)
+        if not versions or versions[0][0] != version:
+            raise MigrationError(f"no finished version {version} of a table in {self.folder}")
+        return self.spark.read.load(self._path(*versions[0]), "parquet", self.schema)
+
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
         if not self.has(version):
