@@ -2,13 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mergeproof.functions.names import Names, all_quoted, as_list, column
 from mergeproof.operators.grouping import tally
 from mergeproof.operators.joins import join_lookup
 
+# A wait is cut into this many moments.
+_MOMENTS = 4096
+
+
+def period_of(time: Column, length: timedelta) -> Column:
+    """The number of the period of this length in which a ``timestamp_ntz`` lies."""
+    # A plain subtraction, since timestampdiff would pass through the session's time zone.
+    return F.call_function("div", time - F.expr("TIMESTAMP_NTZ '0001-01-01'"), F.lit(length))
+
 
 def first_within(
     events: DataFrame, answers: DataFrame, key: Names, asked: str, answered: str, wait: timedelta
@@ -16,8 +25,8 @@ def first_within(
     """``events`` with the earliest ``answered`` time of their key from ``asked`` to ``wait`` later.
 
     Both ends count, and the time is null without such an answer. Instead of pairing all events of
-    a key with all its answers, the distinct instants are sorted. They are sorted in periods of
-    length ``wait``, so no task gets the whole history of a busy key.
+    a key with all its answers, the distinct instants are sorted, each short moment by itself.
+    Only the first answer of a moment is handed back to earlier ones, so a busy key is spread.
     """
     keys = all_quoted(key)
 
@@ -27,15 +36,25 @@ def first_within(
     points = tally(
         [*as_list(key), "_at"], _asks=instants(events, asked), _answers=instants(answers, answered)
     )
-    # A plain subtraction, since timestampdiff would pass through the session's time zone.
-    since_epoch = F.expr("_at - TIMESTAMP_NTZ '1970-01-01'")
-    period = F.call_function("div", since_epoch, F.lit(wait))
+    points = points.withColumns(
+        {
+            "_moment": period_of(F.col("_at"), wait // _MOMENTS + timedelta(microseconds=1)),
+            "_answer": F.when(F.col("_answers") > 0, F.col("_at")),
+        }
+    )
+    moments = points.groupBy(*keys, "_moment").agg(F.min("_answer").alias("_answer"))
     # An answer may be meant for an event of the period before its own.
-    periods_back = F.explode(F.expr("IF(_answers > 0, array(0, 1), array(0))"))
-    placed = points.withColumn("_back", periods_back).withColumn("_period", period - F.col("_back"))
-    latest_first = Window.partitionBy(*keys, "_period").orderBy(F.desc("_at"))
-    next_answer = F.min(F.when(F.col("_answers") > 0, F.col("_at"))).over(latest_first)
-    matches = placed.withColumn("_next", next_answer).where("_back = 0 AND _asks > 0")
+    periods_back = F.explode(F.expr("IF(_answer IS NULL, array(0), array(0, 1))"))
+    period = F.expr(f"_moment DIV {_MOMENTS} - _back")
+    later_moments = Window.partitionBy(*keys, period).orderBy(F.desc("_moment"))
+    later = F.min("_answer").over(later_moments.rowsBetween(Window.unboundedPreceding, -1))
+    carried = moments.withColumn("_back", periods_back).withColumn("_later", later)
+    carried = carried.where("_back = 0").select(*keys, "_moment", "_later")
+
+    own_moment = Window.partitionBy(*keys, "_moment").orderBy(F.desc("_at"))
+    asks = points.withColumn("_next", F.min("_answer").over(own_moment)).where("_asks > 0")
+    matches = asks.join(carried, [*as_list(key), "_moment"])
+    matches = matches.withColumn("_next", F.coalesce("_next", "_later"))
     in_time = matches.where(F.col("_next") <= F.col("_at") + F.lit(wait))
     found = in_time.select(*keys, F.col("_at").alias(asked), F.col("_next").alias(answered))
     return join_lookup(events, found, [*as_list(key), asked])

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,9 @@ from mergeproof.errors import MigrationError
 from mergeproof.sources.files import locate
 from mergeproof.sources.sinks import write_folder
 
+# The scratch tables that were made in the innermost ``scratch_scope``, if there is one.
+_scoped: ContextVar[list | None] = ContextVar("scratch_tables", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -34,5 +40,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = scratch_folder(frame.sparkSession, "step")
     stored = write_folder(frame, folder)
     system, location = locate(frame.sparkSession, folder)
-    system.deleteOnExit(location)
+    if (made := _scoped.get()) is None:
+        system.deleteOnExit(location)
+    else:
+        made.append((system, location))
     return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Drop the tables that ``materialize`` makes in this block as soon as the block ends."""
+    made = []
+    token = _scoped.set(made)
+    try:
+        yield
+    finally:
+        _scoped.reset(token)
+        for system, location in made:
+            system.delete(location, True)

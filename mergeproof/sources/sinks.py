@@ -85,16 +85,16 @@ def append_batch(frame: DataFrame, folder: str, batch_no: int, *labels: str) ->
     """
     writer = _writer(frame.withColumn(BATCH, F.lit(batch_no)), "overwrite")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*labels, BATCH).save(folder)
-    return read_batches(frame.sparkSession, folder, frame.schema, batch_no)
+    return read_batches(frame.sparkSession, folder, frame.schema, [batch_no])
 
 
 def read_batches(
-    spark: SparkSession, folder: str, schema: StructType, batch_no: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, batches: Sequence[int] | None = None
 ) -> DataFrame:
-    """The rows of all batches in ``folder``, or of one; no rows if nothing was added yet."""
+    """The rows of all batches in ``folder``, or of some; no rows if nothing was added yet."""
     if not exists(spark, folder):
         return literal_table(spark, [], schema)
     rows = spark.read.schema(StructType([*schema, StructField(BATCH, LongType())])).parquet(folder)
-    if batch_no is not None:
-        rows = rows.where(F.col(BATCH) == batch_no)
+    if batches is not None:
+        rows = rows.where(F.col(BATCH).isin(list(batches)))
     return rows.selectExpr(*all_quoted(schema.names))

@@ -1,6 +1,7 @@
 """Extract, transform and test of accounts, applied to files as they arrive.
 
-Every batch goes through the same operators as a whole table does, so the results are equal.
+Every batch goes through the same operators as a whole table does, so the results are equal. What
+it is joined with is worked out once per run, and cut down to the batch's keys first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from mergeproof.operators.compare import Comparison, crowded_keys
 from mergeproof.operators.completeness import key_census
 from mergeproof.operators.grouping import stack
 from mergeproof.operators.joins import keep_matching
+from mergeproof.operators.mapping import resolve_entries
 from mergeproof.operators.rules import apply_rules
 from mergeproof.operators.split import ORIGIN, tag_origin
-from mergeproof.plans.migration import Migration, none_of
+from mergeproof.plans.migration import Inputs, Migration, none_of
 from mergeproof.plans.rulebook import ACCOUNT, DATA1, DATA2
 from mergeproof.plans.run import Run
 from mergeproof.sources.literals import literal_table
@@ -21,18 +23,21 @@ from mergeproof.sources.scratch import materialize
 from mergeproof.sources.sinks import append_batch, read_batches
 from mergeproof.sources.versioned import VersionedTable
 from mergeproof.streaming.arrivals import UNTIL_CAUGHT_UP, Pace, process_batches, read_inbox
+from mergeproof.streaming.fixed import FixedSide
 
 _COUNTS_SCHEMA = "column_name string, rows_checked bigint, rows_failed bigint"
 
 
 def extract_arriving_accounts(
-    spark: SparkSession, input_dir: str, inbox: str, run: Run, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession, inputs: Inputs, inbox: str, run: Run, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Append arriving combined accounts to a folder per origin. Returns all rows so far."""
-    known = Migration(spark, input_dir).table("data1_account", ACCOUNT.key)
+    numbers = Migration(spark, inputs).table("data1_account", ACCOUNT.key)
+    residents = FixedSide(spark, run, "stream/fixed/data1_accounts", ACCOUNT.key, numbers.distinct)
     folder = run.folder("stream/extract/account")
 
     def split(batch: DataFrame, batch_no: int) -> None:
+        known = materialize(residents.rows_for(batch))
         append_batch(tag_origin(batch, known, ACCOUNT.key, DATA1, DATA2), folder, batch_no, ORIGIN)
 
     stream = read_inbox(spark, inbox, "combined_account", pace)
@@ -42,14 +47,20 @@ def extract_arriving_accounts(
 
 
 def transform_arriving_accounts(
-    spark: SparkSession, input_dir: str, inbox: str, run: Run, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession, inputs: Inputs, inbox: str, run: Run, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Append the expected form of arriving data2 accounts to a folder. Returns all rows so far."""
-    tables = Migration(spark, input_dir).lookup_tables(ACCOUNT.rules)
+    tables = Migration(spark, inputs).lookup_tables(ACCOUNT.rules)
     folder = run.folder("stream/transform/account")
 
+    def resolve_owners() -> DataFrame:
+        return resolve_entries(tables["owners"], "cust_no", ["customer_type", "dest_customer"])
+
+    owners = FixedSide(spark, run, "stream/fixed/owners", "cust_no", resolve_owners)
+
     def transform(batch: DataFrame, batch_no: int) -> None:
-        expected = apply_rules(batch, ACCOUNT.rules, tables).selectExpr(*ACCOUNT.columns)
+        needed = {**tables, "owners": materialize(owners.rows_for(batch))}
+        expected = apply_rules(batch, ACCOUNT.rules, needed).selectExpr(*ACCOUNT.columns)
         append_batch(expected, folder, batch_no)
 
     stream = read_inbox(spark, inbox, "data2_account", pace)
@@ -58,18 +69,19 @@ def transform_arriving_accounts(
     return read_batches(spark, folder, in_scope.schema)
 
 
-def _stored_expectation(migration: Migration, run: Run) -> DataFrame:
+def _stored_expectation(migration: Migration, run: Run) -> FixedSide:
     """The expected accounts, which are worked out when the check first starts and then kept."""
-    stored = VersionedTable(migration.spark, run.folder("stream/test/account/expected"))
-    if not stored.has(0):
+
+    def expected() -> DataFrame:
         # Without data1's numbers here, no batch has to be held against data1 again.
-        stored.replace(migration.not_from_data1(migration.expected(ACCOUNT), ACCOUNT), 0)
-    return stored.read()
+        return migration.not_from_data1(migration.expected(ACCOUNT), ACCOUNT)
+
+    return FixedSide(migration.spark, run, "stream/fixed/expected_accounts", ACCOUNT.key, expected)
 
 
-def _check_batch(landed: DataFrame, expected: DataFrame, folder: str, batch_no: int) -> DataFrame:
+def _check_batch(landed: DataFrame, expected: FixedSide, folder: str, batch_no: int) -> DataFrame:
     """Append the failed values of one batch to ``folder``; return what it adds to the counts."""
-    wanted = keep_matching(expected, landed, ACCOUNT.key)
+    wanted = materialize(expected.rows_for(landed))
     # The landed rows take the expected side's place: theirs are the values to be found.
     census = materialize(key_census(landed, wanted, ACCOUNT.key).where("actual_rows > 0"))
     checked = keep_matching(landed, census, ACCOUNT.key)
@@ -88,14 +100,14 @@ def _check_batch(landed: DataFrame, expected: DataFrame, folder: str, batch_no:
 
 
 def check_arriving_accounts(
-    spark: SparkSession, input_dir: str, inbox: str, run: Run, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession, inputs: Inputs, inbox: str, run: Run, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Check each moved account as it lands, and return the running counts per column.
 
     A row fails a column if no expected row of its key has its value there. Failed values are
     appended to ``stream/test/account/exceptions`` with their key, column and number of rows.
     """
-    expected = _stored_expectation(Migration(spark, input_dir), run)
+    expected = _stored_expectation(Migration(spark, inputs), run)
     exceptions = run.folder("stream/test/account/exceptions")
     counts = VersionedTable(spark, run.folder("stream/test/account/counts"), schema=_COUNTS_SCHEMA)
     zeros = literal_table(spark, [(name, 0, 0) for name in ACCOUNT.compared], _COUNTS_SCHEMA)

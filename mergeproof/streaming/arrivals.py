@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mergeproof.plans.run import Run
 from mergeproof.sources.schemas import SCHEMAS
+from mergeproof.sources.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -43,9 +44,17 @@ def process_batches(
     pace: Pace,
     mode: str = "append",
 ) -> None:
-    """Call ``handle`` with each batch and its number. It must be safe to call twice with both."""
+    """Call ``handle`` with each batch and its number. It must be safe to call twice with both.
+
+    The scratch tables of a batch are dropped when it is done.
+    """
+
+    def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_no)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy).trigger(**trigger)
     query = writer.option("checkpointLocation", run.folder(f"checkpoints/{job}")).start()
     try:
         query.awaitTermination()

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergeproof.functions.uploads import last_attempt
-from mergeproof.operators.asof import first_within
+from mergeproof.operators.asof import first_within, period_of
 from mergeproof.operators.grouping import stack
-from mergeproof.operators.joins import keep_matching, measured
+from mergeproof.operators.joins import keep_matching
 from mergeproof.plans.rulebook import ACCOUNT
 from mergeproof.plans.run import Run
+from mergeproof.sources.scratch import materialize
 from mergeproof.sources.sinks import append_batch, read_batches
 from mergeproof.sources.versioned import VersionedTable
 from mergeproof.streaming.arrivals import (
@@ -34,8 +35,8 @@ _LANDINGS_SCHEMA = (
 )
 
 
-def _attempts(spark: SparkSession, inbox: str, pace: Pace) -> DataFrame:
-    """The upload log as a stream in which every attempt comes once."""
+def _once_each(log: DataFrame) -> DataFrame:
+    """A stream of log rows with every attempt once. Filters can't pass this, so they go first."""
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -43,7 +44,6 @@ def _attempts(spark: SparkSession, inbox: str, pace: Pace) -> DataFrame:
             yield batch.take(pc.index_in(ids.unique(), ids))
 
     # On a stream, dropDuplicates sends all copies of a row to one task, so most are dropped before.
-    log = read_inbox(spark, inbox, "upload_log", pace)
     return log.mapInArrow(without_copies, log.schema).dropDuplicates(["upload_id"])
 
 
@@ -68,7 +68,8 @@ def follow_upload_progress(
         "make_timestamp_ntz(year(uploaded_at), month(uploaded_at), day(uploaded_at),"
         " hour(uploaded_at), 0, 0) AS hour_start"
     )
-    hours = _attempts(spark, inbox, pace).groupBy("run_name", "entity", hour_start)
+    log = read_inbox(spark, inbox, "upload_log", pace).drop("record_key", "error_code")
+    hours = _once_each(log).groupBy("run_name", "entity", hour_start)
     figures = hours.agg(
         F.expr("count(*) AS attempts"),
         F.expr("count_if(upload_status = 'P') AS processed"),
@@ -85,7 +86,8 @@ def follow_upload_state(
 ) -> DataFrame:
     """Keep the latest attempt and the number of attempts of every record, and return them."""
     record = ["run_name", "entity", "record_key"]
-    records = _attempts(spark, inbox, pace).where("record_key IS NOT NULL").groupBy(*record)
+    log = read_inbox(spark, inbox, "upload_log", pace).where("record_key IS NOT NULL")
+    records = _once_each(log).groupBy(*record)
     states = records.agg(last_attempt().alias("last"), F.count("*").alias("attempts"))
     states = states.select(
         *record,
@@ -110,7 +112,7 @@ def follow_upload_landings(
     ``landed_at`` is null while no row of the account has appeared within ``deadline`` of the
     upload. Either side may arrive first. Spark's own join of two streams would need a watermark
     to report the uploads that never land, and would keep all rows of a key in one task. Here both
-    sides are added to a stored history, and the keys that a batch touches are matched again.
+    sides are added to a stored history, of which a batch reads only the periods next to its own.
     """
     log = read_inbox(spark, log_inbox, "upload_log", pace)
     ours = (F.col("entity") == ACCOUNT.name) & (F.col("run_name") == run.name)
@@ -123,14 +125,13 @@ def follow_upload_landings(
             accounts.selectExpr("cust_ac_no AS record_key", "modified_at AS seen_at"),
         ]
     ).dropna(subset=["record_key", "seen_at"])
-    history = run.folder("stream/upload_landings/events")
+    events = events.withColumn("period", period_of(F.col("seen_at"), deadline))
+    history = run.folder("stream/upload_landings/history")
     results = run.folder("stream/upload_landings/results")
     table = VersionedTable(spark, results, "upload_id", _LANDINGS_SCHEMA)
 
     def match(batch: DataFrame, batch_no: int) -> None:
-        news = append_batch(batch, history, batch_no)
-        so_far = read_batches(spark, history, events.schema)
-        touched = measured(keep_matching(so_far, news, "record_key")) if batch_no else news
+        touched = materialize(record_events(batch, history, batch_no))
         sent = touched.where("upload_id IS NOT NULL").withColumnRenamed("seen_at", "uploaded_at")
         landed = touched.where("upload_id IS NULL").withColumnRenamed("seen_at", "landed_at")
         matched = first_within(
@@ -140,3 +141,25 @@ def follow_upload_landings(
 
     process_batches(events, match, run, "upload_landings", pace)
     return table.read()
+
+
+def record_events(batch: DataFrame, history: str, batch_no: int) -> DataFrame:
+    """Store a batch; return the uploads that it can affect and the landings that can answer them.
+
+    Events are stored in the order of their ``period``, and an index lists the periods of each
+    batch. So other batches and row groups aren't read. Only periods with uploads matter, which
+    are as few as the hours of a cut-over.
+    """
+    news = append_batch(batch.sortWithinPartitions("period"), f"{history}/events", batch_no)
+    entries = news.groupBy("period").agg(F.count("upload_id").alias("uploads"))
+    own = append_batch(entries.withColumn("holder", F.lit(batch_no)), f"{history}/index", batch_no)
+    index = read_batches(batch.sparkSession, f"{history}/index", own.schema)
+
+    reached = own.selectExpr("explode(array(period - 1, period)) AS period")
+    affected = keep_matching(index.where("uploads > 0"), reached, "period")
+    [asking] = affected.agg(F.collect_set("period")).first()
+    is_needed = F.col("period").isin([*asking, *[period + 1 for period in asking]])
+    [holders] = index.where(is_needed).agg(F.collect_set("holder")).first()
+    stored = read_batches(batch.sparkSession, f"{history}/events", batch.schema, holders)
+    nearby = stored.where(is_needed & (F.isnull("upload_id") | F.col("period").isin(asking)))
+    return keep_matching(nearby, news, "record_key")
