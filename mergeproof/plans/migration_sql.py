@@ -123,7 +123,7 @@ customer_moves AS (
     FROM counted_customers c),
 expected_customers AS (SELECT * EXCLUDE (old) FROM customer_moves)"""
 
-EXPECTED_ACCOUNTS = f"""{ACCOUNTS_IN_SCOPE},
+ACCOUNT_RULES = f"""
 owned_accounts AS (
     SELECT *, s AS old, {new_code("STATUS", "s.acc_status")} AS new_status,
         (SELECT min(customer_type) FROM data2_customer WHERE customer_no = s.cust_no) AS owner_type
@@ -152,6 +152,14 @@ account_moves AS (
     LEFT JOIN status_gl g ON g.account_class = new_class AND g.acc_status = new_status),
 expected_accounts AS (SELECT {", ".join(ACCOUNT_COLUMNS)} FROM account_moves)"""
 
+EXPECTED_ACCOUNTS = f"{ACCOUNTS_IN_SCOPE}, {ACCOUNT_RULES}"
+
+EXPECTED_TERM_DEPOSITS = f"""
+scoped_accounts AS (
+    SELECT * FROM data2_account
+    WHERE record_stat = 'O' AND account_type = 'Y' AND branch_code NOT IN ('111', '222')),
+{ACCOUNT_RULES}"""
+
 CUSTOMER_SIDES = f"{EXPECTED_CUSTOMERS}, {ACTUAL_CUSTOMERS}"
 ACCOUNT_SIDES = f"{EXPECTED_ACCOUNTS}, {ACTUAL_ACCOUNTS}"
 

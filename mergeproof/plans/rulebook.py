@@ -1,7 +1,7 @@
 """The agreed business rules of the merger: what is in scope, and how its values change."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from mergeproof.errors import RuleError
 from mergeproof.operators.rules import Rule
@@ -232,3 +232,7 @@ ACCOUNT = Entity(
     },
 )
 ENTITIES = {entity.name: entity for entity in (CUSTOMER, ACCOUNT)}
+
+# Term deposits lie in the account exports and follow the account rules, but are tested apart.
+IS_TERM_DEPOSIT = f"account_type <=> '{TERM_DEPOSIT}'"
+TERM_DEPOSITS = replace(ACCOUNT, other_kinds={"other_account": f"NOT {IS_TERM_DEPOSIT}"})

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mergeproof.functions.names import Names, all_quoted, require_columns
 from mergeproof.operators.rules import Rule
-from mergeproof.plans.migration import Migration
-from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER, DATA2, Entity
+from mergeproof.plans.migration import Inputs, Migration
+from mergeproof.plans.rulebook import ACCOUNT, CUSTOMER, DATA2, TERM_DEPOSITS, Entity
 from mergeproof.plans.run import Run
 from mergeproof.sources.layout import spread
 
@@ -62,7 +62,7 @@ def transform_table(
 
 def transform_customer(
     spark: SparkSession,
-    input_dir: str,
+    inputs: Inputs,
     run: Run | None = None,
     sheets: Mapping[str, str] | None = None,
     files: int | None = None,
@@ -72,13 +72,13 @@ def transform_customer(
     They get new numbers and codes, unique short names, merged address lines and defaults.
     Identity documents that several of them share are blanked.
     """
-    migration = Migration(spark, input_dir, sheets)
+    migration = Migration(spark, inputs, sheets)
     return transform_entity(migration, run or Run.trial(spark), CUSTOMER, files)
 
 
 def transform_account(
     spark: SparkSession,
-    input_dir: str,
+    inputs: Inputs,
     run: Run | None = None,
     sheets: Mapping[str, str] | None = None,
     files: int | None = None,
@@ -87,17 +87,30 @@ def transform_account(
 
     They get a new product, type, ledger lines, codes and owner number, and cleaned addresses.
     """
-    migration = Migration(spark, input_dir, sheets)
+    migration = Migration(spark, inputs, sheets)
     return transform_entity(migration, run or Run.trial(spark), ACCOUNT, files)
 
 
+def transform_term_deposit(
+    spark: SparkSession,
+    inputs: Inputs,
+    run: Run | None = None,
+    sheets: Mapping[str, str] | None = None,
+    files: int | None = None,
+) -> DataFrame:
+    """Write data2's open term deposits as they should look in data1, by the account rules."""
+    migration, run = Migration(spark, inputs, sheets), run or Run.trial(spark)
+    require_columns(migration.source(ACCOUNT).columns, ACCOUNT.columns, f"{DATA2}_{ACCOUNT.name}")
+    return run.save("transform/term_deposit", migration.expected(TERM_DEPOSITS), files)
+
+
 def apply_rule_list(
     spark: SparkSession,
-    input_dir: str,
+    inputs: Inputs,
     rules: Sequence[Rule] = FACILITY_RULES,
     table: str = "data2_account",
     columns: Names = FACILITY_COLUMNS,
 ) -> DataFrame:
     """Apply a list of rules to any input table; by default, derive the accounts' facilities."""
-    migration = Migration(spark, input_dir)
+    migration = Migration(spark, inputs)
     return migration.apply(migration.table(table), rules).selectExpr(*all_quoted(columns))

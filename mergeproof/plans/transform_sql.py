@@ -1,10 +1,16 @@
 """What the jobs in ``transform`` must return, in DuckDB's SQL."""
 
-from mergeproof.plans.migration_sql import EXPECTED_ACCOUNTS, EXPECTED_CUSTOMERS, new_code
+from mergeproof.plans.migration_sql import (
+    EXPECTED_ACCOUNTS,
+    EXPECTED_CUSTOMERS,
+    EXPECTED_TERM_DEPOSITS,
+    new_code,
+)
 
 TRANSFORM_CUSTOMER_SQL = f"WITH {EXPECTED_CUSTOMERS} FROM expected_customers"
 
 TRANSFORM_ACCOUNT_SQL = f"WITH {EXPECTED_ACCOUNTS} FROM expected_accounts"
+TRANSFORM_TERM_DEPOSIT_SQL = f"WITH {EXPECTED_TERM_DEPOSITS} FROM expected_accounts"
 
 APPLY_RULE_LIST_SQL = f"""
 SELECT cust_ac_no, {new_code("CURRENCY", "a.ccy")} AS ccy,
