@@ -3,10 +3,19 @@
 from collections.abc import Callable
 
 from mergeproof.learning import linkage, rejects, root_causes
-from mergeproof.plans import extract, incremental, reconcile, regression, repair, validate
+from mergeproof.plans import (
+    extract,
+    incremental,
+    reconcile,
+    regression,
+    repair,
+    transform,
+    validate,
+)
 from mergeproof.reports import (
     estimates,
     findings,
+    history,
     readiness,
     relations,
     rule_effects,
@@ -19,9 +28,10 @@ def _by_name(*functions: Callable) -> dict[str, Callable]:
     return {function.__name__: function for function in functions}
 
 
-# Functions of a session, the input folder and a run, to which they write their own outputs.
+# Functions of a session, the inputs and a run, to which they write their own outputs.
 JOBS = _by_name(
     validate.validate_account_load,
+    transform.transform_term_deposit,
     reconcile.completeness_counts,
     reconcile.keys_not_migrated,
     reconcile.keys_not_in_scope,
@@ -34,7 +44,7 @@ JOBS = _by_name(
     repair.repair_accounts,
 )
 
-# Functions of a session and the input folder, which only return their result.
+# Functions of a session and the inputs, which only return their result.
 REPORTS = _by_name(
     readiness.scope_waterfall,
     readiness.duplicate_keys,
@@ -72,6 +82,8 @@ REPORTS = _by_name(
     findings.exception_patterns,
     findings.audit_sample,
     findings.infer_code_mapping,
+    history.exception_attribution,
+    history.exception_trend,
     extract.split_by_mapping,
     regression.whole_row_diff,
     rejects.predict_upload_rejects,

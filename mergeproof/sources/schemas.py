@@ -58,6 +58,8 @@ SCHEMAS = {
     "class_mapping": _schema("source_class", "customer_type", "dest_class"),
     "class_attributes": _schema("account_class", "ac_class_type", "class_desc"),
     "status_gl": _schema("account_class", "acc_status", "dr_gl", "cr_gl"),
+    "pilot_combined_customer": _schema(*CUSTOMER_COLUMNS, "maker_id"),
+    "pilot_combined_account": _schema(*ACCOUNT_COLUMNS, "od_limit", "maker_id"),
 }
 
 
