@@ -15,8 +15,14 @@ import mergeproof
 from mergeproof.errors import MigrationError, RuleError
 from mergeproof.jobs import JOBS, REPORTS
 from mergeproof.operators.compare import Comparison
-from mergeproof.plans.extract import extract_by_upload, extract_table, separate_kinds
-from mergeproof.plans.migration import Migration
+from mergeproof.plans import further
+from mergeproof.plans.extract import (
+    extract_by_keys,
+    extract_by_upload,
+    extract_table,
+    separate_kinds,
+)
+from mergeproof.plans.migration import InputLayout, Migration
 from mergeproof.plans.previews import preview_step
 from mergeproof.plans.reconcile import Reports, reconcile_table
 from mergeproof.plans.rehearsal import migration_run, record_sign_off
@@ -25,6 +31,7 @@ from mergeproof.plans.run import Run, log
 from mergeproof.plans.transform import transform_entity, transform_table
 from mergeproof.reports.readiness import mapping_conflicts
 from mergeproof.session import build_session
+from mergeproof.sources.sheets import Sheet
 from mergeproof.sources.views import register_views
 from mergeproof.streaming import accounts, uploads
 from mergeproof.streaming.arrivals import Pace
@@ -40,6 +47,14 @@ def _named_path(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _named_headings(text: str) -> tuple[str, list[str]]:
+    name, _, headings = text.partition("=")
+    if headings.count(",") != 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=OLD,NEW")
+    return name, headings.split(",")
+
+
+_SPLITS = {"data1": extract_table, "upload": extract_by_upload, "keys": extract_by_keys}
 _NAMED_PATHS = dict(type=_named_path, action="append", default=[])
 _OPTIONS = {
     "input": dict(required=True, help="folder with one <table>.parquet per input table"),
@@ -48,9 +63,17 @@ _OPTIONS = {
     "database": dict(default=Run.database, help="catalog database for the report tables"),
     "table": dict(required=True, help="customer, account or the name of a further table"),
     "key": dict(nargs="+", help="key columns; known already for customer and account"),
-    "by": dict(choices=["data1", "upload"], default="data1", help="whose keys tell the origin"),
+    "by": dict(
+        choices=_SPLITS,
+        default="data1",
+        help="what tells the origin: data1's export, the upload log or the table upload_<table>",
+    ),
     "files": dict(type=int, help="number of files to write; by default Spark chooses"),
     "sheet": dict(**_NAMED_PATHS, help="NAME=PATH of a mapping sheet that is a CSV file"),
+    "headings": dict(
+        _NAMED_PATHS, type=_named_headings, help="NAME=OLD,NEW: the code columns of a CSV sheet"
+    ),
+    "job": dict(type=Path, required=True, help="JSON file that describes a further table"),
     "path": dict(**_NAMED_PATHS, help="NAME=PATH of an input table that lies elsewhere"),
     "expected": dict(required=True, help="Parquet file or folder with the expected rows"),
     "actual": dict(required=True, help="Parquet file or folder with the actual rows"),
@@ -67,13 +90,22 @@ _OPTIONS = {
     "every": dict(help="keep watching at this interval, such as '1 minute'"),
     "max-files": dict(type=int, help="the most files to take in one batch"),
 }
-_SOURCES = ("input", "path", "sheet")
+_SOURCES = ("input", "path", "sheet", "headings")
 _RUN = ("output", "run", "database")
 _STREAM = ("inbox", *_RUN, "every", "max-files")
 
 
+def _inputs(args: Namespace) -> InputLayout:
+    sheets = dict(args.sheet)
+    for name, headings in dict(args.headings).items():
+        if name not in sheets:
+            raise MigrationError(f"--headings {name} needs --sheet {name}")
+        sheets[name] = Sheet(sheets[name], *headings)
+    return InputLayout(args.input, sheets, dict(args.path))
+
+
 def _migration(spark: SparkSession, args: Namespace) -> Migration:
-    return Migration(spark, args.input, dict(args.sheet), dict(args.path))
+    return Migration(spark, _inputs(args))
 
 
 def _run(args: Namespace) -> Run:
@@ -84,6 +116,10 @@ def _pace(args: Namespace) -> Pace:
     return Pace(args.every, args.max_files)
 
 
+def _account_stream(spark: SparkSession, args: Namespace) -> tuple:
+    return spark, _inputs(args), args.inbox, _run(args), _pace(args)
+
+
 def _key(args: Namespace) -> list[str]:
     if not args.key and args.table not in ENTITIES:
         raise MigrationError(f"the table {args.table} needs --key")
@@ -98,8 +134,7 @@ def _show_findings(spark: SparkSession, run: Run, table: str) -> None:
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Split a combined table into the rows of either origin."""
     migration, run, key = _migration(spark, args), _run(args), _key(args)
-    split = extract_by_upload if args.by == "upload" else extract_table
-    split(migration, run, args.table, key, args.files)
+    _SPLITS[args.by](migration, run, args.table, key, args.files)
     if args.table in ENTITIES and ENTITIES[args.table].other_kinds:
         separate_kinds(spark, run, ENTITIES[args.table], args.files)
 
@@ -132,14 +167,21 @@ def compare(spark: SparkSession, args: Namespace) -> None:
 
 def rehearse(spark: SparkSession, args: Namespace) -> None:
     """Extract, transform and test customers and accounts, and print the sign-off sheet."""
-    run = _run(args)
+    inputs, run = _inputs(args), _run(args)
     if args.strict:
-        mapping_conflicts(spark, args.input, strict=True)
-    sheet = migration_run(spark, args.input, run, args.resume, dict(args.sheet), args.files)
+        mapping_conflicts(spark, inputs, strict=True)
+    sheet = migration_run(spark, inputs, run, args.resume, files=args.files)
     record_sign_off(run, sheet)
     sheet.orderBy("table_name", "column_name", "area").show(_SHOWN_ROWS, truncate=False)
 
 
+def rehearse_table(spark: SparkSession, args: Namespace) -> None:
+    """Extract, transform and test a further table that a JSON file describes."""
+    described = further.TableJob.from_json(args.job.read_text(encoding="utf-8"))
+    further.rehearse_table(spark, described, args.output, args.database)
+    _show_findings(spark, Run(args.output, described.run, args.database), described.table)
+
+
 def preview(spark: SparkSession, args: Namespace) -> None:
     """Write the values before and after one step of the rulebook."""
     if args.table not in ENTITIES:
@@ -151,13 +193,13 @@ def preview(spark: SparkSession, args: Namespace) -> None:
 
 def job(spark: SparkSession, args: Namespace) -> None:
     """Run one further job, straight from the exports."""
-    JOBS[args.name](spark, args.input, _run(args)).show(_SHOWN_ROWS)
+    JOBS[args.name](spark, _inputs(args), _run(args)).show(_SHOWN_ROWS)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Publish one report as a folder and a catalog table."""
-    run = _run(args)
-    run.publish(f"report/{args.name}", REPORTS[args.name](spark, args.input)).show(_SHOWN_ROWS)
+    rows = REPORTS[args.name](spark, _inputs(args))
+    _run(args).publish(f"report/{args.name}", rows).show(_SHOWN_ROWS)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -168,17 +210,17 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def stream_extract(spark: SparkSession, args: Namespace) -> None:
     """Split combined accounts by origin as their files arrive."""
-    accounts.extract_arriving_accounts(spark, args.input, args.inbox, _run(args), _pace(args))
+    accounts.extract_arriving_accounts(*_account_stream(spark, args))
 
 
 def stream_transform(spark: SparkSession, args: Namespace) -> None:
     """Apply the account rules to source files as they arrive."""
-    accounts.transform_arriving_accounts(spark, args.input, args.inbox, _run(args), _pace(args))
+    accounts.transform_arriving_accounts(*_account_stream(spark, args))
 
 
 def stream_check(spark: SparkSession, args: Namespace) -> None:
     """Check moved accounts as they land, and keep failure counts per column."""
-    accounts.check_arriving_accounts(spark, args.input, args.inbox, _run(args), _pace(args))
+    accounts.check_arriving_accounts(*_account_stream(spark, args))
 
 
 def stream_progress(spark: SparkSession, args: Namespace) -> None:
@@ -201,14 +243,15 @@ _COMMANDS = {
     transform: (*_SOURCES, *_RUN, "table", "rules", "scope", "columns", "files"),
     reconcile: (*_RUN, "table", "key", "columns", "ignore"),
     compare: ("expected", "actual", *_RUN, "table", "key", "columns", "ignore"),
-    rehearse: ("input", "sheet", *_RUN, "files", "resume", "strict"),
+    rehearse: (*_SOURCES, *_RUN, "files", "resume", "strict"),
+    rehearse_table: ("job", "output", "database"),
     preview: (*_SOURCES, *_RUN, "table", "step"),
-    job: ("input", *_RUN),
-    report: ("input", *_RUN),
+    job: (*_SOURCES, *_RUN),
+    report: (*_SOURCES, *_RUN),
     sql: (*_SOURCES, "query"),
-    stream_extract: ("input", *_STREAM),
-    stream_transform: ("input", *_STREAM),
-    stream_check: ("input", *_STREAM),
+    stream_extract: (*_SOURCES, *_STREAM),
+    stream_transform: (*_SOURCES, *_STREAM),
+    stream_check: (*_SOURCES, *_STREAM),
     stream_progress: _STREAM,
     stream_state: _STREAM,
     stream_landings: (*_STREAM, "account-inbox"),

@@ -97,3 +97,65 @@ def test_the_help_lists_what_can_be_run(kind, menu, capsys):
     with pytest.raises(SystemExit):
         main([kind, "--help"])
     assert set(menu) <= set(capsys.readouterr().out.splitlines())
+
+
+def branch_sheet(folder, *entries: str) -> list:
+    (folder / "branches.csv").write_text("\n".join(["FROM,TO", *entries]))
+    return ["--sheet", f"BRANCH={folder / 'branches.csv'}", "--headings", "BRANCH=FROM,TO"]
+
+
+def test_a_strict_rehearsal_checks_the_csv_sheets_that_it_uses(command, tmp_path, capsys):
+    source = ["--input", write_exports(tmp_path), *branch_sheet(tmp_path, "001,AAA", "001,BBB")]
+    assert command("rehearse", *source, "--strict") == 1
+    assert "several new ones" in capsys.readouterr().err
+
+
+def test_every_command_takes_tables_and_sheets_from_elsewhere(spark, run, command, tmp_path):
+    inbox = tmp_path / "elsewhere"
+    write_rows(inbox / "0.parquet", "data2_account", [account("1"), account("2", branch_code="9")])
+    stale = [dict(map_name="BRANCH", source_code="9", dest_code="stale")]
+    exports = write_exports(tmp_path, code_mapping=stale)
+    source = ["--input", exports, "--path", f"data2_account={inbox}"]
+    source += branch_sheet(tmp_path, "001,AAA")
+
+    assert command("report", "unmapped_codes", *source) == 0
+    assert [row.code for row in run.read(spark, "report/unmapped_codes").collect()] == ["9"]
+    assert command("job", "keys_not_migrated", *source) == 0
+    assert bag(run.read(spark, "test/account/in_scope_not_migrated")) == bag("12")
+    assert command("stream-transform", *source, "--inbox", inbox) == 0
+    assert command("rehearse", *source) == 0
+    for output in ("stream/transform/account", "transform/account"):
+        assert bag(run.read(spark, output).select("branch_code")) == bag([("AAA",), ("9",)])
+
+
+def test_a_further_table_is_rehearsed_from_its_description(spark, run, command, tmp_path, capsys):
+    cards = {
+        "source": {"card": [2, 3, 4], "state": ["0", "0", "0"]},
+        "combined": {"card": [1, 2, 3, 5], "state": ["ON", "OFF", "ON", "ON"]},
+        "upload": {"card": [2, 2, 3, 5, None]},
+    }
+    for role, columns in cards.items():
+        pq.write_table(pa.table(columns), tmp_path / role)
+    job = dict(
+        {role: str(tmp_path / role) for role in cards},
+        run=run.name,
+        table="card",
+        key="card",
+        rules=[dict(rule="map_values", columns="state", table="states")],
+        sheets={"states": dict(path=str(tmp_path / "states.csv"), old="was", new="is")},
+    )
+    (tmp_path / "job.json").write_text(json.dumps(job))
+    rehearsal = ["rehearse-table", "--job", str(tmp_path / "job.json")]
+    rehearsal += ["--output", run.output_dir, "--database", run.database]
+    assert main(rehearsal) == 1 and "states.csv" in capsys.readouterr().err
+
+    (tmp_path / "states.csv").write_text("is,was\nOFF,0\n")
+    assert main(rehearsal) == 0
+    assert bag(run.read(spark, "test/card/exceptions")) == bag([("3", "state", "OFF", "ON")])
+    assert bag(run.read(spark, "test/card/in_scope_not_migrated")) == bag([(4,)])
+    assert bag(run.read(spark, "test/card/migrated_not_in_scope")) == bag([(5,)])
+
+    places = [f"--path={role}_chip={tmp_path / role}" for role in ("combined", "upload")]
+    chips = ["--table", "chip", "--key", "card", "--input", tmp_path, *places]
+    assert command("extract", *chips, "--by", "keys") == 0
+    assert bag(run.read(spark, "extract/chip")) == bag(run.read(spark, "extract/card"))
