@@ -78,10 +78,22 @@ def run_sql(input_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def _kinds(schema: pa.Schema) -> list[str]:
+    """The types without their widths, which DuckDB's sums and counts choose differently."""
+
+    def kind(own: pa.DataType) -> str:
+        if pa.types.is_integer(own) or pa.types.is_decimal(own):
+            return f"number with {getattr(own, 'scale', 0)} decimals"
+        return str(own)
+
+    return [kind(field.type) for field in schema]
+
+
 def assert_matches_sql(result: DataFrame, input_dir: str | Path, sql: str) -> None:
-    """``result`` has the columns and the rows, repeats included, that ``sql`` states."""
+    """``result`` has the columns, types and rows, repeats included, that ``sql`` states."""
     stated = run_sql(input_dir, sql)
     assert result.columns == stated.column_names
+    assert _kinds(to_arrow_schema(result.schema)) == _kinds(stated.schema), stated.schema
     found, wanted = bag(result), bag(stated)
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
 

@@ -27,6 +27,8 @@ from mergeproof.plans import (
 from mergeproof.reports import (
     findings,
     findings_sql,
+    history,
+    history_sql,
     readiness,
     readiness_sql,
     relations,
@@ -38,7 +40,7 @@ from mergeproof.reports import (
     tracing,
     tracing_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, configured
 
 STATEMENTS = {
     extract: extract_sql,
@@ -51,6 +53,7 @@ STATEMENTS = {
     transform: transform_sql,
     validate: validate_sql,
     findings: findings_sql,
+    history: history_sql,
     readiness: readiness_sql,
     relations: relations_sql,
     rule_effects: rule_effects_sql,
@@ -72,35 +75,35 @@ def test_every_statement_belongs_to_a_query():
     assert stated == {f"{query.__name__.upper()}_SQL" for query in CASES}
 
 
-@pytest.fixture(scope="module")
-def outcomes(spark, exports, request):
-    """The checks of all selected queries. One alone leaves most cores idle, so several overlap."""
+def check_selected(spark, exports, request, function) -> dict:
+    """The checks of a test's selected queries. One alone leaves cores idle, so several overlap."""
 
     def check(query):
         assert_matches_sql(query(spark, exports), exports, CASES[query])
 
-    tests = [test for test in request.session.items if test.function is test_result_is_as_stated]
+    tests = [test for test in request.session.items if test.function is function]
     queries = [test.callspec.params["query"] for test in tests]
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {query: pool.submit(check, query) for query in queries}
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, exports, request):
+    return check_selected(spark, exports, request, test_result_is_as_stated)
+
+
+@pytest.fixture(scope="module")
+def large_outcomes(spark, exports, request):
+    with configured(spark, AS_IF_LARGE):
+        return check_selected(spark, exports, request, test_result_is_the_same_for_large_tables)
+
+
 @pytest.mark.parametrize("query", CASES)
 def test_result_is_as_stated(outcomes, query):
     outcomes[query].result()
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        rehearsal.migration_run,
-        reconcile.reconcile_mixed_types,
-        regression.whole_row_diff,
-        readiness.duplicate_keys,
-        findings.account_verdicts,
-        validate.validate_account_load,
-        tracing.orphan_accounts,
-    ],
-)
-def test_result_is_the_same_on_the_paths_for_large_tables(spark, exports, as_if_large, query):
-    assert_matches_sql(query(spark, exports), exports, CASES[query])
+# A preview is one step of a transform, whose joins the transform's own case covers.
+@pytest.mark.parametrize("query", [own for own in CASES if own.__module__ != previews.__name__])
+def test_result_is_the_same_for_large_tables(large_outcomes, query):
+    large_outcomes[query].result()
