@@ -79,14 +79,18 @@ def group_fingerprints(
 
     ``cell_rows`` bounds the fingerprints that meet in one task, and changes no result.
     """
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    bearers = prints.groupBy("fingerprint")
+    distinct = materialize(bearers.agg(F.expr("min(doc_id) AS first_id"), F.expr("count(*) AS n")))
     links = near_links(distinct.select("fingerprint"), max_distance, cell_rows)
-    roots = connected_components(links).toDF("fingerprint", "root")
-    own_root = {"root": "coalesce(root, fingerprint)"}
-    rooted = materialize(join_lookup(distinct, roots, "fingerprint", assign=own_root))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = materialize(join_lookup(rooted, names, "root").select("fingerprint", "component_id"))
-    return join_lookup(prints, named, "fingerprint")
+    leaves = connected_components(links).toDF("fingerprint", "root")
+    roots = leaves.union(leaves.select("root", "root").distinct())
+    # Most documents are alone in their group, and need no entry to name it.
+    grouped = join_lookup(distinct, roots, "fingerprint").where("root IS NOT NULL OR n > 1")
+    rooted = materialize(grouped.withColumn("root", F.coalesce("root", "fingerprint")))
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("name"))
+    named = materialize(join_lookup(rooted, names, "root").select("fingerprint", "name"))
+    component = {"component_id": "coalesce(name, doc_id)"}
+    return join_lookup(prints, named, "fingerprint", assign=component)
 
 
 def drop_near_duplicates(
