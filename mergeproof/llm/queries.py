@@ -105,3 +105,16 @@ def packed_pieces(
     pieces = training_pieces(_texts(spark, input_dir), tokenizer_dir)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
+QUERIES = (
+    languages,
+    near_duplicates,
+    nearest_vectors,
+    url_verdicts,
+    source_mix,
+    shards,
+    quality_verdicts,
+    shared_lines,
+    packed_pieces,
+)

@@ -47,7 +47,8 @@ def test_fusion_beats_the_text_alone_on_pages_of_one_word(spark, corpus_dir):
         "CASE doc_id % 3 WHEN 0 THEN lang WHEN 1 THEN 'en' END AS declared",
     )
     found = identify_languages(stubs, trained, url_column="url", declared_column="declared")
-    fused, alone = found.selectExpr("avg(int(language = lang))", "avg(int(text_language = lang))").first()
+    accuracies = found.selectExpr("avg(int(language = lang))", "avg(int(text_language = lang))")
+    fused, alone = accuracies.first()
     assert fused > 0.95 and fused > alone + 0.05
 
 
@@ -101,8 +102,9 @@ def test_a_clear_text_outweighs_all_other_evidence(model):
 
 
 def test_no_evidence_ties_and_repeated_rows(model):
-    rows = [("none", None, None), ("none", "no host", page("123", "xx")), ("tie", "http://a.com", "")]
-    found = identify_pages(with_clashing_columns(table(PAGES, *rows * 2), "Language", "host"), model)
+    rows = [("none", None, None), ("none", "no host", page("123", "xx"))]
+    pages = table(PAGES, *[*rows, ("tie", "http://a.com", "")] * 2)
+    found = identify_pages(with_clashing_columns(pages, "Language", "host"), model)
     assert model.languages == ("de", "en")
     wanted = {("none", "und", 0): 4, ("tie", "de", 0.5): 2}
     assert bag(found.select("name", "language", "confidence")) == wanted
@@ -112,9 +114,10 @@ def test_no_evidence_ties_and_repeated_rows(model):
 def test_markup_gives_its_text_and_its_declaration():
     cases = {
         "<HTML xml:lang='FR-ca'><script>a='</p>'</script>un<!-- x -->&amp;deux": ("fr", "un deux"),
-        '<meta content="de, en" http-equiv="Content-Language"><nav>menu</nav>a < b': ("de", "a < b"),
+        '<meta content="de, en" http-equiv="Content-Language"><nav>top</nav>a < b': ("de", "a < b"),
         '<html lang="english" data-lang="es"><p>open<style>never closed': (None, "open"),
     }
     html = F.col("html")
     found = table("html string", *zip(cases)).select(declared_language(html), visible_text(html))
-    assert [(code, " ".join(text.split())) for code, text in found.collect()] == list(cases.values())
+    tidied = [(code, " ".join(text.split())) for code, text in found.collect()]
+    assert tidied == list(cases.values())

@@ -99,10 +99,12 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors():
         def idf(term: str) -> float:
             return 1 + math.log(3 / (1 + sum(term in own.split() for _, own in templates)))
 
-        weights = {term: (1 + math.log(n)) * idf(term) for term, n in Counter(words.split()).items()}
+        counts = Counter(words.split())
+        weights = {term: (1 + math.log(n)) * idf(term) for term, n in counts.items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    cosine = sum(weight * vector(templates[0][1]).get(term, 0) for term, weight in vector(text).items())
+    nearest = vector(templates[0][1])
+    cosine = sum(weight * nearest.get(term, 0) for term, weight in vector(text).items())
     found = scan_licenses(table(FILES, ("f", text)), templates, min_similarity=0.1).first()
     assert (found.license, found.similarity) == ("A", pytest.approx(cosine, abs=1e-6))
 
@@ -125,7 +127,8 @@ def test_files_inherit_from_the_nearest_licence_file(any_size):
         (None, MIT): ("MIT", None),
         (None, None): (None, None),
     }
-    found = scan_licenses(with_clashing_columns(table(FILES, *[*files] * 2), "LICENSE", "directory"))
+    twice = table(FILES, *files, *files)
+    found = scan_licenses(with_clashing_columns(twice, "LICENSE", "directory"))
     wanted = [(path, *result) for (path, _), result in files.items()] * 2
     assert bag(found.select("path", "license", "inherited_from")) == bag(wanted)
     assert_carried(found)
@@ -134,3 +137,7 @@ def test_files_inherit_from_the_nearest_licence_file(any_size):
 def test_a_licence_file_at_the_top_governs_every_path():
     found = scan_licenses(table(FILES, ("LICENSE", MIT), ("a", ""), ("./b/c", ""), (None, "")))
     assert bag(found.select("license")) == {("MIT",): 3, (None,): 1}
+
+
+def test_no_files_give_no_rows():
+    assert scan_licenses(table(FILES)).collect() == []

@@ -54,5 +54,6 @@ def test_null_and_repeated_ids_and_empty_texts(any_size):
 
 def test_a_text_with_very_many_lines_is_rebuilt(spark):
     text = F.repeat(F.concat("id", F.lit(f"\n{FOOTER}\n")), 100_000)
-    cleaned = drop_shared_lines(spark.range(3).select(F.col("id").alias("doc_id"), text.alias("text")))
+    docs = spark.range(3).select(F.col("id").alias("doc_id"), text.alias("text"))
+    cleaned = drop_shared_lines(docs)
     assert tuple(cleaned.where("doc_id = 1").first()) == (1, "1\n" * 100_000, 200_001, 100_000)

@@ -34,11 +34,13 @@ def test_the_corpus_is_mixed_to_its_targets(spark, corpus_dir):
     in_order = sorted(sizes, key=lambda source: (source is None, source))
     targets = plain_targets(sizes, dict(zip(in_order, cycle([5, 2, 1]))))
     mix = source_mix(spark, corpus_dir)
-    assert bag(mix.select("doc_id", "size")) == bag((d["doc_id"], len(words_of(d["text"]))) for d in docs)
+    counted = [(doc["doc_id"], len(words_of(doc["text"]))) for doc in docs]
+    assert bag(mix.select("doc_id", "size")) == bag(counted)
     by_source = defaultdict(list)
     for row in mix.collect():
         by_source[row.source].append(row)
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken <= 3 * row.size
     for source, rows in by_source.items():
         missed = abs(sum(row.taken for row in rows) - targets[source])
@@ -72,7 +74,8 @@ def test_a_large_source_meets_its_target_whatever_the_partitions(spark):
 
 def test_sources_take_turns_by_code_point_with_null_last():
     docs = table("source string", *[(name,) for name in ["b", None, "B", "é", "", "b"]])
-    assert dict(cyclic_weights(docs, [5, 2, 1]).collect()) == {"": 5, "B": 2, "b": 1, "é": 5, None: 2}
+    weights = dict(cyclic_weights(docs, [5, 2, 1]).collect())
+    assert weights == {"": 5, "B": 2, "b": 1, "é": 5, None: 2}
 
 
 def test_odd_rows_and_weights_have_their_stated_effect(any_size):
@@ -84,4 +87,5 @@ def test_odd_rows_and_weights_have_their_stated_effect(any_size):
 
 
 def test_a_very_long_text_is_counted_whole(spark):
-    assert spark.range(1).select(word_count(F.repeat(F.lit("é b\n"), 300_000))).first()[0] == 600_000
+    text = F.repeat(F.lit("é b\n"), 300_000)
+    assert spark.range(1).select(word_count(text)).first()[0] == 600_000

@@ -60,7 +60,8 @@ def test_sequences_give_back_every_piece(name, by_word):
         assert padding.tolist() == [7] * (64 - sum(sequence.lengths))
         found += [(doc, part.tolist()) for doc, part in zip(sequence.doc_ids, parts, strict=True)]
     encoded = enumerate(plain_ids(texts, name))
-    assert bag(found) == bag((d, ids[at : at + 64]) for d, ids in encoded for at in range(0, len(ids), 64))
+    cut = [(doc, ids[at : at + 64]) for doc, ids in encoded for at in range(0, len(ids), 64)]
+    assert bag(found) == bag(cut)
 
 
 def test_a_tokenizer_that_keeps_white_space_cannot_work_by_word():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mergeproof.llm import queries
+from mergeproof.llm.__main__ import main
 from mergeproof.llm.corpus import Corpus
 from mergeproof.sources.scratch import materialize
 from tests.llm.support import (
@@ -21,19 +22,6 @@ from tests.llm.test_packing import plain_ids, sequence_lengths
 from tests.llm.test_simhash import plain_components, plain_fingerprint
 from tests.support import bag, table
 
-QUERIES = [
-    queries.languages,
-    queries.near_duplicates,
-    queries.nearest_vectors,
-    queries.url_verdicts,
-    queries.source_mix,
-    queries.shards,
-    queries.quality_verdicts,
-    queries.shared_lines,
-    queries.packed_pieces,
-    corpus_pipeline.run,
-]
-
 
 @pytest.fixture(scope="module")
 def results(spark, corpus_dir) -> dict[str, list]:
@@ -103,6 +91,11 @@ def test_each_stage_takes_odd_rows_and_further_columns(spark, corpus_dir, name,
     assert ids == wanted.get(name, everything)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, empty_corpus_dir, query):
     assert query(spark, empty_corpus_dir).collect() == []
+
+
+def test_the_command_line_writes_a_result(spark, corpus_dir, tmp_path):
+    main(["shards", "--input", corpus_dir, "--output", str(tmp_path / "out")])
+    assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag(queries.shards(spark, corpus_dir))

@@ -62,7 +62,10 @@ def test_conjunctions_are_found_in_noisy_labels():
     examples = {name: draw.random(8000) for name in "abcd"}
     truth = (examples["a"] > 0.7) & (examples["b"] <= 0.5) | (examples["c"] > 0.95)
     rules = learn_rules(examples, truth ^ (draw.random(8000) < 0.02))
-    found = [{(c.feature, c.above, round(c.threshold * 20) / 20) for c in r.conditions} for r in rules]
+    found = [
+        {(each.feature, each.above, round(each.threshold * 20) / 20) for each in rule.conditions}
+        for rule in rules
+    ]
     assert sorted(found, key=len) == [{("c", True, 0.95)}, {("a", True, 0.7), ("b", False, 0.5)}]
 
 

@@ -25,7 +25,7 @@ def assert_balanced_and_gapless(assigned, count: int) -> None:
 
 def test_the_corpus_is_sharded_evenly(spark, corpus_dir):
     contents = {d["doc_id"]: (d["text"] or "").encode() for d in rows_of(corpus_dir, "documents")}
-    wanted = [(doc, len(text) + 8, zlib.crc32(text), "rows", None) for doc, text in contents.items()]
+    wanted = [(doc, len(raw) + 8, zlib.crc32(raw), "rows", None) for doc, raw in contents.items()]
     assigned = shards(spark, corpus_dir)
     assert bag(assigned.drop("shard", "slot")) == bag(wanted)
     assert_balanced_and_gapless(assigned, 24)
@@ -50,7 +50,8 @@ def test_few_rows_move_when_a_shard_is_added(spark):
     docs = spark.range(20_000).toDF("doc_id")
 
     def moves(slack: float) -> list[int]:
-        old, new = (dict(assign_shards(docs, n, slack=slack).drop("slot").collect()) for n in (24, 25))
+        layouts = [assign_shards(docs, count, slack=slack) for count in (24, 25)]
+        old, new = (dict(layout.drop("slot").collect()) for layout in layouts)
         return [shard for doc, shard in new.items() if shard != old[doc]]
 
     assert len(moves(0)) < 0.1 * 20_000

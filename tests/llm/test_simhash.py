@@ -104,14 +104,16 @@ def test_a_dense_cluster_gives_a_tree_and_not_all_pairs(spark):
 
 
 def test_rows_without_an_id_or_text_and_repeated_rows_are_grouped():
-    docs = table(DOCS, (None, "a b c"), (4, "A  b\nC"), (4, "A  b\nC"), (None, "z"), (2, None), (1, ""))
+    copies = [(None, "a b c"), (4, "A  b\nC"), (4, "A  b\nC")]
+    docs = table(DOCS, *copies, (None, "z"), (2, None), (1, ""))
     found = simhash_groups(docs).select("doc_id", "component_id")
     assert bag(found) == bag([(None, 4), (4, 4), (4, 4), (None, None), (2, 1), (1, 1)])
 
 
 def test_one_row_of_each_group_stays(any_size):
     text, other = prose(1, 3000), prose(2, 80)
-    rows = [(3, text), (3, text), (5, f"{text} more"), (7, other), (None, other), (8, None), (9, "")]
+    staying = [(3, text), (7, other), (None, other), (8, None)]
+    rows = [*staying, (3, text), (5, f"{text} more"), (9, "")]
     kept = drop_near_duplicates(with_clashing_columns(table(DOCS, *rows), "fingerprint", "leads"))
-    assert bag(kept.select("doc_id", "text")) == bag([(3, text), (7, other), (None, other), (8, None)])
+    assert bag(kept.select("doc_id", "text")) == bag(staying)
     assert_carried(kept)

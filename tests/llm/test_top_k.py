@@ -4,10 +4,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mergeproof.llm.queries import nearest_vectors
 from mergeproof.llm.queries_sql import NEAREST_VECTORS_SQL
-from mergeproof.llm.top_k import threshold_search, top_k
+from mergeproof.llm.top_k import quantize, threshold_search, top_k
 from tests.llm.support import assert_as_stated, with_clashing_columns
 from tests.support import bag, table
 
@@ -42,6 +43,13 @@ def test_scores_too_large_for_floating_point_stay_exact(size):
     assert bag(top_k(rows, rows, 4)) == bag(plain_top_k(vectors, 4))
 
 
+def test_a_score_beyond_64_bits_is_given_as_the_nearest_that_fits():
+    vast = table("vec_id long, embedding array<float>", (1, [1e30]), (2, [-1e12]), (3, [1 / 64]))
+    rows = vast.withColumn("embedding", quantize(F.col("embedding"), 64))
+    found = top_k(rows.where("vec_id = 1"), rows, 2)
+    assert bag(found) == bag([(1, 1, 3, 2**63 - 1), (1, 2, 2, -(2**63))])
+
+
 def test_odd_rows_take_no_part_and_short_vectors_are_filled_up():
     usable = {1: [1, 2], 2: [3], 3: [], 4: [5, 5]}
     odd = [(None, [9, 9]), (5, None), (6, [9, None]), (4, [5, 5]), (4, [0, 7])]

@@ -51,7 +51,8 @@ def test_judging_neither_joins_nor_shuffles_the_pages(spark, corpus_dir):
 
 def test_a_cascade_of_poor_filters_is_exact(spark):
     universe = spark.range(6000).select("id", F.concat(F.lit("kéy"), "id").alias("key"))
-    cascade = BloomCascade.build(universe.where("id % 10 = 0").select("key"), universe.drop("id"), 3)
+    listed = universe.where("id % 10 = 0").select("key")
+    cascade = BloomCascade.build(listed, universe.drop("id"), 3)
     found = universe.where(F.size(cascade.listed_among(F.array("key"))) == 1)
     assert sorted(row.id for row in found.collect()) == list(range(0, 6000, 10))
     assert len(cascade.levels) >= 4
