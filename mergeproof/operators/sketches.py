@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mergeproof.functions.conditions import all_present
@@ -17,6 +17,13 @@ from mergeproof.sources.literals import literal_table
 _REGISTER_BITS = 14
 # Keys are dealt into this many sketches, whose estimates add up to an error of 0.1%.
 _KEY_SHARDS = 64
+# A KLL sketch of this size misplaces a value by under 0.02% of the rows, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 16_384
+
+
+def _relay(frame: DataFrame) -> Column:
+    """Where a task's sketches are merged first, so that no single task receives them all."""
+    return F.spark_partition_id() % SHUFFLE_PARTITIONS.of(frame)
 
 
 def estimate_unions(
@@ -41,10 +48,9 @@ def estimate_unions(
 def estimate_cardinalities(frame: DataFrame) -> DataFrame:
     """Per ``column_name``, the exact ``filled_count`` and a ``distinct_estimate`` of its values."""
     names = all_quoted(frame.columns)
-    # The tasks' sketches are merged in two steps, so that no single task receives them all.
-    hashes = frame.selectExpr(
-        f"spark_partition_id() % {SHUFFLE_PARTITIONS.of(frame)} AS _relay",
-        *[f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names],
+    hashes = frame.select(
+        _relay(frame).alias("_relay"),
+        *[F.expr(f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}") for name in names],
     )
     summary = "struct(count({0}) AS filled, hll_sketch_agg({0}, {1}) AS sketch) AS {0}"
     summaries = [F.expr(summary.format(name, _REGISTER_BITS)) for name in names]
@@ -67,10 +73,10 @@ def estimate_frequent_values(frame: DataFrame, columns: Names, one_in: int) -> D
     values = melt_text(frame, columns, "value").where("value IS NOT NULL")
     # A count is off by at most 3.5 / counters of the rows: here, under a tenth of the share.
     counters = 40 * one_in
-    # The tasks' sketches are merged in two steps, so that no single task receives them all.
-    relayed = values.withColumn("_relay", F.spark_partition_id() % SHUFFLE_PARTITIONS.of(frame))
+    relayed = values.withColumn("_relay", _relay(frame))
     relays = relayed.groupBy("column_name", "_relay").agg(
-        F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.expr("count(*) AS filled")
+        F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"),
+        F.expr("count(*) AS filled"),
     )
     merged = f"approx_top_k_combine(sketch, {counters})"
     sketches = relays.groupBy("column_name").agg(
@@ -84,22 +90,25 @@ def estimate_frequent_values(frame: DataFrame, columns: Names, one_in: int) -> D
 
 
 def estimate_quantiles(
-    frame: DataFrame, by: Names, value: str, percents: Sequence[int], accuracy: int = 10_000
+    frame: DataFrame, by: Names, value: str, percents: Sequence[int]
 ) -> DataFrame:
     """Per group ``by`` and ``percent_point``, the exact ``row_count`` and a ``value`` of the group.
 
-    The value's rank is within ``row_count / accuracy`` of the wanted one. Spark's sketch works on
-    doubles, which can't tell large amounts apart, so a second pass finds the true value behind it.
+    Spark's sketch works on doubles, which can't tell large amounts apart, so a second pass finds
+    the true value behind it.
     """
     rows = frame.where(all_present(value)).select(
         F.struct(*all_quoted(by)).alias("_group"),
         column(value).alias("_value"),
         column(value).cast("double").alias("_rough"),
     )
-    shares = [percent / 100 for percent in percents]
-    marks = rows.groupBy("_group").agg(
-        F.percentile_approx("_rough", shares, accuracy).alias("_marks"),
-        F.count("*").alias("row_count"),
+    shares = F.lit([percent / 100 for percent in percents])
+    relays = rows.withColumn("_relay", _relay(frame)).groupBy("_group", "_relay")
+    sketches = relays.agg(F.kll_sketch_agg_double("_rough", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    marks = sketches.groupBy("_group").agg(
+        F.kll_sketch_get_quantile_double(merged, shares).alias("_marks"),
+        F.kll_sketch_get_n_double(merged).alias("row_count"),
     )
     marked = join_lookup(rows, measured(marks), "_group", "inner")
     marked = marked.select("*", F.posexplode("_marks").alias("_point", "_mark"))
