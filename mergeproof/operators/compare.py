@@ -188,28 +188,37 @@ class Comparison:
             parts.append(self._beside_unmatched(values))
         return self._report(parts, "expected_value", "actual_value", "occurrences")
 
-    def verdicts(self) -> DataFrame:
+    def verdicts(self, carried: Names = ()) -> DataFrame:
         """One row per null-free key of either table.
 
         ``verdict`` is ``missing``, ``surplus``, ``mismatch`` or ``match``. ``expected_rows`` and
         ``actual_rows`` count its rows, and ``bad_columns`` is the sorted array of the columns with
-        an unmatched value.
+        an unmatched value. Each of the compared columns in ``carried`` adds the smallest text that
+        the key's expected rows have there.
         """
+        places = {quoted(name): self.columns.index(name.lower()) for name in as_list(carried)}
         keys = self._groups.selectExpr(
             *self._key,
             "CAST(size(_expected) AS BIGINT) AS expected_rows",
             "CAST(size(_actual) AS BIGINT) AS actual_rows",
             f"{self._failed_sql} AS _failed",
+            *[f"array_min(transform(_expected, e -> e[{p}])) AS {n}" for n, p in places.items()],
         )
         if self._crowded_keys is not None:
             # A set of column positions: no larger than the table is wide.
             positions = F.collect_set("_position").alias("_failed")
             failed = self._unmatched_cells.groupBy(*self._key).agg(positions)
-            keys = keys.unionByName(join_lookup(self._crowded_keys, failed, self.key))
+            crowds = join_lookup(self._crowded_keys, failed, self.key)
+            if places:
+                rows = keep_matching(self._rows.where("_is_expected"), self._crowded_keys, self.key)
+                least = [F.expr(f"min(_row[{place}]) AS {name}") for name, place in places.items()]
+                crowds = join_lookup(crowds, rows.groupBy(*self._key).agg(*least), self.key)
+            keys = keys.unionByName(crowds)
         names = F.transform(F.coalesce("_failed", F.array()), self._column_name)
         judged = keys.withColumn("bad_columns", F.sort_array(names))
         verdict = first_label(_VERDICTS, otherwise="match").alias("verdict")
-        return judged.select(*self._key, verdict, "expected_rows", "actual_rows", "bad_columns")
+        figures = ["expected_rows", "actual_rows", "bad_columns"]
+        return judged.select(*self._key, verdict, *figures, *places)
 
     def _column_name(self, position: Column) -> Column:
         return F.lit(self.columns).cast("array<string>")[position]

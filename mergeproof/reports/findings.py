@@ -29,9 +29,8 @@ def account_verdicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def branch_scorecard(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give each branch the share of its expected accounts that arrived without a fault."""
-    comparison = Migration(spark, inputs).comparison(ACCOUNT)
-    # Both sides have one row per account, so no key can be hot.
-    accounts = _home_branches(comparison.expected).join(comparison.verdicts(), ACCOUNT.key)
+    verdicts = Migration(spark, inputs).comparison(ACCOUNT).verdicts(carried="branch_code")
+    accounts = verdicts.where("verdict <> 'surplus'")
     counts = accounts.groupBy("branch_code").agg(
         F.expr("count(*) AS accounts"),
         F.expr("count_if(verdict = 'missing') AS missing"),
