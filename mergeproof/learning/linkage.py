@@ -125,8 +125,8 @@ def _candidates(moving: DataFrame, resident: DataFrame) -> DataFrame:
     # An unknown name or birth date is no disagreement, so such residents stand for themselves.
     kinds = members.groupBy("block", F.isnull("profile.name"), F.isnull("profile.born"))
     firsts = kinds.agg(F.expr("min_by(profile_id, (data1_customer_no, profile_id)) AS first"))
-    leaders = firsts.groupBy("block").agg(F.collect_list("first").alias("leaders"))
-    found = join_lookup(asking.select("profile_id", "block"), materialize(leaders), "block", "inner")
+    leaders = materialize(firsts.groupBy("block").agg(F.collect_list("first").alias("leaders")))
+    found = join_lookup(asking.select("profile_id", "block"), leaders, "block", "inner")
     return found.selectExpr("profile_id AS left", "explode(leaders) AS right").distinct()
 
 

@@ -51,7 +51,10 @@ def test_unmapped_codes(result_of):
     assert result_of(
         readiness.unmapped_codes,
         data2_customer=[customer("1", country="NGA", nationality="", exposure_country="CHN")] * 2,
-        data2_account=[account("1", ccy="X", limit_ccy="Y"), account("2", ccy="Z", record_stat="C")],
+        data2_account=[
+            account("1", ccy="X", limit_ccy="Y"),
+            account("2", ccy="Z", record_stat="C"),
+        ],
         code_mapping=codes("BRANCH", ("001", "9"))
         + codes("COUNTRY", ("CHN", None))
         + codes("CURRENCY", ("X", None), ("Y", None), ("Y", "USD")),
@@ -159,7 +162,9 @@ def test_remap_customer_links(result_of):
             customer(None, introducer="1"),
         ],
         customer_mapping=numbers(("2", "8"), ("2", "9"), ("8", "7")),
-    ) == bag([("1", "liability_no", "2", "1", "8", True), ("1", "introducer", "3", "1", "3", False)])
+    ) == bag(
+        [("1", "liability_no", "2", "1", "8", True), ("1", "introducer", "3", "1", "3", False)]
+    )
 
 
 def test_balance_control_totals(result_of):
