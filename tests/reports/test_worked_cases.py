@@ -5,7 +5,15 @@ from decimal import Decimal
 
 import pytest
 
-from mergeproof.reports import findings, history, readiness, rule_effects, totals, tracing
+from mergeproof.reports import (
+    findings,
+    history,
+    readiness,
+    relations,
+    rule_effects,
+    totals,
+    tracing,
+)
 from tests.support import account, bag, customer, write_exports
 
 
@@ -254,6 +262,22 @@ def test_infer_code_mapping(result_of):
     )
 
 
+def test_liability_load_order(result_of):
+    carriers = [("1", "1"), ("2", "1"), ("3", "2"), ("3", "4"), ("4", None), (None, "1")]
+    carriers += [("5", "gone"), ("6", "7"), ("7", "6"), ("8", "7")]
+    customers = [customer(number, liability_no=carrier) for number, carrier in carriers]
+    assert result_of(relations.liability_load_order, data2_customer=customers) == bag(
+        [
+            ("1", "ok", "1", 0, 3),
+            ("2", "ok", "1", 1, 3),
+            ("3", "ok", "1", 2, 3),
+            ("4", "ok", "4", 0, 1),
+            ("5", "dangling", None, None, None),
+            *[(number, "circular", None, None, None) for number in "678"],
+        ]
+    )
+
+
 def test_exception_attribution(result_of):
     assert result_of(
         history.exception_attribution,
