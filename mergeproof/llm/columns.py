@@ -16,6 +16,8 @@ ROW = "input_row"
 def set_aside(rows: DataFrame, /, leave_out: str = "", **working: Column) -> DataFrame:
     """The columns of ``rows`` but ``leave_out`` as the struct ``ROW``, and the ``working`` ones."""
     carried = [column(name) for name in rows.columns if name.lower() != leave_out.lower()]
+    # Parquet can't store an empty struct, so a table's only column is never left out.
+    carried = carried or [column(leave_out)]
     added = [value.alias(name) for name, value in working.items()]
     return rows.select(F.struct(*carried).alias(ROW), *added)
 

@@ -111,6 +111,11 @@ def test_no_evidence_ties_and_repeated_rows(model):
     assert_carried(found)
 
 
+def test_a_table_of_nothing_but_texts_keeps_them(model):
+    found = identify_languages(table("text string", (GERMAN,)), model)
+    assert bag(found.select("text", "language")) == bag([(GERMAN, "de")])
+
+
 def test_markup_gives_its_text_and_its_declaration():
     cases = {
         "<HTML xml:lang='FR-ca'><script>a='</p>'</script>un<!-- x -->&amp;deux": ("fr", "un deux"),
