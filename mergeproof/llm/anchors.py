@@ -3,11 +3,13 @@
 The anchors are the 4096 words of the binary Golay code, which covers the lowest 23 bits of a
 fingerprint with radius 3: exactly one anchor, its home, lies that near. A fingerprint within
 distance d of it is then within 3 + d of that anchor. So each fingerprint is sent to all anchors
-within 3 + d, and each anchor compares those at home there with all that came. No link is lost.
+within 3 + d, and each anchor looks for those at home there among all that came. No link is lost.
 
 See Afrati et al., "Anchor-Points Algorithms for Hamming and Edit Distances Using MapReduce" (2014).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,7 @@ _GENERATOR = 0b110001110101
 
 # The most fingerprints that are compared in one place.
 CELL_ROWS = 1 << 18
-# A fingerprint at home is compared with the whole cell, so it counts as this many rows.
+# In a dense cluster a fingerprint at home is compared with many, so it counts as this many rows.
 _HOME_WEIGHT = 32
 _COMPARISONS_AT_ONCE = 1 << 18
 
@@ -123,18 +125,36 @@ def _compare(members: DataFrame, max_distance: int) -> DataFrame:
         prints = cell["fingerprint"].to_numpy()
         bits, homes = prints.view(np.uint64), np.flatnonzero(cell["home"].to_numpy())
         roots = np.arange(len(prints))
-        step = max(1, _COMPARISONS_AT_ONCE // len(prints))
-        for start in range(0, len(homes), step):
-            block = homes[start : start + step]
-            near = np.bitwise_count(bits[block, None] ^ bits) <= max_distance
-            own, other = np.divmod(np.flatnonzero(near), len(prints))
-            _unite(roots, block[own], other)
+        for own, other in candidate_pairs(bits, homes, max_distance + 1):
+            near = np.bitwise_count(bits[own] ^ bits[other]) <= max_distance
+            _unite(roots, own[near], other[near])
         linked = prints != prints[roots]
         return pa.table({"fingerprint": prints[linked], "partner": prints[roots[linked]]})
 
     return members.groupBy("cell").applyInArrow(link_cell, "fingerprint long, partner long")
 
 
+def candidate_pairs(
+    bits: np.ndarray, homes: np.ndarray, parts: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of ``homes`` and of the ``bits`` that agree with them on a whole part, in blocks.
+
+    The varying bits are dealt into ``parts``, so all pairs that differ in fewer bits turn up.
+    It takes a sort per part, and unrelated fingerprints hardly ever meet.
+    """
+    varying = int(np.bitwise_or.reduce(bits) ^ np.bitwise_and.reduce(bits))
+    places = [1 << bit for bit in range(64) if varying >> bit & 1]
+    for part in range(parts):
+        values = bits & np.uint64(sum(places[part::parts]))
+        order = np.argsort(values)
+        starts = np.searchsorted(values, values[homes], "left", order)
+        sizes = np.searchsorted(values, values[homes], "right", order) - starts
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _COMPARISONS_AT_ONCE)) + 1
+        for own, start, size in np.split(np.stack([homes, starts, sizes]), cuts, axis=1):
+            shifts = np.repeat(start - (np.cumsum(size) - size), size)
+            yield np.repeat(own, size), order[np.arange(len(shifts)) + shifts]
+
+
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Point everything that the given pairs connect at its smallest position."""
     while (apart := roots[left] != roots[right]).any():

@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from mergeproof.llm.anchors import at_anchors, near_links
+from mergeproof.llm.anchors import at_anchors, candidate_pairs, near_links
 from mergeproof.llm.queries import near_duplicates
 from mergeproof.llm.simhash import (
     as_hex,
@@ -98,6 +99,22 @@ def test_dividing_crowded_anchors_loses_no_link():
     assert 1 < len(set(wanted.values())) < 200
 
 
+def test_unrelated_fingerprints_of_a_full_cell_hardly_meet():
+    bits = np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64)
+    homes = np.arange(3000)
+    assert sum(len(own) for own, _ in candidate_pairs(bits, homes, 4)) < 30 * len(homes)
+
+
+def test_all_near_pairs_of_a_dense_cell_are_candidates():
+    bits = np.arange(4096, dtype=np.uint64) << 52
+    homes, met = np.arange(0, 4096, 2), np.zeros((4096, 4096), bool)
+    blocks = list(candidate_pairs(bits, homes, 4))
+    for own, other in blocks:
+        met[own, other] = True
+    assert met[homes][np.bitwise_count(bits[homes, None] ^ bits) <= 3].all()
+    assert len(blocks) > 4
+
+
 def test_a_dense_cluster_gives_a_tree_and_not_all_pairs(spark):
     prints = spark.range(1024).select(F.shiftleft("id", 30).alias("fingerprint"))
     assert near_links(prints, 3).count() == 1023
