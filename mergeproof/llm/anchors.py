@@ -50,12 +50,18 @@ def near_links(prints: DataFrame, max_distance: int, cell_rows: int = CELL_ROWS)
             return stack(links)
         # Anchors fill up with the corpus and need only a few pieces each. What stays crowded
         # after that is a dense cluster, which has to be taken apart value by value.
-        pieces = F.ceil(2 * F.col("load") / cell_rows) if len(links) == 1 else None
-        members = _divide(members, crowded, max_distance + 1, pieces)
+        if len(links) == 1:
+            pieces = F.ceil(2 * F.col("load") / cell_rows).alias("pieces")
+            members = divide_anchors(members, crowded.select("cell", pieces), max_distance)
+        else:
+            members = _divide_clusters(members, crowded, max_distance + 1)
 
 
 def at_anchors(prints: DataFrame, max_distance: int) -> DataFrame:
-    """A row per ``fingerprint`` and anchor in its reach, as ``cell``, with the flag ``home``.
+    """A row per ``fingerprint`` and anchor in its reach, as ``cell``, with ``home`` and ``slack``.
+
+    A fingerprint that lies r bits beyond the covering radius differs from all at home in r covered
+    bits or more. Its ``slack`` is what that leaves of ``max_distance`` for the uncovered bits.
 
     A word plus an offset is a code word if both have the same syndrome. The table of offsets has
     145,499 rows for a distance of 3, and never more than 2^23.
@@ -70,6 +76,7 @@ def at_anchors(prints: DataFrame, max_distance: int) -> DataFrame:
         covered.bitwiseXOR(F.col("offset")).alias("cell"),
         "fingerprint",
         (weight <= COVERING_RADIUS).alias("home"),
+        (max_distance - F.greatest(weight - COVERING_RADIUS, F.lit(0))).alias("slack"),
     )
 
 
@@ -101,7 +108,23 @@ def _census(members: DataFrame) -> DataFrame:
     return cells.where("homes > 0 AND size > 1").select("cell", load, "varying")
 
 
-def _divide(members: DataFrame, crowded: DataFrame, parts: int, pieces: Column | None) -> DataFrame:
+def divide_anchors(members: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
+    """The members of crowded anchors, hashed into their ``pieces`` by parts of the uncovered bits.
+
+    Of ``slack`` + 1 such parts, a fingerprint shares a whole one with each partner at home. Most
+    have no slack and aren't copied at all. Only those at home go to the parts for every slack.
+    """
+    places = [1 << bit for bit in range(64 - CODE_BITS)]
+    by_slack = F.lit(
+        [[sum(places[part::n]) for part in range(n)] for n in range(1, max_distance + 2)]
+    )
+    masks = F.when(F.col("home"), F.flatten(by_slack)).otherwise(F.get(by_slack, "slack"))
+    inside = join_lookup(members, crowded, "cell", "inner").withColumn("mask", F.explode(masks))
+    value = F.shiftright("fingerprint", CODE_BITS).bitwiseAND(F.col("mask"))
+    return _in_smaller_cells(inside, F.pmod(F.xxhash64(value), "pieces"))
+
+
+def _divide_clusters(members: DataFrame, crowded: DataFrame, parts: int) -> DataFrame:
     """The members of crowded cells in smaller cells, once for each part of the varying bits.
 
     Two fingerprints that differ in fewer bits than there are parts agree on a whole part, and so
@@ -113,10 +136,11 @@ def _divide(members: DataFrame, crowded: DataFrame, parts: int, pieces: Column |
     masks = F.expr(f"transform(sequence(0, {parts - 1}), part -> {mask})")
     inside = join_lookup(members, crowded.withColumn("masks", masks), "cell", "inner")
     value = F.col("fingerprint").bitwiseAND(F.col("mask"))
-    piece = value if pieces is None else F.pmod(F.xxhash64(value), pieces)
-    return inside.withColumn("mask", F.explode("masks")).select(
-        F.xxhash64("cell", "mask", piece).alias("cell"), "fingerprint", "home"
-    )
+    return _in_smaller_cells(inside.withColumn("mask", F.explode("masks")), value)
+
+
+def _in_smaller_cells(copies: DataFrame, piece: Column) -> DataFrame:
+    return copies.select(F.xxhash64("cell", "mask", piece).alias("cell"), "fingerprint", "home")
 
 
 def _compare(members: DataFrame, max_distance: int) -> DataFrame:
@@ -131,7 +155,8 @@ def _compare(members: DataFrame, max_distance: int) -> DataFrame:
         linked = prints != prints[roots]
         return pa.table({"fingerprint": prints[linked], "partner": prints[roots[linked]]})
 
-    return members.groupBy("cell").applyInArrow(link_cell, "fingerprint long, partner long")
+    cells = members.select("cell", "fingerprint", "home").groupBy("cell")
+    return cells.applyInArrow(link_cell, "fingerprint long, partner long")
 
 
 def candidate_pairs(

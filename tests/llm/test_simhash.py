@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from mergeproof.llm.anchors import at_anchors, candidate_pairs, near_links
+from mergeproof.llm.anchors import at_anchors, candidate_pairs, divide_anchors, near_links
 from mergeproof.llm.queries import near_duplicates
 from mergeproof.llm.simhash import (
     as_hex,
@@ -99,6 +99,29 @@ def test_dividing_crowded_anchors_loses_no_link():
     assert 1 < len(set(wanted.values())) < 200
 
 
+@pytest.mark.parametrize("distance", [1, 3, 4])
+def test_near_fingerprints_meet_again_in_divided_anchors(distance):
+    draw, prints = random.Random(distance), {}
+    for pair in range(400):
+        covered = draw.sample(range(23), pair % (distance + 1))
+        uncovered = draw.sample(range(23, 64), distance - len(covered))
+        prints[2 * pair] = draw.getrandbits(64)
+        prints[2 * pair + 1] = flipped(prints[2 * pair], covered + uncovered)
+    rows = print_table(prints).selectExpr("fingerprint", "doc_id DIV 2 AS pair")
+    members = at_anchors(rows.select("fingerprint"), distance)
+    crowded = members.selectExpr("cell", "1000000 AS pieces").distinct()
+    divided = divide_anchors(members, crowded, distance).join(rows, "fingerprint")
+    meets = F.expr("count(*) = 2 AND bool_or(home) AS meets")
+    met = divided.groupBy("cell", "pair").agg(meets).where("meets")
+    assert {row.pair for row in met.collect()} == set(range(400))
+
+
+def test_dividing_anchors_adds_half_as_many_rows(spark):
+    members = at_anchors(spark.range(3000).select(F.xxhash64("id").alias("fingerprint")), 3)
+    divided = divide_anchors(members, members.selectExpr("cell", "8 AS pieces").distinct(), 3)
+    assert divided.count() < 1.5 * members.count()
+
+
 def test_unrelated_fingerprints_of_a_full_cell_hardly_meet():
     bits = np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64)
     homes = np.arange(3000)
