@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from mergeproof.errors import MigrationError
 from mergeproof.functions.names import Names, all_quoted, as_list
-from mergeproof.sources.files import SUCCESS_MARKER, child_names, exists
+from mergeproof.sources.files import SUCCESS_MARKER, child_names, exists, locate
 from mergeproof.sources.literals import literal_table
 from mergeproof.sources.sinks import write_folder
 
@@ -22,9 +22,12 @@ MAX_CHANGE_SETS = 10
 class VersionedTable:
     """Numbered folders that hold either the whole table or the rows changed since the last one.
 
-    A version counts only once its write has finished, and finished versions are never touched.
+    A version counts only once its write has finished, and finished versions are never changed.
     So a stop leaves the previous state whole, and storing a version again changes nothing.
     Upserts need the table's ``key``. With a ``schema``, it can be read while it is still empty.
+
+    Without ``keep_history`` a version is dropped once two whole copies are newer, which leaves
+    readers of the previous state time to finish. Only versions that this object wrote are dropped.
     """
 
     def __init__(
@@ -33,11 +36,14 @@ class VersionedTable:
         folder: str,
         key: Names = (),
         schema: StructType | str | None = None,
+        keep_history: bool = True,
     ):
         self.spark = spark
         self.folder = folder
         self.key = as_list(key)
         self.schema = schema
+        self.keep_history = keep_history
+        self._written: list[tuple[int, str]] = []
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The number of the newest finished version, or None if there is none."""
@@ -70,18 +76,34 @@ class VersionedTable:
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
         if not self.has(version):
-            write_folder(rows, self._path(version, _WHOLE))
+            self._store(rows, version, _WHOLE)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert ``rows``, one per key, in place of the stored rows with the same keys."""
         if self.has(version):
             return
         if len(self._versions()) <= MAX_CHANGE_SETS:
-            write_folder(rows, self._path(version, _CHANGES))
+            self._store(rows, version, _CHANGES)
             return
         stored = self.read().withColumn("version", F.lit(0))
         merged = self._newest_rows(rows.withColumn("version", F.lit(1)).unionByName(stored))
-        write_folder(merged, self._path(version, _WHOLE))
+        self._store(merged, version, _WHOLE)
+
+    def _store(self, rows: DataFrame, version: int, kind: str) -> None:
+        write_folder(rows, self._path(version, kind))
+        if not self.keep_history:
+            self._written.append((version, kind))
+            self._drop_superseded()
+
+    def _drop_superseded(self) -> None:
+        copies = [place for place, (_, kind) in enumerate(self._written) if kind == _WHOLE]
+        if len(copies) < 2:
+            return
+        superseded, self._written = self._written[: copies[-2]], self._written[copies[-2] :]
+        # Newest first, so that a stop never leaves changes without the copy that they build on.
+        for version in reversed(superseded):
+            system, location = locate(self.spark, self._path(*version))
+            system.delete(location, True)
 
     def _path(self, version: int, kind: str) -> str:
         return f"{self.folder}/version={version:012d}.{kind}"

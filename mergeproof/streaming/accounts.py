@@ -109,7 +109,8 @@ def check_arriving_accounts(
     """
     expected = _stored_expectation(Migration(spark, inputs), run)
     exceptions = run.folder("stream/test/account/exceptions")
-    counts = VersionedTable(spark, run.folder("stream/test/account/counts"), schema=_COUNTS_SCHEMA)
+    folder = run.folder("stream/test/account/counts")
+    counts = VersionedTable(spark, folder, schema=_COUNTS_SCHEMA, keep_history=False)
     zeros = literal_table(spark, [(name, 0, 0) for name in ACCOUNT.compared], _COUNTS_SCHEMA)
 
     def totals() -> DataFrame:

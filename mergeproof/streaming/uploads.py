@@ -75,7 +75,8 @@ def follow_upload_progress(
         F.expr("count_if(upload_status = 'P') AS processed"),
         F.expr("count_if(upload_status = 'E') AS failed"),
     )
-    table = VersionedTable(spark, run.folder("stream/upload_progress"), schema=figures.schema)
+    folder = run.folder("stream/upload_progress")
+    table = VersionedTable(spark, folder, schema=figures.schema, keep_history=False)
     store = _consuming(table, table.replace)
     process_batches(figures, store, run, "upload_progress", pace, "complete")
     return table.read()
@@ -94,7 +95,8 @@ def follow_upload_state(
         *[f"last.{name}" for name in ("upload_id", "upload_status", "error_code", "uploaded_at")],
         "attempts",
     )
-    table = VersionedTable(spark, run.folder("stream/upload_state"), record, states.schema)
+    folder = run.folder("stream/upload_state")
+    table = VersionedTable(spark, folder, record, states.schema, keep_history=False)
     process_batches(states, _consuming(table, table.upsert), run, "upload_state", pace, "update")
     return table.read()
 
@@ -128,7 +130,7 @@ def follow_upload_landings(
     events = events.withColumn("period", period_of(F.col("seen_at"), deadline))
     history = run.folder("stream/upload_landings/history")
     results = run.folder("stream/upload_landings/results")
-    table = VersionedTable(spark, results, "upload_id", _LANDINGS_SCHEMA)
+    table = VersionedTable(spark, results, "upload_id", _LANDINGS_SCHEMA, keep_history=False)
 
     def match(batch: DataFrame, batch_no: int) -> None:
         touched = materialize(record_events(batch, history, batch_no))

@@ -122,6 +122,26 @@ def test_upserts_are_kept_across_compaction(spark, tmp_path):
     assert bag(stored.read(before=1)) == bag([(0, "again 0")])
 
 
+def test_without_history_two_whole_copies_and_other_writers_versions_stay(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(table(PAIRS, (0, "earlier run")), 0)
+    stored = VersionedTable(spark, str(tmp_path), "key", keep_history=False)
+    for version in (1, 3, 5):
+        stored.replace(table(PAIRS, (version, "whole")), version)
+        stored.upsert(table(PAIRS, (version + 1, "change")), version + 1)
+    assert {int(path.stem.partition("=")[2]) for path in tmp_path.iterdir()} == {0, 3, 4, 5, 6}
+    assert bag(stored.read()) == bag([(5, "whole"), (6, "change")])
+    assert bag(stored.read(before=5)) == bag([(3, "whole"), (4, "change")])
+
+
+def test_a_failed_write_drops_no_version(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), keep_history=False)
+    for version in range(2):
+        stored.replace(table(PAIRS, (version, "kept")), version)
+    with pytest.raises(Exception, match="disk full"):
+        stored.replace(table(PAIRS, (2, "x")).where(F.raise_error("disk full").isNull()), 2)
+    assert bag(stored.read(before=1)) == bag([(0, "kept")])
+
+
 def test_an_unfinished_version_is_ignored_and_a_finished_one_kept(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path))
     with pytest.raises(MigrationError, match="no finished version"):
