@@ -4,12 +4,14 @@ Both algorithms need a number of passes that is logarithmic in the length of a p
 stored on shared storage, so plans stay short and a lost executor costs one pass at most.
 """
 
+from itertools import chain, repeat
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergeproof.operators.grouping import stack, tally
 from mergeproof.operators.joins import join_lookup
-from mergeproof.sources.scratch import materialize
+from mergeproof.sources.scratch import materialize, materialize_steps
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -47,11 +49,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     large and small stars from Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014): edges are bent towards smaller nodes, and never multiply, until all point at a root.
     """
+    passes = chain([_pointing_down], repeat(_bend))
+    return materialize_steps(edges, passes, until=_are_stars).toDF("node", "root")
+
+
+def _pointing_down(edges: DataFrame) -> DataFrame:
     ends = edges.toDF("a", "b").where("a <> b")
-    edges = materialize(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.toDF("node", "root")
+    return ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
+
+
+def _bend(edges: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(edges)))
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:

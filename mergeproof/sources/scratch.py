@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -37,14 +37,32 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     The result has no lineage, and Spark knows its true size when it plans the next join.
     """
-    folder = scratch_folder(frame.sparkSession, "step")
-    stored = write_folder(frame, folder)
-    system, location = locate(frame.sparkSession, folder)
-    if (made := _scoped.get()) is None:
-        system.deleteOnExit(location)
-    else:
-        made.append((system, location))
-    return stored
+    table = _ScratchTable(frame)
+    table.drop_later()
+    return table.rows
+
+
+def materialize_steps(
+    frame: DataFrame,
+    steps: Iterable[Callable[[DataFrame], DataFrame]],
+    until: Callable[[DataFrame], bool] | None = None,
+) -> DataFrame:
+    """``frame`` after all ``steps``, or after the first whose result meets ``until``.
+
+    Each result is materialized. The result before it and the scratch tables that the step made
+    are then dropped, so the space in use doesn't grow with the number of steps.
+    """
+    previous = None
+    for step in steps:
+        with scratch_scope():
+            table = _ScratchTable(step(frame))
+        table.drop_later()
+        if previous:
+            previous.drop()
+        frame, previous = table.rows, table
+        if until and until(frame):
+            break
+    return frame
 
 
 @contextmanager
@@ -56,5 +74,24 @@ def scratch_scope() -> Iterator[None]:
         yield
     finally:
         _scoped.reset(token)
-        for system, location in made:
-            system.delete(location, True)
+        for table in made:
+            table.drop()
+
+
+class _ScratchTable:
+    """Rows written to a new folder. That folder is all that it ever removes."""
+
+    def __init__(self, frame: DataFrame):
+        folder = scratch_folder(frame.sparkSession, "step")
+        self.rows = write_folder(frame, folder)
+        self._system, self._location = locate(frame.sparkSession, folder)
+
+    def drop(self) -> None:
+        self._system.delete(self._location, True)
+
+    def drop_later(self) -> None:
+        """Have it dropped at the end of the enclosing scope, or else of the application."""
+        if (made := _scoped.get()) is None:
+            self._system.deleteOnExit(self._location)
+        else:
+            made.append(self)

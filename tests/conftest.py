@@ -68,6 +68,14 @@ def run(spark) -> Run:
     return Run.trial(spark)
 
 
+@pytest.fixture
+def scratch(spark, tmp_path):
+    """An empty folder that is the session's ``spark.checkpoint.dir`` during the test."""
+    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with configured(spark, {"spark.checkpoint.dir": tmp_path}):
+            yield tmp_path
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Limits so low that a few rows take the paths meant for very large and skewed tables."""

@@ -28,6 +28,12 @@ def test_components_of_paths_stars_and_random_edges():
     assert bag(connected_components(table("a int, b int", *edges, (1, None)))) == bag(wanted)
 
 
+def test_only_the_last_pass_over_a_long_path_stays_stored(scratch):
+    roots = connected_components(table("a int, b int", *zip(range(20), range(1, 21))))
+    assert bag(roots) == bag((node, 0) for node in range(1, 21))
+    assert len(list(scratch.iterdir())) == 1
+
+
 def test_no_links_give_no_rows():
     assert follow_links(table("node int, successor int")).isEmpty()
     assert connected_components(table("a int, b int")).isEmpty()

@@ -11,7 +11,7 @@ from mergeproof.settings import SPREAD_BYTES
 from mergeproof.sources import sinks
 from mergeproof.sources.layout import spread
 from mergeproof.sources.schemas import check_schema
-from mergeproof.sources.scratch import materialize, scratch_folder
+from mergeproof.sources.scratch import materialize, materialize_steps, scratch_folder, scratch_scope
 from mergeproof.sources.sheets import read_sheet, write_sheet
 from mergeproof.sources.versioned import MAX_CHANGE_SETS, VersionedTable
 from mergeproof.sources.views import register_views
@@ -155,15 +155,25 @@ def test_an_unfinished_version_is_ignored_and_a_finished_one_kept(spark, tmp_pat
     assert bag(stored.read()) == bag([(2, "new")])
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
-    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with configured(spark, {"spark.checkpoint.dir": tmp_path}):
-            stored = materialize(table(PAIRS, (1, "a")))
-            assert Path(scratch_folder(spark, "test")).parent == tmp_path
-    assert all(str(tmp_path) in path for path in stored.inputFiles())
+def test_intermediate_results_go_to_the_shared_folder(spark, scratch):
+    stored = materialize(table(PAIRS, (1, "a")))
+    assert Path(scratch_folder(spark, "test")).parent == scratch
+    assert all(str(scratch) in path for path in stored.inputFiles())
     assert bag(stored) == bag([(1, "a")])
 
 
+def doubled(rows):
+    return materialize(rows).selectExpr("2 * key AS key", "value")
+
+
+def test_only_the_last_result_of_several_steps_takes_space(scratch):
+    given = materialize(table(PAIRS, (1, "a")))
+    with scratch_scope():
+        last = materialize_steps(given, [doubled] * 9, until=lambda rows: rows.first().key > 5)
+        assert bag(last) == bag([(8, "a")]) and len(list(scratch.iterdir())) == 2
+    assert bag(given) == bag([(1, "a")]) and len(list(scratch.iterdir())) == 1
+
+
 def test_registered_views_answer_sql(spark):
     register_views({"some_keys": table("key int", (1,)), "some_rows": table(PAIRS, (1, "a"))})
     assert bag(spark.sql("SELECT value FROM some_rows JOIN some_keys USING (key)")) == bag(["a"])
