@@ -7,6 +7,7 @@ are exact. The pages are then judged where they lie.
 
 import math
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from mergeproof.llm.bloom import BloomCascade, first_probes
 from mergeproof.llm.columns import restore, set_aside
 from mergeproof.llm.text import lower_ascii, or_empty
 from mergeproof.llm.urls import bare_host, host_of, path_of
-from mergeproof.sources.scratch import materialize
+from mergeproof.sources.scratch import materialize, materialize_steps
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "verdict string, host string, path string"
@@ -64,14 +65,17 @@ def judge_urls(
     rows = set_aside(pages, host=host_of(url), path=path_of(url))
     rows = rows.withColumns({"keys": _keys(shapes), "hits": F.array().cast("array<string>")})
     universe = rows.select(F.explode("keys").alias("key"))
-    passes = math.ceil(count / cascade_keys)
+    passes = max(1, math.ceil(count / cascade_keys))
     universe_size = universe.agg(F.approx_count_distinct("key")).first()[0]
-    probes = first_probes(count // max(passes, 1), universe_size)
-    for part in range(passes):
+    probes = first_probes(count // passes, universe_size)
+
+    def look_up(part: int, probed: DataFrame) -> DataFrame:
         listed = entries.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == part).select("key")
         found = BloomCascade.build(listed, universe, probes).listed_among(F.col("keys"))
-        rows = (materialize(rows) if part else rows).withColumn("hits", F.concat("hits", found))
-    return _decide(rows)
+        return probed.withColumn("hits", F.concat("hits", found))
+
+    *earlier, last = [partial(look_up, part) for part in range(passes)]
+    return _decide(last(materialize_steps(rows, earlier)))
 
 
 def _entries(rules: DataFrame, blocked: DataFrame) -> DataFrame:
