@@ -7,6 +7,7 @@ along whatever their names.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from mergeproof.llm.quality import drop_low_quality
 from mergeproof.llm.simhash import drop_near_duplicates
 from mergeproof.llm.text import word_count
 from mergeproof.session import build_session
-from mergeproof.sources.scratch import materialize
+from mergeproof.sources.scratch import materialize_steps
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,11 +69,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents. Each result is stored before the next starts."""
-    docs = Corpus(spark, sf_dir).table("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the corpus's documents.
+
+    Each result is stored before the next stage starts, and dropped when that one has ended. So
+    the scratch space holds only what the running stage reads and writes.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return materialize_steps(Corpus(spark, sf_dir).table("documents"), steps)
 
 
 def main() -> None:

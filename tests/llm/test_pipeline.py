@@ -64,11 +64,15 @@ def test_the_mix_repeats_and_leaves_out_but_keeps_its_size(results):
     assert sizes[1] == pytest.approx(sizes[0], rel=0.02)
 
 
-def test_every_copy_is_packed_and_a_rerun_agrees(spark, corpus_dir, results):
+def test_every_copy_is_packed(results):
     mixed, packed = results["source_mixing"], results["packing"]
     tokens = sum(map(len, plain_ids([row.text for row in mixed])))
     assert sum(sequence_lengths(packed, 2048)) == tokens
-    assert bag(corpus_pipeline.run(spark, corpus_dir)) == bag(packed)
+
+
+def test_a_whole_run_agrees_and_keeps_only_its_result(spark, corpus_dir, results, scratch):
+    assert bag(corpus_pipeline.run(spark, corpus_dir)) == bag(results["packing"])
+    assert len(list(scratch.iterdir())) == 1
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
