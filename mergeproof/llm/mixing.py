@@ -20,6 +20,8 @@ MAX_EPOCHS = 3
 _DRAW_BITS = 62
 # The search for a source's cutoff narrows by this many bits of the draw in each pass.
 _BITS_PER_PASS = 12
+# It ends at bins that hold at most this many documents on average.
+_BIN_DOCUMENTS = 64
 
 
 def cyclic_weights(
@@ -65,7 +67,8 @@ def plan_copies(
     The mix is to hold ``share`` of the sum of all ``size``, divided by ``water_fill`` according
     to ``weights``. Every document gets its source's whole epochs. The fraction of an epoch that
     remains goes to the documents that come first in an order drawn from ``seed`` and their ids,
-    so a source misses its target by at most half a document, and reruns agree.
+    so reruns agree. One that is too long for what is left gives way to the next that fit. A source
+    thus misses its target by at most half a document, and mostly by less than a short one.
 
     Null is a source like any other. A null or negative size or weight counts as 0, as does a
     missing weight; of several weights the greatest counts. Rows of a source that share an id,
@@ -83,7 +86,7 @@ def plan_copies(
     epochs = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0)))
     plan = water_fill(sources, share * (total or 0), max_epochs).withColumn("epochs", epochs)
     plan = materialize(join_lookup(plan, _cutoffs(draws, plan, most_rows or 1), "source"))
-    extra = F.when(F.col("draw") < F.col("cutoff"), 1).otherwise(0)
+    extra = F.expr("IF(draw < cutoff OR array_contains(chosen, draw), 1, 0)")
     planned = join_lookup(rows.drop("size"), plan, "source")
     return restore(planned, "source_size", "target", copies=F.col("epochs") + extra)
 
@@ -115,21 +118,61 @@ def _weigh(draws: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _cutoffs(draws: DataFrame, plan: DataFrame, most_rows: int) -> DataFrame:
-    """Per source, the ``cutoff`` below which the draws come nearest to its fractional epoch.
+    """Per source, the draws of its fractional epoch: all below ``cutoff``, and the ``chosen``.
 
-    Each pass sums the sizes by further bits of the draw and keeps the one bin in which the
-    amount is reached. The last bin is small enough to be summed draw by draw.
+    Each pass sums the sizes by further bits of the draw and keeps the one bin in which the amount
+    is reached. Only the few draws of the last bin and of its neighbour are weighed one by one.
     """
-    wanted = F.col("target") - F.col("epochs") * F.col("source_size")
-    bins = plan.select("source", F.lit(0).alias("prefix"), wanted.alias("wanted"))
-    bins = bins.where("wanted > 0")
-    coarse = max(0, math.ceil(math.log2(most_rows) / _BITS_PER_PASS) - 1)
-    shifts = [_DRAW_BITS - _BITS_PER_PASS * done for done in range(coarse + 1)]
-    for above, shift in zip(shifts, [*shifts[1:], 0], strict=True):
-        inside = join_lookup(draws, bins.drop("size"), "source", "inner")
-        inside = inside.where(F.shiftright("draw", above) == F.col("prefix"))
-        finer = inside.groupBy("source", "wanted", F.shiftright("draw", shift).alias("prefix"))
-        before = F.sum("size").over(Window.partitionBy("source").orderBy("prefix")) - F.col("size")
-        sums = finer.agg(F.sum("size").alias("size")).withColumn("wanted", F.col("wanted") - before)
-        bins = materialize(sums.where("wanted > 0 AND wanted <= size"))
-    return bins.selectExpr("source", "prefix + IF(2 * wanted >= size, 1, 0) AS cutoff")
+    bits = f"greatest(ceil(log2(documents / {_BIN_DOCUMENTS})), 0)"
+    bins = plan.selectExpr(
+        "source",
+        f"int({_DRAW_BITS} - {bits}) AS finest",
+        f"{_DRAW_BITS} AS width",
+        "0L AS cutoff",
+        "target - epochs * source_size AS wanted",
+    ).where("wanted > 0")
+    for _ in range(math.ceil(math.log2(most_rows / _BIN_DOCUMENTS) / _BITS_PER_PASS)):
+        bins = materialize(_narrow(_in_bins(draws, bins, 1)))
+    source = ["source", "cutoff", "wanted"]
+    near = _in_bins(draws, bins, 2).groupBy(*source, "draw").agg(F.sum("size").alias("size"))
+    in_order = F.sort_array(F.collect_list(F.struct("draw", "size")))
+    listed = near.groupBy(*source).agg(in_order.alias("candidates"))
+    nearest = F.least(_fill_up(reach=1), _fill_up(reach=2))
+    return listed.select("source", "cutoff", nearest["chosen"].alias("chosen"))
+
+
+def _in_bins(draws: DataFrame, bins: DataFrame, count: int) -> DataFrame:
+    """The draws in ``count`` bins of ``width`` bits from their source's ``cutoff`` on."""
+    placed = join_lookup(draws, bins, "source", "inner")
+    return placed.where(f"draw >= cutoff AND shiftright(draw - cutoff, width) < {count}")
+
+
+def _narrow(inside: DataFrame) -> DataFrame:
+    """The part of each bin in which its ``wanted`` amount is reached, and what is wanted there."""
+    finer = inside.withColumn("width", F.greatest("finest", F.col("width") - _BITS_PER_PASS))
+    finer = finer.withColumn("cutoff", F.expr("shiftleft(shiftright(draw, width), width)"))
+    parts = finer.groupBy("source", "finest", "width", "cutoff", "wanted")
+    before = F.sum("size").over(Window.partitionBy("source").orderBy("cutoff")) - F.col("size")
+    sums = parts.agg(F.sum("size").alias("size")).withColumn("wanted", F.col("wanted") - before)
+    return sums.where("wanted > 0 AND wanted <= size").drop("size")
+
+
+def _fill_up(reach: int) -> Column:
+    """By how much ``wanted`` is ``missed``, and the draws ``chosen``, in a walk of ``candidates``.
+
+    Each is taken whose size is at most ``reach`` times what is still missing. So a reach of 1
+    never overshoots, and a reach of 2 takes whatever brings the sum nearer.
+    """
+
+    def outcome(missed: Column, chosen: Column) -> Column:
+        return F.struct(missed.alias("missed"), chosen.alias("chosen"))
+
+    def consider(so_far: Column, doc: Column) -> Column:
+        missed, chosen = so_far["missed"], so_far["chosen"]
+        taken = outcome(missed - doc["size"], F.array_append(chosen, doc["draw"]))
+        return F.when(doc["size"] <= reach * missed, taken).otherwise(so_far)
+
+    start = outcome(F.col("wanted"), F.array().cast("array<long>"))
+    return F.aggregate(
+        "candidates", start, consider, lambda end: outcome(F.abs(end["missed"]), end["chosen"])
+    )

@@ -72,6 +72,39 @@ def test_a_large_source_meets_its_target_whatever_the_partitions(spark):
     assert bag(first) == bag(planned(docs.repartition(5), 1)) != bag(planned(docs, 2))
 
 
+def test_a_long_document_at_the_cutoff_gives_way_to_short_ones(spark, any_size):
+    docs = spark.range(1020).selectExpr(
+        "id AS doc_id", "string(id % 20) AS source", "IF(id < 20, 500, 10) AS n"
+    )
+    planned = plan_copies(docs, cyclic_weights(docs, [1]), F.col("n"), share=0.4)
+    taken = planned.groupBy("source").agg(F.sum(F.col("n") * F.col("copies")))
+    assert [amount for _, amount in taken.collect()] == [400] * 20
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_small_sources_are_filled_as_by_a_walk_in_the_drawn_order(spark, seed):
+    def walk(rows: list, reach: int) -> tuple:
+        missed, chosen = rows[0].target % rows[0].source_size, []
+        for row in sorted(rows, key=lambda row: row.place):
+            if row.n <= reach * missed:
+                missed, chosen = missed - row.n, [*chosen, row.place]
+        return abs(missed), chosen
+
+    docs = spark.range(9000).selectExpr(
+        "id AS doc_id",
+        "IF(id < 600, string(id % 20), 'large') AS source",
+        "1 + 5000 DIV (1 + id * 37 % 101) AS n",
+        f"shiftrightunsigned(xxhash64({seed}, id), 2) AS place",
+    )
+    planned = plan_copies(docs, cyclic_weights(docs, [1]), F.col("n"), share=0.05, seed=seed)
+    by_source = defaultdict(list)
+    for row in planned.where("source <> 'large'").collect():
+        by_source[row.source].append(row)
+    for rows in by_source.values():
+        extra = sorted(row.place for row in rows if row.copies > row.target // row.source_size)
+        assert extra == min(walk(rows, 1), walk(rows, 2))[1]
+
+
 def test_sources_take_turns_by_code_point_with_null_last():
     docs = table("source string", *[(name,) for name in ["b", None, "B", "é", "", "b"]])
     weights = dict(cyclic_weights(docs, [5, 2, 1]).collect())
