@@ -20,7 +20,7 @@ MAX_EPOCHS = 3
 _DRAW_BITS = 62
 # The search for a source's cutoff narrows by this many bits of the draw in each pass.
 _BITS_PER_PASS = 12
-# It ends at bins that hold at most this many documents on average.
+# It ends at bins of at most this many documents on average, and looks as many further ahead.
 _BIN_DOCUMENTS = 64
 
 
@@ -121,40 +121,39 @@ def _cutoffs(draws: DataFrame, plan: DataFrame, most_rows: int) -> DataFrame:
     """Per source, the draws of its fractional epoch: all below ``cutoff``, and the ``chosen``.
 
     Each pass sums the sizes by further bits of the draw and keeps the one bin in which the amount
-    is reached. Only the few draws of the last bin and of its neighbour are weighed one by one.
+    is reached. Only the few draws in the last bin and just after it are weighed one by one.
     """
-    bits = f"greatest(ceil(log2(documents / {_BIN_DOCUMENTS})), 0)"
+    few = _BIN_DOCUMENTS
     bins = plan.selectExpr(
         "source",
-        f"int({_DRAW_BITS} - {bits}) AS finest",
-        f"{_DRAW_BITS} AS width",
         "0L AS cutoff",
         "target - epochs * source_size AS wanted",
+        f"{1 << _DRAW_BITS} DIV greatest(documents, {few}) * {few} AS lookahead",
     ).where("wanted > 0")
-    for _ in range(math.ceil(math.log2(most_rows / _BIN_DOCUMENTS) / _BITS_PER_PASS)):
-        bins = materialize(_narrow(_in_bins(draws, bins, 1)))
-    source = ["source", "cutoff", "wanted"]
-    near = _in_bins(draws, bins, 2).groupBy(*source, "draw").agg(F.sum("size").alias("size"))
+    bits = _DRAW_BITS
+    while most_rows >> (_DRAW_BITS - bits) > few:
+        inside = _from_cutoff(draws, bins).where(f"draw - cutoff < {1 << bits}")
+        bits -= _BITS_PER_PASS
+        bins = materialize(_narrow(inside, bits))
+    near = _from_cutoff(draws, bins).where(f"draw - cutoff - lookahead < {1 << bits}")
+    sizes = near.groupBy("source", "cutoff", "wanted", "draw").agg(F.sum("size").alias("size"))
     in_order = F.sort_array(F.collect_list(F.struct("draw", "size")))
-    listed = near.groupBy(*source).agg(in_order.alias("candidates"))
+    listed = sizes.groupBy("source", "cutoff", "wanted").agg(in_order.alias("candidates"))
     nearest = F.least(_fill_up(reach=1), _fill_up(reach=2))
     return listed.select("source", "cutoff", nearest["chosen"].alias("chosen"))
 
 
-def _in_bins(draws: DataFrame, bins: DataFrame, count: int) -> DataFrame:
-    """The draws in ``count`` bins of ``width`` bits from their source's ``cutoff`` on."""
-    placed = join_lookup(draws, bins, "source", "inner")
-    return placed.where(f"draw >= cutoff AND shiftright(draw - cutoff, width) < {count}")
+def _from_cutoff(draws: DataFrame, bins: DataFrame) -> DataFrame:
+    return join_lookup(draws, bins, "source", "inner").where("draw >= cutoff")
 
 
-def _narrow(inside: DataFrame) -> DataFrame:
-    """The part of each bin in which its ``wanted`` amount is reached, and what is wanted there."""
-    finer = inside.withColumn("width", F.greatest("finest", F.col("width") - _BITS_PER_PASS))
-    finer = finer.withColumn("cutoff", F.expr("shiftleft(shiftright(draw, width), width)"))
-    parts = finer.groupBy("source", "finest", "width", "cutoff", "wanted")
+def _narrow(inside: DataFrame, bits: int) -> DataFrame:
+    """The part, ``bits`` wide, of each bin in which ``wanted`` is reached, and what is left."""
+    start = F.shiftleft(F.shiftright("draw", bits), bits).alias("cutoff")
+    parts = inside.groupBy("source", start, "wanted", "lookahead").agg(F.sum("size").alias("size"))
     before = F.sum("size").over(Window.partitionBy("source").orderBy("cutoff")) - F.col("size")
-    sums = parts.agg(F.sum("size").alias("size")).withColumn("wanted", F.col("wanted") - before)
-    return sums.where("wanted > 0 AND wanted <= size").drop("size")
+    left = parts.withColumn("wanted", F.col("wanted") - before)
+    return left.where("wanted > 0 AND wanted <= size").drop("size")
 
 
 def _fill_up(reach: int) -> Column:
