@@ -2,6 +2,10 @@
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# Terms of the licences' names that mostly mean something else ("mit" is German for "with", and "0"
+# comes from CC0), and the words around a name that say nothing of licensing.
+EVERYDAY_TERMS = ("0", "apache", "mit", "a", "file", "is", "of", "the", "this", "work")
+
 # The ways in which a notice introduces a licence.
 _PHRASES = (
     "Licensed under {}",

@@ -1,8 +1,9 @@
 """Finding the licence of each file: from its own notice, else from the nearest licence file.
 
-Passages that speak of licensing, anywhere in a text, are compared with templates by the cosine of
-their sparse TF-IDF vectors. Files with the same passages are scored once. Only the templates are
-broadcast; texts are read once and never shuffled.
+The passages of a text are compared with templates by the cosine of their sparse TF-IDF vectors.
+A passage is skipped only where an upper bound proves its cosines too low, and files with the same
+remaining passages are scored once. Only the templates are broadcast; texts are read once, and only
+those passages are shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mergeproof.functions.names import column
 from mergeproof.llm.columns import restore, set_aside
-from mergeproof.llm.license_templates import RESERVED, standard_templates
+from mergeproof.llm.license_templates import EVERYDAY_TERMS, RESERVED, standard_templates
 from mergeproof.operators.joins import join_lookup
 from mergeproof.sources.literals import literal_table
 from mergeproof.sources.scratch import materialize
@@ -21,11 +22,9 @@ MIN_SIMILARITY = 0.75
 UNRECOGNIZED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(lesser|md|rst|txt))?\z"
-# Words of which a passage needs one to be about licensing.
-_CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|redistribut|(released|terms) (un|of)"
 _SENTENCE_END = r"\n|(?<=[.!?])[ \t]+(?=\p{Lu})"
-# A line without letters and digits ends a paragraph, also inside a comment.
-_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
+# Lines without letters and digits end a paragraph, also inside a comment.
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
 # A word, or a version number without its leading v and closing .0.
 _TERM = r"(\p{L}+?(?=v\d)|(?!v\d)\p{L}++|(?<!\d\.)\d++(?:\.[1-9]\d*+)?)"
 # The clauses of a licence may be this many paragraphs in a row.
@@ -49,19 +48,24 @@ def scan_licenses(
     inherits from the licence file of the nearest directory above it, which ``inherited_from``
     names; without one all three results are null.
 
+    A passage that shares only ``EVERYDAY_TERMS`` with a template, like "a = 0" or the German
+    "Mit.", doesn't name its licence, unless it is all that a licence file says.
+
     A licence file that matches nothing gives ``NOASSERTION``, so that a licence from further up
     isn't taken for it. Of several in one directory the best match counts. A null or empty text has
     no notice, and a null path no directory. Every row gives one row, repeated or not.
     """
-    path, text = column(path_column), column(text_column)
-    rows = set_aside(files, text_column, path=path, text=F.when(text.rlike(_CUE), text))
-    rows = _with_passages(rows.withColumn("governs", F.col("path").rlike(_LICENSE_FILE)))
+    templates = standard_templates() if templates is None else templates
+    index, unknown_idf = _index(files.sparkSession, templates)
+    rows = set_aside(files, text_column, path=column(path_column), text=column(text_column))
+    rows = rows.withColumn("governs", F.col("path").rlike(_LICENSE_FILE))
+    rows = _with_passages(rows, _Bounds(index, min_similarity))
     notice = F.when(F.size("passages") > 0, F.unhex(F.md5(F.to_json("passages"))))
     rows = materialize(rows.withColumns({"notice": notice, "directory": _directory(F.col("path"))}))
 
     notices = rows.where("notice IS NOT NULL").select("notice", "passages")
-    templates = standard_templates() if templates is None else templates
-    matches = materialize(_match(notices.dropDuplicates(["notice"]), templates, min_similarity))
+    distinct = notices.dropDuplicates(["notice"])
+    matches = materialize(_match(distinct, index, unknown_idf, min_similarity))
     own = join_lookup(rows.drop("passages"), matches, "notice")
     unmatched = F.when(F.col("governs"), UNRECOGNIZED)
     own = materialize(own.withColumn("license", F.coalesce("license", unmatched)).drop("notice"))
@@ -82,33 +86,90 @@ def _directory(path: Column) -> Column:
     return F.left(tidy, F.length(tidy) - F.length(F.substring_index(tidy, "/", -1)))
 
 
-def _with_passages(rows: DataFrame) -> DataFrame:
-    """``rows`` with, in place of ``text``, the ``passages`` of it that could be a notice.
+class _Bounds:
+    """Tests of a passage's terms that fail only if none of its cosines can reach ``least``."""
+
+    def __init__(self, index: DataFrame, least: float):
+        # Cosines are rounded to six places before they are compared.
+        self._share = max(least - 1e-6, 0) ** 2
+        commonest_first = Window.partitionBy("template").orderBy("idf", "term")
+        summed = index.select("term", F.sum(F.col("unit") ** 2).over(commonest_first)).collect()
+        self._known = sorted({term for term, _ in summed})
+        self._rare = sorted({term for term, so_far in summed if so_far >= self._share})
+
+    def has_rare_term(self, terms: Column) -> Column:
+        """No cosine exceeds the share of a template's length that lies in the passage's terms.
+
+        So the commonest terms of a template don't suffice, as far as their share is too small.
+        """
+        return F.exists(terms, lambda term: term.isin(self._rare))
+
+    def is_mostly_known(self, terms: Column) -> Column:
+        """No cosine exceeds the share of a passage's length that lies in the templates' terms.
+
+        That is largest if they are equally frequent, and as rare as the others, which occur once.
+        """
+
+        def outweigh(known: Column) -> Column:
+            kinds = F.size(F.array_distinct(known))
+            at_most = kinds * (1 + F.log(F.try_divide(F.size(known), kinds))) ** 2
+            others = F.size(F.array_distinct(terms)) - kinds
+            return at_most * (1 - self._share) >= others * self._share
+
+        return F.exists(F.array(F.filter(terms, lambda term: term.isin(self._known))), outweigh)
 
-    These are sentences, paragraphs and runs of paragraphs with a cue, and all of a licence file.
+
+def _with_passages(rows: DataFrame, bounds: _Bounds) -> DataFrame:
+    """``rows`` with, in place of ``text``, those ``passages`` of it that pass the ``bounds``.
+
+    Passages are all sentences, paragraphs and runs of up to ``_CLAUSES`` paragraphs, each stretch
+    of any number of paragraphs that are mostly in the templates' terms, and all of a licence file.
     """
 
-    def with_cue(boundary: str) -> Column:
-        return F.filter(F.split("text", boundary), lambda passage: passage.rlike(_CUE))
+    def can_match(terms: Column) -> Column:
+        return bounds.has_rare_term(terms) & bounds.is_mostly_known(terms)
+
+    def hopeful(text: Column, terms: Column) -> Column:
+        # As the only element of an array the terms are computed once, however often they are used.
+        return F.when(F.exists(F.array(terms), can_match), text)
+
+    def known_or_blank(paragraph: Column, terms: Column) -> Column:
+        return F.when(bounds.is_mostly_known(terms), paragraph).otherwise("")
+
+    def run(at: Column, length: int) -> Column:
+        # A run that passes the end of the text has null for its terms, and so is left out.
+        places = [at + step for step in range(length)]
+        text = F.concat_ws("\n", *[F.get("paragraphs", place) for place in places])
+        return hopeful(text, F.concat(*[F.get("terms", place) for place in places]))
 
     def runs(length: int) -> Column:
-        return F.transform(
-            "paragraphs", lambda _, at: F.array_join(F.slice("paragraphs", at + 1, length), "\n")
-        )
+        return F.transform("paragraphs", lambda _, at: run(at, length))
 
-    whole = F.array(F.when(F.col("governs"), F.col("text")))
-    found = F.concat(with_cue(_SENTENCE_END), *map(runs, range(1, _CLAUSES + 1)), whole)
-    split = rows.withColumn("paragraphs", with_cue(_PARAGRAPH_END))
-    passages = F.array_distinct(F.array_compact(found))
-    return split.withColumn("passages", passages).drop("text", "paragraphs")
+    def marked(text: Column) -> Column:
+        is_license_file = F.col("governs") & (text == F.col("text"))
+        return F.struct(text.alias("text"), is_license_file.alias("is_license_file"))
+
+    split = rows.withColumn("paragraphs", F.split("text", _PARAGRAPH_END))
+    split = split.withColumn("terms", F.transform("paragraphs", _terms))
+    stretches = F.array_join(F.zip_with("paragraphs", "terms", known_or_blank), "\n")
+    pieces = F.concat(F.split("text", _SENTENCE_END), F.split(stretches, _PARAGRAPH_END))
+    pieces = F.transform(pieces, lambda piece: hopeful(piece, _terms(piece)))
+    whole = F.array(F.when(F.col("governs"), hopeful(F.col("text"), F.flatten("terms"))))
+    found = F.concat(pieces, *map(runs, range(1, _CLAUSES + 1)), whole)
+    passages = F.transform(F.array_distinct(F.array_compact(found)), marked)
+    return split.withColumn("passages", passages).drop("text", "paragraphs", "terms")
+
+
+def _terms(text: Column) -> Column:
+    """The terms of ``text`` in their order, with one spelling for "licence"."""
+    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(spelled, F.lit(_TERM))
 
 
 def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
     """The damped frequency ``tf`` of each ``term`` in the ``text`` of each key."""
-    terms = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_TERM))).alias("term")
-    spelled = F.replace("term", F.lit("licenc"), F.lit("licens")).alias("term")
-    counted = texts.select(*key, terms).groupBy(*key, spelled)
-    return counted.agg((1 + F.log(F.count("*"))).alias("tf"))
+    terms = texts.select(*key, F.explode(_terms(F.col("text"))).alias("term"))
+    return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[DataFrame, Column]:
@@ -127,35 +188,37 @@ def _index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[D
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     template = Window.partitionBy("template")
+    is_everyday = F.col("term").isin(*EVERYDAY_TERMS)
     weighted = terms.withColumn("idf", idf(users)).withColumns(
         {
             "unit": weight / F.sqrt(F.sum(weight * weight).over(template)),
             "bonus": _LENGTH_BONUS * F.log(F.count("*").over(template)),
+            "is_telling": ~is_everyday | F.bool_and(is_everyday).over(template),
         }
     )
     return materialize(weighted.drop("tf")), idf(F.lit(0))
 
 
-def _match(notices: DataFrame, templates: Sequence[tuple[str, str]], least: float) -> DataFrame:
+def _match(notices: DataFrame, index: DataFrame, unknown_idf: Column, least: float) -> DataFrame:
     """The best ``license`` and its ``similarity`` for each ``notice`` that has one."""
-    index, unknown_idf = _index(notices.sparkSession, templates)
-    passages = notices.select("notice", F.posexplode("passages").alias("passage", "text"))
+    numbered = notices.select("notice", F.posexplode("passages").alias("passage", "found"))
+    passages = numbered.select("notice", "passage", "found.*")
+    key = ("notice", "passage", "is_license_file")
     rarity = F.broadcast(index.select("term", "idf").distinct())
-    terms = _term_frequencies(passages, "notice", "passage").join(rarity, "term", "left")
+    terms = _term_frequencies(passages, *key).join(rarity, "term", "left")
     weight, is_known = F.col("tf") * F.coalesce("idf", unknown_idf), F.col("idf").isNotNull()
-    vectors = terms.groupBy("notice", "passage").agg(
+    vectors = terms.groupBy(*key).agg(
         F.sqrt(F.sum(weight * weight)).alias("norm"),
         F.sqrt(F.sum(F.when(is_known, weight * weight))).alias("known_norm"),
         F.collect_list(F.when(is_known, F.struct("term", weight.alias("weight")))).alias("known"),
     )
     # No cosine exceeds the share of a vector's length that lies in the templates' terms.
     hopeful = vectors.where(F.round(F.col("known_norm") / F.col("norm"), 6) >= least)
-    products = hopeful.select("notice", "passage", "norm", F.inline("known")).join(
-        F.broadcast(index), "term"
-    )
+    products = hopeful.select(*key, "norm", F.inline("known")).join(F.broadcast(index), "term")
     cosine = F.round(F.sum(F.col("weight") * F.col("unit") / F.col("norm")), 6).alias("similarity")
-    scores = products.groupBy("notice", "passage", "template", "license", "bonus").agg(cosine)
-    passed = scores.where(F.col("similarity") >= least).groupBy("notice")
+    is_named = F.bool_or(F.col("is_telling") | F.col("is_license_file")).alias("is_named")
+    scores = products.groupBy(*key, "template", "license", "bonus").agg(cosine, is_named)
+    passed = scores.where(F.col("is_named") & (F.col("similarity") >= least)).groupBy("notice")
     best = _best(F.col("similarity") + F.col("bonus")).alias("best")
     return passed.agg(best).select("notice", "best.license", "best.similarity")
 

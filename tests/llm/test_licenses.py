@@ -1,6 +1,7 @@
 """Recognizing notices and inheriting them. All files, notices and holders are made up."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -91,6 +92,75 @@ def test_notices_in_other_words_and_in_comments():
     assert licenses_of(cases) == list(cases.values())
 
 
+def test_a_notice_needs_no_keyword_to_beat_the_licence_of_its_directory():
+    files = {
+        ("app/LICENSE", MIT): "MIT",
+        ("app/a.c", "Distributed under the GNU GPL v3"): "GPL-3.0",
+        ("app/b.md", f"{prose(1, 100)}\nCC BY-NC 4.0\n{prose(2, 100)}"): "CC-BY-NC-4.0",
+        ("app/lib/COPYING", "GNU GPL v2"): "GPL-2.0",
+        ("tool/LICENSE", "MIT\n"): "MIT",
+    }
+    found = scan_licenses(table(FILES, *files)).select("path", "license", "inherited_from")
+    assert bag(found) == bag([(path, name, None) for (path, _), name in files.items()])
+
+
+def test_a_clause_that_names_the_holder_belongs_to_its_licence():
+    clause = THIRD_CLAUSE.replace("copyright holder", "University")
+    assert licenses_of([BSD_HEADER + clause]) == ["BSD-3-Clause"]
+
+
+def test_a_notice_may_be_spread_over_any_number_of_paragraphs():
+    header = BSD_HEADER + THIRD_CLAUSE
+    spread = [header.replace("\n", "\n" * n) for n in (2, 5)] + [header.replace("*", "1.\n#\n#")]
+    found = scan_licenses(table(FILES, *[("f", f"{text}\nint x;") for text in spread])).collect()
+    assert [(row.license, row.similarity > 0.9) for row in found] == [("BSD-3-Clause", True)] * 3
+
+
+def test_everyday_words_alone_name_no_licence():
+    cases = {
+        "Mit oder ohne? Mit.": None,
+        "MIT!!\nAll rights reserved.": RESERVED,
+        "a = 0\nsizes = [\n    0,\n]": None,
+        "servers:\n- apache\n- nginx": None,
+        "license: mit": "MIT",
+        "Apache 2.0": "Apache-2.0",
+        "CC0": "CC0-1.0",
+        "GPLv3": "GPL-3.0",
+        "ISC": "ISC",
+    }
+    assert licenses_of(cases) == list(cases.values())
+    assert scan_licenses(table(FILES, ("f", "MIT")), [("A", "MIT")]).first().license == "A"
+
+
+@pytest.mark.parametrize("least", [0.3, 0.75, 0.9, 1.0])
+def test_every_passage_that_is_similar_enough_is_found(least):
+    template = "alpha alpha alpha beta beta gamma delta"
+    draw = random.Random(1)
+    words = [*template.split(), "one", "two", "three", "four"]
+    files = [[template], ["alpha beta " * 200 + "one two three four five"]] + [
+        [" ".join(draw.choices(words, k=draw.randint(1, 6))) for _ in range(draw.randint(1, 6))]
+        for _ in range(300)
+    ]
+
+    def vector(text: str) -> dict[str, float]:
+        weights = {
+            term: (1 + math.log(n)) * (1 if term in template.split() else 1 + math.log(2))
+            for term, n in Counter(text.split()).items()
+        }
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def best(parts: list[str], longest: int) -> float:
+        runs = [parts[at : at + n + 1] for at in range(len(parts)) for n in range(longest)]
+        unit, vectors = vector(template), [vector(" ".join(run)) for run in runs]
+        cosine = max(sum(unit[term] * own.get(term, 0) for term in unit) for own in vectors)
+        return cosine if round(cosine, 6) >= least else 0
+
+    rows = [(f"{n:04}", "\n\n".join(paragraphs)) for n, paragraphs in enumerate(files)]
+    found = scan_licenses(table(FILES, *rows), [("A", template)], least).orderBy("path").collect()
+    for row, parts in zip(found, files, strict=True):
+        assert best(parts, 4) - 1e-6 <= (row.similarity or 0) <= best(parts, len(parts)) + 1e-6
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors():
     templates = [("A", "license alpha alpha common"), ("B", "license beta common")]
     text = "license license alpha other"
