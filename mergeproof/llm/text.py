@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,9 @@ from pyspark.sql.types import DataType
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_BYTES = 2 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def or_empty(text: Column) -> Column:
     """``text``, or the empty text for null."""
@@ -33,9 +36,20 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python ``BATCH_BYTES`` at a time, unless it has a limit of its own.
+
+    Spark's default is 64 MB. A running task holds several copies of its batch, all of them outside
+    the heap, where Spark neither counts nor spills them.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def per_text(measure: Callable[[bytes], Any], text: Column, result: DataType) -> Column:
     """``measure`` of the UTF-8 bytes of each text, in Arrow batches. Null counts as empty."""
     arrow_type = to_arrow_type(result)
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(result)
     def measure_texts(texts: pa.Array) -> pa.Array:

@@ -4,7 +4,8 @@ Ids travel as bytes, four for each in little-endian order, as data loaders map t
 """
 
 import os
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +17,14 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from mergeproof.functions.names import column
-from mergeproof.llm.text import or_empty
+from mergeproof.llm.text import limit_batches, or_empty
 
 TOKEN = np.dtype("<u4")
 _PIECE = "start long, length long, ids binary, doc_tokens long"
 _TEXTS_AT_ONCE = 256
 _WORDS_AT_ONCE = 128
+# A word is encoded once in about this much text. More saves time, and takes memory.
+_RUN_BYTES = 32 * 1024 * 1024
 _MARK = "~"
 _PROBE = "It's 12\tWords,  Straße\r\n\n(élan) don't.\v"
 
@@ -50,11 +53,11 @@ def token_pieces(
 
     ``tokenizer_path`` is a file of the tokenizers library, which only the application has to see.
     If that tokenizer drops white space, ``by_word`` gives the same ids several times faster, by
-    encoding each distinct word of a batch once.
+    encoding each distinct word once for many texts.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     if by_word:
-        probe = pa.array([_PROBE])
+        probe = [pa.array([_PROBE])]
         whole, apart = (next(way(_load(definition), probe)) for way in (_by_text, _by_word))
         if not np.array_equal(whole, apart):
             raise ValueError(f"{tokenizer_path} encodes white space, so it can't work by word")
@@ -64,20 +67,34 @@ def token_pieces(
     def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = _load(shared.value)
-        for batch in batches:
-            encoded = encode(tokenizer, batch["text"])
-            for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                doc_ids = batch["doc_id"][first : first + _TEXTS_AT_ONCE]
-                ended = [np.append(next(encoded), TOKEN.type(end_id)) for _ in doc_ids]
-                yield _cut(doc_ids, ended, max_tokens)
-
+        doc_ids = deque()
+
+        def slices() -> Iterator[pa.Array]:
+            for batch in batches:
+                for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                    own = batch.slice(first, _TEXTS_AT_ONCE)
+                    # A copy, because a view of the ids would keep the batch's texts in memory.
+                    doc_ids.append(pa.concat_arrays([own["doc_id"]]))
+                    yield own["text"]
+
+        for encoded in encode(_load(shared.value), slices()):
+            ended = [np.append(ids, TOKEN.type(end_id)) for ids in encoded]
+            yield _cut(doc_ids.popleft(), ended, max_tokens)
+        _release_memory()
+
+    limit_batches(docs.sparkSession)
     text = F.make_valid_utf8(or_empty(column(text_column)))
     texts = docs.select(column(id_column).alias("doc_id"), text.alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE)])
     return texts.mapInArrow(cut_texts, schema)
 
 
+def _release_memory() -> None:
+    """Give freed memory back. Spark reuses its workers, so later tasks would come on top of it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -89,18 +106,32 @@ def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
 
 
-def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    return (_encode(tokenizer, text.as_py()) for text in texts)
-
-
-def _by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    bounds, words = _distinct_words(texts)
-    vocabulary = _encode_words(tokenizer, words.dictionary)
-    for first in range(0, len(texts), _TEXTS_AT_ONCE):
-        own = bounds[first : first + _TEXTS_AT_ONCE + 1]
-        encoded = vocabulary.take(words.indices[own[0] : own[-1]])
-        starts = encoded.offsets.to_numpy()[own[1:-1] - own[0]]
-        yield from np.split(encoded.values.to_numpy(), starts)
+def _by_text(tokenizer: Tokenizer, slices: Iterable[pa.Array]) -> Iterator[list[np.ndarray]]:
+    """For each slice of texts, the ids of each text."""
+    return ([_encode(tokenizer, text.as_py()) for text in texts] for texts in slices)
+
+
+def _by_word(tokenizer: Tokenizer, slices: Iterable[pa.Array]) -> Iterator[list[np.ndarray]]:
+    """Like ``_by_text``. Slices wait for the end of their run as numbered words, not as text."""
+    run, size = [], 0
+    for texts in slices:
+        run.append(_distinct_words(texts))
+        size += texts.nbytes
+        if size >= _RUN_BYTES:
+            yield from _encode_run(tokenizer, run)
+            run, size = [], 0
+    if run:
+        yield from _encode_run(tokenizer, run)
+
+
+def _encode_run(tokenizer: Tokenizer, run: list[tuple]) -> Iterator[list[np.ndarray]]:
+    _release_memory()
+    spellings = pa.chunked_array([words.dictionary for _, words in run]).dictionary_encode()
+    _release_memory()
+    vocabulary = _encode_words(tokenizer, spellings.chunk(0).dictionary)
+    for (bounds, words), own in zip(run, spellings.chunks, strict=True):
+        encoded = vocabulary.take(own.indices.take(words.indices))
+        yield np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[bounds[1:-1]])
 
 
 def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
