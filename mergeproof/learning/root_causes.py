@@ -1,14 +1,17 @@
 """Where do a column's exceptions gather? Short conditions on source attributes that say so."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import repeat
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergeproof.functions.names import quoted, text_literal
+from mergeproof.learning.covering import pick_causes
 from mergeproof.operators.completeness import ON_BOTH_SIDES
-from mergeproof.operators.grouping import stack
-from mergeproof.operators.joins import join_lookup, join_many, keep_matching
+from mergeproof.operators.joins import join_lookup, keep_matching, measured
 from mergeproof.plans.migration import Inputs, Migration
 from mergeproof.plans.rulebook import (
     ACCOUNT,
@@ -17,7 +20,8 @@ from mergeproof.plans.rulebook import (
     OWNER_TYPE_RULE,
 )
 from mergeproof.session import concurrently
-from mergeproof.sources.scratch import materialize
+from mergeproof.settings import HOT_KEY_ROWS
+from mergeproof.sources.scratch import materialize, materialize_steps
 
 # The attributes of a source account that may explain a fault, as SQL.
 ACCOUNT_ATTRIBUTES = {
@@ -33,19 +37,7 @@ ACCOUNT_ATTRIBUTES = {
         f"concat_ws('', {', '.join(ACCOUNT_ADDRESS)}) RLIKE '[{FORBIDDEN_CHARACTERS}]'"
     ),
 }
-# Thousands of conditions are tried, so one has to be far likelier than chance to be reported.
-MIN_EVIDENCE = 15.0
-MIN_LIFT = 2.0
-# What a second attribute must add to the evidence to be worth reading.
-_TERM_PENALTY = 5.0
-# Other values of a winning attribute are taken with it if they fail nearly as often as it does.
-_SIBLING_RATE = 0.8
-
-
-def _log_likelihood(failing: Column, total: Column) -> Column:
-    """The log-likelihood of a group's failures under the group's own failure rate."""
-    parts = [F.when(n > 0, n * F.log(n / total)).otherwise(0.0) for n in (failing, total - failing)]
-    return parts[0] + parts[1]
+_CONDITION = ["column_name", "first", "second"]
 
 
 def _term(attribute: str) -> str:
@@ -54,13 +46,20 @@ def _term(attribute: str) -> str:
     return f"{text_literal(attribute)} || {value}"
 
 
+def _with_first_terms(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr("*", "posexplode(terms) AS (attribute, first)")
+
+
+def _with_second_terms(firsts: DataFrame) -> DataFrame:
+    return firsts.selectExpr("*", "explode(slice(terms, attribute + 1, size(terms))) AS second")
+
+
 def _sum_per_condition(cells: DataFrame, amounts: Sequence[str], *by: str) -> DataFrame:
     """The ``amounts`` of the cells that meet each condition: a ``first`` and a ``second`` term.
 
     A term that is paired with itself is a condition of its own.
     """
-    firsts = cells.selectExpr("*", "posexplode(terms) AS (attribute, first)")
-    pairs = firsts.selectExpr("*", "explode(slice(terms, attribute + 1, size(terms))) AS second")
+    pairs = _with_second_terms(_with_first_terms(cells))
     sums = [F.sum(name).alias(name) for name in amounts]
     return pairs.groupBy(*by, "attribute", "first", "second").agg(*sums)
 
@@ -71,104 +70,100 @@ def explain_failures(records: DataFrame, attributes: Sequence[str], failed: str)
     ``records`` has the ``attributes`` and, in ``failed``, the array of columns that are wrong. The
     condition with the strongest likelihood ratio is taken, along with the like values of its
     attribute. Their records are set aside, and the search goes on until no condition stands out.
-    All columns are searched at once, on counts per combination of attributes.
+
+    All columns are searched at once, on counts per combination of attributes: the cells. These are
+    summed per condition once, and later only newly explained ones are taken out. A column's task
+    holds a count per pair of values under which it fails, so attributes should be codes, not keys.
     """
     terms = F.expr(f"array({', '.join(map(_term, attributes))}) AS terms")
     cells = records.groupBy(terms, F.col(failed).alias("failed")).agg(F.count("*").alias("records"))
-    cells = materialize(cells)
-    failing = cells.selectExpr(
-        "explode(failed) AS column_name", "terms", "records AS failures", "0L AS set_aside"
-    )
-    population, sizes = concurrently(
-        records.sparkSession,
-        lambda: cells.agg(F.sum("records")).first()[0] or 0,
-        lambda: materialize(_sum_per_condition(cells, ["records"])),
+    cells = materialize(cells.withColumn("cell", F.monotonically_increasing_id()))
+    search = partial(_search, cells=cells, width=len(attributes))
+    causes = materialize_steps(
+        materialize(_count_conditions(cells)),
+        repeat(search),
+        until=lambda conditions: conditions.where("pending").isEmpty(),
     )
-
-    causes, unexplained = [], failing
-    while True:
-        best = materialize(_best_conditions(unexplained, sizes, population))
-        causes.append(best.withColumn("search", F.lit(len(causes))))
-        if best.isEmpty():
-            break
-        corrected = stack([failing, _corrections(cells, stack(causes))])
-        unexplained = materialize(keep_matching(corrected, best, "column_name"))
-
-    totals = failing.groupBy("column_name").agg(F.sum("failures").alias("column_failures"))
-    in_order = Window.partitionBy("column_name").orderBy("search", F.desc("evidence"), "first")
-    ranked = stack(causes).withColumn("cause_rank", F.row_number().over(in_order))
-    return join_lookup(ranked, totals, "column_name").selectExpr(
+    return causes.selectExpr(
         "column_name",
         "cause_rank",
         "concat_ws(' AND ', first, nullif(second, first)) AS condition",
         "records",
         "failures",
-        "failure_rate",
+        "failures / records AS failure_rate",
         "rate_elsewhere",
         "failures / column_failures AS share_explained",
     )
 
 
-def _corrections(cells: DataFrame, causes: DataFrame) -> DataFrame:
-    """Entries that take the records which meet a column's causes out of that column's counts."""
-    by_term = cells.withColumn("first", F.explode("terms"))
-    met = join_many(by_term, causes.select("column_name", "first", "second"), "first")
-    covered = met.where("array_contains(terms, second)").drop("first", "second").distinct()
-    return covered.selectExpr(
-        "column_name",
-        "terms",
-        "IF(array_contains(failed, column_name), -records, 0) AS failures",
-        "records AS set_aside",
-    )
-
+def _count_conditions(cells: DataFrame) -> DataFrame:
+    """Per column, each condition under which it fails: its ``records``, ``failures``, ``n`` cells.
 
-def _best_conditions(unexplained: DataFrame, sizes: DataFrame, all_records: int) -> DataFrame:
-    """The most telling condition of each column, if any is telling enough, and its siblings."""
-    inside = _sum_per_condition(unexplained, ["failures", "set_aside"], "column_name")
-    overall = unexplained.groupBy("column_name").agg(
-        F.sum("failures").alias("remaining"), (all_records - F.sum("set_aside")).alias("population")
-    )
-    groups = join_lookup(inside.where("failures > 0"), sizes.drop("attribute"), ["first", "second"])
-    groups = join_lookup(groups, overall, "column_name")
-    groups = groups.withColumn("records", F.col("records") - F.col("set_aside"))
-    failures, records, everywhere, population = map(
-        F.col, ("failures", "records", "remaining", "population")
-    )
-    evidence = (
-        _log_likelihood(failures, records)
-        + _log_likelihood(everywhere - failures, population - records)
-        - _log_likelihood(everywhere, population)
-        - F.when(F.col("first") != F.col("second"), _TERM_PENALTY).otherwise(0.0)
+    ``population`` and ``remaining`` are the column's records and failures that no cause explains.
+    """
+    failing = cells.selectExpr("explode(failed) AS column_name", "terms", "records AS failures")
+    totals = failing.groupBy("column_name").agg(F.sum("failures").alias("column_failures"))
+    sizes = _sum_per_condition(cells.withColumn("n", F.lit(1)), ["records", "n"])
+    population, sizes, inside, totals = concurrently(
+        cells.sparkSession,
+        lambda: cells.agg(F.sum("records")).first()[0] or 0,
+        lambda: materialize(sizes.drop("attribute")),
+        lambda: materialize(_sum_per_condition(failing, ["failures"], "column_name")),
+        lambda: materialize(totals),
     )
-    scored = groups.withColumns(
-        {
-            "evidence": evidence,
-            "failure_rate": failures / records,
-            "rate_elsewhere": F.try_divide(everywhere - failures, population - records),
-        }
+    sized = join_lookup(inside, sizes, ["first", "second"])
+    return join_lookup(sized, totals, "column_name", "inner").selectExpr(
+        "*",
+        "column_failures AS remaining",
+        f"{population}L AS population",
+        "0 AS cause_rank",
+        "0D AS rate_elsewhere",
+        "FALSE AS pending",
+        "FALSE AS wanted",
     )
-    return _leading(materialize(scored.where(f"evidence >= {MIN_EVIDENCE}")))
 
 
-def _leading(conditions: DataFrame) -> DataFrame:
-    """Per column, the strongest of the families of conditions that fail often enough together.
+def _search(conditions: DataFrame, cells: DataFrame, width: int) -> DataFrame:
+    """``conditions`` with each column's next cause, and all after it that its task saw coming."""
+    most_cells = HOT_KEY_ROWS.of(cells)
 
-    A pair of terms is a family by itself. The values of an attribute that fail about as often as
-    its strongest one are a family too, since each alone is measured against the others' failures.
-    """
-    above = conditions.where("failure_rate > rate_elsewhere")
-    kin = F.expr("IF(first = second, array(string(attribute)), array(first, second))")
-    family = Window.partitionBy("column_name", "family")
-    leading_rate = F.max_by("failure_rate", F.struct("evidence", "first")).over(family)
-    members = above.withColumn("family", kin).withColumn("leading_rate", leading_rate)
-    members = members.where(f"failure_rate >= {_SIBLING_RATE} * leading_rate")
-    failures, records = F.sum("failures").over(family), F.sum("records").over(family)
-    elsewhere = F.try_divide(F.col("remaining") - failures, F.col("population") - records)
-    telling = members.withColumn("rate_elsewhere", elsewhere)
-    telling = telling.where(f"failure_rate >= {MIN_LIFT} * rate_elsewhere")
-    strongest = F.min_by("family", F.struct(-F.col("evidence"), "first", "second")).alias("family")
-    winners = telling.groupBy("column_name").agg(strongest)
-    return keep_matching(telling, winners, ["column_name", "family"])
+    def pick(own_conditions: pa.Table, own_cells: pa.Table) -> pa.Table:
+        return pick_causes(own_conditions, own_cells, width, most_cells)
+
+    counts = _without_pending(conditions, cells)
+    at_hand = _cells_meeting(cells, conditions.where("wanted")).groupBy("column_name")
+    return counts.groupBy("column_name").cogroup(at_hand).applyInArrow(pick, counts.schema)
+
+
+def _cells_meeting(cells: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Each cell once for every condition that it meets, with its ``failures`` in that column."""
+    conditions = measured(conditions.select(*_CONDITION))
+    firsts = keep_matching(_with_first_terms(cells), conditions, "first")
+    asking = conditions.groupBy("first", "second").agg(F.collect_list("column_name").alias("names"))
+    met = join_lookup(_with_second_terms(firsts), asking, ["first", "second"], "inner")
+    return met.withColumn("column_name", F.explode("names")).selectExpr(
+        "column_name",
+        "cell",
+        "terms",
+        "IF(array_contains(failed, column_name), records, 0) AS failures",
+        "records",
+    )
+
+
+def _without_pending(conditions: DataFrame, cells: DataFrame) -> DataFrame:
+    """``conditions`` less the records that meet a column's pending causes and no earlier one."""
+    earlier = conditions.where("cause_rank > 0 AND NOT pending").groupBy("column_name")
+    earlier = measured(earlier.agg(F.collect_list(F.struct("first", "second")).alias("causes")))
+    met = join_lookup(_cells_meeting(cells, conditions.where("pending")), earlier, "column_name")
+    meets = "array_contains(terms, cause.first) AND array_contains(terms, cause.second)"
+    explained = met.where(f"exists(causes, cause -> {meets}) IS NOT TRUE")
+    gone = _sum_per_condition(explained, ["failures", "records"], "column_name")
+    gone = gone.selectExpr(*_CONDITION, "failures AS failures_gone", "records AS records_gone")
+    left = {
+        name: F.expr(f"{name} - IF(cause_rank = 0, coalesce({name}_gone, 0), 0)")
+        for name in ("failures", "records")
+    }
+    return conditions.join(gone, _CONDITION, "left").withColumns(left).select(*conditions.columns)
 
 
 def exception_root_causes(

@@ -10,7 +10,7 @@ from mergeproof.learning.linkage import candidate_evidence, describe_customers,
 from mergeproof.learning.rejects import predict_upload_rejects
 from mergeproof.learning.root_causes import exception_root_causes, explain_failures
 from mergeproof.plans.migration import Migration
-from mergeproof.settings import BLOCK_PAIRS
+from mergeproof.settings import BLOCK_PAIRS, HOT_KEY_ROWS
 from tests.support import account, bag, configured, customer, run_sql, write_exports
 
 # Customers of the two banks who alone hold one document, and whom the mapping doesn't link.
@@ -149,6 +149,55 @@ def test_every_one_of_many_causes_is_reported(spark):
     assert {row.condition for row in causes} == {f"branch = '{n}'" for n in range(6)} | pairs
 
 
+def test_many_small_causes_take_no_more_jobs_than_a_few(spark):
+    def jobs_for(planted: int) -> int:
+        records = spark.range(20_000).selectExpr(
+            "id % 20 AS branch",
+            "id % 21 AS ccy",
+            f"IF(branch = ccy AND branch < {planted}, array('planted'), array()) AS failed",
+        )
+        context, group = spark.sparkContext, f"{planted} causes"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            causes = explain_failures(records, ["branch", "ccy"], "failed").collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        pairs = [f"branch = '{n}' AND ccy = '{n}'" for n in range(planted)]
+        assert sorted(row.condition for row in causes) == sorted(pairs)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(8) < 1.5 * jobs_for(2)
+
+
+@pytest.mark.parametrize("most_cells", [12, 100_000])
+def test_records_of_overlapping_causes_count_for_the_first(spark, most_cells):
+    records = spark.range(40_000).selectExpr(
+        "id % 10 AS branch",
+        "id DIV 10 % 20 AS ccy",
+        "id DIV 200 % 40 AS product",
+        """array_compact(array(
+            IF(branch = 1 OR ccy = 2 OR product = 3 OR (ccy = 4 AND product = 4), 'a', NULL),
+            IF(ccy = 2, 'b', NULL))) AS failed""",
+    )
+    with configured(spark, {HOT_KEY_ROWS: most_cells}):
+        causes = explain_failures(records, ["branch", "ccy", "product"], "failed")
+    counts = causes.select("column_name", "cause_rank", "condition", "records", "failures")
+    assert bag(counts) == bag(
+        [
+            ("a", 1, "branch = '1'", 4000, 4000),
+            ("a", 2, "ccy = '2'", 1800, 1800),
+            ("a", 3, "product = '3'", 855, 855),
+            ("a", 4, "ccy = '4' AND product = '4'", 45, 45),
+            ("b", 1, "ccy = '2'", 2000, 2000),
+        ]
+    )
+
+
+def test_records_without_failures_have_no_causes(spark):
+    records = spark.range(10).selectExpr("id AS branch", "CAST(array() AS ARRAY<STRING>) AS failed")
+    assert explain_failures(records, ["branch"], "failed").collect() == []
+
+
 def test_planted_causes_are_found_and_noise_is_not(spark):
     records = spark.range(20_000).selectExpr(
         "id",
